@@ -14,6 +14,9 @@ _SHARED = Path(__file__).with_name("shared.sql")
 def expected_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_relations(path.read_text("utf-8")) if path.exists() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """A statement with the relations of ``shared.sql`` before it."""
+    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.geo import NATIONAL_GRID, Grid
 from starloom.housing import (
     comparables,
     maps,
@@ -12,6 +13,7 @@ from starloom.housing import (
     star,
     valuation,
 )
+from starloom.housing.sales import standard_sales
 from starloom.sources.datasets import read_dataset
 
 
@@ -23,6 +25,22 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "postcode_grid")
 
 
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sale table: every added record with an identifier and a postcode."""
+    return star.sale_facts(star.clean_sales(_records(spark, data_dir)))
+
+
+def filter_standard_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the price reports count: each once, at market value, priced and dated."""
+    return standard_sales(_records(spark, data_dir), "postcode", "property_type", "district")
+
+
+def dim_postcode(spark: SparkSession, data_dir: str, *, grid: Grid = NATIONAL_GRID) -> DataFrame:
+    """The postcode dimension, by default with the true positions that a map needs."""
+    names = read_dataset(spark, data_dir, "region_names")
+    return postcodes.postcode_dimension(_grid(spark, data_dir), names, grid)
+
+
 def dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per address, with its decoded type, age and tenure."""
     return star.property_dimension(star.clean_sales(_records(spark, data_dir)))

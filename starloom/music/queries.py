@@ -1,11 +1,11 @@
-"""The listening reports, each run over the datasets in a data folder."""
+"""The listening tables and reports, each run over the datasets in a data folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.times import midnight_ms
+from starloom.functions.times import Weekdays, midnight_ms
 from starloom.music import (
     audits,
     charts,
@@ -15,7 +15,11 @@ from starloom.music import (
     recommendations,
     sessions,
     sketches,
+    star,
 )
+from starloom.music.matching import match_lowest_song
+from starloom.music.plays import plays_of
+from starloom.operators.rows import require
 from starloom.sources.datasets import read_dataset
 from starloom.tables.warehouse import Warehouse
 
@@ -28,6 +32,54 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "song_catalog")
 
 
+def _plays(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+    return plays_of(_events(spark, data_dir), *required)
+
+
+def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the lake: every play, once for each catalogue row that it matches."""
+    return star.monthly_songplays(_plays(spark, data_dir), _catalog(spark, data_dir))
+
+
+def fact_songplays_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of the warehouse job: only plays that match the catalogue, to the second."""
+    plays = _plays(spark, data_dir, "ts", "user_id")
+    return star.matched_songplays(plays, _catalog(spark, data_dir))
+
+
+def fact_songplays_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of the scheduled job: lengths matched to the second, and a hashed key."""
+    plays = _plays(spark, data_dir, "ts", "user_id", "session_id")
+    return star.hashed_songplays(plays, _catalog(spark, data_dir))
+
+
+def fact_songplays_single(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows that can be counted: each play exactly once, with its lowest matching song."""
+    matched = match_lowest_song(_plays(spark, data_dir), _catalog(spark, data_dir))
+    return star.with_start_time(matched).select("record_no", *star.PLAY_COLUMNS)
+
+
+def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct version of a song that has an id."""
+    return star.distinct_songs(require(_catalog(spark, data_dir), "song_id"))
+
+
+def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct version of an artist that has an id."""
+    return star.distinct_artists(require(_catalog(spark, data_dir), "artist_id"))
+
+
+def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct version of a user who has played a song."""
+    return star.distinct_users(_plays(spark, data_dir, "user_id"))
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension of the stars that cut times to the second. Sunday is weekday 0."""
+    seconds = star.with_start_time(_plays(spark, data_dir), whole_seconds=True)
+    return star.time_dimension(seconds, Weekdays.SUNDAY_0)
+
+
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most-played catalogue songs."""
     return charts.top_songs(_events(spark, data_dir), _catalog(spark, data_dir))

@@ -64,6 +64,8 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(names, {tracked}) AS sketch"),
             F.count("*").alias("plays"),
         )
+        # Without a key, empty tasks would send blank sketches, which Spark cannot serialise.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.sum("plays").alias("total_plays"),

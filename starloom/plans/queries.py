@@ -71,6 +71,13 @@ def stage_log_paths(
     return staging.stage_logs(Warehouse.scratch(spark, "staging"), lines, paths)
 
 
+def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log lines that staging quarantines, with their file and reason."""
+    warehouse = Warehouse.scratch(spark, "staging")
+    staging.stage_logs(warehouse, read_dataset(spark, data_dir, "log_lines"))
+    return warehouse.table(staging.REJECTED_LOG_LINES).read()
+
+
 def parquet_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of loading the sales, their releases and the postcodes into staging."""
     sources = [

@@ -4,6 +4,7 @@ Only plays that match the catalogue become facts, times are cut to the second, a
 weekday 0. Every load appends its plays, so loading the same delivery twice stores them twice.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,6 +15,7 @@ from starloom.music import star
 from starloom.music.plays import incomplete_plays, plays_of
 from starloom.operators.rows import require
 from starloom.plans import staging
+from starloom.sources.staging import EVENT_PATHS
 from starloom.tables.loads import append_with_identity, insert_unseen
 from starloom.tables.warehouse import Warehouse
 from starloom.workspace import run_together
@@ -33,7 +35,12 @@ def reset(warehouse: Warehouse) -> None:
     warehouse.reset(*STAGING, *STAR, *QUARANTINE)
 
 
-def load(warehouse: Warehouse, log_lines: DataFrame, song_lines: DataFrame) -> None:
+def load(
+    warehouse: Warehouse,
+    log_lines: DataFrame,
+    song_lines: DataFrame,
+    json_paths: Sequence[str] = EVENT_PATHS,
+) -> None:
     """Stage both deliveries, and append to the fact table and then to the dimensions.
 
     Any step that fails raises, and leaves its table as it was.
@@ -41,7 +48,7 @@ def load(warehouse: Warehouse, log_lines: DataFrame, song_lines: DataFrame) -> N
     spark, table = warehouse.spark, warehouse.table
     events, catalog = run_together(
         spark,
-        partial(staging.stage_logs, warehouse, log_lines),
+        partial(staging.stage_logs, warehouse, log_lines, json_paths),
         partial(staging.stage_songs, warehouse, song_lines),
     )
 

@@ -1,6 +1,6 @@
 WITH considered AS (
     SELECT * FROM json_objects
-    WHERE source = 'log' AND file_path ~ 'log_data/[^/]*/[^/]*/[^/]*\.json'
+    WHERE source = 'log' AND file_path ~ '^log_data/[^/]*/[^/]*/[^/]*\.json$'
 ),
 fields AS (
     SELECT file_path, field.key AS field_name,

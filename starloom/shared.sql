@@ -25,6 +25,15 @@ lake_songplays AS (
     FROM plays
     LEFT JOIN song_catalog ON song = title AND artist = artist_name AND length = duration
 ),
+rounded_songplays AS (
+    SELECT md5(session_id || strftime(start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+           date_trunc('second', start_time) AS start_time,
+           user_id, level, song_id, artist_id, session_id, location, user_agent
+    FROM plays
+    LEFT JOIN song_catalog
+        ON song = title AND artist = artist_name AND round(length) = round(duration)
+    WHERE ts IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
+),
 listens AS (
     SELECT file_date, record_no, artist, nullif(song, '') AS song,
            nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
@@ -49,14 +58,15 @@ json_objects AS (
 ),
 json_numbers AS (
     SELECT source, record_no, map(list(field), list(CASE WHEN fits THEN text END)) AS numbers,
+           list(field) FILTER (text IS NOT NULL AND NOT fits) AS misfits,
            bool_and(text IS NULL OR fits) AS all_fit
     FROM (
         SELECT source, record_no, field,
                nullif(regexp_replace(line ->> field, '^\s+|\s+$', '', 'g'), '') AS text,
                coalesce(CASE kind
-                   WHEN 'double' THEN text ~ '[-+.\deE]+' AND isfinite(try_cast(text AS DOUBLE))
-                   WHEN 'bigint' THEN text ~ '[+-]?\d+' AND try_cast(text AS BIGINT) IS NOT NULL
-                   ELSE text ~ '[+-]?\d+' AND try_cast(text AS INT) IS NOT NULL
+                   WHEN 'double' THEN text ~ '^[-+.\deE]+$' AND isfinite(try_cast(text AS DOUBLE))
+                   WHEN 'bigint' THEN text ~ '^[+-]?\d+$' AND try_cast(text AS BIGINT) IS NOT NULL
+                   ELSE text ~ '^[+-]?\d+$' AND try_cast(text AS INT) IS NOT NULL
                END, false) AS fits
         FROM json_objects
         JOIN (VALUES
@@ -115,6 +125,12 @@ sale_records AS (
 added_sales AS (
     SELECT * FROM sale_records WHERE record_status = 'A'
 ),
+sale_facts AS (
+    SELECT nullif(id, '') AS id, price, date, nullif(stored_postcode, '') AS postcode,
+           address AS property_address, year, month(date)::INT AS month
+    FROM added_sales
+    WHERE transaction_unique_identifier <> '' AND added_sales.postcode <> ''
+),
 standard_sales AS (
     SELECT DISTINCT * FROM added_sales
     WHERE ppd_category_type IS DISTINCT FROM 'B' AND price > 0 AND date IS NOT NULL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import column_name
 from starloom.sources import schemas
 from starloom.sources.datasets import MICRO_BATCH_BYTES
-from starloom.sources.delivery import file_date
+from starloom.sources.delivery import file_date, record_number
 
 # The heading, in a data dictionary, of the column that names the fields.
 DICTIONARY_HEADING = "Data item"
@@ -67,24 +67,26 @@ def read_written_csv(
     return read_csv(spark, path, columns, header=header, lineSep="\n").select(*columns)
 
 
-def read_dictionary(spark: SparkSession, path: str) -> list[str]:
-    """The column names that a tab-separated data dictionary lists, in its order."""
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """Read one tab-separated data dictionary, as the label ``data_item`` of each ``column_no``."""
     entries = spark.read.csv(path, sep="\t", header=True, escape='"', multiLine=True)
     headings = [name for name in entries.columns if name.strip() == DICTIONARY_HEADING]
     if not headings:
         raise ValueError(f"{path} has no column headed {DICTIONARY_HEADING!r}.")
-    labels = entries.select(column_name(entries[headings[0]])).take(MAX_DICTIONARY_ROWS + 1)
-    if len(labels) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"{path} is too long for a data dictionary.")
-    return [name for (name,) in labels]
+    # One task reads the file, so its rows are numbered in order and without gaps.
+    column_no = F.monotonically_increasing_id() + 1
+    return entries.select(column_no.alias("column_no"), entries[headings[0]].alias("data_item"))
 
 
 def read_price_paid(
     spark: SparkSession, path: str, dictionary_path: str, *, multiline: bool = True
 ) -> DataFrame:
     """Read headerless sales files as text, under the names from their data dictionary."""
-    columns = schemas.text_columns(read_dictionary(spark, dictionary_path))
-    return read_csv(spark, path, columns, multiline=multiline)
+    labels = read_dictionary(spark, dictionary_path).select(column_name("data_item"))
+    names = [name for (name,) in labels.take(MAX_DICTIONARY_ROWS + 1)]
+    if len(names) > MAX_DICTIONARY_ROWS:
+        raise ValueError(f"{dictionary_path} is too long for a data dictionary.")
+    return read_csv(spark, path, schemas.text_columns(names), multiline=multiline)
 
 
 def read_postcode_grid(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -111,15 +113,6 @@ def read_releases(spark: SparkSession, path: str, *, streaming: bool = False) ->
     return changes.withColumnRenamed("file_date", "release_date")
 
 
-def record_number() -> Column:
-    """The delivered ``record_no``, or else a number that rises through each file.
-
-    It must be taken before any shuffle. Spark cannot number the rows of a stream, so streaming
-    jobs take it in each micro-batch.
-    """
-    return F.coalesce("record_no", F.monotonically_increasing_id())
-
-
 def _read_dated(
     spark: SparkSession, path: str, columns: schemas.Columns, header: bool, streaming: bool
 ) -> DataFrame:

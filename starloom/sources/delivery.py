@@ -1,4 +1,4 @@
-"""What a file's name says about the records in it."""
+"""When, and in which order, the records of a source arrived."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,12 @@ DAY_IN_NAME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 def file_date() -> Column:
     """The day in the name of the file that a row is read from; null if it names none."""
     return F.regexp_substr(F.col("_metadata.file_name"), F.lit(DAY_IN_NAME)).try_cast("date")
+
+
+def record_number() -> Column:
+    """The delivered ``record_no``, or else a unique number that rises as a task reads its files.
+
+    It must be taken before any shuffle. Spark cannot number the rows of a stream, so streaming
+    jobs take it in each micro-batch.
+    """
+    return F.coalesce("record_no", F.monotonically_increasing_id())

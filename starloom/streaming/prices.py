@@ -13,7 +13,7 @@ from starloom.housing.sales import (
     with_price_and_date,
 )
 from starloom.operators.ranking import last_per_key
-from starloom.sources.csv_files import record_number
+from starloom.sources.delivery import record_number
 from starloom.sources.schemas import SALE_ID
 from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch
 from starloom.tables.loads import add_to_totals

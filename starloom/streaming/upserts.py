@@ -9,7 +9,7 @@ from starloom.functions.times import utc_time
 from starloom.music import star
 from starloom.music.plays import plays_of
 from starloom.plans.keyed_tables import USERS_BY_SONG, listens_of, rows_for
-from starloom.sources.csv_files import record_number
+from starloom.sources.delivery import record_number
 from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch
 from starloom.tables.warehouse import Warehouse
 

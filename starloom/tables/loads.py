@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import from_text
@@ -26,17 +26,19 @@ def load(table: Table, rows: DataFrame, *, append_only: bool = False) -> None:
 def load_from_sql(
     table: Table, query: str, inputs: Mapping[str, DataFrame], *, append_only: bool = False
 ) -> None:
-    """Load the result of a query over named inputs.
+    """Load the result of a query over named inputs."""
+    load(table, run_sql(table.spark, query, inputs), append_only=append_only)
 
-    The names hold for this query only, so they replace none of the session's views.
-    """
-    body = query.strip().removesuffix(";")
-    if inputs:
-        named = ", ".join(f"`{name}` AS (SELECT * FROM {{t{i}}})" for i, name in enumerate(inputs))
-        escaped = body.replace("{", "{{").replace("}", "}}")
-        body = f"WITH {named} SELECT * FROM (\n{escaped}\n)"
+
+def run_sql(spark: SparkSession, query: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a query over named inputs. The names hold for it alone, and replace no session view."""
+    query = query.strip().removesuffix(";")
+    if not inputs:
+        return spark.sql(query)
     frames = {f"t{i}": rows for i, rows in enumerate(inputs.values())}
-    load(table, table.spark.sql(body, **frames), append_only=append_only)
+    named = ", ".join(f"`{name}` AS (SELECT * FROM {{t{i}}})" for i, name in enumerate(inputs))
+    escaped = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} SELECT * FROM (\n{escaped}\n)", **frames)
 
 
 def typed(rows: DataFrame, columns: Columns) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
+from starloom.crosscheck import with_shared_relations
 from starloom.sources.datasets import DATASETS, dataset_path
 
 _SPARK_TYPES = {
@@ -28,6 +29,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over a data folder and the shared relations."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_relations(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Both must have the same columns, types and rows."""
     with connect(data_dir) as connection:
@@ -48,7 +55,7 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in the floats cannot change the order."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
 
 
