@@ -63,10 +63,12 @@ def sales_init(warehouse: Warehouse, *, sales_path: str, headers_path: str) -> N
     refresh.load_complete_file(warehouse, records)
 
 
-def sales_refresh(warehouse: Warehouse, *, releases_path: str, release_date: date) -> None:
+def sales_refresh(
+    warehouse: Warehouse, *, releases_path: str, release_date: date, fold: bool = True
+) -> None:
     """Apply the monthly releases up to a date. Each file has its day in its name."""
     changes = csv_files.read_releases(warehouse.spark, releases_path)
-    refresh.apply_releases(warehouse, changes, release_date)
+    refresh.apply_releases(warehouse, changes, release_date, fold=fold)
 
 
 def sales_quarantine(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.housing.postcodes import METRES, positions
-from starloom.housing.sales import standard_sales
-from starloom.operators.joins import join_in_blocks, lookup
+from starloom.housing.sales import sales_at
+from starloom.operators.joins import join_in_blocks, salted_lookup
 from starloom.operators.rows import require
 from starloom.sources.schemas import SALE_ID
 from starloom.workspace import materialize
@@ -28,8 +28,7 @@ def nearby_prices(
 
     They are the sales of the same type within ``metres``, from 1 to ``days`` days earlier.
     """
-    sales = standard_sales(price_paid, "postcode", "property_type")
-    placed = lookup(sales, positions(postcode_grid), ["postcode"], "inner")
+    placed = sales_at(price_paid, positions(postcode_grid), "property_type")
     placed = placed.withColumn("day", F.unix_date("date")).select(SALE_ID, "price", *_SPOT)
     placed = materialize(placed, "placed-sales")
 
@@ -39,7 +38,7 @@ def nearby_prices(
         .agg(F.count("*").alias("sales"), F.sum("price").alias("total"))
     )
     around = _totals_around(spots, metres, days, block_spots)
-    return lookup(placed, around, _SPOT).selectExpr(
+    return salted_lookup(placed, around, _SPOT).selectExpr(
         SALE_ID,
         "price",
         "coalesce(sales, 0) AS comparables",

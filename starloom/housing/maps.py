@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.geo import NATIONAL_GRID, with_degrees
 from starloom.housing.postcodes import METRES, district_names, placed_entries, positions
-from starloom.housing.sales import standard_sales
+from starloom.housing.sales import sales_at, standard_sales
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import first_per_key, top_per_key
 from starloom.operators.rows import require
@@ -22,7 +22,7 @@ def price_change_by_district(
     entries = require(placed_entries(postcode_grid), *place).select("postcode", *place)
     places = with_degrees(first_per_key(entries, ["postcode"], place), NATIONAL_GRID)
     yearly = (
-        lookup(standard_sales(price_paid, "postcode"), places, ["postcode"], "inner")
+        sales_at(price_paid, places)
         .groupBy("admin_district_code", "year")
         .agg(
             F.count("*").alias("sale_count"),
@@ -52,9 +52,8 @@ def price_cells(
     finest = min(sizes)
     if any(size % finest for size in sizes):
         raise ValueError(f"Cell sizes must be multiples of the smallest: {sizes}")
-    sales = standard_sales(price_paid, "postcode")
     smallest_cells = (
-        lookup(sales, positions(postcode_grid), ["postcode"], "inner")
+        sales_at(price_paid, positions(postcode_grid))
         .groupBy("year", *(F.expr(f"{name} - {name} % {finest} AS {name}") for name in METRES))
         .agg(F.count("*").alias("sales"), F.sum("price").alias("total"))
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.property import country_name, is_new_build, property_type_name
 from starloom.housing.postcodes import keyed_entries
-from starloom.housing.sales import standard_sales
-from starloom.operators.joins import lookup
+from starloom.housing.sales import sales_at, standard_sales, with_price_and_date
+from starloom.operators.joins import salted_lookup
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.ranking import first_per_key, nulls_last, top_per_key
 from starloom.operators.rows import require
@@ -32,7 +32,7 @@ def annual_report(price_paid: DataFrame, postcode_grid: DataFrame) -> DataFrame:
     )
     levels = ["country", "district_code", "property_type"]
     finest = (
-        lookup(standard_sales(price_paid, "postcode", "property_type"), places, ["postcode"])
+        sales_at(price_paid, places, "property_type", how="left")
         .groupBy("year", *levels)
         .agg(F.count("*").alias("sales"), F.sum("price").alias("total"))
     )
@@ -137,9 +137,14 @@ def price_outliers(price_paid: DataFrame, factor: float = 5.0, min_sales: int =
     """The sales more than ``factor`` off the median of their district, property type and year."""
     market = ["district", "property_type", "year"]
     sales = standard_sales(price_paid, "district", "property_type")
-    medians = exact_quantiles(sales, market, "price", {"median_price": 0.5})
-    judged = lookup(
-        sales, medians.where(F.col("row_count") >= min_sales), market, "inner", nulls_match=True
+    medians = materialize(exact_quantiles(sales, market, "price", {"median_price": 0.5}), "medians")
+    judged = salted_lookup(
+        sales,
+        medians.where(F.col("row_count") >= min_sales),
+        market,
+        "inner",
+        nulls_match=True,
+        keys_like=with_price_and_date(price_paid),
     )
     price, median = F.col("price").cast("double"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.property import PROPERTY_TYPES, postcode_key
 from starloom.functions.text import leading_date, null_if_empty, reasons, to_integer
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.sources.schemas import SALE_ID
 
 ADDED, CHANGED, DELETED = "A", "C", "D"
@@ -53,13 +53,23 @@ def standard_sales(price_paid: DataFrame, *columns: str) -> DataFrame:
     return sales.select(SALE_ID, "price", "date", "year", *columns).distinct()
 
 
+def sales_at(
+    price_paid: DataFrame, places: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
+    """Standard sales with what ``places``, a table by postcode key, says of their postcode."""
+    sales = standard_sales(price_paid, "postcode", *columns)
+    postcodes = price_paid.select(postcode_key("postcode").alias("postcode"))
+    return salted_lookup(sales, places, ["postcode"], how, keys_like=postcodes)
+
+
 def screen_records(price_paid: DataFrame, postcode_grid: DataFrame) -> DataFrame:
     """Each distinct record whole, with its ``copies`` and any ``reasons`` not to load it."""
-    listed = postcode_grid.select(postcode_key("postcode").alias("_postcode")).distinct()
+    key = null_if_empty(postcode_key("postcode"))
+    listed = postcode_grid.select(key.alias("_postcode")).distinct()
     records = (
         price_paid.groupBy(*price_paid.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("_postcode", null_if_empty(postcode_key("postcode")))
+        .withColumn("_postcode", key)
     )
     faults = {
         "not_added": ~F.col("record_status").eqNullSafe(ADDED),
@@ -70,5 +80,10 @@ def screen_records(price_paid: DataFrame, postcode_grid: DataFrame) -> DataFrame
         "no_postcode": F.isnull("_postcode"),
         "unknown_postcode": F.isnotnull("_postcode") & F.isnull("_listed"),
     }
-    screened = lookup(records, listed.withColumn("_listed", F.lit(True)), ["_postcode"])
+    screened = salted_lookup(
+        records,
+        listed.withColumn("_listed", F.lit(True)),
+        ["_postcode"],
+        keys_like=price_paid.withColumn("_postcode", key),
+    )
     return screened.withColumn("reasons", reasons(faults)).drop("_postcode", "_listed")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.housing.repeat_sales import HOME
 from starloom.housing.sales import standard_sales
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.sources.schemas import SALE_ID
 from starloom.workspace import materialize
 
@@ -73,21 +73,21 @@ class PriceModel:
         return valued.select(*sales.columns, F.exp("_log_price").alias("predicted_price"))
 
     def _with_log_price(self, sales: DataFrame) -> DataFrame:
-        sales = sales.withColumn("_log_price", F.lit(self.mean))
+        valued = sales.withColumn("_log_price", F.lit(self.mean))
         for ladder, residuals in self.effects:
-            sales = sales.withColumn("_effect", F.lit(0.0))
+            valued = valued.withColumn("_effect", F.lit(0.0))
             for rung in ladder:
                 groups = residuals.groupBy(*rung.columns).agg(
                     F.expr("sum(_sales) AS _sales"), F.expr("sum(_rest) AS _rest")
                 )
                 shrunk = f"(_rest + {rung.prior_sales} * _effect) / (_sales + {rung.prior_sales})"
-                sales = (
-                    lookup(sales, groups, rung.columns, nulls_match=True)
+                valued = (
+                    salted_lookup(valued, groups, rung.columns, nulls_match=True, keys_like=sales)
                     .withColumn("_effect", F.expr(f"coalesce({shrunk}, _effect)"))
                     .drop("_sales", "_rest")
                 )
-            sales = sales.withColumn("_log_price", F.expr("_log_price + _effect"))
-        return sales
+            valued = valued.withColumn("_log_price", F.expr("_log_price + _effect"))
+        return valued
 
 
 def value_held_out_sales(price_paid: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import utc_time, utc_week
 from starloom.music.matching import RECORDING, lowest_song_ids
 from starloom.music.plays import SONG, plays_of
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.ranking import first_per_key, top_per_key
 from starloom.workspace import materialize
 
@@ -33,7 +33,7 @@ def top_songs(events: DataFrame, catalog: DataFrame, size: int = 100) -> DataFra
     # Once written, the charted recordings have a known size, by which Spark can broadcast them.
     charted = materialize(song_ids.join(chart, "song_id", "semi"), "charted-recordings")
     listeners = (
-        lookup(plays, charted, RECORDING, "inner")
+        salted_lookup(plays, charted, RECORDING, "inner")
         .groupBy("song_id")
         .agg(F.count_distinct("user_id").alias("listeners"))
     )

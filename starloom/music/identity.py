@@ -8,7 +8,7 @@ from starloom.functions.text import folded
 from starloom.music.matching import RECORDING, as_played, lowest_song_ids, with_seconds
 from starloom.music.plays import SONG, plays_of
 from starloom.operators.graphs import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.ranking import first_per_key, nulls_last
 from starloom.operators.rows import require
 
@@ -56,7 +56,7 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: int
     answers = _best_songs(catalog, tolerance_seconds)
     candidates = lookup(_blocks(unmatched), answers, _BLOCK, "inner", nulls_match=True)
     links = first_per_key(candidates.select(*RECORDING, "rule", "match"), RECORDING, ["rule"])
-    return lookup(plays, links, RECORDING, "inner", nulls_match=True).select(
+    return salted_lookup(plays, links, RECORDING, "inner", nulls_match=True).select(
         "record_no",
         "artist",
         "song",

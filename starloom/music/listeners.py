@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import HOUR_MS, utc_date, utc_time, utc_week
 from starloom.music.plays import SONG, plays_of, with_user_number
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ordered import in_order
 from starloom.operators.rows import require
 from starloom.workspace import materialize
@@ -165,7 +165,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         (SUBMIT_UPGRADE_PAGE, "viewed", "submitted"),
     ):
         reached = (
-            lookup(visits.where(F.col("page") == page), users, ["user_id"], "inner")
+            salted_lookup(visits.where(F.col("page") == page), users, ["user_id"], "inner")
             .where(f"ts >= {after}")
             .groupBy("user_id")
             .agg(F.min("ts").alias(step))

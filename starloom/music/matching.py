@@ -7,7 +7,7 @@ matches.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_every_match, lookup
+from starloom.operators.joins import join_every_match, lookup, salted_lookup
 from starloom.operators.ranking import first_per_key, nulls_last
 from starloom.operators.rows import require
 
@@ -56,4 +56,4 @@ def lowest_song_ids(catalog: DataFrame) -> DataFrame:
 
 def match_lowest_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play once, with the ids of the lowest matching song, or nulls."""
-    return lookup(plays, lowest_song_ids(catalog), RECORDING)
+    return salted_lookup(plays, lowest_song_ids(catalog), RECORDING)

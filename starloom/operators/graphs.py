@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.operators.rows import union_all
 from starloom.workspace import materialize
 
 _STEPS_PER_PASS = 6
@@ -56,44 +57,51 @@ def page_rank(
     ``damping`` the walk follows an edge, chosen by weight. Otherwise, and wherever no edge leads
     on, it jumps to any node. Both inputs are read several times.
 
-    The loop ends when a pass of several steps moves less than ``tolerance`` of the total score.
+    The loop ends when a step changes no score by more than ``tolerance`` of itself.
     """
     node_count = nodes.count()
+    if not node_count:
+        return nodes.withColumn("score", F.lit(0.0))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     flows = lookup(edges, totals, ["source"], "inner").selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"
     )
     flows = materialize(flows, "rank-flows")
-    leads_on = totals.selectExpr("source AS node", "true AS leads_on")
-    ranks = lookup(nodes, leads_on, ["node"]).withColumn("score", F.lit(1 / max(node_count, 1)))
-    if not node_count:
-        return ranks.select("node", "score")
 
-    ranks, stranded, moved = _store_ranks(ranks.withColumn("before", F.lit(0.0)))
-    while moved > tolerance:
-        # The share of jumps is held fixed within a pass, which lets the pass run as one job.
+    ranks = lookup(nodes, totals.selectExpr("source AS node", "true AS leads_on"), ["node"])
+    ranks, stranded, change = _store_ranks(ranks.selectExpr("*", "1D AS score", "0D AS before"))
+    while change > tolerance:
+        # The share of jumps is held fixed within a pass, which lets the pass run as one query.
         jump = (1 - damping + damping * stranded) / node_count
-        landings = ranks.selectExpr("node", f"{jump}D AS score", "leads_on", "score AS before")
-        for _ in range(_STEPS_PER_PASS):
-            arrivals = lookup(flows, ranks.select("node", "score"), ["node"], "inner")
-            ranks = (
-                arrivals.selectExpr("target AS node", "score * share AS score")
-                .unionByName(landings, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    F.sum("score").alias("score"),
-                    F.max("leads_on").alias("leads_on"),
-                    F.max("before").alias("before"),
-                )
+        landings = ranks.selectExpr("node", f"{jump}D AS score")
+        scores = ranks.select("node", "score")
+        for _ in range(_STEPS_PER_PASS - 1):
+            scores = _arrivals(flows, scores).union(landings)
+            scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
+
+        # The last step also keeps the scores before it, and which nodes lead on.
+        kept = [scores.withColumnRenamed("score", "before"), ranks.select("node", "leads_on")]
+        ranks, stranded, change = _store_ranks(
+            union_all([_arrivals(flows, scores), landings, *kept])
+            .groupBy("node")
+            .agg(
+                F.sum("score").alias("score"),
+                F.max("before").alias("before"),
+                F.max("leads_on").alias("leads_on"),
             )
-        ranks, stranded, moved = _store_ranks(ranks)
+        )
     return ranks.select("node", "score")
 
 
+def _arrivals(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    arrivals = lookup(flows, scores, ["node"], "inner", nulls_match=True)
+    return arrivals.selectExpr("target AS node", "score * share AS score")
+
+
 def _store_ranks(ranks: DataFrame) -> tuple[DataFrame, float, float]:
     """Write a pass out. Gives scores that add up to 1, their share at dead ends, and the change."""
     stored = materialize(ranks, "ranks")
-    total, stranded, moved = stored.selectExpr(
-        "sum(score)", "sum(IF(leads_on, 0D, score))", "sum(abs(score - before))"
+    total, stranded, change = stored.selectExpr(
+        "sum(score)", "sum(IF(leads_on, 0D, score))", "max(abs(score - before) / score)"
     ).first()
-    return stored.withColumn("score", F.col("score") / total), stranded / total, moved
+    return stored.withColumn("score", F.col("score") / total), stranded / total, change

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import count_out, require
 from starloom.workspace import materialize
 
+MAX_HOT_KEYS = 1000
+_SAMPLED_SHARE = 0.01
+
 
 def lookup(
     facts: DataFrame,
@@ -35,16 +38,50 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` for raw facts, of which one key may hold a large share.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a hot key whose rows are much
+    alike. Unless the dimension is small enough to broadcast, the most frequent keys are therefore
+    sampled at once, from the facts or from ``keys_like`` where that is cheaper to read. Their facts
+    are salted by input partition, which also parts exact copies and is the same on a retry, and
+    only their dimension rows are repeated.
+    """
+    if facts.isStreaming or _fits_broadcast(dimension):
+        return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
+
+    salts, types = _shuffle_partitions(facts), dict(facts.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+    sample = (facts if keys_like is None else keys_like).sample(_SAMPLED_SHARE, seed=0)
+    support = max(1 / (2 * salts), 1 / MAX_HOT_KEYS)
+    hot = sample.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).first()[0]
+    if not hot:
+        return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
+
+    key_salts = f"IF({key_hash} IN ({', '.join(map(str, hot))}), {salts}, 1)"
+    facts = facts.selectExpr("*", f"spark_partition_id() % {key_salts} AS _salt")
+    dimension = dimension.selectExpr("*", f"explode(sequence(0, {key_salts} - 1)) AS _salt")
+    return lookup(facts, dimension, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
 def join_every_match(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Like :func:`lookup`, for a dimension with repeated rows that each give a result row.
+    """A :func:`salted_lookup` in a dimension whose repeated rows each give a result row.
 
     Copies are counted before the shuffle and multiplied out after the join, so a record that was
     delivered very often weighs on no single task.
     """
     counted = dimension.groupBy(*dimension.columns).agg(F.count("*").alias("_copies"))
-    joined = lookup(facts, counted, keys, how).fillna({"_copies": 1})
+    joined = salted_lookup(facts, counted, keys, how).fillna({"_copies": 1})
     return count_out(joined, "_copies", "_copy").drop("_copies", "_copy")
 
 
@@ -64,6 +101,17 @@ def join_in_blocks(
     sides = (left.withColumn("_block", salt), count_out(right, "_blocks", "_block"))
 
     # A given number of tasks keeps Spark from merging them by the size of their input.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_partitions(left)
     left, right = (side.drop("_blocks").repartition(tasks, *keys, "_block") for side in sides)
     return left.join(right, [*keys, "_block"]).drop("_block")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(size) <= settings.autoBroadcastJoinThreshold()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import ColumnOrName
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
@@ -30,7 +30,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
 def latest_with_ties(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Every row at the highest ``time`` of its key. Rows without a key or a time drop out."""
     latest = rows.groupBy(*key).agg(F.max(time).alias(time))
-    return lookup(rows, latest, [*key, time], "semi")
+    return salted_lookup(rows, latest, [*key, time], "semi")
 
 
 def top_per_key(

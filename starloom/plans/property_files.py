@@ -131,7 +131,7 @@ def write_files(
 
     def write(spec: TableSpec) -> DataFrame:
         path = f"{output}/{spec.name}"
-        csv_files.write_csv(spec.conform(tables[spec.name]), path, partition_by=spec.partition_by)
+        csv_files.write_csv(spec.arrange(tables[spec.name]), path, partition_by=spec.partition_by)
         return csv_files.read_written_csv(spark, path, spec.columns)
 
     written = run_together(spark, *(partial(write, spec) for spec in specs))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.geo import Grid
 from starloom.housing import star
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ranking import first_per_key
 from starloom.operators.rows import union_all
 from starloom.plans import property_files
@@ -110,14 +110,15 @@ def run(
 
 def sales_with_dimensions(warehouse: Warehouse) -> DataFrame:
     """The loaded sales with their kind of home, district, country and weekday."""
-    sales = warehouse.table(SALE).read()
+    joined = sales = warehouse.table(SALE).read()
     for spec, columns in (
         (PROPERTY, star.KIND),
         (POSTCODE, ("district", "country")),
         (TIME, ("weekday",)),
     ):
-        sales = lookup(sales, warehouse.table(spec).read().select(*spec.key, *columns), spec.key)
-    return sales
+        dimension = warehouse.table(spec).read().select(*spec.key, *columns)
+        joined = salted_lookup(joined, dimension, spec.key, keys_like=sales)
+    return joined
 
 
 def _sale_tables(price_paid: DataFrame) -> dict[str, DataFrame]:

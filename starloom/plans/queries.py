@@ -211,7 +211,7 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.load_complete_file(warehouse, read_dataset(spark, data_dir, "price_paid"))
     refresh.apply_releases(warehouse, read_dataset(spark, data_dir, "price_paid_monthly"))
     columns = ("price", "date", "postcode", "property_type", "ppd_category_type", "release_date")
-    return warehouse.table(refresh.SALES).read().select(SALE_ID, *columns)
+    return refresh.current_sales(warehouse).select(SALE_ID, *columns)
 
 
 def yearly_postcode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

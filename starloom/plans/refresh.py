@@ -1,9 +1,15 @@
-"""Keeping the stored sales and postcodes current: monthly releases and yearly editions."""
+"""Keeping the stored sales and postcodes current: monthly releases and yearly editions.
+
+A release is small but touches sales of nearly every year. So it is first published in a table of
+recent changes, which :func:`current_sales` lays over the sales. Folding those changes into the
+yearly partitions is a step of its own, which one rewrite does for any number of releases.
+"""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.property import postcode_key
@@ -17,7 +23,7 @@ from starloom.housing.sales import (
 )
 from starloom.sources import schemas
 from starloom.sources.schemas import SALE_ID
-from starloom.tables.loads import apply_changes
+from starloom.tables.loads import apply_changes, with_changes
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
 
@@ -32,6 +38,12 @@ SALES = TableSpec(
     key=(SALE_ID,),
     partition_by=("year",),
 )
+RECENT_CHANGES = replace(
+    SALES.with_columns(record_no="bigint"),
+    name="recent_changes",
+    latest_by=RELEASE_ORDER,
+    partition_by=(),
+)
 REJECTED_CHANGES = TableSpec(
     "rejected_changes",
     {"record_no": "bigint", **schemas.PRICE_PAID, **_RELEASE},
@@ -48,44 +60,53 @@ POSTCODES = TableSpec(
 def load_complete_file(warehouse: Warehouse, price_paid: DataFrame) -> None:
     """Start the stored sales afresh from the complete file, before any release."""
     sales = _as_stored(added_records(price_paid).distinct()).withColumn("release_date", F.lit(None))
-    warehouse.table(SALES).replace(sales, marks={_APPLIED_THROUGH: date.min.isoformat()})
+    warehouse.table(SALES).replace(sales)
+    warehouse.reset(RECENT_CHANGES)
     warehouse.register(SALES)
 
 
 def apply_releases(
-    warehouse: Warehouse, changes: DataFrame, release_date: date = date.max
+    warehouse: Warehouse, changes: DataFrame, release_date: date = date.max, *, fold: bool = True
 ) -> list[date]:
     """Merge, one by one, the releases up to ``release_date`` that are not applied yet.
 
     Additions and changes replace a sale whole, deletions remove it, and records of any other
     status are quarantined. Each release is published together with its date, so after a stop the
-    last complete one is what readers see, and the next run goes on from there.
+    last complete one is what readers see, and the next run goes on from there. Without ``fold``,
+    rewriting the yearly partitions is left to a later run.
 
     Returns the dates of the releases that it applied.
     """
-    sales, quarantine = warehouse.table(SALES), warehouse.table(REJECTED_CHANGES)
-    applied = date.fromisoformat(sales.mark(_APPLIED_THROUGH, date.min.isoformat()))
+    recent, quarantine = warehouse.table(RECENT_CHANGES), warehouse.table(REJECTED_CHANGES)
+    applied = date.fromisoformat(recent.mark(_APPLIED_THROUGH, date.min.isoformat()))
     days = [day for (day,) in changes.select("release_date").distinct().collect()]
     if None in days:
         raise ValueError("Every change needs a release date; put it in the file's name.")
     pending = sorted(day for day in days if applied < day <= release_date)
 
+    unknown = changes.where(F.col("release_date").isin(pending) & ~has_known_status())
+    quarantine.replace(unknown, partitions=[quarantine.partition(day) for day in pending])
+    known = _as_stored(changes.where(has_known_status()))
     for day in pending:
-        release = changes.where(F.col("release_date") == day)
-        unknown = release.where(~has_known_status())
-        quarantine.replace(unknown, partitions=[quarantine.partition(day)])
-        apply_changes(
-            sales,
-            _as_stored(release.where(has_known_status())),
-            RELEASE_ORDER,
-            deletes=F.col("record_status") == DELETED,
-            marks={_APPLIED_THROUGH: day.isoformat()},
-        )
+        release = known.where(F.col("release_date") == day)
+        recent.upsert(release, marks={_APPLIED_THROUGH: day.isoformat()})
         logger.info("Applied the release of %s.", day)
-    warehouse.register(SALES, REJECTED_CHANGES)
+
+    if fold and recent.version().writes:
+        # Changes that are folded in already do no harm on top, so a stop in between is safe.
+        apply_changes(warehouse.table(SALES), recent.read(), _is_deletion())
+        recent.clear()
+    warehouse.register(SALES, RECENT_CHANGES, REJECTED_CHANGES)
     return pending
 
 
+def current_sales(warehouse: Warehouse) -> DataFrame:
+    """The sales as of the last complete release, whether or not it has been folded in."""
+    # The changes are read first, so that a fold in between cannot hide them from both reads.
+    changes = warehouse.table(RECENT_CHANGES).read()
+    return with_changes(warehouse.table(SALES).read(), changes, SALES.key, _is_deletion())
+
+
 def replace_postcodes(warehouse: Warehouse, postcode_grid: DataFrame) -> DataFrame:
     """Replace the stored postcodes with an edition, and return its outcome for each postcode.
 
@@ -111,5 +132,9 @@ def with_sale_counts(outcomes: DataFrame, price_paid: DataFrame) -> DataFrame:
     return outcomes.join(sale_counts, "postcode", "left").fillna({"sale_count": 0})
 
 
+def _is_deletion() -> Column:
+    return F.col("record_status") == DELETED
+
+
 def _as_stored(records: DataFrame) -> DataFrame:
     return with_price_and_date(records).withColumn("postcode", postcode_key("postcode"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import reasons
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.rows import union_labelled
 from starloom.quality.checks import key_violations, orphans
 from starloom.tables.spec import TableSpec
@@ -30,7 +30,7 @@ def screen(
     if spec.key:
         keys = checked.where("reason IS NULL").groupBy(*spec.key).count()
         repeated = keys.where("count > 1").selectExpr(*spec.key, "'repeated_key' AS key_fault")
-        checked = lookup(checked, materialize(repeated, "repeated-keys"), spec.key)
+        checked = salted_lookup(checked, materialize(repeated, "repeated-keys"), spec.key)
         checked = checked.withColumn("reason", F.coalesce("reason", "key_fault"))
     rejected = checked.where("reason IS NOT NULL").select(
         F.lit(spec.name).alias("table_name"),
@@ -60,9 +60,10 @@ def _with_row_faults(rows: DataFrame, spec: TableSpec, dimensions: Sequence[Tabl
     faults = {f"no_{name}": F.isnull(name) for name in (*spec.key, *spec.required)}
     faults |= {f"long_{name}": F.length(name) > most for name, most in spec.max_lengths.items()}
     by_name = {table.spec.name: table for table in dimensions}
+    joined = rows
     for column, target in spec.foreign_keys.items():
         table, found = by_name[target], f"_found_{column}"
         keys = table.read().select(*table.spec.key, F.lit(True)).toDF(column, found)
-        rows = lookup(rows, keys, [column])
+        joined = salted_lookup(joined, keys, [column], keys_like=rows)
         faults[f"unknown_{column}"] = F.isnotnull(column) & F.isnull(found)
-    return rows.select(*spec.columns, reasons(faults).alias("reason"))
+    return joined.select(*spec.columns, reasons(faults).alias("reason"))

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.json_text import field_types
+from starloom.functions.json_text import field_name, json_type, marked_fields
 from starloom.functions.text import column_name, null_if_empty
 from starloom.workspace import materialize
 
@@ -44,12 +44,13 @@ def json_fields(lines: DataFrame, file_pattern: str = "**") -> DataFrame:
     """
     wildcards = re.escape(file_pattern).replace(r"\*\*", ".*").replace(r"\*", "[^/]*")
     # Each object also yields one null entry, so that the same pass counts the objects.
+    entries = F.array_append(F.map_entries(marked_fields("line")), F.lit(None))
     seen = materialize(
         lines.where(F.col("file_path").rlike(rf"(?s)^{wildcards}\z"))
-        .select("file_path", F.inline(F.array_append(field_types("line"), F.lit(None))))
-        .groupBy("field_name", "json_type", "file_path")
+        .select("file_path", F.inline(entries))
+        .groupBy("file_path", "key", F.substring("value", 1, 1).alias("mark"))
         .count()
-        .groupBy("field_name", "json_type")
+        .groupBy(field_name("key").alias("field_name"), json_type("mark").alias("json_type"))
         .agg(
             F.sum("count").alias("line_count"),
             F.min("file_path").alias("first_file"),

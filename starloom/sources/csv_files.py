@@ -46,8 +46,6 @@ def write_csv(
     quote_all: bool = False,
 ) -> None:
     """Write CSV part files into a folder that must not exist yet."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).csv(
         path,
         header=header,

@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.workspace import materialize, runs_in_one_process
+from starloom.workspace import materialize, run_folder, runs_in_one_process
 
 logger = logging.getLogger(__name__)
 
@@ -31,13 +33,17 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the session names or, for a local session, one inside its own JVM."""
+    """The database that the session names or, for a local session, a new embedded one."""
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    return Database(f"jdbc:derby:memory:starloom_{uuid.uuid4().hex};create=true", connections=4)
+    folder = Path(urlsplit(run_folder(spark, "database")).path).resolve()
+    folder.mkdir(parents=True)
+    system = spark._jvm.java.lang.System
+    system.getProperties().putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
+    return Database(f"jdbc:derby:{folder / 'data'};create=true", connections=2)
 
 
 def deliver(rows: DataFrame, database: Database, table: str, key: Sequence[str]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import from_text
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import in_order
-from starloom.operators.ranking import first_per_key, last_per_key
+from starloom.operators.ranking import first_per_key
 from starloom.operators.rows import union_all
 from starloom.sources.schemas import Columns
 from starloom.tables.table import Marks, Table
@@ -93,25 +93,20 @@ def upsert_columns(
     table.replace(merged.select(*key, "_first.*", "_last.*"))
 
 
-def apply_changes(
-    table: Table,
-    changes: DataFrame,
-    order: Sequence[str],
-    deletes: Column,
-    *,
-    marks: Marks | None = None,
-) -> None:
-    """Let each key's last change insert or replace its row, or remove it where ``deletes`` holds.
+def with_changes(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], deletes: Column
+) -> DataFrame:
+    """Let one change per key insert or replace its row, or remove it where ``deletes`` holds."""
+    staying = lookup(rows, changes.select(*key), key, "anti")
+    return staying.unionByName(changes.where(~deletes).select(*rows.columns))
 
-    Only the partitions that a changed row leaves or enters are rewritten.
-    """
-    key = table.spec.key
-    last = materialize(last_per_key(changes, key, order), "changes")
-    changed_keys, arriving = last.select(*key), table.spec.conform(last.where(~deletes))
-    leaving = lookup(table.read(), changed_keys, key, "semi")
-    touched = table.touched_by(leaving.unionByName(arriving))
-    staying = lookup(table.read(touched), changed_keys, key, "anti")
-    table.replace(staying.unionByName(arriving), partitions=touched, marks=marks)
+
+def apply_changes(table: Table, changes: DataFrame, deletes: Column) -> None:
+    """Store :func:`with_changes`, rewriting only the partitions that a row leaves or enters."""
+    key, changes = table.spec.key, materialize(changes, "changes")
+    leaving = lookup(table.read(), changes.select(*key), key, "semi")
+    touched = table.touched_by(union_all([leaving, changes.where(~deletes)]))
+    table.replace(with_changes(table.read(touched), changes, key, deletes), partitions=touched)
 
 
 def add_to_totals(table: Table, gains: DataFrame, *, marks: Marks | None = None) -> None:

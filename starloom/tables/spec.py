@@ -47,16 +47,20 @@ class TableSpec:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return rows.selectExpr(*casts)
 
-    def write_parquet(self, rows: DataFrame, path: str) -> None:
-        """Write rows in the table's layout, into a folder that must not exist yet."""
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Conform rows, and distribute them as the table's files should hold them."""
         rows = self.conform(rows)
         if self.sort_by:
             order = [*self.partition_by, *self.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif self.partition_by and self.gather:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if self.partition_by and self.gather:
             # Unlike repartition, a rebalance spreads a very large partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
+
+    def write_parquet(self, rows: DataFrame, path: str) -> None:
+        """Write rows in the table's layout, into a folder that must not exist yet."""
+        self.arrange(rows).write.partitionBy(*self.partition_by).parquet(path)
 
     def read_parquet(self, spark: SparkSession, *paths: str, **options: str) -> DataFrame:
         """Read Parquet folders with the table's declared columns."""

@@ -81,6 +81,11 @@ class Table:
         if current.schema is not None:
             self._publish(Version(current.number + 1))
 
+    def clear(self) -> None:
+        """Empty the table, but keep its marks."""
+        current = self._declared_version()
+        self._publish(Version(current.number + 1, ddl(self.spec.columns), marks=current.marks))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now. Later loads leave the result alone."""
         return self._rows_of(self._declared_version(), partitions)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,20 +74,23 @@ def test_calendar_has_iso_weeks_in_calendar_years(spark, numbering, sunday, mond
 def test_a_line_must_be_exactly_one_json_object(spark):
     # The broken lines are made up for the test.
     broken = ["", "[]", "7", "null", '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1}]', "{'a':1}"]
-    broken += ['[{"a":1}]', '{"a":NaN}', '{"a":1},{"end":"0"}]']
+    broken += ['[{"a":1}]', '{"a":NaN}', '{"a":"\\q,"b":1}', '{"z":"\\q"}', '{"a":1},{}]}']
     whole = {
-        " {} ": {},
-        '{"a":"\\u00e9\\"", "b":null, "c":{"d": [1]}}': {"a": 'é"', "b": None, "c": '{"d":[1]}'},
+        " {} ": (None, None, None, None),
+        '{"a":"\\u00e9\\"", "A":null, "b.c":{"d": [1]}, "z":1}': ('é"', None, '{"d":[1]}', None),
     }
-    assert_gives(spark, json_text.object_fields, whole | dict.fromkeys(broken))
+    fields = partial(json_text.object_fields, names=["a", "A", "b.c"])
+    assert_gives(spark, fields, whole | dict.fromkeys(broken))
+    assert_gives(spark, json_text.marked_fields, dict.fromkeys(broken))
 
 
 def test_field_types_tell_quoted_values_from_bare_ones(spark):
-    long_text = '\\"x' * 50_000
-    line = f'{{"a":"8","b":8,"c":"[]","d":[],"e":null,"f":"null","g":false,"g":1,"":"{long_text}"}}'
+    long = '\\"x' * 50_000
+    line = f'{{"a":"8","b":8,"c":"[]","d":[],"e":null,"f":"null","g":false,"g":1,"":"{long}"}}'
     types = ["string", "number", "string", "array", "null", "string", "boolean", "string"]
-    expected = list(zip([*"abcdefg", ""], types, strict=True))
-    assert_gives(spark, json_text.field_types, {line: expected, '{"a":"b}': None})
+    fields = frame(spark, "line string", [(line,)]).select(F.explode(json_text.marked_fields("line")))
+    found = fields.select(json_text.field_name("key"), json_text.json_type("value")).collect()
+    assert found == list(zip([*"abcdefg", ""], types, strict=True))
 
 
 def test_property_codes(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.operators import ranking
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graphs import connected_components, page_rank
-from starloom.operators.joins import join_every_match, join_in_blocks, lookup
+from starloom.operators.joins import join_every_match, join_in_blocks, lookup, salted_lookup
 from starloom.operators.ordered import in_order
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.rows import count_out, union_labelled
@@ -112,6 +112,34 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings, how, key):
     assert "skew=true" in executed_plan(totals)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_changes_no_result(spark, settings, how, nulls_match):
+    facts = spark.range(0, 6000, 1, 6).selectExpr("array(0, NULL, id)[id % 3] AS k")
+    names = frame(spark, "k int, name string", [(0, "a"), (0, "b"), (5, "c"), (None, "none")])
+    expected = lookup(facts, names, ["k"], how, nulls_match=nulls_match).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    salted = salted_lookup(facts, names, ["k"], how, nulls_match=nulls_match)
+    assert_rows(salted, expected)
+    assert "_salt" in executed_plan(salted)
+
+
+def test_salting_spreads_exact_copies_but_leaves_a_broadcast_alone(spark, settings):
+    copies = spark.range(0, 32_000, 1, 32).selectExpr("IF(id < 0, id, 0) AS k")
+    names = frame(spark, "k long, name string", [(0, "zero")])
+    assert "_salt" not in executed_plan(salted_lookup(copies, names, ["k"]))
+
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    tasks = salted_lookup(copies, names, ["k"]).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 32_000 / 5
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_every_copy_of_a_match_gives_a_row(spark, how):
     facts = frame(spark, "k int", [(1,), (1,), (2,), (None,)])

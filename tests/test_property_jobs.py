@@ -149,17 +149,22 @@ def test_releases_apply_once_each_and_survive_a_stop(spark, warehouse):
     complete = dataset(spark, "price_paid", map(sale, ["moves", "returns", "stays", "stays"]))
     refresh.load_complete_file(warehouse, complete)
 
-    def stored():
-        return warehouse.table(refresh.SALES).read().select(schemas.SALE_ID, "price", "year")
+    def assert_sales(sales, *expected: tuple) -> None:
+        assert_rows(sales.select(schemas.SALE_ID, "price", "year"), [*expected, untouched])
 
-    with stopped_before_publishing("sales", after=1):
+    untouched = ("{stays}", 100000, 2001)
+    with stopped_before_publishing("recent_changes", after=1):
         refresh.apply_releases(warehouse, changes, july)
-    assert_rows(stored(), [("{moves}", 100000, 2001), ("{stays}", 100000, 2001)])
+    assert_sales(refresh.current_sales(warehouse), ("{moves}", 100000, 2001))
+
+    in_july = [("{moves}", 100000, 2005), ("{returns}", None, 2001)]
+    with stopped_before_publishing("sales"):
+        refresh.apply_releases(warehouse, changes, july)
+    assert_sales(refresh.current_sales(warehouse), *in_july)
 
-    assert refresh.apply_releases(warehouse, changes, july) == [july]
     assert refresh.apply_releases(warehouse, changes, july) == []
-    expected = [("{moves}", 100000, 2005), ("{returns}", None, 2001), ("{stays}", 100000, 2001)]
-    assert_rows(stored(), expected)
+    assert_sales(refresh.current_sales(warehouse), *in_july)
+    assert_sales(warehouse.table(refresh.SALES).read(), *in_july)
     assert_rows(warehouse.table(refresh.REJECTED_CHANGES).read().select("record_status"), [("?",)])
 
 

@@ -111,8 +111,8 @@ def test_changes_rewrite_only_the_partitions_they_touch(warehouse, batch):
     table = warehouse.table(BY_LEVEL)
     table.replace(batch((1, "Ann", "free"), (2, "Bo", "trial"), (3, "Cy", "staff")))
     untouched = table.read(["level=staff"]).inputFiles()
-    changes = batch((1, None, None), (1, "Ann", "paid"), (2, None, None), (9, None, None))
-    loads.apply_changes(table, changes, ["seq"], deletes=F.isnull("name"))
+    changes = batch((1, "Ann", "paid"), (2, None, None), (9, None, None))
+    loads.apply_changes(table, changes, deletes=F.isnull("name"))
     assert_rows(table.read(), [(1, "Ann", "paid"), (3, "Cy", "staff")])
     assert table.read(["level=staff"]).inputFiles() == untouched
 
