@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starloom.plans import (
     archive,
@@ -31,6 +31,7 @@ from starloom.streaming.runner import Schedule
 from starloom.tables import loads
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
+from starloom.workspace import materialize
 
 
 def warehouse_load(
@@ -47,14 +48,12 @@ def store_plays(warehouse: Warehouse, *, song_path: str, log_path: str) -> None:
     spark, table = warehouse.spark, warehouse.table(backfill.PLAY_MATCHES)
     events = json_files.read_events(spark, log_path)
     backfill.store_plays(table, events, json_files.read_songs(spark, song_path))
-    warehouse.register(table.spec)
 
 
 def backfill_plays(warehouse: Warehouse, *, song_path: str) -> None:
     """Match the stored unmatched plays against a later delivery of song files."""
     table = warehouse.table(backfill.PLAY_MATCHES)
     backfill.backfill(table, json_files.read_lines(warehouse.spark, song_path))
-    warehouse.register(table.spec)
 
 
 def sales_init(warehouse: Warehouse, *, sales_path: str, headers_path: str) -> None:
@@ -107,22 +106,16 @@ def sql_load(
     rows = loads.run_sql(spark, Path(sql_file).read_text("utf-8"), named)
     spec = TableSpec(table, dict(rows.dtypes))
     loads.load(warehouse.table(spec), rows, append_only=append_only)
-    warehouse.register(spec)
 
 
 def stream_songplays(
-    spark: SparkSession,
-    *,
-    log_path: str,
-    song_path: str,
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
+    warehouse: Warehouse, *, path: str, song_path: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Append the plays of arriving log files to a songplays folder."""
-    events = json_files.stream_events(spark, log_path)
-    catalog = json_files.read_songs(spark, song_path)
-    ingest.ingest_songplays(events, catalog, output, Schedule(checkpoint, every)).awaitTermination()
+    """Append the plays of arriving log files to songplays. The songs are read at the start."""
+    events = json_files.stream_events(warehouse.spark, path)
+    catalog = materialize(json_files.read_songs(warehouse.spark, song_path), "songs")
+    schedule = Schedule(checkpoint, every)
+    ingest.ingest_songplays(events, catalog, warehouse, schedule).awaitTermination()
 
 
 def dashboard_init(warehouse: Warehouse, *, sales_path: str, headers_path: str) -> None:

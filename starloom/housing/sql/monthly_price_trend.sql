@@ -1,7 +1,8 @@
 WITH series AS (
     SELECT county,
-           unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))::DATE
-               AS month_start
+           unnest(
+               generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH)
+           )::DATE AS month_start
     FROM standard_sales WHERE county IS NOT NULL
     GROUP BY county
 ),
@@ -16,6 +17,6 @@ smoothed AS (
     WINDOW twelve AS (PARTITION BY series.county ORDER BY month_start ROWS 11 PRECEDING)
 )
 SELECT *,
-       rolling_avg_price / lag(rolling_avg_price, 12) OVER (PARTITION BY county ORDER BY month_start)
-           AS yearly_ratio
+       rolling_avg_price / lag(rolling_avg_price, 12) OVER (
+           PARTITION BY county ORDER BY month_start) AS yearly_ratio
 FROM smoothed

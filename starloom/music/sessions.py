@@ -33,13 +33,18 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def next_songs(events: DataFrame, choices: int = 3) -> DataFrame:
-    """The songs that most often follow each song in a session, with their share of its followers."""
+    """The songs that most often follow each song in a session, and how often they do."""
     transitions = require(_arrivals(events), "song")
     totals = transitions.groupBy(*SONG).agg(F.sum("transitions").alias("total"))
     best_first = [F.desc("transitions"), "next_artist", "next_song"]
     likeliest = top_per_key(transitions, SONG, best_first, choices, "choice_no")
     return likeliest.join(totals, list(SONG)).selectExpr(
-        *SONG, "choice_no", "next_artist", "next_song", "transitions", "transitions / total AS share"
+        *SONG,
+        "choice_no",
+        "next_artist",
+        "next_song",
+        "transitions",
+        "transitions / total AS share",
     )
 
 

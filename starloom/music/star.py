@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import SECOND_MS, Weekdays, calendar_parts, utc_time
-from starloom.music.matching import match_every_song
+from starloom.music.matching import RECORDING, match_every_song
 from starloom.operators.ranking import latest_with_ties
 from starloom.operators.rows import require
 from starloom.tables.spec import TableSpec
@@ -62,6 +62,9 @@ TIME = TableSpec(
     partition_by=("year", "month"),
 )
 
+# The columns of a play that its fact rows are made from.
+FACT_INPUTS = (*RECORDING, "ts", "user_id", "level", "session_id", "location", "user_agent")
+
 # What every version of the fact table says about a play.
 PLAY_COLUMNS = {
     "start_time": "timestamp_ntz",

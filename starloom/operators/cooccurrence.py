@@ -40,7 +40,7 @@ def frequent_pairs(
 
 
 def _with_sizes(members: DataFrame, min_shared: int) -> DataFrame:
-    """The distinct rows of frequent items, with the item's ``baskets`` and the basket's ``size``."""
+    """The distinct rows of frequent items, with their ``baskets`` and the basket's ``size``."""
     members = require(members, "basket", "item").select("basket", "item").distinct()
     items = members.groupBy("item").agg(F.count("*").alias("baskets"))
     baskets = members.groupBy("basket").agg(F.count("*").alias("size"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import count_out, require
-from starloom.workspace import materialize
+from starloom.workspace import estimated_bytes, materialize
 
 MAX_HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
@@ -55,7 +55,7 @@ def salted_lookup(
     are salted by input partition, which also parts exact copies and is the same on a retry, and
     only their dimension rows are repeated.
     """
-    if facts.isStreaming or _fits_broadcast(dimension):
+    if _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
 
     salts, types = _shuffle_partitions(facts), dict(facts.dtypes)
@@ -112,6 +112,5 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(size) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -102,7 +102,6 @@ def run(warehouse: Warehouse, *, export_path: str, extract_path: str) -> None:
         partial(upsert, warehouse, listens),
         partial(insert_unseen, warehouse.table(REJECTED_LISTENS), _rejected(listens)),
     )
-    warehouse.register(*TABLES, REJECTED_LISTENS)
 
 
 def drop(warehouse: Warehouse) -> None:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.text import null_if_empty
 from starloom.functions.times import Weekdays
 from starloom.music import star
-from starloom.music.matching import RECORDING
 from starloom.music.plays import plays_of
 from starloom.operators.rows import require
 from starloom.sources.filesystem import require_absent
@@ -29,7 +28,7 @@ STAGES = {
     "logs": (star.USERS, star.TIME, star.MONTHLY_SONGPLAYS),
 }
 
-_PLAY_COLUMNS = (*star.USERS.columns, *RECORDING, "ts", "session_id", "location", "user_agent")
+_PLAY_COLUMNS = tuple(dict.fromkeys([*star.FACT_INPUTS, *star.USERS.columns]))
 
 
 def song_tables(catalog: DataFrame) -> dict[str, DataFrame]:

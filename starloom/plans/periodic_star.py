@@ -80,7 +80,6 @@ def run(warehouse: Warehouse, *, run_date: date, song_path: str, log_root: str)
         partial(table(star.SONGS).replace, star.distinct_songs(require(catalog, "song_id"))),
         partial(table(star.ARTISTS).replace, star.distinct_artists(require(catalog, "artist_id"))),
     )
-    warehouse.register(*TABLES)
     require_rows(spark, {spec.name: table(spec).read() for spec in STAR})
 
 

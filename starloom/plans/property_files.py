@@ -69,7 +69,6 @@ def clean_price_paid(
     output: str | None = None,
     strict: bool = False,
     standard_only: bool = False,
-    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Build the ``property``, ``time`` and ``sale`` tables, and a report of ``unknown_codes``.
 
@@ -79,10 +78,9 @@ def clean_price_paid(
             is written.
         strict: Fail on an unknown property type, instead of only reporting it.
         standard_only: Leave out the additional category of sales.
-        multiline: Whether quoted values may hold line breaks. If not, large files can be split.
     """
     specs = (PROPERTY, TIME, SALE)
-    records = csv_files.read_price_paid(spark, input_path, headers_path, multiline=multiline)
+    records = csv_files.read_price_paid(spark, input_path, headers_path)
     sales = star.clean_sales(records.where(~is_additional()) if standard_only else records)
     if output:
         require_absent(spark, output, [spec.name for spec in specs])
@@ -107,14 +105,13 @@ def clean_postcodes(
     grid: Grid,
     output: str | None = None,
     strict: bool = False,
-    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Build the ``postcode`` table, and a report of ``unknown_codes`` of countries.
 
     ``grid`` has no default, because the same metres give very different degrees on each. The
     other options are those of :func:`clean_price_paid`.
     """
-    entries = csv_files.read_postcode_grid(spark, input_path, multiline=multiline)
+    entries = csv_files.read_postcode_grid(spark, input_path)
     names = csv_files.read_region_names(spark, region_names_path)
     without_country = entries.where(country_name("country_code").isNull())
     unknown = report_unknown(without_country, "country_code", strict=strict)

@@ -67,7 +67,6 @@ def run(
     region_names_path: str,
     grid: Grid,
     cleaned_path: str | None = None,
-    multiline: bool = True,
 ) -> None:
     """Write cleaned files, recreate the four tables, load the files, and pass the gate.
 
@@ -77,13 +76,9 @@ def run(
     spark = warehouse.spark
     sale_tables, postcodes = run_together(
         spark,
-        lambda: _sale_tables(read_price_paid(spark, sales_path, headers_path, multiline=multiline)),
+        lambda: _sale_tables(read_price_paid(spark, sales_path, headers_path)),
         lambda: property_files.clean_postcodes(
-            spark,
-            input_path=postcodes_path,
-            region_names_path=region_names_path,
-            grid=grid,
-            multiline=multiline,
+            spark, input_path=postcodes_path, region_names_path=region_names_path, grid=grid
         ),
     )
     one_per_code = first_per_key(postcodes["postcode"], POSTCODE.key, POSTCODE.required)
@@ -104,7 +99,6 @@ def run(
     rejected = run_together(spark, *(partial(load, spec) for spec in DIMENSIONS))
     rejected.append(load(SALE))
     warehouse.table(REJECTED_ROWS).append(union_all(rejected))
-    warehouse.register(*TABLES, REJECTED_ROWS)
     require_rows(spark, {spec.name: warehouse.table(spec).read() for spec in TABLES})
 
 

@@ -62,7 +62,6 @@ def load_complete_file(warehouse: Warehouse, price_paid: DataFrame) -> None:
     sales = _as_stored(added_records(price_paid).distinct()).withColumn("release_date", F.lit(None))
     warehouse.table(SALES).replace(sales)
     warehouse.reset(RECENT_CHANGES)
-    warehouse.register(SALES)
 
 
 def apply_releases(
@@ -96,7 +95,6 @@ def apply_releases(
         # Changes that are folded in already do no harm on top, so a stop in between is safe.
         apply_changes(warehouse.table(SALES), recent.read(), _is_deletion())
         recent.clear()
-    warehouse.register(SALES, RECENT_CHANGES, REJECTED_CHANGES)
     return pending
 
 
@@ -118,7 +116,6 @@ def replace_postcodes(warehouse: Warehouse, postcode_grid: DataFrame) -> DataFra
         logger.warning("The edition is empty, so the stored postcodes stay.")
         return postcodes.compare_editions(old, new)
     table.replace(new)
-    warehouse.register(POSTCODES)
     return postcodes.compare_editions(old, table.read())
 
 

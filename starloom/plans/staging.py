@@ -43,7 +43,6 @@ def _stage(
     with cached(parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))) as lines:
         table.replace(lines.where("reason IS NULL"))
         warehouse.table(quarantine).append(lines.where("reason IS NOT NULL"))
-    warehouse.register(staging, quarantine)
     return table.read()
 
 
@@ -91,11 +90,9 @@ def bulk_load(
         batches.setdefault(name, []).append(typed(rows, columns))
 
     tables = {name: warehouse.table(BULK_TARGETS[name].spec) for name in batches}
-    specs = [table.spec for table in tables.values()]
-    warehouse.create(*specs)
+    warehouse.create(*(table.spec for table in tables.values()))
     appends = (partial(tables[name].append, union_all(rows)) for name, rows in batches.items())
     run_together(warehouse.spark, *appends)
-    warehouse.register(*specs)
 
     totals = {name: _control_totals(tables[name].read(), BULK_TARGETS[name]) for name in tables}
     return union_labelled("table_name", totals)

@@ -68,4 +68,3 @@ def load(
         (star.TIME, star.time_dimension(facts, Weekdays.SUNDAY_0)),
     )
     run_together(spark, *(partial(insert_unseen, table(spec), rows) for spec, rows in dimensions))
-    warehouse.register(*STAR, staging.REJECTED_PLAYS)

@@ -55,7 +55,7 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def misfits(rows: DataFrame, fits: Mapping[str, Column]) -> DataFrame:
-    """For each column, in one pass, the values that fail its condition. Missing ones are skipped."""
+    """For each column, in one pass, the values that are present but fail its condition."""
     types = dict(rows.dtypes)
     present = {name: _has_value(name, types[name]) for name in fits}
     tallies = {

@@ -6,6 +6,7 @@ SELECT *, row_count > 0 AS passed FROM (
     FROM (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM plays)
     UNION ALL SELECT 'songs', count(*)
     FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog)
-    UNION ALL SELECT 'artists', count(*) FROM (SELECT DISTINCT COLUMNS('^artist_') FROM song_catalog)
+    UNION ALL SELECT 'artists', count(*)
+    FROM (SELECT DISTINCT COLUMNS('^artist_') FROM song_catalog)
     UNION ALL SELECT 'time', count(DISTINCT ts) FROM plays
 )

@@ -1,24 +1,30 @@
 """UTF-8 CSV files in which quotes are doubled, and values survive exactly.
 
-An empty field reads as null. By default a quoted value may hold line breaks, which makes each
-file one task. Pass ``multiline=False`` for very large files that have none, so that Spark can
-split them.
+An empty field reads as null, and a quoted value may hold line breaks.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import column_name
 from starloom.sources import schemas
 from starloom.sources.datasets import MICRO_BATCH_BYTES
 from starloom.sources.delivery import file_date, record_number
+from starloom.workspace import estimated_bytes
+
+logger = logging.getLogger(__name__)
+
+MAX_TASK_BYTES = 256 * 2**20
 
 # The heading, in a data dictionary, of the column that names the fields.
 DICTIONARY_HEADING = "Data item"
 MAX_DICTIONARY_ROWS = 10_000
 
+_EVERY_CSV_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
 # A delivery may number its records in an extra last field.
 _RECORD_NO = {"record_no": "bigint"}
 
@@ -29,12 +35,28 @@ def read_csv(
     columns: schemas.Columns,
     *,
     header: bool = False,
-    multiline: bool = True,
     **options: str,
 ) -> DataFrame:
-    """Read CSV files, naming their fields by position and skipping each file's header."""
-    reader = spark.read.options(escape='"', header=header, multiLine=multiline, **options)
-    return reader.csv(paths, schema=schemas.ddl(columns))
+    """Read CSV files, naming their fields by position and skipping each file's header.
+
+    Spark can either split a file among tasks, or allow line breaks in its values. So if a file is
+    too large for one task, a quick pass looks for such breaks, and it is split if there are none.
+    """
+
+    def read(multiline: bool) -> DataFrame:
+        reader = spark.read.options(escape='"', header=header, multiLine=multiline, **options)
+        return reader.csv(paths, schema=schemas.ddl(columns))
+
+    rows = read(multiline=True)
+    if estimated_bytes(rows) <= MAX_TASK_BYTES:
+        return rows
+    lines = spark.read.options(**options).text(paths)
+    if lines.where(F.col("_metadata.file_size") > MAX_TASK_BYTES).isEmpty():
+        return rows
+    if lines.where("(length(value) - length(replace(value, '\"'))) % 2 = 1").isEmpty():
+        return read(multiline=False)
+    logger.warning("Values in %s may hold line breaks, so each file is read by one task.", paths)
+    return rows
 
 
 def write_csv(
@@ -76,20 +98,18 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(column_no.alias("column_no"), entries[headings[0]].alias("data_item"))
 
 
-def read_price_paid(
-    spark: SparkSession, path: str, dictionary_path: str, *, multiline: bool = True
-) -> DataFrame:
+def read_price_paid(spark: SparkSession, path: str, dictionary_path: str) -> DataFrame:
     """Read headerless sales files as text, under the names from their data dictionary."""
     labels = read_dictionary(spark, dictionary_path).select(column_name("data_item"))
     names = [name for (name,) in labels.take(MAX_DICTIONARY_ROWS + 1)]
     if len(names) > MAX_DICTIONARY_ROWS:
         raise ValueError(f"{dictionary_path} is too long for a data dictionary.")
-    return read_csv(spark, path, schemas.text_columns(names), multiline=multiline)
+    return read_csv(spark, path, schemas.text_columns(names))
 
 
-def read_postcode_grid(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_postcode_grid(spark: SparkSession, path: str) -> DataFrame:
     """Read the headerless postcode list as text."""
-    return read_csv(spark, path, schemas.POSTCODE_GRID, multiline=multiline)
+    return read_csv(spark, path, schemas.POSTCODE_GRID)
 
 
 def read_region_names(spark: SparkSession, path: str) -> DataFrame:
@@ -114,18 +134,11 @@ def read_releases(spark: SparkSession, path: str, *, streaming: bool = False) ->
 def _read_dated(
     spark: SparkSession, path: str, columns: schemas.Columns, header: bool, streaming: bool
 ) -> DataFrame:
-    reader = (
-        spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        if streaming
-        else spark.read
-    )
-    rows = reader.csv(
-        path,
-        schema=schemas.ddl({**columns, **_RECORD_NO}),
-        header=header,
-        escape='"',
-        multiLine=True,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-    ).withColumn("file_date", file_date())
-    return rows if streaming else rows.withColumn("record_no", record_number())
+    columns = {**columns, **_RECORD_NO}
+    if not streaming:
+        rows = read_csv(spark, path, columns, header=header, **_EVERY_CSV_FILE)
+        return rows.withColumn("file_date", file_date()).withColumn("record_no", record_number())
+    # The files of a stream cannot be looked at in advance, so each is read whole.
+    reader = spark.readStream.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, **_EVERY_CSV_FILE)
+    rows = reader.csv(path, schema=schemas.ddl(columns), header=header, escape='"', multiLine=True)
+    return rows.withColumn("file_date", file_date())

@@ -46,16 +46,19 @@ UNIQUE_PLAYS = TableSpec(
 
 
 def ingest_songplays(
-    events: DataFrame, catalog: DataFrame, output: str, schedule: Schedule
+    events: DataFrame, catalog: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Append the plays of arriving logs to a songplays folder, partitioned by year and month.
+    """Append the plays of arriving logs to songplays, by year and month, loading each file once.
 
-    The stream has no state. Spark's file source and file sink each keep a log, by which every
-    file is loaded exactly once.
+    The join runs on each micro-batch rather than on the stream, so that hot songs can be salted.
     """
-    facts = star.monthly_songplays(plays_of(events), catalog)
-    partitioned = schedule.writer(facts).partitionBy(*star.MONTHLY_SONGPLAYS.partition_by)
-    return partitioned.start(output, format="parquet")
+    table = warehouse.table(star.MONTHLY_SONGPLAYS)
+
+    def apply(batch: MicroBatch) -> None:
+        if batch.is_new_to(table):
+            table.append(star.monthly_songplays(batch.rows, catalog), marks=batch.marks)
+
+    return for_each_batch(plays_of(events).select(*star.FACT_INPUTS), schedule, apply)
 
 
 def stage_raw_logs(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:

@@ -14,7 +14,7 @@ Nothing is ever deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -50,9 +50,16 @@ class Version:
 class Table:
     """A stored table. A *partition* is named by its path, such as ``year=2018/month=11``."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        spec: TableSpec,
+        on_publish: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
         self.spec = spec
+        self._on_publish = on_publish
         self._folder = Folder(spark, location)
         self.data_location = f"{self._folder.location}/data"
 
@@ -69,12 +76,6 @@ class Table:
         """What the last load to set this mark noted in it."""
         return self.version().marks.get(name, default)
 
-    def create(self) -> None:
-        """Create the table, empty, if it is absent."""
-        current = self._declared_version()
-        if current.schema is None:
-            self._publish(Version(current.number + 1, ddl(self.spec.columns)))
-
     def drop(self) -> None:
         """Drop the table, with its marks, if it exists."""
         current = self.version()
@@ -82,7 +83,7 @@ class Table:
             self._publish(Version(current.number + 1))
 
     def clear(self) -> None:
-        """Empty the table, but keep its marks."""
+        """Create the table empty, or empty it but keep its marks."""
         current = self._declared_version()
         self._publish(Version(current.number + 1, ddl(self.spec.columns), marks=current.marks))
 
@@ -119,6 +120,10 @@ class Table:
             )
         )
 
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite the small files that many appends have left as few large ones."""
+        self.replace(self.read(partitions), partitions=partitions)
+
     def partition(self, *values: Any) -> str:
         """The name of the partition with these values in its columns."""
         return "/".join(
@@ -165,6 +170,8 @@ class Table:
     def _publish(self, version: Version) -> None:
         name = f"versions/{version.number:010d}.json"
         self._folder.create_text(name, json.dumps(asdict(version)))
+        if self._on_publish:
+            self._on_publish(self)
 
 
 class KeyedTable(Table):

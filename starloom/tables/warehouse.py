@@ -1,25 +1,21 @@
-"""A folder of tables, which SQL users can reach through a namespace of Spark's catalog."""
-
-import re
+"""A folder of tables."""
 
 from pyspark.sql import SparkSession
 
 from starloom.sources.filesystem import Folder
-from starloom.sources.schemas import ddl
+from starloom.tables.namespace import Namespace
 from starloom.tables.spec import TableSpec
-from starloom.tables.table import NULL_PARTITION, WRITE_ID, KeyedTable, Table
+from starloom.tables.table import KeyedTable, Table
 from starloom.workspace import run_folder
 
 
 class Warehouse:
-    """The tables under one location. With a ``namespace``, they are registered in the catalog."""
+    """The tables under one location. With a ``namespace``, every load is also visible to SQL."""
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
-        if namespace and not re.fullmatch(r"\w+", namespace):
-            raise ValueError(f"Not a valid namespace: {namespace!r}")
         self.spark = spark
         self.location = Folder(spark, location).location
-        self.namespace = namespace
+        self._namespace = Namespace(spark, namespace, self.location) if namespace else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -29,77 +25,26 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The declared table, whether or not it exists yet."""
         kind = KeyedTable if spec.latest_by else Table
-        return kind(self.spark, f"{self.location}/{spec.name}", spec)
+        return kind(self.spark, f"{self.location}/{spec.name}", spec, on_publish=self._show)
 
     def create(self, *specs: TableSpec) -> None:
         """Create the namespace and the tables, where they are absent."""
-        for spec in specs:
-            self.table(spec).create()
-        self.register(*specs)
+        for table in map(self.table, specs):
+            if table.exists():
+                self._show(table)
+            else:
+                table.clear()
 
     def drop(self, *specs: TableSpec) -> None:
         """Drop those of the tables that exist, in the given order."""
         for spec in specs:
             self.table(spec).drop()
-            if self.namespace:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._files_name(spec)}")
-                self.spark.sql(f"DROP VIEW IF EXISTS {self._name(spec.name)}")
 
     def reset(self, *specs: TableSpec) -> None:
         """Drop the tables and create them again, empty."""
         self.drop(*specs)
         self.create(*specs)
 
-    def register(self, *specs: TableSpec) -> None:
-        """Point the namespace, if there is one, at what the tables hold now."""
-        if not self.namespace:
-            return
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_literal(self.location)}"
-        )
-        for spec in specs:
-            self._register_files(self.table(spec))
-            if spec.latest_by:
-                self._register_newest_rows(spec)
-
-    def _register_files(self, table: Table) -> None:
-        """An external table, so that dropping its entry removes no file."""
-        spec, name = table.spec, self._files_name(table.spec)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(spec.columns)}, {WRITE_ID} string) USING parquet "
-            f"PARTITIONED BY ({', '.join([WRITE_ID, *spec.partition_by])}) "
-            f"LOCATION {_literal(table.data_location)}"
-        )
-        if folders := table.version().folders:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, folders))}")
-
-    def _register_newest_rows(self, spec: TableSpec) -> None:
-        newest = f"struct({', '.join(spec.latest_by)})"
-        columns = (
-            name if name in spec.key else f"max_by({name}, {newest}) AS {name}"
-            for name in spec.columns
-        )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._name(spec.name)} AS SELECT {', '.join(columns)} "
-            f"FROM {self._files_name(spec)} GROUP BY {', '.join(spec.key)}"
-        )
-
-    def _files_name(self, spec: TableSpec) -> str:
-        return self._name(f"{spec.name}_writes" if spec.latest_by else spec.name)
-
-    def _name(self, table_name: str) -> str:
-        return f"`{self.namespace}`.`{table_name}`"
-
-
-def _partition_clause(folder: str) -> str:
-    values = (
-        f"{column} = {'NULL' if value == NULL_PARTITION else _literal(value)}"
-        for column, value in (level.split("=", 1) for level in folder.split("/"))
-    )
-    return f"PARTITION ({', '.join(values)})"
-
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    def _show(self, table: Table) -> None:
+        if self._namespace:
+            self._namespace.show(table)

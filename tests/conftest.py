@@ -45,7 +45,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
-    """Enough data to judge a model by."""
+    """Enough data to measure a model on."""
     return f"{data_root}/sf0.1"
 
 

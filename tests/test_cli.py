@@ -23,8 +23,8 @@ def run(spark, tmp_path):
     builders.write_log(tmp_path / "log_data", "2018-11-01", [event(), event(user_id="2")])
     builders.write_export(tmp_path / "export", "2018-11-01", [event()])
     builders.write_csv(tmp_path / "sales.csv", schemas.PRICE_PAID, [sale("1")])
-    change = sale("1", record_status="C", price="5")
-    builders.write_csv(tmp_path / "releases/2020-06-01.csv", schemas.PRICE_PAID, [sale("1"), change])
+    release = [sale("1"), sale("1", record_status="C", price="5")]
+    builders.write_csv(tmp_path / "releases/2020-06-01.csv", schemas.PRICE_PAID, release)
     builders.write_dictionary(tmp_path / "headers.tsv")
     builders.write_csv(tmp_path / "grid.csv", schemas.POSTCODE_GRID, [postcode()])
     (tmp_path / "regions.csv").write_text("North,D1\n")
@@ -61,7 +61,7 @@ def test_song_play_commands(spark, warehouse, run, capsys):
     sources = "--song-path @/song_data --log-path @/log_data"
     run("warehouse-reset --warehouse @/warehouse --namespace music")
     run(f"warehouse-load --warehouse @/warehouse --namespace music {sources}")
-    assert spark.sql("SELECT * FROM music.songplays JOIN music.time USING (start_time)").count() == 2
+    assert spark.table("music.songplays").join(spark.table("music.time"), "start_time").count() == 2
 
     run(f"store-plays --warehouse @/warehouse {sources}")
     run("backfill-plays --warehouse @/warehouse --song-path @/song_data")
@@ -75,7 +75,8 @@ def test_song_play_commands(spark, warehouse, run, capsys):
 def test_sale_commands(spark, tmp_path, warehouse, run, capsys):
     complete = "--warehouse @/warehouse --sales-path @/sales.csv --headers-path @/headers.tsv"
     run(f"sales-init {complete}")
-    run("sales-refresh --warehouse @/warehouse --releases-path @/releases --release-date 2020-06-01")
+    release = "--releases-path @/releases --release-date 2020-06-01"
+    run(f"sales-refresh --warehouse @/warehouse {release}")
     assert_rows(warehouse.table(refresh.SALES).read().select("price"), [(5,)])
 
     run(f"dashboard-init {complete}")

@@ -51,7 +51,7 @@ def test_times_ignore_the_session_zone(spark):
         None: None,
     }
     assert_gives(spark, times.utc_time, cases, "bigint")
-    seconds = {reading: moment and moment.replace(microsecond=0) for reading, moment in cases.items()}
+    seconds = {ms: moment and moment.replace(microsecond=0) for ms, moment in cases.items()}
     assert_gives(spark, lambda value: times.utc_time(value, times.SECOND_MS), seconds, "bigint")
     assert_gives(spark, times.utc_date, {1546300799999: date(2018, 12, 31)}, "bigint")
     assert_gives(spark, times.utc_week, {1546300800000: date(2018, 12, 31)}, "bigint")
@@ -59,7 +59,11 @@ def test_times_ignore_the_session_zone(spark):
 
 @pytest.mark.parametrize(
     ("numbering", "sunday", "monday"),
-    [(times.Weekdays.MONDAY_0, 6, 0), (times.Weekdays.SUNDAY_0, 0, 1), (times.Weekdays.SUNDAY_1, 1, 2)],
+    [
+        (times.Weekdays.MONDAY_0, 6, 0),
+        (times.Weekdays.SUNDAY_0, 0, 1),
+        (times.Weekdays.SUNDAY_1, 1, 2),
+    ],
 )
 def test_calendar_has_iso_weeks_in_calendar_years(spark, numbering, sunday, monday):
     cases = {
@@ -88,7 +92,8 @@ def test_field_types_tell_quoted_values_from_bare_ones(spark):
     long = '\\"x' * 50_000
     line = f'{{"a":"8","b":8,"c":"[]","d":[],"e":null,"f":"null","g":false,"g":1,"":"{long}"}}'
     types = ["string", "number", "string", "array", "null", "string", "boolean", "string"]
-    fields = frame(spark, "line string", [(line,)]).select(F.explode(json_text.marked_fields("line")))
+    lines = frame(spark, "line string", [(line,)])
+    fields = lines.select(F.explode(json_text.marked_fields("line")))
     found = fields.select(json_text.field_name("key"), json_text.json_type("value")).collect()
     assert found == list(zip([*"abcdefg", ""], types, strict=True))
 

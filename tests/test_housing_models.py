@@ -34,7 +34,7 @@ def test_price_index_equals_least_squares_over_single_pairs(spark, awkward_dir):
     for county, resales in pairs.items():
         counts = Counter(year for resale in resales for year in resale[:2])
         first, *later = sorted(counts)
-        design = [[(year == sold) - (year == bought) for year in later] for bought, sold, _ in resales]
+        design = [[(y == sold) - (y == bought) for y in later] for bought, sold, _ in resales]
         fitted = np.linalg.lstsq(np.array(design), [growth for *_, growth in resales])[0]
         index = {first: 100.0, **dict(zip(later, (100 * np.exp(fitted)).tolist(), strict=True))}
         linked = {first}
@@ -62,10 +62,8 @@ def test_comparables_equal_a_search_of_all_sales(spark, block_spots):
     # Steps of 100 metres put many pairs at exactly 500 metres, and across the borders of tiles.
     places = list(itertools.product(range(600, 1500, 100), [1, 301, 401, 501, 502]))
     days = [date(2000, 1, 1) + timedelta(n) for n in (0, 1, 2, 200, 365, 366, 367, 730)]
-    sales = [
-        (chance.choice(places + places[:1] * 20), chance.choice(days), chance.choice(["F", "T", None]))
-        for _ in range(400)
-    ]
+    options = (places + places[:1] * 20, days, ["F", "T", None])
+    sales = [tuple(map(chance.choice, options)) for _ in range(400)]
     expected = []
     for number, (place, day, kind) in enumerate(sales, 1):
         prices = [
@@ -77,8 +75,8 @@ def test_comparables_equal_a_search_of_all_sales(spark, block_spots):
         expected.append((number, len(prices), statistics.fmean(prices) if prices else None))
 
     records = [
-        sale(str(n), price=str(n), postcode=str(place), date_of_transfer=str(day), property_type=kind)
-        for n, (place, day, kind) in enumerate(sales, 1)
+        sale(str(n), price=str(n), postcode=str(at), date_of_transfer=str(day), property_type=kind)
+        for n, (at, day, kind) in enumerate(sales, 1)
     ]
     grid = [postcode(postcode=str((x, y)), eastings=str(x), northings=str(y)) for x, y in places]
     found = comparables.nearby_prices(
@@ -160,7 +158,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, awkwar
     found = queries.district_market_segments(spark, awkward_dir)
     statement = """SELECT district, avg(ln(price)), avg(coalesce(property_type = 'F', false)::INT),
                           avg(is_new::INT)
-                   FROM standard_sales WHERE district IS NOT NULL GROUP BY ALL HAVING count(*) >= 20"""
+                   FROM standard_sales WHERE district IS NOT NULL
+                   GROUP BY ALL HAVING count(*) >= 20"""
     assert_rows(found.drop("segment"), fetch(awkward_dir, statement))
 
     rows = np.array([row[1:] for row in found.collect()])
@@ -176,7 +175,9 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, awkwar
     assert spread(points, rows[:, 3]) <= 1.25 * best
 
 
-@pytest.mark.parametrize(("prices", "kinds"), [([7], 1), ([7, 7, 9], 2), ([100, 101, 102, 103, 9], 5)])
+@pytest.mark.parametrize(
+    ("prices", "kinds"), [([7], 1), ([7, 7, 9], 2), ([100, 101, 102, 103, 9], 5)]
+)
 def test_few_districts_get_a_segment_for_each_that_differs(spark, prices, kinds):
     sales = [sale(str(n), district=str(n), price=str(price)) for n, price in enumerate(prices)]
     found = segments.market_segments(dataset(spark, "price_paid", sales), min_sales=1).collect()

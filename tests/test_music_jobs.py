@@ -21,8 +21,9 @@ from starloom.quality.checks import QualityError
 from starloom.sources.json_files import read_lines
 from starloom.tables.warehouse import Warehouse
 from tests import builders
-from tests.builders import dataset, event, ms, song, stopped_before_publishing
+from tests.builders import dataset, event, ms, song
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.stops import stopped_before_publishing
 
 FIRST = datetime(2018, 11, 1, 21, 1, 46, 796000)
 DRIFTED, LATE = datetime(2018, 11, 4, 8), datetime(2018, 11, 2, 9)
@@ -100,7 +101,7 @@ def test_warehouse_appends_matched_plays_under_unique_ids(spark, warehouse, song
     facts, users, songs, artists, time = (warehouse.table(s).read() for s in warehouse_star.STAR)
     second = FIRST.replace(microsecond=0)
     assert_rows(facts.select("start_time", "song_id"), [(second, "S1"), (second, "S2")] * 2)
-    assert facts.selectExpr("count(DISTINCT songplay_id)", "min(songplay_id) >= 0").first() == (4, True)
+    assert facts.selectExpr("count(DISTINCT songplay_id)", "min(songplay_id)").first() == (4, 0)
     assert_rows(time, [(second, 21, 1, 44, 11, 2018, 4)])
     assert [users.count(), songs.count(), artists.count()] == [4, 3, 3]
 
@@ -199,7 +200,8 @@ def test_keyed_tables_answer_their_lookups(spark, tmp_path):
 
     assert_rows(keyed_tables.song_at(warehouse, 139, 3), [("Band", '12" Mix', 1.5)])
     playlist = keyed_tables.session_playlist(warehouse, 1, 139).collect()
-    assert [(row.list_position, row.song) for row in playlist] == [(1, "Zero"), (2, "Tune"), (3, "Ten")]
+    assert [row.list_position for row in playlist] == [1, 2, 3]
+    assert [row.song for row in playlist] == ["Zero", "Tune", "Ten"]
     assert_rows(keyed_tables.listeners_of(warehouse, "Tune"), [(1, "Ann", None)])
     assert_rows(
         spark.sql("SELECT table_name, reason, user_id FROM lookups.rejected_listens"),

@@ -159,7 +159,10 @@ def test_fuzzy_matching_takes_the_strictest_rule_and_nearest_length(spark):
         (event(artist="ZOÃ« & CO ", song="tune"), ("studio", "spelling")),
         (event(artist="Zoe & Co", song="Tune (live)", length=None), ("live", "spelling")),
         (event(artist="Zoë & Co feat. Guest", song="Tune (Live)"), ("live", "guest_credit")),
-        (event(artist="Zoë & Co", song="Tune - 2009 Remaster", length=203.0), ("longer", "edition")),
+        (
+            event(artist="Zoë & Co", song="Tune - 2009 Remaster", length=203.0),
+            ("longer", "edition"),
+        ),
         (event(artist="Zoë & Co", song="Tune, No. 2"), None),
         (event(artist="Zoë & Co", length=205.0), None),
         (event(artist="Zoë"), None),

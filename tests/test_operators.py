@@ -93,7 +93,8 @@ def test_lookup_matches_null_only_on_request(spark):
     names = frame(spark, "k int, name string", [(1, "one"), (None, "none")])
     assert_rows(lookup(facts, names, ["k"]), [(1, "one"), (2, None), (None, None)])
     assert_rows(lookup(facts, names, ["k"], "anti"), [(2,), (None,)])
-    assert_rows(lookup(facts, names, ["k"], "inner", nulls_match=True), [(1, "one"), (None, "none")])
+    matched = lookup(facts, names, ["k"], "inner", nulls_match=True)
+    assert_rows(matched, [(1, "one"), (None, "none")])
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])

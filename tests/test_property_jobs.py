@@ -12,8 +12,9 @@ from starloom.quality.checks import QualityError, enforce
 from starloom.quality.constraints import REJECTED_ROWS, audit_keys
 from starloom.sources import schemas
 from tests import builders
-from tests.builders import dataset, postcode, sale, stopped_before_publishing
+from tests.builders import dataset, postcode, sale
 from tests.comparison import assert_rows
+from tests.stops import stopped_before_publishing
 
 SALES = [
     sale("copied", saon=' FLAT "A", B'),
@@ -90,12 +91,14 @@ def test_postcodes_are_placed_on_the_named_grid(spark, tmp_path, postcode_files,
     output = str(tmp_path / "out")
     tables = property_files.clean_postcodes(spark, **postcode_files, grid=grid, output=output)
     rows = sorted(tables["postcode"].collect())
-    assert [row[:3] for row in rows] == [("AB12CD", name, "England") for name in ("Vale, The", "Zed")]
+    assert [row.district for row in rows] == ["Vale, The", "Zed"]
+    assert {(row.postcode, row.country) for row in rows} == {("AB12CD", "England")}
     assert rows[0][3:] == pytest.approx(degrees, abs=1e-5)
 
 
 def test_equal_addresses_can_be_kept_apart_by_postcode(spark):
-    sales = star.clean_sales(dataset(spark, "price_paid", [sale("1"), sale("2", postcode="Z1 1ZZ")]))
+    records = dataset(spark, "price_paid", [sale("1"), sale("2", postcode="Z1 1ZZ")])
+    sales = star.clean_sales(records)
     assert star.property_dimension(sales).count() == 1
     assert star.property_dimension(sales, by_postcode=True).count() == 2
 

@@ -63,7 +63,8 @@ def test_gates_let_good_data_through(spark, sample_dir, empty_dir):
 def test_screening_gives_every_rejected_row_its_reasons(spark, towns):
     rows = [("🎵🎵", 1, 1), ("b", 1, None), ("b", None, 1), ("c", 1, 1), ("c", 2, 1)]
     rows += [("abc", None, 2), (None, 1, 1)]
-    accepted, rejected = screen(frame(spark, "id string, price int, town int", rows), HOMES, [towns])
+    homes = frame(spark, "id string, price int, town int", rows)
+    accepted, rejected = screen(homes, HOMES, [towns])
     assert_rows(accepted, [("🎵🎵", 1, 1), ("b", 1, None)])
     reasons = ["no_price", "repeated_key", "repeated_key", "no_price,long_id,unknown_town", "no_id"]
     assert Counter(row.reason for row in rejected.collect()) == Counter(reasons)
@@ -74,7 +75,11 @@ def test_key_audit_counts_repeats_and_orphans_but_not_nulls(spark, warehouse, to
     homes.replace(frame(spark, "id string, price int, town int", [("a", 1, 2), ("a", 1, None)]))
     assert_rows(
         audit_keys([homes, towns]),
-        [("homes key", 2, 1, False), ("homes.town in towns", 1, 1, False), ("towns key", 1, 0, True)],
+        [
+            ("homes key", 2, 1, False),
+            ("homes.town in towns", 1, 1, False),
+            ("towns key", 1, 0, True),
+        ],
     )
 
 

@@ -27,7 +27,8 @@ def test_json_is_read_at_any_depth_and_by_glob(spark, tmp_path):
 def test_events_know_the_day_of_their_file(spark, tmp_path):
     builders.write_log(tmp_path / "copied-2020-01-01", "2018-12-24", [event(user_id="")])
     events = json_files.read_events(spark, str(tmp_path))
-    assert_rows(events.select("file_date", "user_id", "session_id"), [(date(2018, 12, 24), "", 139)])
+    found = events.select("file_date", "user_id", "session_id")
+    assert_rows(found, [(date(2018, 12, 24), "", 139)])
 
 
 def test_lines_have_paths_relative_to_their_root(spark, tmp_path):
@@ -80,6 +81,19 @@ def test_written_csv_keeps_every_value(spark, tmp_path, quoted):
     assert_rows(csv_files.read_written_csv(spark, path, columns, header=quoted), expected)
 
 
+@pytest.mark.parametrize(("title", "is_split"), [('12" Mix', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_values_hold_line_breaks(
+    spark, tmp_path, settings, monkeypatch, title, is_split
+):
+    monkeypatch.setattr(csv_files, "MAX_TASK_BYTES", 2000)
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    titles = [f"{title} {number}" for number in range(200)]
+    builders.write_export(tmp_path, "2018-11-01", [event(song=each) for each in titles])
+    export = csv_files.read_event_export(spark, str(tmp_path))
+    assert (export.rdd.getNumPartitions() > 1) == is_split
+    assert [row.song for row in export.orderBy("record_no").collect()] == titles
+
+
 def test_export_files_lose_their_headers_and_keep_their_order(spark, tmp_path):
     builders.write_export(tmp_path, "2018-11-02", [event(song='b "2"'), event(song="c,\n3")])
     builders.write_export(tmp_path, "2018-11-01", [event(song=" a\\")])

@@ -1,6 +1,7 @@
 """The streams, cut into micro-batches in the wrong order and stopped along the way."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.crosscheck import expected_sql
+from starloom.music.star import MONTHLY_SONGPLAYS
 from starloom.plans.keyed_tables import USERS_BY_SONG
 from starloom.plans.staging import REJECTED_LOG_LINES
 from starloom.sources.csv_files import read_event_export
@@ -16,8 +18,9 @@ from starloom.sources.json_files import stream_events
 from starloom.streaming import activity, ingest, prices, queries, upserts
 from starloom.streaming.runner import Schedule
 from tests import builders
-from tests.builders import dataset, event, ms, song, stopped_before_publishing
+from tests.builders import dataset, event, ms, song
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.stops import stopped_after_publishing, stopped_before_publishing
 
 
 @pytest.fixture
@@ -27,20 +30,18 @@ def schedule(tmp_path) -> Schedule:
 
 @pytest.fixture
 def run_in_pieces(spark, awkward_dir, tmp_path, warehouse, schedule) -> Callable:
-    """Feeds a job the shuffled rows of a dataset in three files, with a stop in the second."""
+    """Feeds a job the shuffled rows of a dataset file by file, and stops it twice."""
 
     def run(job: Callable, name: str, stop_at: str) -> None:
         rows = pq.read_table(dataset_path(awkward_dir, name))
         arriving = Path(dataset_path(str(tmp_path), name))
         arriving.mkdir()
         stream = stream_dataset(spark, str(tmp_path), name)
-        for piece in range(3):
-            part = rows.take(list(range(piece, len(rows), 3)))
+        stops = (nullcontext, stopped_before_publishing, stopped_after_publishing, nullcontext)
+        for piece, stop in enumerate(stops):
+            part = rows.take(list(range(piece, len(rows), len(stops))))
             pq.write_table(part, arriving / f"{piece}.parquet")
-            if piece == 1:
-                with stopped_before_publishing(stop_at):
-                    job(stream, warehouse, schedule).awaitTermination()
-            else:
+            with stop(stop_at):
                 job(stream, warehouse, schedule).awaitTermination()
 
     return run
@@ -75,7 +76,8 @@ def test_staging_quarantine_and_report_agree(run_in_pieces, warehouse, awkward_d
     run_in_pieces(ingest.stage_raw_logs, "log_lines", stop_at)
     report = warehouse.table(ingest.LOAD_REPORT).read()
     assert_matches_sql(report, expected_sql(queries.stream_raw_log_staging), awkward_dir)
-    valid, rejected = report.selectExpr("sum(valid_plays)", "sum(malformed + invalid_plays)").first()
+    totals = report.selectExpr("sum(valid_plays)", "sum(malformed + invalid_plays)")
+    valid, rejected = totals.first()
     assert warehouse.table(ingest.STAGING_PLAYS).read().count() == valid
     assert warehouse.table(REJECTED_LOG_LINES).read().dropna().count() == rejected
 
@@ -90,14 +92,13 @@ def test_dashboard_applies_each_change_once(spark, run_in_pieces, warehouse, awk
     assert_matches_sql(prices.dashboard(warehouse), sql, awkward_dir)
 
 
-def test_each_log_file_is_ingested_once(spark, tmp_path, schedule):
-    logs, output = tmp_path / "logs", str(tmp_path / "songplays")
-    catalog = dataset(spark, "song_catalog", [song(), song()])
+def test_each_log_file_is_ingested_once(spark, tmp_path, warehouse, schedule):
+    logs, catalog = tmp_path / "logs", dataset(spark, "song_catalog", [song(), song()])
 
-    def ingest_new_files(events=None):
-        events = events or stream_events(spark, str(logs))
-        ingest.ingest_songplays(events, catalog, output, schedule).awaitTermination()
-        return spark.read.parquet(output).select("song_id", "month")
+    def ingest_new_files():
+        events = stream_events(spark, str(logs))
+        ingest.ingest_songplays(events, catalog, warehouse, schedule).awaitTermination()
+        return warehouse.table(MONTHLY_SONGPLAYS).read().select("song_id", "month")
 
     builders.write_log(logs, "2018-11-01", [event()])
     assert_rows(ingest_new_files(), [("S1", 11)] * 2)
@@ -105,9 +106,9 @@ def test_each_log_file_is_ingested_once(spark, tmp_path, schedule):
 
     builders.write_log(logs, "2018-12-01", [event(song="Late")])
     builders.write_log(logs, "2018-12-02", [event(song="Undated", ts=None)])
-    failing = stream_events(spark, str(logs)).where("assert_true(ts IS NOT NULL, 'stop') IS NULL")
-    with pytest.raises(Exception, match="stop"):
-        ingest_new_files(failing)
+    for stop in (stopped_before_publishing, stopped_after_publishing):
+        with stop("songplays"):
+            ingest_new_files()
     assert_rows(ingest_new_files(), [("S1", 11), ("S1", 11), (None, 11), (None, None)])
 
 

@@ -10,8 +10,9 @@ from starloom.tables import loads
 from starloom.tables.spec import TableSpec
 from starloom.tables.table import KeyedTable
 from starloom.tables.warehouse import Warehouse
-from tests.builders import executed_plan, frame, stopped_before_publishing
+from tests.builders import executed_plan, frame
 from tests.comparison import assert_rows
+from tests.stops import stopped_before_publishing
 
 PEOPLE = TableSpec("people", {"id": "bigint", "name": "string", "level": "string"}, key=("id",))
 BY_LEVEL = replace(PEOPLE, partition_by=("level",))
@@ -88,6 +89,15 @@ def test_replacing_a_partition_leaves_the_others(warehouse, batch):
     assert_rows(table.read(["level=paid"]), [(2, "Bo", "paid")])
 
 
+def test_compaction_merges_appends_and_keeps_rows_and_marks(warehouse, batch):
+    table = warehouse.table(BY_LEVEL)
+    for number in range(3):
+        table.append(batch((1, "Ann", "free"), (2, "Bo", "paid")), marks={"batch": number})
+    table.compact(["level=free"])
+    assert_rows(table.read(), [(1, "Ann", "free"), (2, "Bo", "paid")] * 3)
+    assert len(table.version().folders) == 4 and table.mark("batch") == 2
+
+
 def test_first_row_of_a_key_stays(warehouse, batch):
     table = warehouse.table(PEOPLE)
     loads.insert_unseen(table, batch((1, None, "free"), (1, "Ann", "paid")), ["seq"])
@@ -156,7 +166,7 @@ def test_keyed_table_shows_the_newest_row_before_and_after_merging(warehouse, ba
 
 def test_sql_load_uses_private_names_and_raises(spark, warehouse, batch):
     table, inputs = warehouse.table(PEOPLE), {"staged": batch((1, "Ann", "free"))}
-    query = "WITH braced AS (SELECT id, '{' || name || '}' AS name, level FROM staged) TABLE braced;"
+    query = "WITH named AS (SELECT id, '{' || name || '}' AS name, level FROM staged) TABLE named;"
     loads.load_from_sql(table, query, inputs)
     loads.load_from_sql(table, "SELECT * FROM staged -- as it is", inputs, append_only=True)
     with pytest.raises(AnalysisException):
@@ -175,7 +185,6 @@ def test_namespace_shows_the_published_rows_to_sql(spark, tmp_path, batch, spec)
     load = table.upsert if spec.latest_by else table.replace
     load(batch((1, "Old", "free")))
     load(batch((1, None, "paid"), (2, "Bo", None), start=5))
-    warehouse.register(spec)
     found = spark.sql("SELECT id, name, level FROM team.people")
     assert_rows(found, [(1, None, "paid"), (2, "Bo", None)])
 

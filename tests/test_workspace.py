@@ -29,6 +29,7 @@ def test_a_cluster_gets_no_machine_local_fallback(needs_sharing):
 
 def test_steps_all_finish_before_a_failure_is_raised(spark):
     finished = []
+    steps = (lambda: 1 / 0, lambda: finished.append(spark.range(2).count()))
     with pytest.raises(ZeroDivisionError):
-        workspace.run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(2).count()))
+        workspace.run_together(spark, *steps)
     assert finished == [2]
