@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from starloom.registry import QUERIES
 from starloom.session import build_session
 from starloom.tables.warehouse import Warehouse
 
+SHOWN_ROWS = 50
+
 
 def _grid(name: str) -> Grid:
     if name not in GRIDS:
@@ -41,13 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         _add_command(commands, name, command)
 
-    summary = "Run a query on a data folder, and show its first rows or save them all."
+    summary = "Run a query on a data folder."
     queries = commands.add_parser("query", help=summary).add_subparsers(
         metavar="NAME", required=True
     )
     for name, query in QUERIES.items():
-        options = _add_command(queries, name, query)
-        options.add_argument("--save", help="a new folder for the result, as Parquet")
+        _add_command(queries, name, query)
     return parser
 
 
@@ -65,10 +67,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
+    elif isinstance(result, list):
+        sys.stdout.writelines(f"{item}\n" for item in result)
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, function: Callable) -> None:
     description = inspect.getdoc(function)
     parser = commands.add_parser(
         name,
@@ -77,7 +81,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.set_defaults(function=function)
-    first, *parameters = inspect.signature(function).parameters.values()
+    signature = inspect.signature(function)
+    first, *parameters = signature.parameters.values()
     if first.annotation is Warehouse:
         parser.add_argument("--warehouse", required=True, help="the folder of the tables")
         parser.add_argument("--namespace", help="where to register the tables in Spark's catalog")
@@ -88,7 +93,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
                 default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                help=None if required else f"default: {parameter.default}".replace("%", "%%"),
                 **_OPTION_KINDS[parameter.annotation],
             )
-    return parser
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--save", help="write all rows to a new Parquet folder, and show none")

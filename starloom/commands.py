@@ -21,6 +21,7 @@ from starloom.plans import (
     refresh,
     sales_loads,
     staging,
+    upkeep,
     upsert_star,
     warehouse_star,
 )
@@ -86,10 +87,14 @@ def postcode_refresh(warehouse: Warehouse, *, postcodes_path: str) -> DataFrame:
 
 
 def bulk_load(
-    warehouse: Warehouse, *, sources: Sequence[str], file_format: str = "parquet"
+    warehouse: Warehouse,
+    *,
+    sources: Sequence[str],
+    file_format: str = "parquet",
+    strict: bool = False,
 ) -> DataFrame:
     """Append each TABLE=LOCATION to its staging table, and show the control totals."""
-    return staging.bulk_load(warehouse, _pairs(sources), file_format)
+    return staging.bulk_load(warehouse, _pairs(sources), file_format, strict=strict)
 
 
 def sql_load(
@@ -167,6 +172,12 @@ COMMANDS: dict[str, Callable] = {
     "postcode-refresh": postcode_refresh,
     "bulk-load": bulk_load,
     "sql-load": sql_load,
+    "preview": upkeep.preview,
+    "count-rows": upkeep.count_rows,
+    "check-keys": upkeep.check_keys,
+    "compact": upkeep.compact,
+    "unused-folders": upkeep.unused_folders,
+    "deliver": upkeep.deliver,
     "stream-songplays": stream_songplays,
     "stream-staging": _stream_command(ingest.stage_raw_logs, json_files.read_lines, streaming=True),
     "stream-dedupe": _stream_command(ingest.store_unique_plays, json_files.stream_events),

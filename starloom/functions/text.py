@@ -75,6 +75,12 @@ def from_text(text: ColumnOrName, data_type: str) -> Column:
     return as_column(text).try_cast(data_type)
 
 
+def from_text_or_fail(text: ColumnOrName, data_type: str) -> Column:
+    """Like :func:`from_text`, but text that is neither blank nor convertible fails the query."""
+    failure = F.raise_error(F.format_string(f"Not a valid {data_type}: %s", text))
+    return F.coalesce(from_text(text, data_type), F.when(trimmed(text) != "", failure))
+
+
 def decode(code: ColumnOrName, meanings: Mapping[str, str]) -> Column:
     """The meaning of a code, or null if it has none."""
     return F.try_element_at(

@@ -3,78 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.housing.postcodes import METRES, positions
+from starloom.housing.postcodes import positions
 from starloom.housing.sales import sales_at
-from starloom.operators.joins import join_in_blocks, salted_lookup
+from starloom.operators.joins import salted_lookup
+from starloom.operators.neighbourhoods import SPOT, sums_in_reach
 from starloom.operators.rows import require
 from starloom.sources.schemas import SALE_ID
 from starloom.workspace import materialize
 
-BLOCK_SPOTS = 1024
-
-# Sales of one type at one position on one day have the same comparables, and act as one.
-_SPOT = ("property_type", *METRES, "day")
-_TILE = ("property_type", "tile_east", "tile_north", "period")
-
 
 def nearby_prices(
-    price_paid: DataFrame,
-    postcode_grid: DataFrame,
-    metres: int = 500,
-    days: int = 365,
-    block_spots: int = BLOCK_SPOTS,
+    price_paid: DataFrame, postcode_grid: DataFrame, metres: int = 500, days: int = 365
 ) -> DataFrame:
     """For each placed sale, the number and mean price of its comparables.
 
     They are the sales of the same type within ``metres``, from 1 to ``days`` days earlier.
     """
-    placed = sales_at(price_paid, positions(postcode_grid), "property_type")
-    placed = placed.withColumn("day", F.unix_date("date")).select(SALE_ID, "price", *_SPOT)
+    placed = sales_at(price_paid, positions(postcode_grid), "property_type").selectExpr(
+        SALE_ID,
+        "price",
+        "property_type AS kind",
+        "eastings AS x",
+        "northings AS y",
+        "unix_date(date) AS day",
+    )
     placed = materialize(placed, "placed-sales")
 
+    # Sales of one type at one position on one day have the same comparables, and act as one.
     spots = (
-        require(placed, "property_type")
-        .groupBy(*_SPOT)
-        .agg(F.count("*").alias("sales"), F.sum("price").alias("total"))
+        require(placed, "kind")
+        .groupBy(*SPOT)
+        .agg(F.count("*").alias("items"), F.sum("price").alias("amount"))
     )
-    around = _totals_around(spots, metres, days, block_spots)
-    return salted_lookup(placed, around, _SPOT).selectExpr(
+    return salted_lookup(placed, sums_in_reach(spots, metres, days), SPOT).selectExpr(
         SALE_ID,
         "price",
-        "coalesce(sales, 0) AS comparables",
-        "total / sales AS comparable_avg_price",
-    )
-
-
-def _totals_around(spots: DataFrame, metres: int, days: int, block_spots: int) -> DataFrame:
-    """A spot asks in its own tile of space and time, and answers in all tiles that it reaches."""
-    side = 2 * metres
-
-    def tiles(name: str, low: int, high: int, size: int) -> str:
-        first, last = (f"floor(({name} + {reach}) / {size})" for reach in (low, high))
-        return f"explode(sequence({first}, {last}))"
-
-    asking = spots.selectExpr(
-        *_SPOT,
-        f"floor(eastings / {side}) AS tile_east",
-        f"floor(northings / {side}) AS tile_north",
-        f"floor(day / {days}) AS period",
-    )
-    answering = spots.selectExpr(
-        "property_type",
-        "bigint(eastings) AS x",
-        "bigint(northings) AS y",
-        "day AS sold_on",
-        "sales",
-        "total",
-        f"{tiles('eastings', -metres, metres, side)} AS tile_east",
-        f"{tiles('northings', -metres, metres, side)} AS tile_north",
-        f"{tiles('day', 1, days, days)} AS period",
-    )
-    squared_distance = "(eastings - x) * (eastings - x) + (northings - y) * (northings - y)"
-    return (
-        join_in_blocks(asking, answering, _TILE, block_spots)
-        .where(f"day - sold_on BETWEEN 1 AND {days} AND {squared_distance} <= {metres**2}")
-        .groupBy(*_SPOT)
-        .agg(F.sum("sales").alias("sales"), F.sum("total").alias("total"))
+        "coalesce(items, 0) AS comparables",
+        "amount / items AS comparable_avg_price",
     )

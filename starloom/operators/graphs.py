@@ -3,14 +3,19 @@
 Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement, pairwise
+from operator import itemgetter
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.rows import union_all
 from starloom.workspace import materialize
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 10
+_RESTS = ["rest", *(f"rest_{step + 1}" for step in range(_STEPS_PER_PASS))]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-7
 ) -> DataFrame:
     """The ``score`` of each ``node``: the share of time that a random walk spends there.
 
@@ -57,51 +62,56 @@ def page_rank(
     ``damping`` the walk follows an edge, chosen by weight. Otherwise, and wherever no edge leads
     on, it jumps to any node. Both inputs are read several times.
 
-    The loop ends when a step changes no score by more than ``tolerance`` of itself.
+    Scores are proportional to the visits of walks that start once at every node and end at their
+    first jump. The loop keeps the visits so far, and the ``rest`` that is yet to be followed. Once
+    no node's rest exceeds ``tolerance``, no node's visits are off by more than that share.
     """
-    node_count = nodes.count()
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     flows = lookup(edges, totals, ["source"], "inner").selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"
     )
-    flows = materialize(flows, "rank-flows")
-
-    ranks = lookup(nodes, totals.selectExpr("source AS node", "true AS leads_on"), ["node"])
-    ranks, stranded, change = _store_ranks(ranks.selectExpr("*", "1D AS score", "0D AS before"))
-    while change > tolerance:
-        # The share of jumps is held fixed within a pass, which lets the pass run as one query.
-        jump = (1 - damping + damping * stranded) / node_count
-        landings = ranks.selectExpr("node", f"{jump}D AS score")
-        scores = ranks.select("node", "score")
-        for _ in range(_STEPS_PER_PASS - 1):
-            scores = _arrivals(flows, scores).union(landings)
-            scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
-
-        # The last step also keeps the scores before it, and which nodes lead on.
-        kept = [scores.withColumnRenamed("score", "before"), ranks.select("node", "leads_on")]
-        ranks, stranded, change = _store_ranks(
-            union_all([_arrivals(flows, scores), landings, *kept])
-            .groupBy("node")
-            .agg(
-                F.sum("score").alias("score"),
-                F.max("before").alias("before"),
-                F.max("leads_on").alias("leads_on"),
-            )
+    # An edge without a share leads from each node to itself, and carries its columns along.
+    flows = materialize(union_all([flows, nodes.selectExpr("node", "node AS target")]), "flows")
+
+    walks, largest_rest = nodes.selectExpr("node", "0D AS visits", "1D AS rest"), 1.0
+    while largest_rest > tolerance:
+        walks, largest_rest = _extrapolate(materialize(_follow(walks, flows), "walks"))
+    share = F.col("visits") / walks.agg(F.sum("visits")).scalar()
+    return walks.select("node", share.alias("score"))
+
+
+def _follow(walks: DataFrame, flows: DataFrame) -> DataFrame:
+    """Add a column for what is left at each node after each step of a pass."""
+    for rest, next_rest in pairwise(_RESTS):
+        carried = [f"sum(IF(share IS NULL, {name}, 0D)) AS {name}" for name in walks.columns[1:]]
+        walks = (
+            lookup(flows, walks, ["node"], "inner", nulls_match=True)
+            .groupBy(F.col("target").alias("node"))
+            .agg(*map(F.expr, [*carried, f"coalesce(sum({rest} * share), 0D) AS {next_rest}"]))
         )
-    return ranks.select("node", "score")
-
+    return walks
 
-def _arrivals(flows: DataFrame, scores: DataFrame) -> DataFrame:
-    arrivals = lookup(flows, scores, ["node"], "inner", nulls_match=True)
-    return arrivals.selectExpr("target AS node", "score * share AS score")
 
+def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
+    """Go on from the mix of a pass's steps that leaves the least rest, and give the largest rest.
 
-def _store_ranks(ranks: DataFrame) -> tuple[DataFrame, float, float]:
-    """Write a pass out. Gives scores that add up to 1, their share at dead ends, and the change."""
-    stored = materialize(ranks, "ranks")
-    total, stranded, change = stored.selectExpr(
-        "sum(score)", "sum(IF(leads_on, 0D, score))", "max(abs(score - before) / score)"
-    ).first()
-    return stored.withColumn("score", F.col("score") / total), stranded / total, change
+    This is reduced rank extrapolation. It matters where groups of nodes hold the walk for long,
+    which plain steps wear down only slowly. The last plain step is kept if it is the better one.
+    """
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_RESTS, 2))
+    gram = np.zeros((len(_RESTS), len(_RESTS)))
+    gram[np.triu_indices_from(gram)] = [sum_ or 0 for sum_ in steps.selectExpr(*products).first()]
+    gram += np.triu(gram, 1).T
+
+    mixes = [np.eye(len(_RESTS))[-1]]
+    if (norms := np.sqrt(gram.diagonal())).all():
+        weights = np.linalg.lstsq(gram / np.outer(norms, norms), 1 / norms, rcond=1e-13)[0] / norms
+        mixes.append(weights / weights.sum())
+
+    def mixed(weights: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{w}D * {rest}" for w, rest in zip(weights, _RESTS, strict=True)))
+
+    sizes = (F.struct(F.sum(F.abs(mixed(mix))), F.max(F.abs(mixed(mix)))) for mix in mixes)
+    (_, largest_rest), mix = min(zip(steps.select(*sizes).first(), mixes), key=itemgetter(0))
+    visits = F.col("visits") + mixed(1 - mix.cumsum())
+    return steps.select("node", visits.alias("visits"), mixed(mix).alias("rest")), largest_rest or 0

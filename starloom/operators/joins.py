@@ -11,6 +11,7 @@ from starloom.operators.rows import count_out, require
 from starloom.workspace import estimated_bytes, materialize
 
 MAX_HOT_KEYS = 1000
+MAX_BROADCAST_HASHES = 1_000_000
 _SAMPLED_SHARE = 0.01
 
 
@@ -58,8 +59,7 @@ def salted_lookup(
     if _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
 
-    salts, types = _shuffle_partitions(facts), dict(facts.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+    salts, key_hash = _shuffle_partitions(facts), _key_hash(facts, keys)
     sample = (facts if keys_like is None else keys_like).sample(_SAMPLED_SHARE, seed=0)
     support = max(1 / (2 * salts), 1 / MAX_HOT_KEYS)
     hot = sample.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).first()[0]
@@ -85,6 +85,19 @@ def join_every_match(
     return count_out(joined, "_copies", "_copy").drop("_copies", "_copy")
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out, without a shuffle, most rows of a large table that share no key with a batch.
+
+    The hashes of the batch's keys are counted, and broadcast if there are few enough. For a larger
+    batch, or a table that is small anyway, all rows stay.
+    """
+    if _fits_broadcast(stored) or batch.count() > MAX_BROADCAST_HASHES:
+        return stored
+    key_hash = _key_hash(stored, keys)
+    hashes = F.broadcast(batch.selectExpr(f"{key_hash} AS _wanted"))
+    return stored.join(hashes, F.expr(f"{key_hash} = _wanted"), "semi")
+
+
 def join_in_blocks(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int
 ) -> DataFrame:
@@ -106,6 +119,13 @@ def join_in_blocks(
     return left.join(right, [*keys, "_block"]).drop("_block")
 
 
+def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys that is the same on both sides, even where their types differ."""
+    types = dict(typed_like.dtypes)
+    casts = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys)
+    return f"xxhash64({casts})"
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

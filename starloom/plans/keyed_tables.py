@@ -135,7 +135,7 @@ def listeners_of(warehouse: Warehouse, title: str) -> DataFrame:
 
 
 def _find(warehouse: Warehouse, spec: TableSpec, **key: int | str) -> DataFrame:
-    rows = warehouse.table(spec).read()
+    rows = warehouse.open(spec.name).read()
     for name, value in key.items():
         rows = rows.where(F.col(name) == value)
     return rows

@@ -22,6 +22,7 @@ from starloom.workspace import materialize, run_together
 # A folder per artist would mean millions of tiny files. Sorting by artist within each year lets
 # a reader skip just as much.
 SONGS = replace(star.SONGS, partition_by=("year",), sort_by=("artist_id", "song_id"))
+SONGS_BY_ARTIST = replace(star.SONGS, partition_by=("year", "artist_id"))
 
 STAGES = {
     "songs": (SONGS, star.ARTISTS),
@@ -56,14 +57,18 @@ def build_lake(
     output: str,
     log_path: str | None = None,
     stages: Collection[str] = tuple(STAGES),
+    folder_per_artist: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the song stage, the log stage or both, and return the tables as written.
 
-    Each input is parsed once, however many tables come from it.
+    Each input is parsed once, however many tables come from it. ``folder_per_artist`` is for
+    readers that expect the songs under ``year=<year>/artist_id=<id>``.
     """
     if "logs" in stages and not log_path:
         raise ValueError("The log stage needs a log path.")
     specs = [spec for stage in stages for spec in STAGES[stage]]
+    if folder_per_artist:
+        specs = [SONGS_BY_ARTIST if spec is SONGS else spec for spec in specs]
     require_absent(spark, output, [spec.name for spec in specs])
 
     catalog = materialize(read_songs(spark, song_path), "songs")

@@ -23,7 +23,7 @@ from starloom.plans import staging
 from starloom.quality.checks import require_rows
 from starloom.sources import schemas
 from starloom.sources.filesystem import Folder
-from starloom.sources.json_files import month_folder, read_events, read_songs
+from starloom.sources.json_files import read_events, read_songs
 from starloom.tables.spec import TableSpec
 from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
@@ -47,21 +47,30 @@ STAR = (SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, REJECTED_PLAYS, *STAR)
 
 
-def run(warehouse: Warehouse, *, run_date: date, song_path: str, log_root: str) -> None:
-    """Load the logs under ``log_root/<year>/<month>`` of the run date. Running again is safe.
+def run(
+    warehouse: Warehouse,
+    *,
+    run_date: date,
+    song_path: str,
+    log_root: str,
+    month_folder: str = "%Y/%m",
+) -> None:
+    """Load the logs of the run date's month into the star. Running again is safe.
 
-    Raises ``QualityError`` if one of the five tables of the star is empty afterwards.
+    ``month_folder`` is the ``strftime`` template of a month's folder below ``log_root``. Raises
+    ``QualityError`` if one of the five tables of the star is empty afterwards.
     """
     spark, table = warehouse.spark, warehouse.table
     warehouse.create(*TABLES)
     month = run_date.replace(day=1)
+    folder = month.strftime(month_folder)
 
     staging_steps = [partial(table(STAGING_SONGS).replace, read_songs(spark, song_path))]
-    if Folder(spark, log_root).exists(month_folder(month)):
-        events = with_user_number(read_events(spark, f"{log_root}/{month_folder(month)}"))
+    if Folder(spark, log_root).exists(folder):
+        events = with_user_number(read_events(spark, f"{log_root}/{folder}"))
         staging_steps.append(partial(_replace_month, table(STAGING_EVENTS), month, events))
     else:
-        logger.warning("There are no logs for %s.", month_folder(month))
+        logger.warning("There are no logs for %s.", folder)
     run_together(spark, *staging_steps)
 
     staged, catalog = table(STAGING_EVENTS), table(STAGING_SONGS).read()

@@ -73,12 +73,16 @@ BULK_TARGETS = {
 
 
 def bulk_load(
-    warehouse: Warehouse, sources: Iterable[tuple[str, str]], file_format: str = "parquet"
+    warehouse: Warehouse,
+    sources: Iterable[tuple[str, str]],
+    file_format: str = "parquet",
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Append each ``(table, location)`` to its table, and return the tables' control totals.
 
-    Parquet columns align by name, and those of headerless CSV by position. Every row loads; text
-    that does not convert becomes null, and makes its row count as incomplete.
+    Parquet columns align by name, and those of headerless CSV by position. Text that does not
+    convert becomes null and makes its row count as incomplete or, if ``strict``, fails the load.
     """
     batches: dict[str, list[DataFrame]] = {}
     for name, location in sources:
@@ -87,7 +91,7 @@ def bulk_load(
             rows = read_csv(warehouse.spark, location, schemas.text_columns(columns))
         else:
             rows = warehouse.spark.read.load(location, format=file_format)
-        batches.setdefault(name, []).append(typed(rows, columns))
+        batches.setdefault(name, []).append(typed(rows, columns, strict=strict))
 
     tables = {name: warehouse.table(BULK_TARGETS[name].spec) for name in batches}
     warehouse.create(*(table.spec for table in tables.values()))

@@ -2,10 +2,10 @@
 
 Only plays that match the catalogue become facts, times are cut to the second, and Sunday is
 weekday 0. Every load appends its plays, so loading the same delivery twice stores them twice.
+The dimensions hold distinct rows, so an id comes once for each version of its attributes.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,17 +16,12 @@ from starloom.music.plays import incomplete_plays, plays_of
 from starloom.operators.rows import require
 from starloom.plans import staging
 from starloom.sources.staging import EVENT_PATHS
-from starloom.tables.loads import append_with_identity, insert_unseen
+from starloom.tables.loads import append_new_rows, append_with_identity
 from starloom.tables.warehouse import Warehouse
 from starloom.workspace import run_together
 
-# These dimensions hold distinct rows rather than distinct ids, so the whole row is the key.
-USERS, SONGS, ARTISTS = (
-    replace(spec, key=tuple(spec.columns)) for spec in (star.USERS, star.SONGS, star.ARTISTS)
-)
-
 STAGING = (staging.STAGING_EVENTS, staging.STAGING_SONGS)
-STAR = (star.SONGPLAYS, USERS, SONGS, ARTISTS, star.TIME)
+STAR = (star.SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.TIME)
 QUARANTINE = (staging.REJECTED_LOG_LINES, staging.REJECTED_SONG_LINES, staging.REJECTED_PLAYS)
 
 
@@ -62,9 +57,9 @@ def load(
     )
 
     dimensions = (
-        (USERS, star.distinct_users(require(plays, "user_id"))),
-        (SONGS, star.distinct_songs(require(catalog, "song_id"))),
-        (ARTISTS, star.distinct_artists(require(catalog, "artist_id"))),
+        (star.USERS, star.distinct_users(require(plays, "user_id"))),
+        (star.SONGS, star.distinct_songs(require(catalog, "song_id"))),
+        (star.ARTISTS, star.distinct_artists(require(catalog, "artist_id"))),
         (star.TIME, star.time_dimension(facts, Weekdays.SUNDAY_0)),
     )
-    run_together(spark, *(partial(insert_unseen, table(spec), rows) for spec, rows in dimensions))
+    run_together(spark, *(partial(append_new_rows, table(spec), rows) for spec, rows in dimensions))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import require
-from starloom.workspace import run_together
+from starloom.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +28,14 @@ def enforce(report: DataFrame) -> None:
         raise QualityError(f"Failed checks: {[check.asDict() for check in failed]}")
 
 
+def gated(report: DataFrame, gate: bool) -> DataFrame:
+    """The report, after enforcing it if it serves as a ``gate``."""
+    if gate:
+        report = materialize(report, "report")
+        enforce(report)
+    return report
+
+
 def row_counts(
     spark: SparkSession, tables: Mapping[str, DataFrame], *, gate: bool = False
 ) -> DataFrame:

@@ -43,15 +43,14 @@ def screen(
 def audit_keys(tables: Sequence[Table]) -> DataFrame:
     """A report on every primary key of the tables, and on every foreign key between them."""
     contents = {table.spec.name: table.read() for table in tables}
-    keys = {table.spec.name: table.spec.key for table in tables}
     checks = {}
     for spec in (table.spec for table in tables):
         if spec.key:
             checks[f"{spec.name} key"] = key_violations(contents[spec.name], spec.key)
         for column, target in spec.foreign_keys.items():
-            checks[f"{spec.name}.{column} in {target}"] = orphans(
-                contents[spec.name].select(column), contents[target].select(*keys[target])
-            )
+            if target in contents:
+                sides = (contents[name].select(column) for name in (spec.name, target))
+                checks[f"{spec.name}.{column} in {target}"] = orphans(*sides)
     report = union_labelled("check_name", checks)
     return report.select("check_name", "rows_checked", "violations", "passed")
 
@@ -62,8 +61,8 @@ def _with_row_faults(rows: DataFrame, spec: TableSpec, dimensions: Sequence[Tabl
     by_name = {table.spec.name: table for table in dimensions}
     joined = rows
     for column, target in spec.foreign_keys.items():
-        table, found = by_name[target], f"_found_{column}"
-        keys = table.read().select(*table.spec.key, F.lit(True)).toDF(column, found)
+        found = f"_found_{column}"
+        keys = by_name[target].read().select(column, F.lit(True).alias(found)).distinct()
         joined = salted_lookup(joined, keys, [column], keys_like=rows)
         faults[f"unknown_{column}"] = F.isnotnull(column) & F.isnull(found)
     return joined.select(*spec.columns, reasons(faults).alias("reason"))

@@ -64,7 +64,7 @@ def check_not_null(spark: SparkSession, data_dir: str, *, gate: bool = False) ->
             read("postcode_grid"), ["eastings", "northings", "country_code", "admin_district_code"]
         ),
     }
-    return _gated(union_labelled("table_name", reports), gate)
+    return checks.gated(union_labelled("table_name", reports), gate)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
@@ -80,7 +80,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str, *, gate: bool = False
         "postcode": _postcode_keys(read("postcode_grid")),
     }
     reports = {name: checks.key_violations(rows, rows.columns) for name, rows in keys.items()}
-    return _gated(union_labelled("table_name", reports), gate)
+    return checks.gated(union_labelled("table_name", reports), gate)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
@@ -107,7 +107,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, *, gate: bool = False
             plays.where(F.col("file_date") >= latest_month).select("user_id"),
         ),
     }
-    return _gated(union_labelled("check_name", reports), gate)
+    return checks.gated(union_labelled("check_name", reports), gate)
 
 
 def check_types_and_lengths(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
@@ -137,7 +137,7 @@ def check_types_and_lengths(spark: SparkSession, data_dir: str, *, gate: bool =
         name: checks.misfits(read_dataset(spark, data_dir, name), conditions)
         for name, conditions in fits.items()
     }
-    return _gated(union_labelled("table_name", reports), gate)
+    return checks.gated(union_labelled("table_name", reports), gate)
 
 
 def sidecar_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +160,3 @@ def table_preview(
 
 def _postcode_keys(rows: DataFrame) -> DataFrame:
     return rows.select(postcode_key("postcode").alias("postcode"))
-
-
-def _gated(report: DataFrame, gate: bool) -> DataFrame:
-    if gate:
-        checks.enforce(report)
-    return report

@@ -1,11 +1,11 @@
 """Delivery of tables to a relational database."""
 
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from pathlib import Path
+from secrets import token_hex
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ def configured_database(spark: SparkSession) -> Database:
     folder.mkdir(parents=True)
     system = spark._jvm.java.lang.System
     system.getProperties().putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
-    return Database(f"jdbc:derby:{folder / 'data'};create=true", connections=2)
+    return Database(f"jdbc:derby:{folder / 'data'};create=true", connections=4)
 
 
 def deliver(rows: DataFrame, database: Database, table: str, key: Sequence[str]) -> None:
@@ -56,9 +56,9 @@ def deliver(rows: DataFrame, database: Database, table: str, key: Sequence[str])
     spark, properties = rows.sparkSession, dict(database.properties)
     rows = materialize(rows.withColumn(_SLICE, F.pmod(F.hash(*key), _SLICES)), "delivery")
     expected = rows.count()
+    table, staging = (_quoted(spark, database, n) for n in (table, f"{table}_{token_hex(4)}"))
     rows.limit(0).write.jdbc(database.url, table, "ignore", properties)
 
-    staging = f"{table}_{uuid.uuid4().hex[:8]}"
     writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
     for _ in range(_ATTEMPTS):
         writer.jdbc(database.url, staging, "overwrite", properties)
@@ -75,7 +75,7 @@ def read_delivered(spark: SparkSession, database: Database, table: str) -> DataF
     """Read a table that :func:`deliver` wrote, over all of the database's connections."""
     rows = spark.read.option("fetchsize", 10_000).jdbc(
         database.url,
-        table,
+        _quoted(spark, database, table),
         column=_SLICE,
         lowerBound=0,
         upperBound=_SLICES,
@@ -85,6 +85,12 @@ def read_delivered(spark: SparkSession, database: Database, table: str) -> DataF
     return rows.drop(_SLICE)
 
 
+def _quoted(spark: SparkSession, database: Database, table: str) -> str:
+    """The name quoted as Spark quotes columns, since ``time`` and others are reserved words."""
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+    return ".".join(map(dialect.quoteIdentifier, table.split(".")))
+
+
 def _connect(spark: SparkSession, database: Database):
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():

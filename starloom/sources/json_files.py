@@ -5,7 +5,6 @@ null. To account for every bad line, use :func:`read_lines` with ``starloom.sour
 """
 
 import re
-from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +54,6 @@ def stream_events(spark: SparkSession, path: str) -> DataFrame:
     return _named_events(reader.json(path, schema=schemas.ddl(_EVENT_FIELDS)))
 
 
-def month_folder(day: date) -> str:
-    """The folder, below the log root, that holds the logs of the day's month."""
-    return f"{day.year:04d}/{day.month:02d}"
-
-
 def read_lines(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
     """Read every ``.json`` file below a folder unparsed, as its relative path and its lines."""
     reader = (

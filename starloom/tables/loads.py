@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import from_text
-from starloom.operators.joins import lookup
+from starloom.functions.text import from_text, from_text_or_fail
+from starloom.operators.joins import lookup, narrowed_to
 from starloom.operators.ordered import in_order
 from starloom.operators.ranking import first_per_key
 from starloom.operators.rows import union_all
@@ -41,25 +41,29 @@ def run_sql(spark: SparkSession, query: str, inputs: Mapping[str, DataFrame]) ->
     return spark.sql(f"WITH {named} SELECT * FROM (\n{escaped}\n)", **frames)
 
 
-def typed(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Pick ``columns`` by name and convert text to their types. Text that does not fit is null."""
+def typed(rows: DataFrame, columns: Columns, *, strict: bool = False) -> DataFrame:
+    """Pick ``columns`` by name and convert text to their types.
+
+    Blank text is null. Other text that does not fit is null too or, if ``strict``, fails the load.
+    """
     is_text = {name for name, data_type in rows.dtypes if data_type == "string"}
+    convert = from_text_or_fail if strict else from_text
     converted = {
-        name: from_text(name, data_type)
+        name: convert(name, data_type)
         for name, data_type in columns.items()
         if name in is_text and data_type != "string"
     }
     return rows.select(*columns).withColumns(converted)
 
 
-def unseen(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key the table lacks. Null equals null.
+def unseen(table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """The rows whose key, by default the primary one, the table lacks. Null equals null.
 
     Only the partitions that the rows fall into are read, so the key must decide the partition.
     """
-    key = table.spec.key
+    key = key or table.spec.key
     stored = table.read(table.touched_by(rows)).select(*key)
-    return lookup(rows, stored, key, "anti", nulls_match=True)
+    return lookup(rows, narrowed_to(stored, rows, key), key, "anti", nulls_match=True)
 
 
 def insert_unseen(table: Table, rows: DataFrame, order: Sequence[str] | None = None) -> None:
@@ -70,6 +74,11 @@ def insert_unseen(table: Table, rows: DataFrame, order: Sequence[str] | None = N
     table.append(unseen(table, first_per_key(rows, table.spec.key, order) if order else rows))
 
 
+def append_new_rows(table: Table, rows: DataFrame) -> None:
+    """Add those of some distinct rows that differ from every stored row."""
+    table.append(unseen(table, rows, tuple(table.spec.columns)))
+
+
 def upsert_columns(
     table: Table, rows: DataFrame, order: Sequence[str], update: Sequence[str]
 ) -> None:
@@ -104,7 +113,7 @@ def with_changes(
 def apply_changes(table: Table, changes: DataFrame, deletes: Column) -> None:
     """Store :func:`with_changes`, rewriting only the partitions that a row leaves or enters."""
     key, changes = table.spec.key, materialize(changes, "changes")
-    leaving = lookup(table.read(), changes.select(*key), key, "semi")
+    leaving = lookup(narrowed_to(table.read(), changes, key), changes.select(*key), key, "semi")
     touched = table.touched_by(union_all([leaving, changes.where(~deletes)]))
     table.replace(with_changes(table.read(touched), changes, key, deletes), partitions=touched)
 

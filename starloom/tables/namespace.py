@@ -31,7 +31,7 @@ class Namespace:
         sql, version = self.spark.sql, table.version()
         view, files = (f"`{self.name}`.`{table.spec.name}{suffix}`" for suffix in ("", "_files"))
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_literal(self.location)}")
-        if version.schema is None:
+        if version.spec is None:
             sql(f"DROP VIEW IF EXISTS {view}")
             sql(f"DROP TABLE IF EXISTS {files}")
             return

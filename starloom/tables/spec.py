@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ class TableSpec:
         key: The primary key.
         required: Columns outside the key that must not be null.
         max_lengths: The most characters that a text column may hold.
-        foreign_keys: For each referring column, the table whose key it must be in.
+        foreign_keys: For each referring column, the table in which it is the key.
         latest_by: For a keyed table, the columns by which the newest row of a key is known.
         partition_by: Columns that become folders. They must have few and plain values.
         sort_by: The order within files, which lets filters on these columns skip most of them.
@@ -38,6 +39,15 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     gather: bool = True
 
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> "TableSpec":
+        """Restore a spec from JSON, which has turned its tuples into lists."""
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in stored.items()})
+
+    def has_files_like(self, other: "TableSpec") -> bool:
+        """Whether both have the same columns and folders, whatever their constraints."""
+        return (self.columns, self.partition_by) == (other.columns, other.partition_by)
+
     def with_columns(self, **types: str) -> "TableSpec":
         """The same table with some columns added or of another type."""
         return replace(self, columns={**self.columns, **types})

@@ -20,10 +20,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrowed_to
 from starloom.operators.ranking import last_per_key
 from starloom.sources.filesystem import Folder
-from starloom.sources.schemas import ddl, no_rows
+from starloom.sources.schemas import no_rows
 from starloom.tables.spec import TableSpec
 
 Marks = Mapping[str, Any]
@@ -34,13 +34,22 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. An absent or dropped table has no schema."""
+    """One published state of a table. An absent or dropped table has no spec."""
 
     number: int = 0
-    schema: str | None = None
+    spec: TableSpec | None = None
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
 
+    @classmethod
+    def latest_in(cls, folder: Folder) -> "Version":
+        """The highest version in a table's folder."""
+        name = folder.last_match("versions/*.json")
+        if not name:
+            return cls()
+        stored = json.loads(folder.read_text(name))
+        return cls(**stored | {"spec": stored["spec"] and TableSpec.from_json(stored["spec"])})
+
     @property
     def writes(self) -> int:
         """The number of loads whose folders make up the table."""
@@ -65,12 +74,11 @@ class Table:
 
     def version(self) -> Version:
         """The state that readers see now."""
-        name = self._folder.last_match("versions/*.json")
-        return Version(**json.loads(self._folder.read_text(name))) if name else Version()
+        return Version.latest_in(self._folder)
 
     def exists(self) -> bool:
         """Whether the table has been created or loaded, and not dropped since."""
-        return self.version().schema is not None
+        return self.version().spec is not None
 
     def mark(self, name: str, default: Any = None) -> Any:
         """What the last load to set this mark noted in it."""
@@ -79,13 +87,13 @@ class Table:
     def drop(self) -> None:
         """Drop the table, with its marks, if it exists."""
         current = self.version()
-        if current.schema is not None:
+        if current.spec is not None:
             self._publish(Version(current.number + 1))
 
     def clear(self) -> None:
         """Create the table empty, or empty it but keep its marks."""
         current = self._declared_version()
-        self._publish(Version(current.number + 1, ddl(self.spec.columns), marks=current.marks))
+        self._publish(Version(current.number + 1, self.spec, marks=current.marks))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now. Later loads leave the result alone."""
@@ -111,14 +119,8 @@ class Table:
         ]
         written = f"{WRITE_ID}=w{uuid.uuid4().hex}"
         self.spec.write_parquet(rows, f"{self.data_location}/{written}")
-        self._publish(
-            Version(
-                current.number + 1,
-                ddl(self.spec.columns),
-                kept + self._folders_of(written),
-                {**current.marks, **(marks or {})},
-            )
-        )
+        folders, marks = kept + self._folders_of(written), {**current.marks, **(marks or {})}
+        self._publish(Version(current.number + 1, self.spec, folders, marks))
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite the small files that many appends have left as few large ones."""
@@ -149,8 +151,8 @@ class Table:
 
     def _declared_version(self) -> Version:
         current = self.version()
-        if current.schema not in (None, ddl(self.spec.columns)):
-            raise ValueError(f"{self._folder.location} holds other columns: {current.schema}")
+        if current.spec and not current.spec.has_files_like(self.spec):
+            raise ValueError(f"{self._folder.location} holds other columns: {current.spec}")
         return current
 
     def _rows_of(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
@@ -193,7 +195,8 @@ class KeyedTable(Table):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The newest row of some keys. Other keys are left out before any rows are compared."""
-        return self._newest(lookup(super().read(), keys, self.spec.key, "semi"))
+        stored = narrowed_to(super().read(), keys, self.spec.key)
+        return self._newest(lookup(stored, keys, self.spec.key, "semi"))
 
     def upsert(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
         """Insert new keys and replace older rows whole. Repeating a batch changes nothing."""

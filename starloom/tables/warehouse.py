@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from starloom.sources.filesystem import Folder
 from starloom.tables.namespace import Namespace
 from starloom.tables.spec import TableSpec
-from starloom.tables.table import KeyedTable, Table
+from starloom.tables.table import KeyedTable, Table, Version
 from starloom.workspace import run_folder
 
 
@@ -27,6 +27,19 @@ class Warehouse:
         kind = KeyedTable if spec.latest_by else Table
         return kind(self.spark, f"{self.location}/{spec.name}", spec, on_publish=self._show)
 
+    def open(self, name: str) -> Table:
+        """An existing table, as it was declared when it was last loaded."""
+        spec = self._stored_spec(name)
+        if not spec:
+            raise LookupError(f"There is no table {name} in {self.location}.")
+        return self.table(spec)
+
+    def tables(self) -> list[Table]:
+        """All existing tables."""
+        folders = Folder(self.spark, self.location).matches("*/versions")
+        specs = (self._stored_spec(folder.partition("/")[0]) for folder in folders)
+        return [self.table(spec) for spec in specs if spec]
+
     def create(self, *specs: TableSpec) -> None:
         """Create the namespace and the tables, where they are absent."""
         for table in map(self.table, specs):
@@ -45,6 +58,9 @@ class Warehouse:
         self.drop(*specs)
         self.create(*specs)
 
+    def _stored_spec(self, name: str) -> TableSpec | None:
+        return Version.latest_in(Folder(self.spark, f"{self.location}/{name}")).spec
+
     def _show(self, table: Table) -> None:
         if self._namespace:
             self._namespace.show(table)

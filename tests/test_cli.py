@@ -7,8 +7,8 @@ import pytest
 
 from starloom import cli
 from starloom.commands import COMMANDS
-from starloom.plans import backfill, refresh
-from starloom.sources import schemas
+from starloom.plans import backfill, refresh, upkeep
+from starloom.sources import jdbc, schemas
 from starloom.sources.datasets import DATASETS, read_dataset
 from starloom.streaming import prices
 from tests import builders
@@ -31,14 +31,15 @@ def run(spark, tmp_path):
     return lambda line: cli.main(shlex.split(line.replace("@", str(tmp_path))))
 
 
-def test_every_command_has_an_option_for_each_required_argument(capsys):
+def test_every_command_has_an_option_for_each_argument_but_secrets(capsys):
     parser = cli.build_parser()
     for name, command in COMMANDS.items():
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         usage = capsys.readouterr().out
-        for parameter in list(inspect.signature(command).parameters)[1:]:
-            assert f"--{parameter.replace('_', '-')}" in usage
+        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+            is_offered = f"--{parameter.name.replace('_', '-')}" in usage
+            assert is_offered or parameter.annotation == jdbc.Database | None
 
 
 def test_archived_sources_feed_the_queries(spark, tmp_path, run, capsys):
@@ -72,6 +73,28 @@ def test_song_play_commands(spark, warehouse, run, capsys):
     assert "Ann" in capsys.readouterr().out
 
 
+def test_upkeep_commands_work_on_any_stored_table(spark, tmp_path, warehouse, run, capsys):
+    with pytest.raises(LookupError, match="no tables"):
+        run("count-rows --warehouse @/warehouse")
+    run("upsert-load --warehouse @/warehouse --song-path @/song_data --log-path @/log_data")
+    run("check-keys --warehouse @/warehouse --gate --save @/report")
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 10
+    run("count-rows --warehouse @/warehouse --tables songplays time --gate")
+    with pytest.raises(ValueError, match="incomplete_songs is empty"):
+        run("count-rows --warehouse @/warehouse --gate")
+
+    run("compact --warehouse @/warehouse --table time")
+    run("unused-folders --warehouse @/warehouse")
+    run("preview --warehouse @/warehouse --table users")
+    shown = capsys.readouterr().out
+    assert shown.count("year=2018/month=11") == 1 and "Ann" in shown
+
+    database = jdbc.configured_database(spark)
+    upkeep.deliver(warehouse, tables=["time", "users"], database=database)
+    stored = warehouse.open("time").read().collect()
+    assert_rows(jdbc.read_delivered(spark, database, "time"), stored)
+
+
 def test_sale_commands(spark, tmp_path, warehouse, run, capsys):
     complete = "--warehouse @/warehouse --sales-path @/sales.csv --headers-path @/headers.tsv"
     run(f"sales-init {complete}")

@@ -56,8 +56,7 @@ def test_price_index_ignores_the_mix_of_homes(spark):
     assert_rows(index, [(2000, 1, 100.0), (2001, 2, 110.0), (2002, 1, 220.0)])
 
 
-@pytest.mark.parametrize("block_spots", [5, 1000])
-def test_comparables_equal_a_search_of_all_sales(spark, block_spots):
+def test_comparables_equal_a_search_of_all_sales(spark):
     chance = random.Random(11)
     # Steps of 100 metres put many pairs at exactly 500 metres, and across the borders of tiles.
     places = list(itertools.product(range(600, 1500, 100), [1, 301, 401, 501, 502]))
@@ -80,9 +79,7 @@ def test_comparables_equal_a_search_of_all_sales(spark, block_spots):
     ]
     grid = [postcode(postcode=str((x, y)), eastings=str(x), northings=str(y)) for x, y in places]
     found = comparables.nearby_prices(
-        dataset(spark, "price_paid", records),
-        dataset(spark, "postcode_grid", grid),
-        block_spots=block_spots,
+        dataset(spark, "price_paid", records), dataset(spark, "postcode_grid", grid)
     )
     assert_rows(found.drop(SALE_ID), expected)
 

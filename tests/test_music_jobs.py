@@ -84,7 +84,9 @@ def test_lake_keeps_every_play_and_each_users_latest_state(spark, tmp_path, song
 def test_lake_stages_run_apart_and_never_overwrite(spark, tmp_path, song_path, log_path):
     output = tmp_path / "lake"
     paths = {"song_path": song_path, "log_path": log_path, "output": str(output)}
-    assert set(lake.build_lake(spark, **paths, stages=["songs"])) == {"songs", "artists"}
+    tables = lake.build_lake(spark, **paths, stages=["songs"], folder_per_artist=True)
+    assert set(tables) == {"songs", "artists"}
+    assert (output / "songs/year=1999/artist_id=A1").is_dir()
     with pytest.raises(FileExistsError, match="songs, artists"):
         lake.build_lake(spark, **paths)
     assert not (output / "users").exists()

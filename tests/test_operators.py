@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from starloom.operators import ranking
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graphs import connected_components, page_rank
-from starloom.operators.joins import join_every_match, join_in_blocks, lookup, salted_lookup
+from starloom.operators.joins import (
+    join_every_match,
+    join_in_blocks,
+    lookup,
+    narrowed_to,
+    salted_lookup,
+)
+from starloom.operators.neighbourhoods import sums_in_reach
 from starloom.operators.ordered import in_order
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.rows import count_out, union_labelled
@@ -148,6 +155,15 @@ def test_every_copy_of_a_match_gives_a_row(spark, how):
     assert_rows(join_every_match(facts, copies, ["k"], how), facts.join(copies, "k", how).collect())
 
 
+def test_a_table_is_narrowed_only_to_a_batch_of_checked_size(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(100).selectExpr("nullif(id, 0) AS k")
+    batch = frame(spark, "k int", [(None,), (7,), (500,)])
+    assert_rows(narrowed_to(stored, batch, ["k"]), [(None,), (7,)])
+    monkeypatch.setattr("starloom.operators.joins.MAX_BROADCAST_HASHES", 2)
+    assert narrowed_to(stored, batch, ["k"]) is stored
+
+
 def test_block_join_equals_a_plain_join(skewed):
     left, right = skewed.select("k", "id"), skewed.where("id < 40").select("k", "v")
     assert_rows(join_in_blocks(left, right, ["k"], 16), left.join(right, "k").collect())
@@ -181,6 +197,27 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_shared, block_item
     )
 
 
+@pytest.mark.parametrize(("sparse", "block"), [(10**6, 10**6), (100, 10**6), (0, 900)])
+def test_sums_in_reach_equal_a_search_of_all_spots(spark, sparse, block):
+    chance = np.random.default_rng(4)
+    # On a lattice of 10, many spots lie exactly 50 apart or on the border of a tile.
+    crowd = chance.integers([0, -4, -2, 0], [1, 14, 12, 25], (4000, 4)) * [1, 10, 10, 1]
+    scattered = chance.integers([0, -300, -300, -30], [2, 300, 300, 40], (500, 4))
+    spots = np.unique(np.vstack([crowd, scattered]), axis=0)
+    values = chance.integers(1, 1000, (len(spots), 2))
+
+    kind, dx, dy, age = (np.subtract.outer(column, column) for column in spots.T)
+    in_reach = (kind == 0) & (dx**2 + dy**2 <= 50**2) & (age >= 1) & (age <= 20)
+
+    def with_values(numbers: np.ndarray) -> list[tuple]:
+        rows = np.hstack([spots, numbers]).tolist()
+        return [(str(k), x, y, day, n, float(amount)) for k, x, y, day, n, amount in rows if n]
+
+    ddl = "kind string, x int, y int, day int, items long, amount double"
+    found = sums_in_reach(frame(spark, ddl, with_values(values)), 50, 20, sparse, block)
+    assert_rows(found, with_values(in_reach @ values))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(100, 160), 60)
     edges = [*itertools.pairwise(chain), *((9, leaf) for leaf in range(1, 9)), (50, 50), (2, 9)]

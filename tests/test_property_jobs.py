@@ -192,6 +192,9 @@ def test_every_distinct_record_is_accepted_or_excluded(spark, warehouse):
 
 
 def test_bulk_load_appends_and_totals_the_whole_table(warehouse, sale_files):
-    for _ in range(2):
-        totals = staging.bulk_load(warehouse, [("staging_sale", sale_files["input_path"])], "csv")
+    sources = [("staging_sale", sale_files["input_path"])]
+    staging.bulk_load(warehouse, sources, "csv")
+    with pytest.raises(Exception, match="Not a valid int: n/a"):
+        staging.bulk_load(warehouse, sources, "csv", strict=True)
+    totals = staging.bulk_load(warehouse, sources, "csv")
     assert_rows(totals, [("staging_sale", 18, 2, 1_600_000, date(2001, 3, 4), date(2003, 1, 1))])

@@ -12,7 +12,7 @@ from starloom.tables.spec import TableSpec
 from tests.builders import executed_plan, frame
 from tests.comparison import assert_rows
 
-TOWNS = TableSpec("towns", {"code": "int"}, key=("code",))
+TOWNS = TableSpec("towns", {"town": "int"}, key=("town",))
 HOMES = TableSpec(
     "homes",
     {"id": "string", "price": "int", "town": "int"},
@@ -26,7 +26,7 @@ HOMES = TableSpec(
 @pytest.fixture
 def towns(spark, warehouse):
     table = warehouse.table(TOWNS)
-    table.replace(frame(spark, "code int", [(1,)]))
+    table.replace(frame(spark, "town int", [(1,)]))
     return table
 
 
