@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import count_out, require
 from starloom.workspace import estimated_bytes, materialize
 
+BLOCK_PAIR = ("_left_block", "_right_block")
+
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_HASHES = 1_000_000
 _SAMPLED_SHARE = 0.01
@@ -104,19 +106,38 @@ def join_in_blocks(
     """An inner join for keys with many rows on both sides, to be filtered and aggregated at once.
 
     Such a join is heavy long before its input is large, which adaptive execution cannot see. So a
-    key with more than ``block_rows`` left rows is salted into blocks of about that size, each of
-    which gets a copy of the key's right rows. ``left`` is read twice.
+    key with more than ``block_rows`` right rows is joined block by block. ``right`` is read twice.
     """
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    crowded = materialize(sizes.where("_blocks > 1"), "crowded-keys")
-    salt = F.pmod(F.xxhash64(*left.columns), F.col("_blocks")) + 1
-    left, right = (lookup(side, crowded, keys).fillna({"_blocks": 1}) for side in (left, right))
-    sides = (left.withColumn("_block", salt), count_out(right, "_blocks", "_block"))
-
+    crowded = crowded_keys(right, keys, block_rows, block_rows)
     # A given number of tasks keeps Spark from merging them by the size of their input.
-    tasks = _shuffle_partitions(left)
-    left, right = (side.drop("_blocks").repartition(tasks, *keys, "_block") for side in sides)
-    return left.join(right, [*keys, "_block"]).drop("_block")
+    left, right = (
+        side.repartition(_shuffle_partitions(side), *keys, *BLOCK_PAIR)
+        for side in in_block_pairs(left, right, crowded, keys)
+    )
+    return left.join(right, [*keys, *BLOCK_PAIR]).drop(*BLOCK_PAIR)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], above: int, block_rows: int) -> DataFrame:
+    """The keys with more than ``above`` rows, each with the number of blocks that they fill."""
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > above)
+    blocks = F.ceil(F.col("count") / block_rows).alias("_blocks")
+    return materialize(sizes.select(*keys, blocks), "crowded-keys")
+
+
+def in_block_pairs(
+    left: DataFrame, right: DataFrame, crowded: DataFrame, keys: Sequence[str], how: str = "left"
+) -> list[DataFrame]:
+    """Salt both sides so that any two rows of a key share exactly one ``BLOCK_PAIR``.
+
+    A pair holds only one block of each side. With ``how="inner"``, only crowded keys stay.
+    """
+
+    def spread(side: DataFrame, own_block: str, other_block: str) -> DataFrame:
+        salt = F.pmod(F.xxhash64(*side.columns), F.col("_blocks")) + 1
+        sized = lookup(side, crowded, keys, how).fillna({"_blocks": 1})
+        return count_out(sized.withColumn(own_block, salt), "_blocks", other_block).drop("_blocks")
+
+    return [spread(left, *BLOCK_PAIR), spread(right, *reversed(BLOCK_PAIR))]
 
 
 def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:

@@ -9,11 +9,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
-from starloom.operators.rows import count_out
+from starloom.operators.joins import BLOCK_PAIR, crowded_keys, in_block_pairs, lookup
 from starloom.workspace import materialize
 
 SPOT = ("kind", "x", "y", "day")
@@ -40,9 +39,7 @@ def sums_in_reach(
     """
     spots = spots.selectExpr("kind", *(f"bigint({n}) AS {n}" for n in SPOT[1:]), "items", "amount")
     asking, answering = _in_tiles(materialize(spots, "spots"), radius, days)
-    sizes = answering.groupBy(*_TILE).count().where(F.col("count") > sparse_spots)
-    blocks = F.ceil(F.col("count") / block_spots).alias("blocks")
-    crowded = materialize(sizes.select(*_TILE, blocks), "crowded-tiles")
+    crowded = crowded_keys(answering, _TILE, sparse_spots, block_spots)
 
     here, there = (lookup(side, crowded, _TILE, "anti") for side in (asking, answering))
     sums = _summed(
@@ -53,14 +50,11 @@ def sums_in_reach(
     if crowded.isEmpty():
         return sums
 
-    def in_blocks(side: DataFrame, own_block: str, other_block: str) -> GroupedData:
-        """No task holds more than a block of either side. Each pair of blocks adds its part."""
-        side = count_out(lookup(side, crowded, _TILE, "inner"), "blocks", other_block)
-        side = side.withColumn(own_block, F.pmod(F.xxhash64(*SPOT), F.col("blocks")) + 1)
-        # Naming the columns anew tells the two sides of the same table apart.
-        return side.toDF(*side.columns).groupBy(*_TILE, "i", "j")
-
-    here, there = in_blocks(asking, "i", "j"), in_blocks(answering, "j", "i")
+    # Naming the columns anew tells the two sides of the same table apart.
+    here, there = (
+        side.toDF(*side.columns).groupBy(*_TILE, *BLOCK_PAIR)
+        for side in in_block_pairs(asking, answering, crowded, _TILE, "inner")
+    )
     parts = here.cogroup(there).applyInPandas(_region_sums(radius, days), _SUMS_SCHEMA)
     return sums.unionByName(_summed(parts.where("items > 0")))
 

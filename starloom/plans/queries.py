@@ -24,6 +24,7 @@ from starloom.plans import (
     staging,
     warehouse_star,
 )
+from starloom.quality.constraints import audit_keys
 from starloom.sources import jdbc
 from starloom.sources.datasets import dataset_path, read_dataset
 from starloom.sources.schemas import SALE_ID
@@ -101,11 +102,13 @@ def sql_defined_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays of a warehouse star that is reset and then loaded from the raw lines."""
-    read = partial(read_dataset, spark, data_dir)
-    warehouse = Warehouse.scratch(spark, "warehouse-star")
-    warehouse_star.reset(warehouse)
-    warehouse_star.load(warehouse, read("log_lines"), read("song_files"))
-    return warehouse.table(star.SONGPLAYS).read()
+    return _warehouse_star(spark, data_dir).table(star.SONGPLAYS).read()
+
+
+def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of its declared primary and foreign keys the loaded warehouse star keeps."""
+    warehouse = _warehouse_star(spark, data_dir)
+    return audit_keys([warehouse.table(spec) for spec in warehouse_star.STAR])
 
 
 def dim_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +251,14 @@ def _monthly_batches(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.where(F.col("file_date").between(first_day, last_day))
 
 
+def _warehouse_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    read = partial(read_dataset, spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "warehouse-star")
+    warehouse_star.reset(warehouse)
+    warehouse_star.load(warehouse, read("log_lines"), read("song_files"))
+    return warehouse
+
+
 def _keyed_warehouse(spark: SparkSession, data_dir: str, spec: TableSpec) -> Warehouse:
     warehouse = Warehouse.scratch(spark, "keyed")
     listens = keyed_tables.listens_of(read_dataset(spark, data_dir, "event_export"))

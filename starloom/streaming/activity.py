@@ -4,6 +4,8 @@ The tables are partitioned by week, and a micro-batch reads and rewrites only th
 can affect.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,19 +59,21 @@ def count_hourly_plays(
         utc_time("ts", HOUR_MS).alias("hour_start"),
         "level",
         "user_id",
-        F.lit(1).alias("plays"),
-        F.col("length").alias("total_length"),
         utc_week("ts").alias("week"),
+        "length",
     )
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_new_to(counted):
             return
-        listeners = require(batch.rows, "user_id").select(*HOURLY_LISTENERS.columns).distinct()
-        # The totals go first: until the listeners are stored, a replay finds the same ones new.
-        with cached(unseen(counted, listeners)) as newcomers:
+        heard = batch.rows.groupBy(*HOURLY_LISTENERS.columns).agg(
+            F.count("*").alias("plays"), F.sum("length").alias("total_length")
+        )
+        with cached(heard):
+            newcomers = unseen(counted, require(heard, "user_id").drop("plays", "total_length"))
+            # The totals go first: until the listeners are stored, a replay finds the same ones new.
             if batch.is_new_to(totals):
-                gains = union_all([batch.rows, newcomers.withColumn("listeners", F.lit(1))])
+                gains = union_all([heard, newcomers.withColumn("listeners", F.lit(1))])
                 add_to_totals(totals, gains, marks=batch.marks)
             counted.append(newcomers, marks=batch.marks)
 
@@ -88,13 +92,18 @@ def track_spells(
     plays = plays_of(events, "user_id", "ts").select("user_id", "ts")
 
     def apply(batch: MicroBatch) -> None:
-        earliest_week = batch.rows.agg(utc_week(F.min("ts") - pause_ms)).first()[0]
-        if earliest_week is None or not batch.is_new_to(table):
+        if not batch.is_new_to(table):
             return
-        # A spell that ended more than a pause before the batch's first play cannot change.
-        weeks = {week for week in table.partitions() if week >= table.partition(earliest_week)}
-        stretches = table.read(weeks).drop("end_week").unionByName(_stretches(batch.rows, pause_ms))
-        table.replace(_join_up(stretches, pause_minutes), partitions=weeks, marks=batch.marks)
+        with cached(_stretches(batch.rows, pause_ms)) as stretches:
+            earliest = stretches.agg(F.min("first_play")).first()[0]
+            if earliest is None:
+                return
+            # A spell that ended more than a pause before the batch's first play cannot change.
+            day = (earliest - timedelta(minutes=pause_minutes)).date()
+            first_week = table.partition(day - timedelta(day.weekday()))
+            weeks = {week for week in table.partitions() if week >= first_week}
+            spells = _join_up(union_all([table.read(weeks), stretches]), pause_minutes)
+            table.replace(spells, partitions=weeks, marks=batch.marks)
 
     return for_each_batch(plays, schedule, apply)
 

@@ -1,7 +1,5 @@
 """Streams that add rows: facts, staged raw lines, and plays without their redeliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,7 @@ from starloom.tables.loads import add_to_totals, insert_unseen
 from starloom.tables.spec import TableSpec
 from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import run_together
+from starloom.workspace import cached
 
 LINE_KINDS = ("malformed", "other_events", "invalid_plays", "valid_plays")
 
@@ -56,7 +54,8 @@ def ingest_songplays(
 
     def apply(batch: MicroBatch) -> None:
         if batch.is_new_to(table):
-            table.append(star.monthly_songplays(batch.rows, catalog), marks=batch.marks)
+            with cached(batch.rows) as plays:
+                table.append(star.monthly_songplays(plays, catalog), marks=batch.marks)
 
     return for_each_batch(plays_of(events).select(*star.FACT_INPUTS), schedule, apply)
 
@@ -66,6 +65,26 @@ def stage_raw_logs(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -
 
     A play is valid if it has a time and a user. Its other values are null if they do not convert.
     """
+
+    def apply(batch: MicroBatch) -> None:
+        with cached(batch.rows) as classified:
+            counts = classified.groupBy("file_path").agg(
+                F.count("*").alias("line_count"),
+                *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in LINE_KINDS),
+            )
+            for load, spec, rows in (
+                (Table.append, STAGING_PLAYS, classified.where("kind = 'valid_plays'")),
+                (Table.append, REJECTED_LOG_LINES, classified.where("line IS NOT NULL")),
+                (add_to_totals, LOAD_REPORT, counts),
+            ):
+                if batch.is_new_to(table := warehouse.table(spec)):
+                    load(table, rows, marks=batch.marks)
+
+    return for_each_batch(_classified(lines), schedule, apply)
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    """Parsed lines with their ``kind``. Only those for the quarantine keep their raw ``line``."""
     play_faults = reasons({f"no_{name}": F.isnull(name) for name in ("ts", "user_id")})
     kind = (
         F.when(is_malformed(), "malformed")
@@ -73,33 +92,13 @@ def stage_raw_logs(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -
         .when(play_faults.isNotNull(), "invalid_plays")
         .otherwise("valid_plays")
     )
-    is_rejected = F.col("kind").isin("malformed", "invalid_plays")
-    classified = (
+    return (
         parse_log_lines(lines)
         .withColumn("kind", kind)
         .withColumn("reason", F.when(is_malformed(), F.col("reason")).otherwise(play_faults))
-        .withColumn("line", F.when(is_rejected, F.col("line")))
+        .withColumn("line", F.expr("IF(kind IN ('malformed', 'invalid_plays'), line, NULL)"))
     )
 
-    def apply(batch: MicroBatch) -> None:
-        counts = batch.rows.groupBy("file_path").agg(
-            F.count("*").alias("line_count"),
-            *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in LINE_KINDS),
-        )
-        loads = (
-            (Table.append, STAGING_PLAYS, batch.rows.where("kind = 'valid_plays'")),
-            (Table.append, REJECTED_LOG_LINES, batch.rows.where(is_rejected)),
-            (add_to_totals, LOAD_REPORT, counts),
-        )
-        steps = (
-            partial(load, warehouse.table(spec), rows, marks=batch.marks)
-            for load, spec, rows in loads
-            if batch.is_new_to(warehouse.table(spec))
-        )
-        run_together(warehouse.spark, *steps)
-
-    return for_each_batch(classified, schedule, apply)
-
 
 def store_unique_plays(
     events: DataFrame, warehouse: Warehouse, schedule: Schedule
@@ -110,9 +109,10 @@ def store_unique_plays(
     """
     table = warehouse.table(UNIQUE_PLAYS)
     plays = star.with_start_time(plays_of(events, "ts")).withColumn("week", utc_week("ts"))
-    # Inserting a batch a second time finds nothing unseen, so no marks are needed.
-    return for_each_batch(
-        plays.select(*UNIQUE_PLAYS.columns),
-        schedule,
-        lambda batch: insert_unseen(table, batch.rows.distinct()),
-    )
+
+    def apply(batch: MicroBatch) -> None:
+        # Inserting a batch a second time finds nothing unseen, so no marks are needed.
+        with cached(batch.rows.distinct()) as distinct:
+            insert_unseen(table, distinct)
+
+    return for_each_batch(plays.select(*UNIQUE_PLAYS.columns), schedule, apply)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.tables.table import Marks, Table
-from starloom.workspace import cached
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -54,11 +53,10 @@ class MicroBatch:
 def for_each_batch(
     stream: DataFrame, schedule: Schedule, apply: Callable[[MicroBatch], None]
 ) -> StreamingQuery:
-    """Start a stream that calls ``apply`` on each micro-batch. Its files are parsed only once."""
+    """Start a stream that calls ``apply`` on each micro-batch."""
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        with cached(rows):
-            apply(MicroBatch(rows, stream_id or schedule.checkpoint, number))
+        apply(MicroBatch(rows, stream_id or schedule.checkpoint, number))
 
     return schedule.writer(stream).foreachBatch(run).start()
