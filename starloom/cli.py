@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 
 from starloom.commands import COMMANDS
 from starloom.functions.geo import GRIDS, Grid
+from starloom.quality.checks import QualityError
 from starloom.registry import QUERIES
 from starloom.session import build_session
-from starloom.tables.warehouse import Warehouse
+from starloom.tables.warehouse import MissingTableError, Warehouse
+from starloom.workspace import tidy_scratch
 
 SHOWN_ROWS = 50
 
@@ -53,8 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@tidy_scratch()
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Any failure raises, and so gives a non-zero exit status."""
+    """Run one command. Any failure gives a non-zero exit status."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
@@ -63,7 +66,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     target = build_session()
     if "warehouse" in options:
         target = Warehouse(target, options.pop("warehouse"), options.pop("namespace"))
-    result = function(target, **options)
+    try:
+        result = function(target, **options)
+    except (QualityError, MissingTableError, FileExistsError) as refusal:
+        sys.exit(f"starloom: {refusal}")
     if save:
         result.write.parquet(save)
     elif isinstance(result, DataFrame):

@@ -13,7 +13,7 @@ _SHARED = Path(__file__).with_name("shared.sql")
 
 def expected_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(query))).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_relations(path.read_text("utf-8")) if path.exists() else None
 
 

@@ -16,10 +16,10 @@ from starloom.operators.ordered import in_order
 from starloom.operators.rows import require
 from starloom.sources import schemas
 from starloom.sources.csv_files import read_event_export, read_written_csv, write_csv
-from starloom.tables.loads import insert_unseen, typed
+from starloom.tables.loads import append_new_rows, typed
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import materialize, run_together
+from starloom.workspace import materialize, run_together, tidy_scratch
 
 # The columns of the extract, in its order, with their types in the tables.
 LISTEN = {
@@ -61,9 +61,7 @@ USERS_BY_SONG = _keyed("users_by_song", ("song", "user_id"), ("first_name", "las
 TABLES = (SONG_BY_SESSION_ITEM, SONG_BY_USER_SESSION, USERS_BY_SONG)
 
 REJECTED_LISTENS = TableSpec(
-    "rejected_listens",
-    {"table_name": "string", "reason": "string", "file_date": "date", **EXTRACT},
-    key=("table_name", "file_date", *EXTRACT),
+    "rejected_listens", {"table_name": "string", "reason": "string", "file_date": "date", **EXTRACT}
 )
 
 
@@ -91,6 +89,7 @@ def upsert(warehouse: Warehouse, listens: DataFrame, specs: Sequence[TableSpec]
     run_together(warehouse.spark, *upserts)
 
 
+@tidy_scratch()
 def run(warehouse: Warehouse, *, export_path: str, extract_path: str) -> None:
     """Consolidate the daily files into the extract, and merge its listens into the three tables."""
     spark = warehouse.spark
@@ -100,7 +99,7 @@ def run(warehouse: Warehouse, *, export_path: str, extract_path: str) -> None:
         spark,
         partial(write_extract, listens, extract_path),
         partial(upsert, warehouse, listens),
-        partial(insert_unseen, warehouse.table(REJECTED_LISTENS), _rejected(listens)),
+        partial(append_new_rows, warehouse.table(REJECTED_LISTENS), _rejected(listens)),
     )
 
 

@@ -17,7 +17,7 @@ from starloom.music.plays import plays_of
 from starloom.operators.rows import require
 from starloom.sources.filesystem import require_absent
 from starloom.sources.json_files import read_events, read_songs
-from starloom.workspace import materialize, run_together
+from starloom.workspace import materialize, run_together, tidy_scratch
 
 # A folder per artist would mean millions of tiny files. Sorting by artist within each year lets
 # a reader skip just as much.
@@ -50,6 +50,7 @@ def log_tables(plays: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+@tidy_scratch()
 def build_lake(
     spark: SparkSession,
     *,
@@ -58,11 +59,13 @@ def build_lake(
     log_path: str | None = None,
     stages: Collection[str] = tuple(STAGES),
     folder_per_artist: bool = False,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the song stage, the log stage or both, and return the tables as written.
 
     Each input is parsed once, however many tables come from it. ``folder_per_artist`` is for
-    readers that expect the songs under ``year=<year>/artist_id=<id>``.
+    readers that expect the songs under ``year=<year>/artist_id=<id>``. Damaged lines are
+    skipped, unless ``strict`` makes them fail the job.
     """
     if "logs" in stages and not log_path:
         raise ValueError("The log stage needs a log path.")
@@ -71,10 +74,10 @@ def build_lake(
         specs = [SONGS_BY_ARTIST if spec is SONGS else spec for spec in specs]
     require_absent(spark, output, [spec.name for spec in specs])
 
-    catalog = materialize(read_songs(spark, song_path), "songs")
+    catalog = materialize(read_songs(spark, song_path, strict=strict), "songs")
     tables = song_tables(catalog)
     if "logs" in stages:
-        plays = plays_of(read_events(spark, log_path)).select(*_PLAY_COLUMNS)
+        plays = plays_of(read_events(spark, log_path, strict=strict)).select(*_PLAY_COLUMNS)
         tables |= log_tables(materialize(plays, "plays"), catalog)
 
     paths = {spec.name: f"{output}/{spec.name}" for spec in specs}

@@ -54,20 +54,23 @@ def run(
     song_path: str,
     log_root: str,
     month_folder: str = "%Y/%m",
+    strict: bool = True,
 ) -> None:
     """Load the logs of the run date's month into the star. Running again is safe.
 
-    ``month_folder`` is the ``strftime`` template of a month's folder below ``log_root``. Raises
-    ``QualityError`` if one of the five tables of the star is empty afterwards.
+    ``month_folder`` is the ``strftime`` template of a month's folder below ``log_root``. A
+    damaged line fails the run, or is skipped if it is not ``strict``. Raises ``QualityError`` if
+    one of the five tables of the star is empty afterwards.
     """
     spark, table = warehouse.spark, warehouse.table
     warehouse.create(*TABLES)
     month = run_date.replace(day=1)
     folder = month.strftime(month_folder)
 
-    staging_steps = [partial(table(STAGING_SONGS).replace, read_songs(spark, song_path))]
+    songs = read_songs(spark, song_path, strict=strict)
+    staging_steps = [partial(table(STAGING_SONGS).replace, songs)]
     if Folder(spark, log_root).exists(folder):
-        events = with_user_number(read_events(spark, f"{log_root}/{folder}"))
+        events = with_user_number(read_events(spark, f"{log_root}/{folder}", strict=strict))
         staging_steps.append(partial(_replace_month, table(STAGING_EVENTS), month, events))
     else:
         logger.warning("There are no logs for %s.", folder)

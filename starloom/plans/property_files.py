@@ -16,7 +16,7 @@ from starloom.quality.checks import QualityError
 from starloom.sources import csv_files
 from starloom.sources.filesystem import require_absent
 from starloom.tables.spec import TableSpec
-from starloom.workspace import materialize, run_together
+from starloom.workspace import materialize, run_together, tidy_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,7 @@ POSTCODE = TableSpec(
 _CODES_IN_MESSAGE = 10
 
 
+@tidy_scratch()
 def clean_price_paid(
     spark: SparkSession,
     *,
@@ -82,11 +83,11 @@ def clean_price_paid(
     specs = (PROPERTY, TIME, SALE)
     records = csv_files.read_price_paid(spark, input_path, headers_path)
     sales = star.clean_sales(records.where(~is_additional()) if standard_only else records)
+    unknown = report_unknown(sales.where("type IS NULL"), "type_code", strict=strict)
     if output:
         require_absent(spark, output, [spec.name for spec in specs])
         sales = materialize(sales, "sales")
 
-    unknown = report_unknown(sales.where("type IS NULL"), "type_code", strict=strict)
     tables = {
         "property": star.property_dimension(sales),
         "time": star.date_dimension(sales),

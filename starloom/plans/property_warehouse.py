@@ -19,7 +19,7 @@ from starloom.quality.constraints import REJECTED_ROWS, screen
 from starloom.sources.csv_files import read_price_paid
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import materialize, run_folder, run_together
+from starloom.workspace import materialize, run_together, scratch_folder, tidy_scratch
 
 TIME = property_files.TIME
 PROPERTY = TableSpec(
@@ -58,6 +58,7 @@ TABLES = (SALE, *DIMENSIONS)
 _SALE_FILES = replace(SALE, partition_by=("year", "month"))
 
 
+@tidy_scratch()
 def run(
     warehouse: Warehouse,
     *,
@@ -70,8 +71,8 @@ def run(
 ) -> None:
     """Write cleaned files, recreate the four tables, load the files, and pass the gate.
 
-    The files go to ``cleaned_path``, which must be new, or else to the shared scratch folder. Rows
-    that break a constraint go to ``rejected_rows``. Raises ``QualityError`` if a table is empty.
+    The files go to ``cleaned_path``, which must be new, or else are not kept. Rows that break a
+    constraint go to ``rejected_rows``. Raises ``QualityError`` if a table is empty.
     """
     spark = warehouse.spark
     sale_tables, postcodes = run_together(
@@ -86,7 +87,7 @@ def run(
         spark,
         {**sale_tables, "postcode": one_per_code},
         (_SALE_FILES, *DIMENSIONS),
-        cleaned_path or run_folder(spark, "cleaned"),
+        cleaned_path or scratch_folder(spark, "cleaned"),
     )
 
     def load(spec: TableSpec) -> DataFrame:

@@ -8,7 +8,7 @@ from starloom.quality import checks
 from starloom.quality.constraints import audit_keys
 from starloom.sources import jdbc
 from starloom.tables.table import Table
-from starloom.tables.warehouse import Warehouse
+from starloom.tables.warehouse import MissingTableError, Warehouse
 
 
 def preview(warehouse: Warehouse, *, table: str, rows: int = 5) -> DataFrame:
@@ -54,5 +54,5 @@ def deliver(
 def _opened(warehouse: Warehouse, names: Sequence[str]) -> list[Table]:
     tables = [warehouse.open(name) for name in names] or warehouse.tables()
     if not tables:
-        raise LookupError(f"There are no tables in {warehouse.location}.")
+        raise MissingTableError(f"There are no tables in {warehouse.location}.")
     return tables

@@ -73,9 +73,9 @@ def misfits(rows: DataFrame, fits: Mapping[str, Column]) -> DataFrame:
     return _column_report(rows, "values_checked", tallies)
 
 
-def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def key_violations(rows: DataFrame, key: Sequence[str], *, nullable: bool = False) -> DataFrame:
     """How far ``key`` is from a primary key. ``violations`` is the rows that would have to go."""
-    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+    complete = "true" if nullable else " AND ".join(f"`{name}` IS NOT NULL" for name in key)
     keys = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     return _judged(
         keys.selectExpr(

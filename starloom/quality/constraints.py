@@ -30,7 +30,8 @@ def screen(
     if spec.key:
         keys = checked.where("reason IS NULL").groupBy(*spec.key).count()
         repeated = keys.where("count > 1").selectExpr(*spec.key, "'repeated_key' AS key_fault")
-        checked = salted_lookup(checked, materialize(repeated, "repeated-keys"), spec.key)
+        repeated = materialize(repeated, "repeated-keys")
+        checked = salted_lookup(checked, repeated, spec.key, nulls_match=True)
         checked = checked.withColumn("reason", F.coalesce("reason", "key_fault"))
     rejected = checked.where("reason IS NOT NULL").select(
         F.lit(spec.name).alias("table_name"),
@@ -45,18 +46,22 @@ def audit_keys(tables: Sequence[Table]) -> DataFrame:
     contents = {table.spec.name: table.read() for table in tables}
     checks = {}
     for spec in (table.spec for table in tables):
+        rows = contents[spec.name]
         if spec.key:
-            checks[f"{spec.name} key"] = key_violations(contents[spec.name], spec.key)
+            checks[f"{spec.name} key"] = key_violations(rows, spec.key, nullable=spec.nullable_key)
         for column, target in spec.foreign_keys.items():
             if target in contents:
-                sides = (contents[name].select(column) for name in (spec.name, target))
-                checks[f"{spec.name}.{column} in {target}"] = orphans(*sides)
+                keys = contents[target].select(column)
+                checks[f"{spec.name}.{column} in {target}"] = orphans(rows.select(column), keys)
+    if not checks:
+        raise ValueError(f"No key is declared for {', '.join(contents)}.")
     report = union_labelled("check_name", checks)
     return report.select("check_name", "rows_checked", "violations", "passed")
 
 
 def _with_row_faults(rows: DataFrame, spec: TableSpec, dimensions: Sequence[Table]) -> DataFrame:
-    faults = {f"no_{name}": F.isnull(name) for name in (*spec.key, *spec.required)}
+    required = spec.required if spec.nullable_key else (*spec.key, *spec.required)
+    faults = {f"no_{name}": F.isnull(name) for name in required}
     faults |= {f"long_{name}": F.length(name) > most for name, most in spec.max_lengths.items()}
     by_name = {table.spec.name: table for table in dimensions}
     joined = rows

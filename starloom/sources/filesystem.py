@@ -14,6 +14,10 @@ class Folder:
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(path).toString().rstrip("/")
 
+    def create(self) -> None:
+        """Create the folder if it is absent."""
+        self._files.mkdirs(self._path(""))
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))

@@ -11,7 +11,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.workspace import materialize, run_folder, runs_in_one_process
+from starloom.workspace import materialize, run_folder, runs_in_one_process, tidy_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ def configured_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{folder / 'data'};create=true", connections=4)
 
 
+@tidy_scratch()
 def deliver(rows: DataFrame, database: Database, table: str, key: Sequence[str]) -> None:
     """Replace the content of a database table, which is created, typed like ``rows``, if absent.
 

@@ -1,7 +1,8 @@
 """JSON-lines files under a folder tree or a glob pattern.
 
-These readers use Spark's JSON source, in which a value that does not fit its declared type is
-null. To account for every bad line, use :func:`read_lines` with ``starloom.sources.staging``.
+These readers use Spark's JSON source. A broken line reads as a row of nulls, and a value that does
+not fit its type as null; with ``strict``, either fails the job. To load the good lines and account
+for each bad one, use :func:`read_lines` with ``starloom.sources.staging``.
 """
 
 import re
@@ -26,11 +27,15 @@ _EVENT_FIELDS = {
 
 
 def read_json(
-    spark: SparkSession, paths: str | list[str], columns: schemas.Columns | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    columns: schemas.Columns | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Read every ``.json`` file at any depth. Without ``columns``, an extra pass infers them."""
-    schema = schemas.ddl(columns) if columns else None
-    return spark.read.options(**_EVERY_JSON_FILE).json(paths, schema=schema)
+    reader = spark.read.options(**_EVERY_JSON_FILE, mode="FAILFAST" if strict else "PERMISSIVE")
+    return reader.json(paths, schema=schemas.ddl(columns) if columns else None)
 
 
 def json_files(spark: SparkSession, path: str) -> set[str]:
@@ -38,14 +43,14 @@ def json_files(spark: SparkSession, path: str) -> set[str]:
     return {unquote(uri) for uri in spark.read.options(**_EVERY_JSON_FILE).text(path).inputFiles()}
 
 
-def read_songs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_songs(spark: SparkSession, paths: str | list[str], *, strict: bool = False) -> DataFrame:
     """Read song metadata files."""
-    return read_json(spark, paths, _SONG_FIELDS)
+    return read_json(spark, paths, _SONG_FIELDS, strict=strict)
 
 
-def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_events(spark: SparkSession, paths: str | list[str], *, strict: bool = False) -> DataFrame:
     """Read activity logs, with each event's ``file_date`` and ``record_no``."""
-    return _named_events(read_json(spark, paths, _EVENT_FIELDS))
+    return _named_events(read_json(spark, paths, _EVENT_FIELDS, strict=strict))
 
 
 def stream_events(spark: SparkSession, path: str) -> DataFrame:

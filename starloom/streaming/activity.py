@@ -25,12 +25,14 @@ HOURLY_PLAYS = TableSpec(
     "hourly_plays",
     {**_HOUR, "plays": "bigint", "listeners": "bigint", "total_length": "double", "week": "date"},
     key=tuple(_HOUR),
+    nullable_key=True,
     partition_by=("week",),
 )
 HOURLY_LISTENERS = TableSpec(
     "hourly_listeners",
     {**_HOUR, "user_id": "bigint", "week": "date"},
     key=(*_HOUR, "user_id"),
+    nullable_key=True,
     partition_by=("week",),
 )
 SPELLS = TableSpec(

@@ -11,7 +11,7 @@ from starloom.music.plays import PLAY_PAGE, plays_of
 from starloom.plans.staging import REJECTED_LOG_LINES
 from starloom.sources.staging import STAGED_EVENT, is_malformed, parse_log_lines
 from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch
-from starloom.tables.loads import add_to_totals, insert_unseen
+from starloom.tables.loads import add_to_totals, append_new_rows
 from starloom.tables.spec import TableSpec
 from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
@@ -26,19 +26,18 @@ LOAD_REPORT = TableSpec(
     key=("file_path",),
 )
 
-_PLAY_IDENTITY = {
-    "start_time": "timestamp_ntz",
-    "user_id": "bigint",
-    "session_id": "bigint",
-    "item_in_session": "int",
-    "artist": "string",
-    "song": "string",
-    "level": "string",
-}
 UNIQUE_PLAYS = TableSpec(
     "unique_plays",
-    {**_PLAY_IDENTITY, "week": "date"},
-    key=tuple(_PLAY_IDENTITY),
+    {
+        "start_time": "timestamp_ntz",
+        "user_id": "bigint",
+        "session_id": "bigint",
+        "item_in_session": "int",
+        "artist": "string",
+        "song": "string",
+        "level": "string",
+        "week": "date",
+    },
     partition_by=("week",),
 )
 
@@ -111,8 +110,8 @@ def store_unique_plays(
     plays = star.with_start_time(plays_of(events, "ts")).withColumn("week", utc_week("ts"))
 
     def apply(batch: MicroBatch) -> None:
-        # Inserting a batch a second time finds nothing unseen, so no marks are needed.
+        # Adding a batch a second time finds nothing new, so no marks are needed.
         with cached(batch.rows.distinct()) as distinct:
-            insert_unseen(table, distinct)
+            append_new_rows(table, distinct)
 
     return for_each_batch(plays.select(*UNIQUE_PLAYS.columns), schedule, apply)

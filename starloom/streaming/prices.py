@@ -41,6 +41,7 @@ DISTRICT_TOTALS = TableSpec(
     "district_totals",
     {"district": "string", "year": "int", "sale_count": "bigint", "total_price": "bigint"},
     key=("district", "year"),
+    nullable_key=True,
 )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.tables.table import Marks, Table
+from starloom.workspace import tidy_scratch
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -55,6 +56,7 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a stream that calls ``apply`` on each micro-batch."""
 
+    @tidy_scratch()
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         apply(MicroBatch(rows, stream_id or schedule.checkpoint, number))

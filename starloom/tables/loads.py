@@ -12,7 +12,7 @@ from starloom.operators.ranking import first_per_key
 from starloom.operators.rows import union_all
 from starloom.sources.schemas import Columns
 from starloom.tables.table import Marks, Table
-from starloom.workspace import materialize
+from starloom.workspace import materialize, tidy_scratch
 
 
 def load(table: Table, rows: DataFrame, *, append_only: bool = False) -> None:
@@ -110,6 +110,7 @@ def with_changes(
     return staying.unionByName(changes.where(~deletes).select(*rows.columns))
 
 
+@tidy_scratch()
 def apply_changes(table: Table, changes: DataFrame, deletes: Column) -> None:
     """Store :func:`with_changes`, rewriting only the partitions that a row leaves or enters."""
     key, changes = table.spec.key, materialize(changes, "changes")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import ddl
 from starloom.tables.table import NULL_PARTITION, WRITE_ID, Table
 
@@ -51,6 +52,7 @@ class Namespace:
         identity = f"{table.data_location} ({ddl(spec.columns)})"
         if catalog.tableExists(name) and catalog.getTable(name).description == identity:
             return
+        Folder(self.spark, table.data_location).create()
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({ddl(spec.columns)}, {WRITE_ID} string) USING parquet "

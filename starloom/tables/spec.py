@@ -18,6 +18,7 @@ class TableSpec:
 
     Attributes:
         key: The primary key.
+        nullable_key: Whether null is a value like any other in the key, as in a table of totals.
         required: Columns outside the key that must not be null.
         max_lengths: The most characters that a text column may hold.
         foreign_keys: For each referring column, the table in which it is the key.
@@ -31,6 +32,7 @@ class TableSpec:
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
+    nullable_key: bool = False
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: Mapping[str, str] = field(default_factory=dict)

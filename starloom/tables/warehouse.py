@@ -9,6 +9,10 @@ from starloom.tables.table import KeyedTable, Table, Version
 from starloom.workspace import run_folder
 
 
+class MissingTableError(LookupError):
+    """A table that should have been loaded does not exist."""
+
+
 class Warehouse:
     """The tables under one location. With a ``namespace``, every load is also visible to SQL."""
 
@@ -31,7 +35,7 @@ class Warehouse:
         """An existing table, as it was declared when it was last loaded."""
         spec = self._stored_spec(name)
         if not spec:
-            raise LookupError(f"There is no table {name} in {self.location}.")
+            raise MissingTableError(f"There is no table {name} in {self.location}.")
         return self.table(spec)
 
     def tables(self) -> list[Table]:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders that the innermost tidy_scratch block has made.
+_made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a ``local`` one, whose tasks share the application's JVM."""
@@ -38,6 +42,30 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/starloom/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`run_folder` that the enclosing :func:`tidy_scratch` block, if any, removes."""
+    path = run_folder(spark, label)
+    _made.get([]).append((spark, path))
+    return path
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated function made, once it ends.
+
+    This is for jobs that store their results. A query's result still reads its scratch folders.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for spark, folder in made:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and continue from the files.
 
@@ -45,7 +73,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     lets later steps prune columns and choose their joins from the true size.
     """
     spark = rows.sparkSession
-    path = run_folder(spark, label)
+    path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -67,6 +95,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
+    in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_this_job(step)) for step in steps]
     return [step.result() for step in running]

@@ -19,7 +19,8 @@ from tests.comparison import assert_rows
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line on one small file of each source. ``@`` stands for their folder."""
-    builders.write_json(tmp_path / "song_data/A/songs.json", [song()])
+    songs = [song(), song(song_id=None, title="No id")]
+    builders.write_json(tmp_path / "song_data/A/songs.json", songs)
     builders.write_log(tmp_path / "log_data", "2018-11-01", [event(), event(user_id="2")])
     builders.write_export(tmp_path / "export", "2018-11-01", [event()])
     builders.write_csv(tmp_path / "sales.csv", schemas.PRICE_PAID, [sale("1")])
@@ -54,7 +55,7 @@ def test_archived_sources_feed_the_queries(spark, tmp_path, run, capsys):
     run("query log_schema_discovery --data-dir @/data")
     assert "log_data/2018/11/2018-11-01-events.json" in capsys.readouterr().out
     run("query check_not_empty --data-dir @/data --run-date 2018-11-20 --gate")
-    with pytest.raises(ValueError, match="staging_events is empty"):
+    with pytest.raises(SystemExit, match="staging_events is empty"):
         run("query check_not_empty --data-dir @/data --run-date 2018-12-01 --gate")
 
 
@@ -74,13 +75,14 @@ def test_song_play_commands(spark, warehouse, run, capsys):
 
 
 def test_upkeep_commands_work_on_any_stored_table(spark, tmp_path, warehouse, run, capsys):
-    with pytest.raises(LookupError, match="no tables"):
+    with pytest.raises(SystemExit, match="no tables"):
         run("count-rows --warehouse @/warehouse")
     run("upsert-load --warehouse @/warehouse --song-path @/song_data --log-path @/log_data")
     run("check-keys --warehouse @/warehouse --gate --save @/report")
-    assert spark.read.parquet(f"{tmp_path}/report").count() == 10
+    primary_keys, foreign_keys = 5, 4
+    assert spark.read.parquet(f"{tmp_path}/report").count() == primary_keys + foreign_keys
     run("count-rows --warehouse @/warehouse --tables songplays time --gate")
-    with pytest.raises(ValueError, match="incomplete_songs is empty"):
+    with pytest.raises(SystemExit, match="rejected_plays is empty"):
         run("count-rows --warehouse @/warehouse --gate")
 
     run("compact --warehouse @/warehouse --table time")

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.functions.geo import NATIONAL_GRID, UTM_ZONE_30
 from starloom.housing import star
@@ -66,12 +67,11 @@ def test_sales_are_cleaned_into_three_csv_tables(spark, tmp_path, sale_files):
     assert part.read_text() == "new-flat,100000,2002-05-06,AB12CD,HIGH STREET; 1\n"
 
 
-def test_without_an_output_nothing_is_written(spark, sale_files):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/*"))
+def test_without_an_output_nothing_is_written(spark, sale_files, monkeypatch):
+    for file_format in ("csv", "parquet"):
+        monkeypatch.delattr(DataFrameWriter, file_format)
     tables = property_files.clean_price_paid(spark, **sale_files, standard_only=True)
     assert tables["sale"].count() == 6
-    assert set(shared.glob("*/*")) == before
 
 
 def test_strict_jobs_fail_on_unknown_codes(spark, tmp_path, sale_files, postcode_files):

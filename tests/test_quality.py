@@ -83,6 +83,12 @@ def test_key_audit_counts_repeats_and_orphans_but_not_nulls(spark, warehouse, to
     )
 
 
+def test_null_may_be_a_key_like_any_other(spark):
+    rows = frame(spark, "k int", [(1,), (None,), (None,)])
+    assert_rows(checks.key_violations(rows, ["k"]), [(3, 2, 0, 2, False)])
+    assert_rows(checks.key_violations(rows, ["k"], nullable=True), [(3, 0, 1, 1, False)])
+
+
 def test_preview_takes_real_rows_without_a_shuffle(spark, sample_dir):
     preview = queries.table_preview(spark, sample_dir)
     table = Counter(read_dataset(spark, sample_dir, "postcode_grid").collect())

@@ -31,6 +31,15 @@ def test_events_know_the_day_of_their_file(spark, tmp_path):
     assert_rows(found, [(date(2018, 12, 24), "", 139)])
 
 
+def test_damaged_json_is_null_or_fails_if_strict(spark, tmp_path):
+    # The cut-off line is made up for the test.
+    builders.write_log(tmp_path, "2018-11-01", [event(ts="pending"), '{"page":"Next'])
+    lenient = json_files.read_events(spark, str(tmp_path))
+    assert_rows(lenient.select("page", "ts"), [("NextSong", None), (None, None)])
+    with pytest.raises(Exception, match="2018-11-01-events.json"):
+        json_files.read_events(spark, str(tmp_path), strict=True).collect()
+
+
 def test_lines_have_paths_relative_to_their_root(spark, tmp_path):
     root = tmp_path / "my logs+more"
     builders.write_json(root / "a b/c+d.json", ["one", ""])

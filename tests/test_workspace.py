@@ -1,6 +1,8 @@
 """Scratch storage and concurrent steps."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -21,6 +23,28 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_job_removes_its_own_scratch_and_nothing_else(spark):
+    def stored() -> Path:
+        (uri,) = workspace.materialize(spark.range(3).coalesce(1), "numbers").inputFiles()
+        return Path(urlsplit(uri).path)
+
+    earlier = stored()
+    with pytest.raises(ZeroDivisionError), workspace.tidy_scratch():
+        own = [stored(), *workspace.run_together(spark, stored)]
+        with workspace.tidy_scratch():
+            inner = stored()
+        assert all(path.exists() for path in own) and not inner.exists()
+        raise ZeroDivisionError
+    assert earlier.exists() and not any(path.exists() for path in own)
+
+
+def test_only_a_local_session_gets_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    spark = session_without_settings("local[8]")
+    workspace.shared_folder(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with(str(next(tmp_path.iterdir())))
+
+
 @pytest.mark.parametrize("needs_sharing", [workspace.shared_folder, jdbc.configured_database])
 def test_a_cluster_gets_no_machine_local_fallback(needs_sharing):
     with pytest.raises(RuntimeError, match="all executors"):
