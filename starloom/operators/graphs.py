@@ -66,6 +66,11 @@ def page_rank(
     first jump. The loop keeps the visits so far, and the ``rest`` that is yet to be followed. Once
     no node's rest exceeds ``tolerance``, no node's visits are off by more than that share.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
+    if nodes.isEmpty():
+        return nodes.withColumn("score", F.lit(0.0))
+
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     flows = lookup(edges, totals, ["source"], "inner").selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"
@@ -98,20 +103,27 @@ def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
     This is reduced rank extrapolation. It matters where groups of nodes hold the walk for long,
     which plain steps wear down only slowly. The last plain step is kept if it is the better one.
     """
-    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_RESTS, 2))
-    gram = np.zeros((len(_RESTS), len(_RESTS)))
-    gram[np.triu_indices_from(gram)] = [sum_ or 0 for sum_ in steps.selectExpr(*products).first()]
-    gram += np.triu(gram, 1).T
-
-    mixes = [np.eye(len(_RESTS))[-1]]
-    if (norms := np.sqrt(gram.diagonal())).all():
-        weights = np.linalg.lstsq(gram / np.outer(norms, norms), 1 / norms, rcond=1e-13)[0] / norms
-        mixes.append(weights / weights.sum())
+    mixes = [np.eye(len(_RESTS))[-1], _least_squares_mix(steps)]
 
     def mixed(weights: np.ndarray) -> Column:
         return F.expr(" + ".join(f"{w}D * {rest}" for w, rest in zip(weights, _RESTS, strict=True)))
 
-    sizes = (F.struct(F.sum(F.abs(mixed(mix))), F.max(F.abs(mixed(mix)))) for mix in mixes)
-    (_, largest_rest), mix = min(zip(steps.select(*sizes).first(), mixes), key=itemgetter(0))
+    rests = (F.abs(mixed(mix)) for mix in mixes)
+    sizes = steps.select(*(F.struct(F.sum(rest), F.max(rest)) for rest in rests)).first()
+    (_, largest_rest), mix = min(zip(sizes, mixes, strict=True), key=itemgetter(0))
     visits = F.col("visits") + mixed(1 - mix.cumsum())
-    return steps.select("node", visits.alias("visits"), mixed(mix).alias("rest")), largest_rest or 0
+    return steps.select("node", visits.alias("visits"), mixed(mix).alias("rest")), largest_rest
+
+
+def _least_squares_mix(steps: DataFrame) -> np.ndarray:
+    """The weights, adding up to 1, under which the steps' rests have the least sum of squares."""
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_RESTS, 2))
+    gram = np.zeros((len(_RESTS), len(_RESTS)))
+    gram[np.triu_indices_from(gram)] = steps.selectExpr(*products).first()
+    gram += np.triu(gram, 1).T
+
+    # Successive rests are nearly parallel, so the equations are scaled and given a small ridge.
+    norms = np.sqrt(gram.diagonal()).clip(1e-100)
+    scaled = gram / np.outer(norms, norms) + 1e-13 * np.eye(len(_RESTS))
+    weights = np.linalg.solve(scaled, 1 / norms) / norms
+    return weights / weights.sum()

@@ -79,9 +79,11 @@ def join_every_match(
 ) -> DataFrame:
     """A :func:`salted_lookup` in a dimension whose repeated rows each give a result row.
 
-    Copies are counted before the shuffle and multiplied out after the join, so a record that was
-    delivered very often weighs on no single task.
+    If the join needs a shuffle, copies are counted before it and multiplied out after it, so a
+    record that was delivered very often weighs on no single task.
     """
+    if _fits_broadcast(dimension):
+        return lookup(facts, dimension, keys, how)
     counted = dimension.groupBy(*dimension.columns).agg(F.count("*").alias("_copies"))
     joined = salted_lookup(facts, counted, keys, how).fillna({"_copies": 1})
     return count_out(joined, "_copies", "_copy").drop("_copies", "_copy")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import column_name
 from starloom.sources import schemas
-from starloom.sources.datasets import MICRO_BATCH_BYTES
-from starloom.sources.delivery import file_date, record_number
+from starloom.sources.delivery import arriving_files, file_date, record_number
 from starloom.workspace import estimated_bytes
 
 logger = logging.getLogger(__name__)
@@ -121,24 +120,24 @@ def read_region_names(spark: SparkSession, path: str) -> DataFrame:
 def read_event_export(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """Read daily event files, each with a header, as text with ``file_date`` and ``record_no``."""
     names = {schemas.camel_case(name): name for name in schemas.EXPORTED_EVENT}
-    events = _read_dated(spark, path, schemas.text_columns(names), True, streaming)
+    events = _read_dated(spark, path, schemas.text_columns(names), streaming, header=True)
     return events.withColumnsRenamed(names)
 
 
 def read_releases(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """Read monthly files of sales changes, as text with ``release_date`` and ``record_no``."""
-    changes = _read_dated(spark, path, schemas.PRICE_PAID, False, streaming)
+    changes = _read_dated(spark, path, schemas.PRICE_PAID, streaming, header=False)
     return changes.withColumnRenamed("file_date", "release_date")
 
 
 def _read_dated(
-    spark: SparkSession, path: str, columns: schemas.Columns, header: bool, streaming: bool
+    spark: SparkSession, path: str, columns: schemas.Columns, streaming: bool, *, header: bool
 ) -> DataFrame:
     columns = {**columns, **_RECORD_NO}
     if not streaming:
         rows = read_csv(spark, path, columns, header=header, **_EVERY_CSV_FILE)
         return rows.withColumn("file_date", file_date()).withColumn("record_no", record_number())
     # The files of a stream cannot be looked at in advance, so each is read whole.
-    reader = spark.readStream.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, **_EVERY_CSV_FILE)
+    reader = arriving_files(spark).options(**_EVERY_CSV_FILE)
     rows = reader.csv(path, schema=schemas.ddl(columns), header=header, escape='"', multiLine=True)
     return rows.withColumn("file_date", file_date())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources import schemas
+from starloom.sources.delivery import arriving_files
 
 _RECORD_NO = {"record_no": "bigint"}
 
@@ -20,9 +21,6 @@ DATASETS = {
     "region_names": {"line_no": "bigint", **schemas.REGION_NAME},
 }
 
-# A stream works a backlog off in micro-batches of at most this many bytes of files.
-MICRO_BATCH_BYTES = 256 * 2**30
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a dataset lies, be it one file or a folder of them."""
@@ -38,5 +36,4 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset's files as a stream."""
     # A file stream takes a plain path for a folder. As a pattern it matches a single file too.
     pattern = dataset_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(schemas.ddl(DATASETS[name]))
-    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+    return arriving_files(spark).schema(schemas.ddl(DATASETS[name])).parquet(pattern)

@@ -1,11 +1,20 @@
-"""When, and in which order, the records of a source arrived."""
+"""When, and in which order, the records of a source arrive."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # Daily logs and monthly releases carry their day in their name: 2018-11-01-events.json.
 DAY_IN_NAME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# A stream works a backlog off in micro-batches of at most this many bytes of files.
+MICRO_BATCH_BYTES = 256 * 2**30
+
+
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for a stream of files that takes every new one, however old its timestamp."""
+    return spark.readStream.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, maxFileAge="36500d")
+
 
 def file_date() -> Column:
     """The day in the name of the file that a row is read from; null if it names none."""

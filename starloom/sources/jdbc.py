@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.filesystem import Folder
 from starloom.workspace import materialize, run_folder, runs_in_one_process, tidy_scratch
 
 logger = logging.getLogger(__name__)
@@ -39,7 +40,10 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(url)
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    folder = Path(urlsplit(run_folder(spark, "database")).path).resolve()
+    place = urlsplit(Folder(spark, run_folder(spark, "database")).location)
+    folder = Path(place.path)
+    if place.scheme != "file":
+        return Database(f"jdbc:derby:memory:{folder.name};create=true", connections=4)
     folder.mkdir(parents=True)
     system = spark._jvm.java.lang.System
     system.getProperties().putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources import schemas
-from starloom.sources.datasets import MICRO_BATCH_BYTES
-from starloom.sources.delivery import file_date
+from starloom.sources.delivery import arriving_files, file_date
 from starloom.sources.filesystem import Folder
 
 _EVERY_JSON_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
@@ -55,17 +54,13 @@ def read_events(spark: SparkSession, paths: str | list[str], *, strict: bool = F
 
 def stream_events(spark: SparkSession, path: str) -> DataFrame:
     """Read activity logs as they arrive, with the columns of :func:`read_events`."""
-    reader = spark.readStream.options(**_EVERY_JSON_FILE, maxBytesPerTrigger=MICRO_BATCH_BYTES)
+    reader = arriving_files(spark).options(**_EVERY_JSON_FILE)
     return _named_events(reader.json(path, schema=schemas.ddl(_EVENT_FIELDS)))
 
 
 def read_lines(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
     """Read every ``.json`` file below a folder unparsed, as its relative path and its lines."""
-    reader = (
-        spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        if streaming
-        else spark.read
-    )
+    reader = arriving_files(spark) if streaming else spark.read
     root_path = urlsplit(Folder(spark, root).location).path
     # The metadata holds a URI, in which a plus sign does not stand for a space.
     full_path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))

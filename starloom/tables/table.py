@@ -182,7 +182,7 @@ class KeyedTable(Table):
     The keys of a batch are scattered over the whole table, so merging each batch into the files
     would rewrite them all. An upsert therefore only adds the batch, and readers pick each key's
     newest row; a filter on the key still reaches the files. Every ``MAX_WRITES`` upserts, the
-    table is merged into one sorted set of files.
+    table is merged into one sorted set of files. Load it only with :meth:`upsert`.
     """
 
     MAX_WRITES = 16

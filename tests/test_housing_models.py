@@ -6,12 +6,13 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.housing import comparables, maps, queries, repeat_sales, segments, valuation
+from starloom.housing import comparables, maps, queries, repeat_sales, reports, segments, valuation
 from starloom.sources.datasets import read_dataset
 from starloom.sources.schemas import SALE_ID
 from tests.builders import dataset, postcode, sale
@@ -98,6 +99,41 @@ def test_percentiles_are_real_prices_near_their_rank(spark, large_dir):
             assert lowest <= highest and lowest - slack <= fraction * len(prices) <= highest + slack
 
 
+NOT_STANDARD = [
+    sale("additional", ppd_category_type="B"),
+    sale("deleted", record_status="D"),
+    sale("free", price="0"),
+    sale("undated", date_of_transfer="2001-02-30"),
+]
+
+
+def test_percentiles_and_sample_of_few_sales_with_null_groups(spark):
+    sales = [sale(str(n), price=str(n), district=None, property_type=None) for n in range(1, 11)]
+    sales += [sales[0], sale("alone", price=" 7 "), *NOT_STANDARD]
+    records = dataset(spark, "price_paid", sales)
+    assert_rows(
+        reports.price_percentiles(records),
+        [(2001, None, 10, 1, 5, 9, 10), (2001, "T", 1, 7, 7, 7, 7)],
+    )
+    drawn = maps.sale_sample(records, per_district=4).select("district", "postcode", "weight")
+    assert_rows(drawn, [*[(None, "AB1 2CD", 2.5)] * 4, ("NORTH", "AB1 2CD", 1.0)])
+
+
+def test_price_model_falls_back_for_unseen_and_null_attributes(spark):
+    places = enumerate([("CHEAP", "100"), ("DEAR", "10000")] * 30)
+    known = [sale(str(n), district=name, postcode=name, price=price) for n, (name, price) in places]
+    held_out = partial(sale, date_of_transfer="2001-03-05")
+    unknown = dict.fromkeys(valuation.ATTRIBUTES) | {"date_of_transfer": "1950-01-10"}
+    asked = [held_out("new street", district="DEAR", postcode="NEW"), held_out("blank", **unknown)]
+
+    records = dataset(spark, "price_paid", known + asked + NOT_STANDARD)
+    valued = valuation.value_held_out_sales(records)
+    assert dict(valued.drop("price").collect()) == {
+        "{new street}": pytest.approx(10_000, rel=0.05),
+        "{blank}": pytest.approx(1000),
+    }
+
+
 def test_sample_is_full_weighted_and_unbiased(spark, large_dir):
     statement = """SELECT transaction_unique_identifier, district, postcode, date, price,
                           date < median(date) OVER (PARTITION BY district) FROM standard_sales"""

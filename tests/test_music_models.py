@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -45,6 +46,22 @@ def test_listener_estimates_are_close_and_plays_exact(spark, large_dir):
     assert found == pytest.approx({row[:2]: row[3] for row in truth}, rel=0.05)
 
 
+def test_sketches_count_few_odd_plays_exactly(spark):
+    odd_title = 'a "b", \\ 🎵'
+    plays = [event(), event(), event(user_id=" 1 "), event(user_id="0", ts=ms("2018-12-01"))]
+    plays += [event(user_id="guest", song=odd_title), event(ts=None, song=odd_title)]
+    plays += [event(artist=None), event(page="Home"), event(artist="", song=None)]
+    events = dataset(spark, "activity_log", plays)
+
+    november, december = date(2018, 11, 1), date(2018, 12, 1)
+    band = [("Band", november, 3, 1), ("Band", december, 1, 1), ("Band", None, 4, 2)]
+    assert_rows(
+        sketches.artist_listeners(sketches.artist_month_summaries(events)),
+        [*band, ("", november, 1, 1), ("", None, 1, 1)],
+    )
+    assert_rows(sketches.heavy_songs(events), [("Band", "Tune", 4, 6), ("Band", odd_title, 2, 6)])
+
+
 @pytest.mark.parametrize("share", [0.002, 0.02])
 def test_heavy_songs_are_found_with_fewer_counters_than_songs(spark, settings, large_dir, share):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -139,6 +156,20 @@ def test_later_events_do_not_reach_the_upgrade_model(spark, awkward_dir):
     assert all(0 < chance < 1 for chance in with_future.values())
 
 
+def test_upgrade_model_learns_that_viewers_upgrade(spark):
+    def visit(user: int, day: str, page: str | None, **values) -> dict:
+        return event(user_id=str(user), ts=ms(day), page=page, **values)
+
+    history = [visit(user, "2018-11-20", "Upgrade" if user < 5 else None) for user in range(20)]
+    history += [visit(user, "2018-12-10", "Submit Upgrade") for user in range(4)]
+    history += [visit(20, "2018-12-20", "Upgrade"), visit(21, "2018-12-20", "Home")]
+    history += [visit(22, "2018-12-20", "Home", level=None), event(user_id=""), event(ts=None)]
+    events = dataset(spark, "activity_log", history)
+    chances = dict(propensity.upgrade_probabilities(events, ms("2019-01-01")).collect())
+    assert chances.keys() == set(range(4, 22))
+    assert chances[20] > 0.5 > chances[21]
+
+
 def test_upgrade_model_without_examples_gives_a_base_rate(spark):
     events = dataset(spark, "activity_log", [event(), event(user_id="2", level="paid")])
     assert_rows(propensity.upgrade_probabilities(events, ms("2019-01-01")), [(1, 1 / 3)])

@@ -149,7 +149,9 @@ def test_salting_spreads_exact_copies_but_leaves_a_broadcast_alone(spark, settin
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_every_copy_of_a_match_gives_a_row(spark, how):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_copy_of_a_match_gives_a_row(spark, settings, how, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     facts = frame(spark, "k int", [(1,), (1,), (2,), (None,)])
     copies = frame(spark, "k int, v string", [(1, "a")] * 3 + [(1, None), (None, "b")])
     assert_rows(join_every_match(facts, copies, ["k"], how), facts.join(copies, "k", how).collect())
@@ -225,10 +227,13 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
-def test_page_rank_solves_the_walk(spark):
-    # Node 3 only loops, 4 and 5 trap the walk between them, 6 is a dead end and 7 is alone.
-    edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 1, 2), (2, 3, 1), (2, 6, 4), (3, 3, 1)]
-    edges += [(1, 4, 1), (4, 5, 1), (5, 4, 1)]
+# Node 3 only loops, 4 and 5 trap the walk between them, 6 is a dead end and 7 is alone.
+TRAPS = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 1, 2), (2, 3, 1), (2, 6, 4), (3, 3, 1)]
+TRAPS += [(1, 4, 1), (4, 5, 1), (5, 4, 1)]
+
+
+@pytest.mark.parametrize("edges", [TRAPS, [(0, 1, 1), (1, 2, 1)], []])
+def test_page_rank_solves_the_walk(spark, edges):
     weights = np.zeros((8, 8))
     for source, target, weight in edges:
         weights[source, target] = weight

@@ -1,5 +1,6 @@
 """The streams, cut into micro-batches in the wrong order and stopped along the way."""
 
+import os
 from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import datetime, timedelta
@@ -105,6 +106,8 @@ def test_each_log_file_is_ingested_once(spark, tmp_path, warehouse, schedule):
     assert_rows(ingest_new_files(), [("S1", 11)] * 2)
 
     builders.write_log(logs, "2018-12-01", [event(song="Late")])
+    # A file that was copied in late may keep a timestamp from long ago.
+    os.utime(logs / "2018/12/2018-12-01-events.json", (10**9, 10**9))
     builders.write_log(logs, "2018-12-02", [event(song="Undated", ts=None)])
     for stop in (stopped_before_publishing, stopped_after_publishing):
         with stop("songplays"):
