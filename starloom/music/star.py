@@ -60,8 +60,12 @@ TIME = TableSpec(
     },
     key=("start_time",),
     partition_by=("year", "month"),
+    gather=False,
 )
 
+# For a build from all history: sorting keeps the files of its many months few and even.
+SORTED_TIME = replace(TIME, sort_by=("start_time",))
+
 # The columns of a play that its fact rows are made from.
 FACT_INPUTS = (*RECORDING, "ts", "user_id", "level", "session_id", "location", "user_agent")
 
@@ -96,6 +100,7 @@ MONTHLY_SONGPLAYS = replace(
     key=(),
     required=(),
     partition_by=("year", "month"),
+    gather=False,
 )
 
 

@@ -26,7 +26,7 @@ SONGS_BY_ARTIST = replace(star.SONGS, partition_by=("year", "artist_id"))
 
 STAGES = {
     "songs": (SONGS, star.ARTISTS),
-    "logs": (star.USERS, star.TIME, star.MONTHLY_SONGPLAYS),
+    "logs": (star.USERS, star.SORTED_TIME, star.MONTHLY_SONGPLAYS),
 }
 
 _PLAY_COLUMNS = tuple(dict.fromkeys([*star.FACT_INPUTS, *star.USERS.columns]))
@@ -59,19 +59,26 @@ def build_lake(
     log_path: str | None = None,
     stages: Collection[str] = tuple(STAGES),
     folder_per_artist: bool = False,
+    gather_months: bool = False,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the song stage, the log stage or both, and return the tables as written.
 
-    Each input is parsed once, however many tables come from it. ``folder_per_artist`` is for
-    readers that expect the songs under ``year=<year>/artist_id=<id>``. Damaged lines are
-    skipped, unless ``strict`` makes them fail the job.
+    Each input is parsed once, however many tables come from it.
+
+    Args:
+        folder_per_artist: Put the songs under ``year=<year>/artist_id=<id>``.
+        gather_months: Shuffle the facts by month before writing. That costs a pass over all of
+            them, but keeps their files large when the logs span years.
+        strict: Fail on a damaged line, instead of skipping it.
     """
     if "logs" in stages and not log_path:
         raise ValueError("The log stage needs a log path.")
-    specs = [spec for stage in stages for spec in STAGES[stage]]
-    if folder_per_artist:
-        specs = [SONGS_BY_ARTIST if spec is SONGS else spec for spec in specs]
+    layouts = {
+        "songs": SONGS_BY_ARTIST if folder_per_artist else SONGS,
+        "songplays": replace(star.MONTHLY_SONGPLAYS, gather=gather_months),
+    }
+    specs = [layouts.get(spec.name, spec) for stage in stages for spec in STAGES[stage]]
     require_absent(spark, output, [spec.name for spec in specs])
 
     catalog = materialize(read_songs(spark, song_path, strict=strict), "songs")

@@ -43,7 +43,7 @@ STAGING_SONGS = TableSpec("staging_songs", schemas.SONG)
 REJECTED_PLAYS = _by_load_month(staging.REJECTED_PLAYS)
 SONGPLAYS = _by_load_month(star.SONGPLAYS.with_columns(songplay_id="string"))
 
-STAR = (SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.TIME)
+STAR = (SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.SORTED_TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, REJECTED_PLAYS, *STAR)
 
 
@@ -82,7 +82,8 @@ def run(
     def load_facts_and_time() -> None:
         facts = star.hashed_songplays(require(plays, *REQUIRED), catalog)
         _replace_month(table(SONGPLAYS), month, facts)
-        table(star.TIME).replace(star.time_dimension(table(SONGPLAYS).read(), Weekdays.SUNDAY_0))
+        times = star.time_dimension(table(SONGPLAYS).read(), Weekdays.SUNDAY_0)
+        table(star.SORTED_TIME).replace(times)
 
     run_together(
         spark,

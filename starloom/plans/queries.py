@@ -154,7 +154,7 @@ def dim_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     more = {"weekday_sun0": Weekdays.SUNDAY_0, "weekday_mon0": Weekdays.MONDAY_0}
     times = star.time_dimension(star.with_start_time(_plays(spark, data_dir)), Weekdays.SUNDAY_1)
     return _stored(
-        star.TIME.with_columns(**dict.fromkeys(more, "int")),
+        star.SORTED_TIME.with_columns(**dict.fromkeys(more, "int")),
         times.withColumns({name: weekday("start_time", kind) for name, kind in more.items()}),
     )
 

@@ -17,8 +17,9 @@ from tests.comparison import assert_rows
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, monkeypatch):
     """Runs a command line on one small file of each source. ``@`` stands for their folder."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
     songs = [song(), song(song_id=None, title="No id")]
     builders.write_json(tmp_path / "song_data/A/songs.json", songs)
     builders.write_log(tmp_path / "log_data", "2018-11-01", [event(), event(user_id="2")])

@@ -90,7 +90,9 @@ def test_lake_stages_run_apart_and_never_overwrite(spark, tmp_path, song_path, l
     with pytest.raises(FileExistsError, match="songs, artists"):
         lake.build_lake(spark, **paths)
     assert not (output / "users").exists()
-    assert set(lake.build_lake(spark, **paths, stages=["logs"])) == {"users", "time", "songplays"}
+    tables = lake.build_lake(spark, **paths, stages=["logs"], gather_months=True)
+    assert set(tables) == {"users", "time", "songplays"}
+    assert len(tables["songplays"].inputFiles()) == 2
 
 
 def test_warehouse_appends_matched_plays_under_unique_ids(spark, warehouse, song_path, log_path):
