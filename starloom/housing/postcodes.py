@@ -64,10 +64,15 @@ def postcode_dimension(postcode_grid: DataFrame, region_names: DataFrame, grid:
     )
 
 
+def named_entries(postcode_grid: DataFrame) -> DataFrame:
+    """The keyed entries whose postcode is more than white space."""
+    return keyed_entries(postcode_grid).where("postcode != ''")
+
+
 def edition(postcode_grid: DataFrame) -> DataFrame:
     """One entry per postcode: the lowest by position and then district, with nulls last."""
     facts = (*METRES, "admin_district_code")
-    entries = keyed_entries(postcode_grid).where("postcode != ''")
+    entries = named_entries(postcode_grid)
     # The remaining columns break ties, so that the stored entry does not depend on row order.
     others = [name for name in entries.columns if name not in ("postcode", *facts)]
     return first_per_key(entries, ["postcode"], [*nulls_last(*facts), *others])

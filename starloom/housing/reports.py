@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.property import country_name, is_new_build, property_type_name
 from starloom.housing.postcodes import keyed_entries
-from starloom.housing.sales import sales_at, standard_sales, with_price_and_date
+from starloom.housing.sales import sales_at, standard_records, standard_sales
 from starloom.operators.joins import salted_lookup
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.ranking import first_per_key, nulls_last, top_per_key
@@ -137,17 +137,15 @@ def price_outliers(price_paid: DataFrame, factor: float = 5.0, min_sales: int =
     """The sales more than ``factor`` off the median of their district, property type and year."""
     market = ["district", "property_type", "year"]
     sales = standard_sales(price_paid, "district", "property_type")
-    medians = materialize(exact_quantiles(sales, market, "price", {"median_price": 0.5}), "medians")
-    judged = salted_lookup(
-        sales,
-        medians.where(F.col("row_count") >= min_sales),
-        market,
-        "inner",
-        nulls_match=True,
-        keys_like=with_price_and_date(price_paid),
-    )
+    medians = exact_quantiles(sales, market, "price", {"median_price": 0.5})
+    medians = materialize(medians.where(F.col("row_count") >= min_sales), "medians")
+
     price, median = F.col("price").cast("double"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return require(
-        judged.select(SALE_ID, "price", "median_price", direction.alias("direction")), "direction"
+    # Copies are removed from the few outliers, which spares a second shuffle of all sales.
+    return (
+        salted_lookup(standard_records(price_paid), medians, market, "inner", nulls_match=True)
+        .select(SALE_ID, "price", "median_price", direction.alias("direction"))
+        .where("direction IS NOT NULL")
+        .distinct()
     )

@@ -41,13 +41,18 @@ def at_market_value(typed_records: DataFrame) -> DataFrame:
     return typed_records.where(~is_additional()).where("price > 0 AND date IS NOT NULL")
 
 
+def standard_records(price_paid: DataFrame) -> DataFrame:
+    """The typed records that add a sale at market value, with their copies."""
+    return at_market_value(with_price_and_date(added_records(price_paid)))
+
+
 def standard_sales(price_paid: DataFrame, *columns: str) -> DataFrame:
     """Each added sale at market value once: identifier, price, date, year and ``columns``.
 
     A postcode comes as its comparison key. Records that share an identifier are copies, so only
     the wanted columns are shuffled to remove them.
     """
-    sales = at_market_value(with_price_and_date(added_records(price_paid)))
+    sales = standard_records(price_paid)
     if "postcode" in columns:
         sales = sales.withColumn("postcode", postcode_key("postcode"))
     return sales.select(SALE_ID, "price", "date", "year", *columns).distinct()

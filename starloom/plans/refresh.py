@@ -112,7 +112,7 @@ def replace_postcodes(warehouse: Warehouse, postcode_grid: DataFrame) -> DataFra
     """
     table = warehouse.table(POSTCODES)
     old, new = table.read(), postcodes.edition(postcode_grid)
-    if new.isEmpty():
+    if postcodes.named_entries(postcode_grid).isEmpty():
         logger.warning("The edition is empty, so the stored postcodes stay.")
         return postcodes.compare_editions(old, new)
     table.replace(new)

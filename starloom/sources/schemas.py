@@ -32,7 +32,7 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 # A record's place in the order of delivery: the day of its file, then its running number.
 ARRIVAL = {"file_date": "date", "record_no": "bigint"}
 
-# The user id is text in the logs, and empty when nobody is logged in.
+# The fields of an app event. The user id is text, and empty when nobody is logged in.
 EVENT = {
     "artist": "string",
     "auth": "string",
@@ -54,8 +54,10 @@ EVENT = {
     "user_id": "string",
 }
 
+# The CSV export has the same fields in the same order, apart from the user agent.
 EXPORTED_EVENT = text_columns(name for name in EVENT if name != "user_agent")
 
+# The fields of a song metadata record.
 SONG = {
     "num_songs": "int",
     "artist_id": "string",
@@ -73,6 +75,7 @@ RAW_LINE = text_columns(["file_path", "line"])
 
 SALE_ID = "transaction_unique_identifier"
 
+# The fields of the published price-paid files, in their order.
 PRICE_PAID = text_columns(
     [
         SALE_ID,

@@ -78,6 +78,7 @@ def count_hourly_plays(
                 gains = union_all([heard, newcomers.withColumn("listeners", F.lit(1))])
                 add_to_totals(totals, gains, marks=batch.marks)
             counted.append(newcomers, marks=batch.marks)
+        counted.compact_if_scattered()
 
     return for_each_batch(plays, schedule, apply)
 

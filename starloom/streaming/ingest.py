@@ -113,5 +113,6 @@ def store_unique_plays(
         # Adding a batch a second time finds nothing new, so no marks are needed.
         with cached(batch.rows.distinct()) as distinct:
             append_new_rows(table, distinct)
+        table.compact_if_scattered()
 
     return for_each_batch(plays.select(*UNIQUE_PLAYS.columns), schedule, apply)

@@ -14,6 +14,7 @@ Nothing is ever deleted. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -59,6 +60,8 @@ class Version:
 class Table:
     """A stored table. A *partition* is named by its path, such as ``year=2018/month=11``."""
 
+    MAX_FOLDERS = 64
+
     def __init__(
         self,
         spark: SparkSession,
@@ -126,6 +129,12 @@ class Table:
         """Rewrite the small files that many appends have left as few large ones."""
         self.replace(self.read(partitions), partitions=partitions)
 
+    def compact_if_scattered(self) -> None:
+        """Compact the partitions that appends have spread over more than ``MAX_FOLDERS``."""
+        folders = Counter(map(_partition_of, self.version().folders))
+        if scattered := [name for name, count in folders.items() if count > self.MAX_FOLDERS]:
+            self.compact(scattered)
+
     def partition(self, *values: Any) -> str:
         """The name of the partition with these values in its columns."""
         return "/".join(

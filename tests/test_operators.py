@@ -132,6 +132,25 @@ def test_salting_changes_no_result(spark, settings, how, nulls_match):
     assert "_salt" in executed_plan(salted)
 
 
+def test_salted_and_ordered_work_survive_lost_shuffle_output(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(0, 4000, 1, 4).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    joined = salted_lookup(facts, spark.range(50).selectExpr("id AS k", "-id AS v"), ["k"])
+    numbered = in_order(joined, [], ["id"], 100).with_row_number("number").rows()
+    keys = [0 if n % 3 == 0 else n for n in range(4000)]
+    expected = [(n, k, -k if k < 50 else None, n + 1) for n, k in enumerate(keys)]
+    assert_rows(numbered, expected)
+
+    # Forget the first task's output of every shuffle, as the loss of its executor would.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, place = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = tracker.shuffleStatuses().values().iterator()
+    while shuffles.hasNext():
+        if (shuffle := shuffles.next()).numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, place)
+    assert_rows(numbered, expected)
+
+
 def test_salting_spreads_exact_copies_but_leaves_a_broadcast_alone(spark, settings):
     copies = spark.range(0, 32_000, 1, 32).selectExpr("IF(id < 0, id, 0) AS k")
     names = frame(spark, "k long, name string", [(0, "zero")])

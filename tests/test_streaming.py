@@ -18,6 +18,7 @@ from starloom.sources.datasets import dataset_path, read_dataset, stream_dataset
 from starloom.sources.json_files import stream_events
 from starloom.streaming import activity, ingest, prices, queries, upserts
 from starloom.streaming.runner import Schedule
+from starloom.tables.table import KeyedTable, Table
 from tests import builders
 from tests.builders import dataset, event, ms, song
 from tests.comparison import assert_matches_sql, assert_rows
@@ -30,8 +31,13 @@ def schedule(tmp_path) -> Schedule:
 
 
 @pytest.fixture
-def run_in_pieces(spark, awkward_dir, tmp_path, warehouse, schedule) -> Callable:
-    """Feeds a job the shuffled rows of a dataset file by file, and stops it twice."""
+def run_in_pieces(spark, awkward_dir, tmp_path, warehouse, schedule, monkeypatch) -> Callable:
+    """Feeds a job the shuffled rows of a dataset file by file, and stops it twice.
+
+    The limits are lowered so that the tables are also compacted along the way.
+    """
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_WRITES", 2)
 
     def run(job: Callable, name: str, stop_at: str) -> None:
         rows = pq.read_table(dataset_path(awkward_dir, name))

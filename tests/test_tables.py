@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.tables import loads
 from starloom.tables.spec import TableSpec
-from starloom.tables.table import KeyedTable
+from starloom.tables.table import KeyedTable, Table
 from starloom.tables.warehouse import Warehouse
 from tests.builders import executed_plan, frame
 from tests.comparison import assert_rows
@@ -89,13 +89,14 @@ def test_replacing_a_partition_leaves_the_others(warehouse, batch):
     assert_rows(table.read(["level=paid"]), [(2, "Bo", "paid")])
 
 
-def test_compaction_merges_appends_and_keeps_rows_and_marks(warehouse, batch):
-    table = warehouse.table(BY_LEVEL)
-    for number in range(3):
-        table.append(batch((1, "Ann", "free"), (2, "Bo", "paid")), marks={"batch": number})
-    table.compact(["level=free"])
-    assert_rows(table.read(), [(1, "Ann", "free"), (2, "Bo", "paid")] * 3)
-    assert len(table.version().folders) == 4 and table.mark("batch") == 2
+def test_compaction_merges_scattered_partitions_only(warehouse, batch, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 2)
+    table, ann, bo = warehouse.table(BY_LEVEL), (1, "Ann", "free"), (2, "Bo", "paid")
+    for number, rows in enumerate([(ann, bo), (ann, bo), (ann,)]):
+        table.append(batch(*rows), marks={"batch": number})
+    table.compact_if_scattered()
+    assert_rows(table.read(), [ann, ann, ann, bo, bo])
+    assert len(table.version().folders) == 3 and table.mark("batch") == 2
 
 
 def test_first_row_of_a_key_stays(warehouse, batch):
