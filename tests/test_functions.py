@@ -1,6 +1,8 @@
 """Column expressions, on values whose answers are known."""
 
+import json
 import math
+import random
 from datetime import date, datetime
 from functools import partial
 
@@ -88,6 +90,28 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     assert_gives(spark, json_text.marked_fields, dict.fromkeys(broken))
 
 
+def test_damaged_lines_are_accepted_exactly_when_python_accepts_them(spark):
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    # The damage is made up for the test: characters are dropped, replaced or added at random.
+    chance, lines = random.Random(8), set()
+    for _ in range(5000):
+        line = '{"a":"x\\"y", "b":-10.5e1, "c":{"d":[1,null,"\\u00e9"]}, "e":true}'
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(line) + 1)
+            patch = chance.choice(["", *'{}[]",:\\ 0e.-\t\'/'])
+            line = line[:at] + patch + line[at + chance.choice([0, 1, 1, 9]) :]
+        lines.add(line)
+
+    expected = {line: is_object(line) for line in lines}
+    assert_gives(spark, lambda line: json_text.marked_fields(line).isNotNull(), expected)
+    assert_gives(spark, lambda line: json_text.object_fields(line, ["a"]).isNotNull(), expected)
+
+
 def test_field_types_tell_quoted_values_from_bare_ones(spark):
     long = '\\"x' * 50_000
     line = f'{{"a":"8","b":8,"c":"[]","d":[],"e":null,"f":"null","g":false,"g":1,"":"{long}"}}'

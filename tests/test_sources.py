@@ -1,5 +1,6 @@
 """Readers and writers, on real files and an embedded database."""
 
+import itertools
 import logging
 import uuid
 from datetime import date
@@ -77,7 +78,8 @@ def test_staging_parses_each_line_once(spark, tmp_path):
 @pytest.mark.parametrize("quoted", [False, True])
 def test_written_csv_keeps_every_value(spark, tmp_path, quoted):
     columns = {"first": "string", "part": "int", "last": "string"}
-    rows = [(text, n % 2 or None, text) for n, text in enumerate(["a\rb", "a\r\nb", *TEXTS])]
+    special = ("".join(letters) for letters in itertools.product('a",\\ \r\n#', repeat=3))
+    rows = [(text, n % 2 or None, text) for n, text in enumerate([*special, '""', *TEXTS])]
     path = str(tmp_path / "out")
     csv_files.write_csv(
         frame(spark, schemas.ddl(columns), rows),
@@ -137,6 +139,14 @@ def test_delivery_replaces_the_content_and_logs_no_secret(spark, database, caplo
     assert "Delivered" in caplog.text and "secret" not in caplog.text + repr(database)
 
 
+def test_a_failed_delivery_shows_no_secret(spark):
+    # The password is made up for the test.
+    absent = jdbc.Database("jdbc:derby:memory:absent;password=made-up-secret")
+    with pytest.raises(Exception, match="not found") as failure:
+        jdbc.deliver(spark.range(1), absent, "things", ["id"])
+    assert "made-up-secret" not in str(failure.value)
+
+
 def test_delivery_with_a_wrong_count_is_not_published(spark, database, monkeypatch):
     jdbc.deliver(spark.range(1), database, "things", ["id"])
     monkeypatch.setattr(jdbc, "_count", lambda connection, table: 4)
