@@ -93,7 +93,7 @@ def bulk_load(
     file_format: str = "parquet",
     strict: bool = False,
 ) -> DataFrame:
-    """Append each TABLE=LOCATION to its staging table, and show the control totals."""
+    """Append each TABLE=LOCATION to its table, and show the control totals."""
     return staging.bulk_load(warehouse, _pairs(sources), file_format, strict=strict)
 
 

@@ -1,4 +1,4 @@
-"""The two cleaning jobs of the sale star: headerless CSV in, headerless CSV out."""
+"""The two cleaning jobs of the sale star: headerless CSV in, headerless CSV or Parquet out."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -68,8 +68,11 @@ def clean_price_paid(
     input_path: str,
     headers_path: str,
     output: str | None = None,
+    parquet: bool = False,
     strict: bool = False,
     standard_only: bool = False,
+    by_postcode: bool = False,
+    null_text: str = "None",
 ) -> dict[str, DataFrame]:
     """Build the ``property``, ``time`` and ``sale`` tables, and a report of ``unknown_codes``.
 
@@ -77,24 +80,29 @@ def clean_price_paid(
         headers_path: The tab-separated data dictionary that names the input's columns.
         output: Where to write the tables, which are then returned as written. Without it nothing
             is written.
+        parquet: Write Parquet instead of headerless CSV.
         strict: Fail on an unknown property type, instead of only reporting it.
         standard_only: Leave out the additional category of sales.
+        by_postcode: Keep equal addresses at different postcodes apart in ``property``.
+        null_text: What an address shows for a missing street or building.
     """
-    specs = (PROPERTY, TIME, SALE)
+    specs = (PROPERTY.with_columns(postcode="string") if by_postcode else PROPERTY, TIME, SALE)
     records = csv_files.read_price_paid(spark, input_path, headers_path)
-    sales = star.clean_sales(records.where(~is_additional()) if standard_only else records)
+    if standard_only:
+        records = records.where(~is_additional())
+    sales = star.clean_sales(records, null_text=null_text)
     unknown = report_unknown(sales.where("type IS NULL"), "type_code", strict=strict)
     if output:
         require_absent(spark, output, [spec.name for spec in specs])
         sales = materialize(sales, "sales")
 
     tables = {
-        "property": star.property_dimension(sales),
+        "property": star.property_dimension(sales, by_postcode=by_postcode),
         "time": star.date_dimension(sales),
         "sale": star.sale_facts(sales),
     }
     if output:
-        tables = write_files(spark, tables, specs, output)
+        tables = write_files(spark, tables, specs, output, parquet=parquet)
     return {**tables, "unknown_codes": unknown}
 
 
@@ -105,6 +113,7 @@ def clean_postcodes(
     region_names_path: str,
     grid: Grid,
     output: str | None = None,
+    parquet: bool = False,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Build the ``postcode`` table, and a report of ``unknown_codes`` of countries.
@@ -118,17 +127,25 @@ def clean_postcodes(
     unknown = report_unknown(without_country, "country_code", strict=strict)
     tables = {"postcode": postcode_dimension(entries, names, grid)}
     if output:
-        tables = write_files(spark, tables, [POSTCODE], output)
+        tables = write_files(spark, tables, [POSTCODE], output, parquet=parquet)
     return {**tables, "unknown_codes": unknown}
 
 
 def write_files(
-    spark: SparkSession, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], output: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    specs: Sequence[TableSpec],
+    output: str,
+    *,
+    parquet: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write each table as headerless CSV under its name, and return them as written."""
+    """Write each table under its name, as headerless CSV or Parquet, and return them as written."""
 
     def write(spec: TableSpec) -> DataFrame:
         path = f"{output}/{spec.name}"
+        if parquet:
+            spec.write_parquet(tables[spec.name], path)
+            return spec.read_parquet(spark, path)
         csv_files.write_csv(spec.arrange(tables[spec.name]), path, partition_by=spec.partition_by)
         return csv_files.read_written_csv(spark, path, spec.columns)
 

@@ -1,10 +1,11 @@
 """Bulk loads into typed staging tables: of raw JSON lines, and of Parquet or CSV locations."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import union_all, union_labelled
@@ -48,10 +49,10 @@ def _stage(
 
 @dataclass(frozen=True)
 class BulkTarget:
-    """A staging table, with the columns by which a load is reconciled with its source."""
+    """A table to load, with the columns by which a load is reconciled with its source."""
 
     spec: TableSpec
-    control_column: str
+    control_column: str | None = None
     date_column: str | None = None
 
 
@@ -81,25 +82,37 @@ def bulk_load(
 ) -> DataFrame:
     """Append each ``(table, location)`` to its table, and return the tables' control totals.
 
+    A table is one of ``BULK_TARGETS``, which is created if absent, or any that exists already.
     Parquet columns align by name, and those of headerless CSV by position. Text that does not
     convert becomes null and makes its row count as incomplete or, if ``strict``, fails the load.
     """
-    batches: dict[str, list[DataFrame]] = {}
+    locations = defaultdict(list)
     for name, location in sources:
-        columns = BULK_TARGETS[name].spec.columns
-        if file_format == "csv":
-            rows = read_csv(warehouse.spark, location, schemas.text_columns(columns))
-        else:
-            rows = warehouse.spark.read.load(location, format=file_format)
-        batches.setdefault(name, []).append(typed(rows, columns, strict=strict))
-
-    tables = {name: warehouse.table(BULK_TARGETS[name].spec) for name in batches}
-    warehouse.create(*(table.spec for table in tables.values()))
-    appends = (partial(tables[name].append, union_all(rows)) for name, rows in batches.items())
-    run_together(warehouse.spark, *appends)
-
-    totals = {name: _control_totals(tables[name].read(), BULK_TARGETS[name]) for name in tables}
-    return union_labelled("table_name", totals)
+        locations[name].append(location)
+    targets = [
+        BULK_TARGETS.get(name) or BulkTarget(warehouse.open(name).spec) for name in locations
+    ]
+    warehouse.create(*(target.spec for target in targets))
+
+    def load(target: BulkTarget) -> DataFrame:
+        table, columns = warehouse.table(target.spec), target.spec.columns
+        batches = (
+            _read_location(warehouse.spark, location, file_format, columns)
+            for location in locations[target.spec.name]
+        )
+        table.append(union_all([typed(rows, columns, strict=strict) for rows in batches]))
+        return _control_totals(table.read(), target)
+
+    totals = run_together(warehouse.spark, *(partial(load, target) for target in targets))
+    return union_labelled("table_name", dict(zip(locations, totals, strict=True)))
+
+
+def _read_location(
+    spark: SparkSession, location: str, file_format: str, columns: schemas.Columns
+) -> DataFrame:
+    if file_format == "csv":
+        return read_csv(spark, location, schemas.text_columns(columns))
+    return spark.read.load(location, format=file_format)
 
 
 def _control_totals(loaded: DataFrame, target: BulkTarget) -> DataFrame:
@@ -107,8 +120,8 @@ def _control_totals(loaded: DataFrame, target: BulkTarget) -> DataFrame:
     day = target.date_column or "CAST(NULL AS date)"
     return loaded.selectExpr(
         "count(*) AS row_count",
-        f"count(*) - count({', '.join(converted)}) AS incomplete_rows",
-        f"coalesce(sum({target.control_column}), 0) AS control_sum",
+        f"count(*) - count({', '.join(converted) or '*'}) AS incomplete_rows",
+        f"coalesce(sum({target.control_column or 0}), 0) AS control_sum",
         f"min({day}) AS first_date",
         f"max({day}) AS last_date",
     )

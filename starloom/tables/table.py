@@ -121,7 +121,7 @@ class Table:
             if partitions is not None and _partition_of(folder) not in partitions
         ]
         written = f"{WRITE_ID}=w{uuid.uuid4().hex}"
-        self.spec.write_parquet(rows, f"{self.data_location}/{written}")
+        self._write(rows, f"{self.data_location}/{written}")
         folders, marks = kept + self._folders_of(written), {**current.marks, **(marks or {})}
         self._publish(Version(current.number + 1, self.spec, folders, marks))
 
@@ -174,6 +174,9 @@ class Table:
             return no_rows(self.spark, self.spec.columns)
         return self.spec.read_parquet(self.spark, *paths, basePath=self.data_location)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self.spec.write_parquet(rows, path)
+
     def _folders_of(self, write: str) -> list[str]:
         pattern = "/".join(["data", write, *(f"{name}=*" for name in self.spec.partition_by)])
         return [name.removeprefix("data/") for name in self._folder.matches(pattern)]
@@ -191,7 +194,7 @@ class KeyedTable(Table):
     The keys of a batch are scattered over the whole table, so merging each batch into the files
     would rewrite them all. An upsert therefore only adds the batch, and readers pick each key's
     newest row; a filter on the key still reaches the files. Every ``MAX_WRITES`` upserts, the
-    table is merged into one sorted set of files. Load it only with :meth:`upsert`.
+    table is merged into one sorted set of files.
     """
 
     MAX_WRITES = 16
@@ -209,11 +212,14 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
         """Insert new keys and replace older rows whole. Repeating a batch changes nothing."""
-        rows = self.spec.conform(rows)
         if self.version().writes < self.MAX_WRITES:
-            self.append(self._newest(rows), marks=marks)
+            self.append(rows, marks=marks)
         else:
-            self.replace(self._newest(super().read().unionByName(rows)), marks=marks)
+            self.replace(super().read().unionByName(self.spec.conform(rows)), marks=marks)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """A write holds each key once, so a table of one write needs no picking."""
+        super()._write(self._newest(self.spec.conform(rows)), path)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.spec.key, self.spec.latest_by)

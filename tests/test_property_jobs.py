@@ -96,6 +96,20 @@ def test_postcodes_are_placed_on_the_named_grid(spark, tmp_path, postcode_files,
     assert rows[0][3:] == pytest.approx(degrees, abs=1e-5)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_cleaned_files_bulk_load_into_an_existing_table(
+    spark, tmp_path, warehouse, sale_files, file_format
+):
+    options = {"parquet": file_format == "parquet", "by_postcode": True, "null_text": "?"}
+    tables = property_files.clean_price_paid(spark, **sale_files, output=str(tmp_path), **options)
+    assert ("?; 12", "terraced", False, "freehold", None) in tables["property"].collect()
+
+    warehouse.create(property_files.SALE)
+    totals = staging.bulk_load(warehouse, [("sale", str(tmp_path / "sale"))], file_format)
+    assert_rows(totals, [("sale", 7, 1, 0, None, None)])
+    assert_rows(warehouse.open("sale").read(), tables["sale"].collect())
+
+
 def test_equal_addresses_can_be_kept_apart_by_postcode(spark):
     records = dataset(spark, "price_paid", [sale("1"), sale("2", postcode="Z1 1ZZ")])
     sales = star.clean_sales(records)
