@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import KEY, keyed, one_row_each, stored, with_results, word_count
+from starloom.llm.prefix_sums import with_sum_before
 from starloom.operators.joins import salted_lookup
 from starloom.operators.rows import count_out
 
@@ -171,7 +172,7 @@ def _apportion(
     # The part of its target that a source has reached grows evenly as the quotients fall.
     reached = F.least(block_words / 2 / F.col("quotient"), F.lit(1))
     claims = claims.withColumn("bucket", F.floor(reached * _BUCKETS))
-    ranked = _with_sum_before(claims, "turn", F.lit(1), [], [F.desc("quotient"), "origin"])
+    ranked = with_sum_before(claims, "turn", F.lit(1), [], [F.desc("quotient"), "origin"])
     return ranked.where(F.col("turn") < places)
 
 
@@ -186,7 +187,7 @@ def _pieces(
     """Lay each source's documents end to end in seeded order, and cut out its awarded blocks."""
     draw = F.xxhash64(F.lit(seed), *KEY)
     drawn = sizes.where("size > 0").withColumns({"draw": draw, "bucket": F.pmod(draw, _BUCKETS)})
-    laid_out = _with_sum_before(
+    laid_out = with_sum_before(
         salted_lookup(drawn, targets, ["origin"], "inner"),
         "offset",
         F.col("size"),
@@ -205,18 +206,3 @@ def _pieces(
     return parts.groupBy("row_no", "doc_id", "origin", "shard", "repeat").agg(
         F.min(first).alias("first_word"), F.sum(end - first).alias("words")
     )
-
-
-def _with_sum_before(
-    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add the sum of ``value`` over a group's earlier rows, ordered by ``bucket`` and ``order``.
-
-    Rows are sorted only within a bucket, and one total per bucket crosses to the others.
-    """
-    cell = [*group, "bucket"]
-    totals = rows.groupBy(*cell).agg(F.sum(value).alias("total"))
-    base = F.sum("total").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("total")
-    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    based = rows.join(totals.select(*cell, base.alias("base")), cell)
-    return based.withColumn(name, F.col("base") + F.sum(value).over(so_far) - value).drop("base")

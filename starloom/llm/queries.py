@@ -1,15 +1,28 @@
 """Each corpus operator applied to the ``documents`` of a data folder, with a row per document."""
 
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import quality_rules
+from starloom.llm import quality_rules, toxicity
+from starloom.llm.batches import batch_function, flat_values
+from starloom.llm.bpe import BpeCodec
+from starloom.llm.corpus import single_spaced
 from starloom.llm.exact_dedup import DigestIndex
 from starloom.llm.line_dedup import remove_boilerplate
+from starloom.llm.minhash_dedup import NearCopies, near_copy_groups
 from starloom.llm.mixing import cycling_weights, mix_sources
+from starloom.llm.substring_dedup import remove_repeated_passages
+from starloom.llm.suffix_dedup import remove_repeated_bytes
+from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.sources.datasets import dataset_path
 from starloom.workspace import scratch_folder
 
+_DECODED_AT_ONCE = 256
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of those that differ only in white space."""
@@ -17,12 +30,82 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.add(_documents(spark, data_dir), delivery=data_dir)
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's number of BPE tokens, with digests of the ids and of what they decode to."""
+    codec = BpeCodec(spark)
+    vocabulary = codec.vocabulary
+
+    def digests(lists: pa.Array) -> pa.Array:
+        ids, offsets = flat_values(lists)
+        ids = ids.astype("<i4", copy=False)
+        texts = (
+            text
+            for start in range(0, len(lists), _DECODED_AT_ONCE)
+            for text in vocabulary.value.decode(lists.slice(start, _DECODED_AT_ONCE)).to_pylist()
+        )
+        rows = [
+            {
+                "n_tokens": stop - start,
+                "ids_sha256": hashlib.sha256(ids[start:stop]).hexdigest(),
+                "decoded_sha256": hashlib.sha256(text.encode()).hexdigest(),
+            }
+            for (start, stop), text in zip(pairwise(offsets.tolist()), texts, strict=True)
+        ]
+        return pa.array(rows)
+
+    # Nested calls run in one Python worker, so the ids never travel to the JVM and back.
+    fields = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+    summary = batch_function(spark, digests, fields)(codec.encode("text"))
+    docs = _documents(spark, data_dir)
+    return docs.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text lie in 20 words seen earlier, and a digest of the others."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir), window=20)
+    digest = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 80% of their four-word shingles."""
+    return near_copy_groups(_documents(spark, data_dir), NearCopies(shingle_words=4))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each text lie in 200 bytes that occur twice, and a digest of the others."""
+    return remove_repeated_bytes(_documents(spark, data_dir), length=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2, 3, 1, ... in order of name."""
     docs = _documents(spark, data_dir)
     return mix_sources(docs, cycling_weights(docs)).usage()
 
 
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in token files written for it, with a checksum of its ids there."""
+    location = scratch_folder(spark, "tokens")
+    write_token_files(_documents(spark, data_dir), location, end_id=0)
+    written = read_token_files(spark, location, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(dataset_path(data_dir, "labels"))
+    scored = toxicity.train(docs, labels.where(~held_out)).score(docs, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that ten or more sources share."""
     cleaned = remove_boilerplate(_documents(spark, data_dir))
