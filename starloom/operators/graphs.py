@@ -3,6 +3,7 @@
 Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
+import math
 from itertools import combinations_with_replacement, pairwise
 from operator import itemgetter
 
@@ -10,10 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.rows import union_all
 from starloom.workspace import materialize
 
+# A node with more edges than this is too much for one task.
+HUB_EDGES = 1_000_000
+
 _STEPS_PER_PASS = 10
 _RESTS = ["rest", *(f"rest_{step + 1}" for step in range(_STEPS_PER_PASS))]
 
@@ -28,21 +32,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     links = materialize(links.distinct(), "components")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = materialize(_small_star(_large_star(links), links), "components")
     return links.withColumnRenamed("other", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    moved = lookup(links, lowest, ["other"])
+    moved = salted_lookup(links, lowest, ["other"], salt_by=["node"])
     return moved.selectExpr("node", "coalesce(lowest, other) AS other").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes_like: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
-    moved = lookup(links, lowest, ["node"], "inner")
+    moved = salted_lookup(links, lowest, ["node"], "inner", keys_like=nodes_like, salt_by=["other"])
     return moved.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct()
 
 
@@ -68,31 +72,45 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
-    if nodes.isEmpty():
+    if not (node_count := nodes.count()):
         return nodes.withColumn("score", F.lit(0.0))
 
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    flows = lookup(edges, totals, ["source"], "inner").selectExpr(
+    flows = salted_lookup(edges, totals, ["source"], "inner", salt_by=["target"]).selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"
     )
     # An edge without a share leads from each node to itself, and carries its columns along.
     flows = materialize(union_all([flows, nodes.selectExpr("node", "node AS target")]), "flows")
 
-    walks, largest_rest = nodes.selectExpr("node", "0D AS visits", "1D AS rest"), 1.0
-    while largest_rest > tolerance:
-        walks, largest_rest = _extrapolate(materialize(_follow(walks, flows), "walks"))
+    has_hubs = not flows.groupBy("node").count().where(F.col("count") > HUB_EDGES).isEmpty()
+
+    # Each step leaves at most the share ``damping`` of the total rest, which bounds their number.
+    most_steps = math.log(tolerance / node_count, damping) if damping else 1
+    walks = nodes.selectExpr("node", "0D AS visits", "1D AS rest")
+    for _ in range(int(most_steps / _STEPS_PER_PASS) + 2):
+        walks, largest_rest = _extrapolate(materialize(_follow(walks, flows, has_hubs), "walks"))
+        if largest_rest <= tolerance:
+            break
+    else:
+        raise ArithmeticError("The ranks do not converge. Are all weights positive and finite?")
     share = F.col("visits") / walks.agg(F.sum("visits")).scalar()
     return walks.select("node", share.alias("score"))
 
 
-def _follow(walks: DataFrame, flows: DataFrame) -> DataFrame:
-    """Add a column for what is left at each node after each step of a pass."""
+def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
+    """Add a column for what is left at each node after each step of a pass.
+
+    The edges are shuffled once, and each join reuses the partitioning of the step before. Only a
+    graph with hubs pays a second shuffle per step, to spread their edges.
+    """
     for rest, next_rest in pairwise(_RESTS):
         carried = [f"sum(IF(share IS NULL, {name}, 0D)) AS {name}" for name in walks.columns[1:]]
-        walks = (
-            lookup(flows, walks, ["node"], "inner", nulls_match=True)
-            .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, [*carried, f"coalesce(sum({rest} * share), 0D) AS {next_rest}"]))
+        if has_hubs:
+            leaving = salted_lookup(flows, walks, ["node"], "inner", salt_by=["target"])
+        else:
+            leaving = flows.join(walks, "node")
+        walks = leaving.groupBy(F.col("target").alias("node")).agg(
+            *map(F.expr, [*carried, f"coalesce(sum({rest} * share), 0D) AS {next_rest}"])
         )
     return walks
 

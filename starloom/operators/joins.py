@@ -49,14 +49,15 @@ def salted_lookup(
     *,
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """A :func:`lookup` for raw facts, of which one key may hold a large share.
 
     Adaptive execution goes by compressed bytes, and so overlooks a hot key whose rows are much
     alike. Unless the dimension is small enough to broadcast, the most frequent keys are therefore
     sampled at once, from the facts or from ``keys_like`` where that is cheaper to read. Their facts
-    are salted by input partition, which also parts exact copies and is the same on a retry, and
-    only their dimension rows are repeated.
+    are salted by input partition, which also parts exact copies and is the same on a retry, or by
+    the columns ``salt_by``. Only their dimension rows are repeated.
     """
     if _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
@@ -69,7 +70,8 @@ def salted_lookup(
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
 
     key_salts = f"IF({key_hash} IN ({', '.join(map(str, hot))}), {salts}, 1)"
-    facts = facts.selectExpr("*", f"spark_partition_id() % {key_salts} AS _salt")
+    draw = f"hash({', '.join(salt_by)})" if salt_by else "spark_partition_id()"
+    facts = facts.selectExpr("*", f"pmod({draw}, {key_salts}) AS _salt")
     dimension = dimension.selectExpr("*", f"explode(sequence(0, {key_salts} - 1)) AS _salt")
     return lookup(facts, dimension, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
