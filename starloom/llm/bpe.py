@@ -9,6 +9,7 @@ once, and only the words with a failing pair are merged step by step.
 import heapq
 import json
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -76,7 +77,8 @@ class Vocabulary:
         self._sizes = np.array([len(spelling) for spelling in spellings])
         self._byte_tokens = [ids[chr(code)] for code in sorted(alphabet, key=alphabet.get)]
 
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
+        listed = definition["model"]["merges"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
         left, right, self._merged = merges.T
         self._merge_keys = pd.Index(left * len(spellings) + right)
@@ -103,7 +105,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
     def propose(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Cover each word with longest matches. Gives the token that starts at each byte, if any."""
+        """Cover each word with longest matches. Gives the token, if any, starting at each byte."""
         word_ends = np.repeat(edges[1:], np.diff(edges))
         longest = np.empty(len(data), np.int64)
         starts, nodes, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
@@ -153,7 +155,7 @@ class Vocabulary:
         size, width = len(word), len(sizes)
         tokens = [self._byte_tokens[byte] for byte in word]
         previous = list(range(-1, size))
-        pending = [ranks.get(a * width + b) for a, b in zip(tokens, tokens[1:], strict=False)] + [None]
+        pending = [ranks.get(a * width + b) for a, b in pairwise(tokens)] + [None]
         queue = [(rank, start) for start, rank in enumerate(pending) if rank is not None]
         heapq.heapify(queue)
         while queue:

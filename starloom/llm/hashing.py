@@ -36,7 +36,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     joined[1:-1] = written[1:] & written[:-1]
     joined[offsets] = False
     starts = np.flatnonzero(written & ~joined[:-1])
-    return Words(starts, np.flatnonzero(written & ~joined[1:]) + 1, np.searchsorted(starts, offsets))
+    return Words(
+        starts, np.flatnonzero(written & ~joined[1:]) + 1, np.searchsorted(starts, offsets)
+    )
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

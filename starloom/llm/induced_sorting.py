@@ -2,9 +2,10 @@
 
 This follows Nong, Zhang and Chan (SA-IS, 2009), and Bingmann, Fischer and Osipov, "Inducing Suffix
 and LCP Arrays in External Memory" (2013). A suffix is *small* if it sorts before the next suffix of
-the text, else *large*, and a *valley* if it is small and follows a large one. Given the order of the
-valleys, one sweep through a priority queue induces that of the large suffixes, and a sweep back that
-of the small ones. The valleys are ordered by doing the same to a text of at most half the length.
+the text, else *large*, and a *valley* if it is small and follows a large one. Given the order of
+the valleys, one sweep through a priority queue induces that of the large suffixes, and a sweep back
+that of the small ones. The valleys are ordered by doing the same to a text of at most half the
+length.
 
 The queues carry tuples ``(key, position, common prefix)`` in blocks, and go to disk as needed. Only
 each level's text and valley positions are read out of order, from memory-mapped files.
@@ -97,7 +98,7 @@ class _Level:
     def _sweep(
         self, seeds: Iterable[np.ndarray], flip: int, max_common: int | None
     ) -> Iterator[np.ndarray]:
-        """Take suffixes out of the queue in order, and for each put in the one that starts before it.
+        """Take suffixes from the queue in order, and for each add the one that starts before it.
 
         Keys are symbols XOR ``flip``, so the sweep back is the same as the sweep up: keys ascend,
         and the suffixes to induce are those with an even key.
@@ -131,7 +132,7 @@ class _Level:
     def _with_own_bin(
         self, rows: np.ndarray, queue: SpillingQueue, flip: int, inherit: bool
     ) -> tuple[np.ndarray, slice]:
-        """Add the chains of suffixes that the rows induce into their own bin, without queueing them.
+        """Add, without queueing them, the chains of suffixes induced into the rows' own bin.
 
         The chains of a single key may be cut short. Their ends are the slice of rows returned.
         """
@@ -160,7 +161,9 @@ class _Level:
         starts = rows[root, POSITION] - depth
         keys = self._text[starts] ^ flip
         # A row from the queue sorts before any row of a chain with the same key.
-        successor = _dense_ranks(self._text[starts + 1] ^ flip, np.where(depth == 1, root, len(rows)))
+        successor = _dense_ranks(
+            self._text[starts + 1] ^ flip, np.where(depth == 1, root, len(rows))
+        )
         ranks, reach = _dense_ranks(keys, successor), 1
         while ranks.max() + 1 < len(ranks):
             ranks = _dense_ranks(ranks, np.where(depth > reach, np.roll(ranks, reach), 0))
@@ -207,7 +210,8 @@ class _Level:
 
     def _bin_bounds(self) -> np.ndarray:
         """Quantiles of a sample of the keys. A key that spans two of them gets a bin of its own."""
-        bins = max(min(self._length // _LEAST_BIN_ROWS, _BINS), self._length // self._spill.block_rows)
+        needed = self._length // self._spill.block_rows
+        bins = max(min(self._length // _LEAST_BIN_ROWS, _BINS), needed)
         sample = np.sort(self._text[np.random.default_rng(0).integers(0, self._length, 16 * bins)])
         cuts = sample[8::16].astype(np.int64)
         frequent = cuts[1:][cuts[1:] == cuts[:-1]]

@@ -17,7 +17,9 @@ def hashed_lines(rows: DataFrame, *columns: str) -> DataFrame:
     ``line_no`` counts all lines from 0. ``line`` is in lower case and single-spaced, and
     ``line_hash`` is its 64-bit hash.
     """
-    lines = rows.select(*KEY, *columns, F.posexplode(lines_of(F.col("text"))).alias("line_no", "raw"))
+    lines = rows.select(
+        *KEY, *columns, F.posexplode(lines_of(F.col("text"))).alias("line_no", "raw")
+    )
     normalised = lines.where(F.col("raw").rlike(r"\S")).withColumn(
         "line", F.lower(single_spaced(F.col("raw")))
     )

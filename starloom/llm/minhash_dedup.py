@@ -138,7 +138,9 @@ def _sketch(batches: Iterable[pa.RecordBatch], rule: NearCopies) -> Iterator[pa.
     def winners(shingles: np.ndarray) -> np.ndarray:
         while len(shingles) > (limit := max(_SHINGLES_AT_ONCE, 4 * rule.coordinates)):
             parts = range(0, len(shingles), limit)
-            shingles = np.unique(np.concatenate([winners(shingles[at : at + limit]) for at in parts]))
+            shingles = np.unique(
+                np.concatenate([winners(shingles[at : at + limit]) for at in parts])
+            )
         return shingles[((factors | 1) * shingles.astype(np.uint32) + shifts).argmin(1)]
 
     for batch in text_slices(batches):
@@ -208,11 +210,15 @@ def _block_pairs(members: DataFrame) -> DataFrame:
         F.ceil(F.max("block_share")).alias("settled"),
         F.ceil(F.sum("block_share") - F.max("block_share")).alias("open"),
     )
-    laid_out = salted_lookup(members, stored(layouts.where("open > 0"), "layouts"), ["home"], "inner")
+    laid_out = salted_lookup(
+        members, stored(layouts.where("open > 0"), "layouts"), ["home"], "inner"
+    )
 
     is_open, draw = F.col("component") != F.col("largest"), F.xxhash64("node")
     own = F.when(is_open, F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "settled"))
-    others = F.sequence(F.lit(0), F.col("open") + F.when(is_open, F.col("settled")).otherwise(0) - 1)
+    others = F.sequence(
+        F.lit(0), F.col("open") + F.when(is_open, F.col("settled")).otherwise(0) - 1
+    )
     paired = laid_out.withColumn("own", own).withColumn("other", F.explode(others))
     return paired.withColumns(
         {
@@ -274,7 +280,9 @@ class _FullSets:
     def _sizes_and_bits(self) -> tuple[np.ndarray, np.ndarray]:
         sets = shingle_sets(self._texts.combine_chunks(), self._rule.shingle_words)
         sizes = np.array([len(each) for each in sets])
-        _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        _, numbers, counts = np.unique(
+            np.concatenate(sets), return_inverse=True, return_counts=True
+        )
         # Bit 0 takes the shingles of a single node, and is left out.
         bit_of = np.cumsum(counts > 1) * (counts > 1)
         rows, width = [], bit_of.max() + 1
@@ -286,4 +294,6 @@ class _FullSets:
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(nodes, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    return lookup(nodes, components, ["node"]).withColumn(
+        "component", F.coalesce("component", "node")
+    )

@@ -1,9 +1,9 @@
 """Mixing sources to target weights, by Sainte-Laguë apportionment of equal blocks of words.
 
-Each source's documents are put in a seeded order, repeated as often as allowed, and cut into blocks.
-The blocks of the mix go one by one to the source with the highest quotient ``target / (2k + 1)``,
-where ``k`` is the number that it has so far. Consecutive blocks form a shard, so each shard has a
-whole number of blocks from each source, and every prefix of the mix is in proportion.
+Each source's documents are put in a seeded order, repeated as often as allowed, and cut into
+blocks. The blocks of the mix go one by one to the source with the highest quotient ``target / (2k +
+1)``, where ``k`` is the number that it has so far. Consecutive blocks form a shard, so each shard
+has a whole number of blocks from each source, and every prefix of the mix is in proportion.
 """
 
 from collections.abc import Mapping, Sequence
@@ -40,13 +40,13 @@ class Mix:
         return self._blocks.groupBy("shard", "origin.source").agg(F.count("*").alias("blocks"))
 
     def pieces(self) -> DataFrame:
-        """What each ``shard`` holds: ``words`` from ``first_word`` on, of a document's ``repeat``."""
+        """What each ``shard`` holds: ``words`` from ``first_word`` on, of a text's ``repeat``."""
         return self._pieces.select(
             "shard", "origin.source", "doc_id", "repeat", "first_word", "words"
         )
 
     def usage(self) -> DataFrame:
-        """Each row's ``size``, its source's size and ``target``, and the words ``taken`` from it."""
+        """Each row's ``size``, its source's size and ``target``, and its words ``taken``."""
         rows = salted_lookup(self._taken(), self._targets, ["origin"], "inner")
         return rows.select("doc_id", "size", "source_size", "target", "taken", "origin.source")
 
@@ -147,7 +147,9 @@ def _capped_targets(
     words = rest(budget_share * F.sum("source_size").over(everything), capacity)
     level = F.try_divide(words, rest(F.sum(weight).over(everything), weight))
     target = F.least(capacity, F.max("level").over(everything) * weight)
-    return weighted.withColumn("level", level).select("origin", "source_size", target.alias("target"))
+    return weighted.withColumn("level", level).select(
+        "origin", "source_size", target.alias("target")
+    )
 
 
 def _apportion(

@@ -25,7 +25,9 @@ class PreTokenizer:
         self._stand_ins = np.full(0x110000, _UNCLASSIFIED, np.uint8)
         self._stand_ins[:128] = np.arange(128)
 
-    def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, str]]]:
+    def split(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, list[tuple[int, str]]]:
         """The offsets of the words in UTF-8 texts, and the start and name of each special token."""
         content = data.tobytes()
         special = list(self._find_special(content, offsets))

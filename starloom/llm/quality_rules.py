@@ -41,7 +41,9 @@ class QualityRules:
     min_left_percent: float = 20
 
 
-def assess(docs: DataFrame, rules: QualityRules | None = None, *, host: str = "source") -> DataFrame:
+def assess(
+    docs: DataFrame, rules: QualityRules | None = None, *, host: str = "source"
+) -> DataFrame:
     """Every row of ``docs``, without template lines in its ``text``, with measures and a verdict.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` describe the
@@ -143,7 +145,9 @@ def _words_in_repeated_windows(hashes: Column) -> Column:
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(windows, at - 1)["hash"], F.get(windows, at + 1)["hash"])
+            return window["hash"].isin(
+                F.get(windows, at - 1)["hash"], F.get(windows, at + 1)["hash"]
+            )
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
@@ -153,6 +157,8 @@ def _words_in_repeated_windows(hashes: Column) -> Column:
 
         return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda a, b: a + b)
 
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    windows = F.transform(
+        hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))
+    )
     words = using(using(F.sort_array(windows), repeated_starts), covered)
     return F.when(_repeats(hashes) > 0, words).otherwise(0)

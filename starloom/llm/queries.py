@@ -114,7 +114,7 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality measures, and whether enough is left without its source's template."""
+    """Each document's quality measures, and whether enough is left without template lines."""
     return quality_rules.assess(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",

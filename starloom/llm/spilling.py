@@ -19,7 +19,8 @@ _WORKING_BYTES_PER_ROW = 256
 class Spill:
     """A folder of one task attempt below ``location``, removed when the ``with`` block ends.
 
-    Each tape and queue keeps up to ``memory_bytes`` in memory, and works in blocks of ``block_rows``.
+    Each tape and queue keeps up to ``memory_bytes`` in memory, and works in blocks of
+    ``block_rows``.
     """
 
     def __init__(self, location: str, memory_bytes: int):
@@ -52,7 +53,7 @@ class Spill:
 
 
 class Tape:
-    """The rows of some blocks, one after the other: in memory if they are few, or else in a file."""
+    """The rows of some blocks, one after the other: in memory if they are few, else in a file."""
 
     def __init__(self, spill: Spill, blocks: Iterable[np.ndarray]):
         self._block_rows = spill.block_rows
@@ -157,7 +158,7 @@ class SpillingQueue:
 
 
 def sorted_blocks(blocks: Iterable[np.ndarray], keys: int, spill: Spill) -> Iterator[np.ndarray]:
-    """The rows in order of their first column, whose values are below ``keys`` and hardly repeat."""
+    """The rows by their first column, whose values are below ``keys`` and hardly repeat."""
     queue = SpillingQueue(spill, np.arange(0, keys + spill.block_rows + 1, spill.block_rows))
     for rows in blocks:
         queue.push(rows.take(stable_order(rows[:, 0]), axis=0))

@@ -94,7 +94,9 @@ def _anchors(
                 "anchor": hashes[found.position].view(np.int64),
                 "position": (found.position - words.offsets[found.text]).astype(np.int32),
                 "room_before": (found.position - found.first).astype(np.int16),
-                "room_after": (found.last + window - found.position - anchor_words).astype(np.int16),
+                "room_after": (
+                    found.last + window - found.position - anchor_words
+                ).astype(np.int16),
             }
         )
 
@@ -113,7 +115,9 @@ def _with_flanks(seeded: DataFrame, anchor_words: int) -> DataFrame:
         )
 
     flanked = using(
-        words_of(F.col("text")), lambda words: F.transform("seeds", lambda seed: flanks(words, seed))
+        words_of(F.col("text")), lambda words: F.transform(
+            "seeds", lambda seed: flanks(words, seed)
+        )
     )
     return seeded.select(*KEY, F.inline(flanked))
 
@@ -137,7 +141,9 @@ def _extend(seeds: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
     free, position = window - anchor_words, F.col("position")
     later, back, ahead = F.col("later"), F.col("reach_before"), F.col("reach_after")
-    span = F.struct((position - back).alias("start"), (position + anchor_words + ahead).alias("stop"))
+    span = F.struct(
+        (position - back).alias("start"), (position + anchor_words + ahead).alias("stop")
+    )
 
     def fingerprint(lead: Column) -> Column:
         before = F.call_function("substring_index", F.col("before"), F.lit(" "), lead)

@@ -39,7 +39,9 @@ from starloom.workspace import scratch_folder
 
 _ANCHORS = f"{KEY_DDL}, anchor bigint, occurrences int, start int, stop int"
 _FINDINGS = f"{KEY_DDL}, start int, stop int, digest binary"
-_RESULTS = {"kept_bytes": "binary", "n_bytes": "bigint", "n_removed": "bigint", "removed": SPANS_DDL}
+_RESULTS = {
+    "kept_bytes": "binary", "n_bytes": "bigint", "n_removed": "bigint", "removed": SPANS_DDL
+}
 
 _MAX_STRETCH_STRINGS = 1 << 16
 _SEPARATOR, _FIRST_BYTE = 1, 2
@@ -56,8 +58,8 @@ def remove_repeated_bytes(
     """The documents without each byte that lies in ``length`` bytes which also start elsewhere.
 
     All occurrences go, overlapping ones too, and no match crosses documents. Homes are split into
-    parts of about ``max_home_bytes``, and each queue of the sort holds up to ``memory_bytes`` before
-    it moves to the shared folder. Neither changes the result.
+    parts of about ``max_home_bytes``, and each queue of the sort holds up to ``memory_bytes``
+    before it moves to the shared folder. Neither changes the result.
 
     Every row comes back, with ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``removed``, the
     maximal ranges of bytes, added or replaced. ``text`` becomes the kept bytes, with U+FFFD for a
@@ -81,7 +83,9 @@ def remove_repeated_bytes(
         )
         findings = stored(findings, "findings")
         spans = findings.where("digest IS NULL").unionByName(_repeats_across_shards(findings))
-        repeats = keep(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+        repeats = keep(
+            spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        )
 
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in _RESULTS.items())
     cut = batch_function(spark, _cut_bytes, f"struct<{fields}>")
@@ -100,12 +104,13 @@ def _stretches(texts: DataFrame, length: int, max_home_bytes: int) -> DataFrame:
         )
         shared = stored(homes.where("total > 1").drop("total"), "shared")
         ranges = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges")
+        starts = F.sequence("first", F.col("last") - length, F.lit(_MAX_STRETCH_STRINGS))
         united = (
             salted_lookup(anchors, shared, ["anchor"], "inner")
             .groupBy(*KEY, "home")
             .agg(ranges)
             .select(*KEY, "home", F.inline(_united(F.col("ranges"))))
-            .withColumn("start", F.expr(f"explode(sequence(first, last - {length}, {_MAX_STRETCH_STRINGS}))"))
+            .withColumn("start", F.explode(starts))
             .withColumn("stop", F.least("last", F.col("start") + _MAX_STRETCH_STRINGS + length - 1))
         )
         united = stored(united.drop("first", "last"), "united")
@@ -195,7 +200,8 @@ class _Shard:
         self._to_document = starts - self._offsets[:-1]
         self._to_origin = stretches["origin"].to_numpy() - self._offsets[:-1]
         self._is_split = stretches["part"].is_valid().to_numpy(zero_copy_only=False)
-        self._stretch_near = np.searchsorted(self._offsets, range(0, len(text), length), "right") - 1
+        grid = np.arange(0, len(text), length)
+        self._stretch_near = np.searchsorted(self._offsets, grid, "right") - 1
 
     def marks(self, spill: Spill) -> Iterator[np.ndarray]:
         """Scan the suffix array for positions that are ``_REPEATED`` or ``_TO_REPORT``.
@@ -214,7 +220,8 @@ class _Shard:
             marked = fresh
             split = self._is_split[stretch]
             reported = whole[1:] & split[1:] & ~(equal & split[:-1])
-            for chosen, mark in ((positions[fresh], _REPEATED), (positions[1:][reported], _TO_REPORT)):
+            found = {_REPEATED: positions[fresh], _TO_REPORT: positions[1:][reported]}
+            for mark, chosen in found.items():
                 if len(chosen):
                     yield np.column_stack([chosen, np.full(len(chosen), mark)]).astype(rows.dtype)
 
@@ -262,5 +269,7 @@ def _cut_bytes(texts: pa.Array, found: pa.Array) -> pa.Array:
 def _cut_slice(texts: pa.Array, found: pa.ListArray) -> pa.StructArray:
     data, offsets = flat_bytes(texts)
     spans = maximal_spans(found)
-    results = [without_spans(data, offsets, spans), np.diff(offsets), spans.sizes(), spans.to_arrow()]
+    results = [
+        without_spans(data, offsets, spans), np.diff(offsets), spans.sizes(), spans.to_arrow()
+    ]
     return pa.StructArray.from_arrays(results, list(_RESULTS))

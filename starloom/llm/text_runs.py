@@ -81,11 +81,13 @@ class RunCache:
         numbered = pc.dictionary_encode(pa.chunked_array([self._runs, binary_array(data, edges)]))
         runs, numbers = numbered.chunks[-1].dictionary, numbered.chunks[-1].indices
         new = runs[len(self._runs) :]
-        parts = [self._encode_runs(new[rows]) for rows in text_ranges(new, _NEW_RUN_BYTES) if len(new)]
-        ids = pa.concat_arrays([self._ids, *parts])
+        parts = text_ranges(new, _NEW_RUN_BYTES) if len(new) else []
+        ids = pa.concat_arrays([self._ids, *(self._encode_runs(new[rows]) for rows in parts)])
 
         # Frequent runs tend to be seen first, so it is the newest that are forgotten.
         remembered = len(runs) * _CACHE_BYTES // max(runs.nbytes + ids.nbytes, _CACHE_BYTES)
         self._runs, self._ids = runs[:remembered], ids[:remembered]
         encoded = ids.take(numbers)
-        return list_array(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(edges, offsets)])
+        return list_array(
+            encoded.values, encoded.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        )

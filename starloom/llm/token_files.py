@@ -6,9 +6,10 @@ Each shard holds a range of documents in three files:
 - ``<name>.idx``: where each document starts in them and where the last ends, as unsigned 64 bits.
 - ``<name>.docs``: the ``doc_id`` of each document, as an Arrow stream.
 
-The Parquet table ``manifest`` lists the shards in order. A shard's ``base``, the number of ids before
-it, is a prefix sum over that list, so no task waits for another. Each attempt of a task writes files
-of its own name, and only those that the manifest lists count, so a lost executor does no harm.
+The Parquet table ``manifest`` lists the shards in order. A shard's ``base``, the number of ids
+before it, is a prefix sum over that list, so no task waits for another. Each attempt of a task
+writes files of its own name, and only those that the manifest lists count, so a lost executor does
+no harm.
 """
 
 import json
@@ -77,7 +78,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, location: str) -> DataFrame:
-    """A row per shard: its number, ``name``, ``id_bytes``, ``n_docs``, ``n_tokens`` and ``base``."""
+    """A row per shard: its number, ``name``, ``id_bytes``, ``n_docs``, ``n_tokens``, ``base``."""
     return spark.read.schema(f"{_SHARD}, base bigint").parquet(f"{location}/{_MANIFEST}")
 
 
@@ -187,12 +188,13 @@ def _read_shards(
                 offsets = _view(offsets_file, _OFFSET, done, done + len(docs) + 1).astype(np.int64)
                 ids = _view(ids_file, id_type, offsets[0], offsets[-1]).astype("<i4")
                 within = offsets - offsets[0]
+                grouped = binary_array(ids, 4 * within) if packed else list_array(ids, within)
                 yield pa.record_batch(
                     {
                         "doc_id": docs["doc_id"],
                         "start": shard["base"] + offsets[:-1],
                         "n_tokens": np.diff(offsets),
-                        "token_ids": binary_array(ids, 4 * within) if packed else list_array(ids, within),
+                        "token_ids": grouped,
                     }
                 )
                 done += len(docs)
@@ -200,4 +202,5 @@ def _read_shards(
 
 def _view(file: pa.NativeFile, data_type: np.dtype, start: int, stop: int) -> np.ndarray:
     file.seek(start * data_type.itemsize)
-    return np.frombuffer(file.read_buffer((stop - start) * data_type.itemsize), data_type, stop - start)
+    content = file.read_buffer((stop - start) * data_type.itemsize)
+    return np.frombuffer(content, data_type, stop - start)

@@ -59,7 +59,7 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """Every row with its ``evidence``, its ``score``, and ``predicted``: 1 from ``threshold`` on.
+        """Every row with its ``evidence``, ``score`` and ``predicted``: 1 from ``threshold`` on.
 
         Only the whole text counts, so ids, repeated rows and other columns change nothing. A null
         or blank text has no evidence and the score 0. Columns of these names are replaced.
@@ -111,7 +111,8 @@ class KneserNey:
         """The probability of each bigram's token after its context."""
         contexts, tokens = np.divmod(bigrams, 1 << 32)
         counts = self._counts.reindex(bigrams, fill_value=0).to_numpy()
-        return _interpolated(counts, self._totals[contexts], self._kinds[contexts], self._lower[tokens])
+        totals, kinds = self._totals[contexts], self._kinds[contexts]
+        return _interpolated(counts, totals, kinds, self._lower[tokens])
 
 
 @tidy_scratch()
@@ -127,14 +128,17 @@ def train(
 
     Of each class, a sample of whole texts with at most ``max_class_bytes`` is drawn by hash. That
     bounds the model and everything that is collected or broadcast. A stem enters the vocabulary if
-    its rate is ``min_ratio`` times higher in toxic text, with a G statistic of ``min_significance``.
+    its rate is ``min_ratio`` times higher in toxic text, with a G statistic of
+    ``min_significance``.
 
     Null ids and labels teach nothing. Repeated rows and copies count once, and as toxic if any of
     them is. Without examples of both classes, all texts get the same score.
     """
     sample = stored(_sample(docs, labels, max_class_bytes), "training")
     stems = _telling_stems(sample, min_significance, min_ratio)
-    counts = map_batches(sample, _count_bigrams, "toxic boolean, bigram bigint, n bigint", stems=stems)
+    counts = map_batches(
+        sample, _count_bigrams, "toxic boolean, bigram bigint, n bigint", stems=stems
+    )
     counts = counts.groupBy("toxic", "bigram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
 
     is_token = np.arange(_FIRST_STEM + len(stems)) != _START
@@ -249,7 +253,9 @@ def _count_bigrams(batches: Iterable[pa.RecordBatch], stems: pa.Array) -> Iterat
         for label in (True, False):
             texts = batch["text"].filter(pc.equal(batch["toxic"], label))
             bigrams, counts = np.unique(_bigrams(texts, stems)[0], return_counts=True)
-            yield pa.record_batch({"toxic": np.full(len(counts), label), "bigram": bigrams, "n": counts})
+            yield pa.record_batch(
+                {"toxic": np.full(len(counts), label), "bigram": bigrams, "n": counts}
+            )
 
 
 def _interpolated(counts: np.ndarray, totals, kinds, lower: np.ndarray) -> np.ndarray:

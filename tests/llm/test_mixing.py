@@ -41,7 +41,9 @@ def test_shards_get_the_quotas_of_the_highest_quotients(docs, no_broadcasts):
 
 def test_the_seed_alone_decides_which_documents_are_taken(docs):
     def taken(rows, seed: int) -> list:
-        return sorted(mix_sources(rows, WEIGHTS, seed=seed).usage().select("doc_id", "taken").collect())
+        return sorted(
+            mix_sources(rows, WEIGHTS, seed=seed).usage().select("doc_id", "taken").collect()
+        )
 
     assert taken(docs.repartition(5), 1) == taken(docs, 1) != taken(docs, 2)
 

@@ -59,7 +59,10 @@ def test_token_digests_are_those_of_the_library(spark, small_dir, texts, tokeniz
     ids = {n: tokenizer.encode(text, add_special_tokens=False).ids for n, text in texts.items()}
     assert_rows(
         queries.bpe_round_trip(spark, small_dir),
-        [(n, len(i), sha256(np.array(i, "<u4")), sha256(texts[n].encode())) for n, i in ids.items()],
+        [
+            (n, len(each), sha256(np.array(each, "<u4")), sha256(texts[n].encode()))
+            for n, each in ids.items()
+        ],
     )
     ended = [np.array([*each, 0], "<u4") for each in ids.values()]
     starts = np.cumsum([0, *map(len, ended)])[:-1].tolist()

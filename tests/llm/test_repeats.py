@@ -51,14 +51,20 @@ def test_induced_sorting_equals_sorting_the_suffixes(tmp_path, memory_bytes, alp
     assert not list(tmp_path.iterdir())
 
     suffixes = sorted((symbols[start:].tolist() for start in range(len(symbols))), reverse=True)
-    common = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes, strict=False)]
+    common = [
+        len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes, strict=False)
+    ]
     assert rows[:, POSITION].tolist() == [len(symbols) - len(suffix) for suffix in suffixes]
     assert rows[:, CARRIED].tolist() == np.minimum(common, 50).tolist()
 
 
 @pytest.mark.parametrize(
     "options",
-    [{"length": 200}, {"length": 40, "max_home_bytes": 300}, {"length": 9, "memory_bytes": 1 << 16}],
+    [
+        {"length": 200},
+        {"length": 40, "max_home_bytes": 300},
+        {"length": 9, "memory_bytes": 1 << 16},
+    ],
     ids=["plain", "split_homes", "on_disk"],
 )
 def test_suffix_arrays_equal_counting_every_string(spark, options):
@@ -71,7 +77,8 @@ def test_suffix_arrays_equal_counting_every_string(spark, options):
 
 def test_repeats_longer_than_a_stretch_are_removed_whole(spark, no_broadcasts):
     long = prose(9, 25_000)
-    rows = sorted(remove_repeated_bytes(numbered(spark, [f"<{long}>", f"({long})", "-" * 10**5])).collect())
+    docs = numbered(spark, [f"<{long}>", f"({long})", "-" * 10**5])
+    rows = sorted(remove_repeated_bytes(docs).collect())
     assert [(row.text, len(row.removed)) for row in rows] == [("<>", 1), ("()", 1), ("", 1)]
 
 

@@ -43,7 +43,9 @@ def test_very_long_words_and_a_full_cache(vocabulary, tokenizer, monkeypatch):
 
 def test_only_words_whose_guess_fails_are_merged(vocabulary, monkeypatch):
     merged, merge = [], vocabulary.merge_exactly
-    monkeypatch.setattr(vocabulary, "merge_exactly", lambda word: merged.append(word) or merge(word))
+    monkeypatch.setattr(
+        vocabulary, "merge_exactly", lambda word: merged.append(word) or merge(word)
+    )
     vocabulary.encode(pa.array([" tokenization of unbelievably thtionwhing words"]))
     assert merged == [b" thtionwhing"]
 

@@ -28,7 +28,9 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     judged = scores.join(spark.read.parquet(dataset_path(large_dir, "labels")), "doc_id")
     assert judged.where("predicted = 1").agg(F.avg("toxic")).first()[0] >= 0.98
     # Junk texts can carry the toxic label without holding any toxic word.
-    recall = judged.where("toxic = 1").selectExpr("avg(predicted)", "avg(predicted) FILTER (WHERE quality = 1)")
+    recall = judged.where("toxic = 1").selectExpr(
+        "avg(predicted)", "avg(predicted) FILTER (WHERE quality = 1)"
+    )
     overall, in_prose = recall.first()
     assert overall >= 0.88 and in_prose >= 0.95
 

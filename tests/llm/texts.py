@@ -17,7 +17,9 @@ CLASHING = ["place", "row_hash", "_given_1", "size", "count", "spans", "host", "
 def prose(seed: int, words: int) -> str:
     """Words that no other seed gives in the same order."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefgé", k=chance.randint(3, 7))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("abcdefgé", k=chance.randint(3, 7))) for _ in range(words)
+    )
 
 
 def patchwork(seed: int, documents: int, alphabet: str = "abc") -> list[str]:
