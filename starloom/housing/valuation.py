@@ -5,18 +5,20 @@ before leave unexplained. An effect is a ladder of ever finer groups. A group's
 mean, shrunk towards the estimate one rung up, so a sparse or unseen postcode falls back on its
 town, and so on.
 
-Fitting an effect is one aggregate, and the model is a set of tables that grow with the number of
-places. Only the mean is collected.
+The model is one table of the groups of all rungs, which grows with the number of places, so valuing
+takes a single join. Only the mean is collected.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.housing.repeat_sales import HOME
 from starloom.housing.sales import standard_sales
 from starloom.operators.joins import salted_lookup
+from starloom.operators.rows import count_out, union_all
 from starloom.sources.schemas import SALE_ID
 from starloom.workspace import materialize
 
@@ -47,47 +49,65 @@ ATTRIBUTES = ("property_type", "old_new", "duration", "district", "town_city", *
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The mean log price and, for each ladder, the sales and residuals of its finest groups."""
+    """The mean log price and, for each ladder fitted so far, its groups' sales and residuals."""
 
     mean: float
-    effects: tuple[tuple[Ladder, DataFrame], ...] = ()
+    effects: tuple[DataFrame, ...] = ()
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "PriceModel":
         """Learn from sales with a positive ``price``, a ``year`` and the ``ATTRIBUTES``."""
-        model = cls(sales.selectExpr("coalesce(avg(ln(price)), 0D)").first()[0])
+        alike = sales.groupBy("year", *ATTRIBUTES).agg(
+            F.expr("count(*) AS _alike"), F.expr("sum(ln(price)) AS _log_prices")
+        )
+        alike = materialize(alike, "alike-sales")
+        model = cls(alike.selectExpr("coalesce(sum(_log_prices) / sum(_alike), 0D)").first()[0])
         for ladder in LADDERS:
-            finest = dict.fromkeys(name for rung in ladder for name in rung.columns)
-            residuals = (
-                model._with_log_price(sales)
-                .groupBy(*finest)
-                .agg(F.expr("count(*) AS _sales"), F.expr("sum(ln(price) - _log_price) AS _rest"))
+            groups = (
+                model._with_log_price(alike)
+                .withColumn("_group", F.explode(_groups_of(ladder)))
+                .groupBy("_group")
+                .agg(
+                    F.expr("sum(_alike) AS _sales"),
+                    F.expr("sum(_log_prices - _alike * _log_price) AS _rest"),
+                )
             )
-            effect = (ladder, materialize(residuals, "price-effect"))
-            model = replace(model, effects=(*model.effects, effect))
+            model = cls(model.mean, (*model.effects, materialize(groups, "price-effect")))
         return model
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_price``. A sale's own price is not looked at."""
-        valued = self._with_log_price(sales)
+        distinct = sales.groupBy(*sales.columns).agg(F.expr("count(*) AS _alike"))
+        valued = count_out(self._with_log_price(distinct), "_alike", "_copy")
         return valued.select(*sales.columns, F.exp("_log_price").alias("predicted_price"))
 
-    def _with_log_price(self, sales: DataFrame) -> DataFrame:
-        valued = sales.withColumn("_log_price", F.lit(self.mean))
-        for ladder, residuals in self.effects:
-            valued = valued.withColumn("_effect", F.lit(0.0))
+    def _with_log_price(self, distinct: DataFrame) -> DataFrame:
+        if not self.effects:
+            return distinct.withColumn("_log_price", F.lit(self.mean))
+        ladders = LADDERS[: len(self.effects)]
+        rungs = [rung for ladder in ladders for rung in ladder]
+        asked = distinct.select("*", F.posexplode(_groups_of(rungs)).alias("_rung", "_group"))
+
+        def found(rung: Rung, name: str) -> Column:
+            return F.coalesce(
+                F.max(F.when(F.col("_rung") == rungs.index(rung), F.col(name))), F.lit(0)
+            )
+
+        log_price = F.lit(self.mean)
+        for ladder in ladders:
+            effect = F.lit(0.0)
             for rung in ladder:
-                groups = residuals.groupBy(*rung.columns).agg(
-                    F.expr("sum(_sales) AS _sales"), F.expr("sum(_rest) AS _rest")
-                )
-                shrunk = f"(_rest + {rung.prior_sales} * _effect) / (_sales + {rung.prior_sales})"
-                valued = (
-                    salted_lookup(valued, groups, rung.columns, nulls_match=True, keys_like=sales)
-                    .withColumn("_effect", F.expr(f"coalesce({shrunk}, _effect)"))
-                    .drop("_sales", "_rest")
-                )
-            valued = valued.withColumn("_log_price", F.expr("_log_price + _effect"))
-        return valued
+                weight = found(rung, "_sales") + rung.prior_sales
+                effect = (found(rung, "_rest") + rung.prior_sales * effect) / weight
+            log_price += effect
+        answers = salted_lookup(asked, union_all(self.effects), ["_group"])
+        return answers.groupBy(*distinct.columns).agg(log_price.alias("_log_price"))
+
+
+def _groups_of(rungs: Sequence[Rung]) -> Column:
+    """A sale's group on each rung, as a hash of the names and values of the rung's columns."""
+    named = (F.to_json(F.struct(*rung.columns), {"ignoreNullFields": "false"}) for rung in rungs)
+    return F.array(*map(F.xxhash64, named))
 
 
 def value_held_out_sales(price_paid: DataFrame) -> DataFrame:

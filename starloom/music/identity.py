@@ -21,11 +21,12 @@ _BLOCK = ("rule", "artist_key", "title_key", "seconds")
 def artist_groups(catalog: DataFrame) -> DataFrame:
     """Group the artist ids that a chain of shared names connects, under their lowest id."""
     artists = require(catalog, "artist_id")
-    names = artists.select("artist_id", folded("artist_name").alias("name"))
-    names = names.where("name != ''").distinct()
+    records = artists.select("artist_id", folded("artist_name").alias("name"))
+    names = records.where("name != ''").distinct()
     # Linking each id to the lowest id of its name connects them all without forming their pairs.
     lowest = names.groupBy("name").agg(F.min("artist_id").alias("b"))
-    links = lookup(names, lowest, ["name"], "inner").selectExpr("artist_id AS a", "b")
+    links = salted_lookup(names, lowest, ["name"], "inner", keys_like=records)
+    links = links.selectExpr("artist_id AS a", "b")
 
     components = connected_components(links).withColumnRenamed("node", "artist_id")
     members = lookup(artists.select("artist_id").distinct(), components, ["artist_id"]).selectExpr(

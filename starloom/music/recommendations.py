@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.music.plays import SONG, plays_of
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ordered import in_order
 from starloom.operators.ranking import top_per_key
 from starloom.operators.rows import count_out
@@ -29,12 +29,14 @@ def recommend(events: DataFrame, choices: int = 10, prior_songs: int = PRIOR_SON
     heard = plays_of(events, "user_id", "ts", *SONG).select("user_id", *SONG).distinct()
     heard = materialize(heard, "heard")
     songs = materialize(_ranked_songs(heard), "ranked-songs")
-    tastes = heard.groupBy("user_id", "artist").agg(F.count("*").alias("heard"))
-    listeners = heard.groupBy("user_id").agg(F.count("*").alias("heard"))
+    count = F.count("*").alias("heard")
+    tastes = materialize(heard.groupBy("user_id", "artist").agg(count), "tastes")
+    listeners = materialize(heard.groupBy("user_id").agg(count), "listeners")
 
     def leading(lists: DataFrame, *place: str) -> DataFrame:
+        """Every listener asks for the first places, so those are spread by listener."""
         places = count_out(lists, f"heard + {choices}", place[-1])
-        return lookup(places, songs, place, "inner")
+        return salted_lookup(places, songs, place, "inner", salt_by=["user_id"])
 
     familiar = leading(tastes, "artist", "artist_place").selectExpr(
         "user_id", *SONG, f"heard * artist_share + {prior_songs} * overall_share AS weight"
@@ -64,7 +66,7 @@ def _ranked_songs(heard: DataFrame) -> DataFrame:
     overall = in_order(ranked, [], ["rarity", *SONG]).with_row_number("overall_place").rows()
     within = in_order(ranked, ["artist"], ["rarity", "song"]).with_row_number("artist_place").rows()
     placed = overall.join(within.select(*SONG, "artist_place"), list(SONG))
-    return lookup(placed, artists, ["artist"], "inner").select(
+    return salted_lookup(placed, artists, ["artist"], "inner", keys_like=songs).select(
         *SONG,
         "overall_place",
         "artist_place",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_in_blocks, lookup
+from starloom.operators.joins import join_in_blocks, lookup, salted_lookup
 from starloom.operators.ranking import top_per_key
 from starloom.operators.rows import require
 from starloom.workspace import materialize
@@ -42,10 +42,16 @@ def frequent_pairs(
 def _with_sizes(members: DataFrame, min_shared: int) -> DataFrame:
     """The distinct rows of frequent items, with their ``baskets`` and the basket's ``size``."""
     members = require(members, "basket", "item").select("basket", "item").distinct()
+    members = materialize(members, "members")
     items = members.groupBy("item").agg(F.count("*").alias("baskets"))
     baskets = members.groupBy("basket").agg(F.count("*").alias("size"))
-    frequent = lookup(members, items.where(F.col("baskets") >= min_shared), ["item"], "inner")
-    return materialize(lookup(frequent, baskets.where("size > 1"), ["basket"], "inner"), "baskets")
+    frequent = salted_lookup(
+        members, items.where(F.col("baskets") >= min_shared), ["item"], "inner"
+    )
+    sized = salted_lookup(
+        frequent, baskets.where("size > 1"), ["basket"], "inner", keys_like=members
+    )
+    return materialize(sized, "baskets")
 
 
 def _count_meetings(members: DataFrame, block_items: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import ColumnOrName
-from starloom.operators.joins import salted_lookup
+from starloom.operators.rows import require
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
@@ -28,9 +28,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
 
 
 def latest_with_ties(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Every row at the highest ``time`` of its key. Rows without a key or a time drop out."""
-    latest = rows.groupBy(*key).agg(F.max(time).alias(time))
-    return salted_lookup(rows, latest, [*key, time], "semi")
+    """Every row at the highest ``time`` of its key. Rows without a key or a time drop out.
+
+    The rows are read once, and Spark keeps only each task's latest ones before the shuffle.
+    """
+    rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(time)))
+    return require(rows, *key, time).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def top_per_key(

@@ -6,8 +6,10 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.music import identity, propensity, queries, recommendations, sketches
+from starloom.operators.joins import salted_lookup
 from starloom.sources.datasets import read_dataset
 from tests.builders import dataset, event, ms, song
 from tests.comparison import assert_rows, fetch
@@ -103,6 +105,30 @@ def test_recommendations_equal_scoring_every_song(spark):
         assert choices[user] == pytest.approx(best)
 
 
+def test_the_first_places_of_all_listeners_are_spread_over_tasks(spark, settings, monkeypatch):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    joins = {}
+
+    def recorded(facts, dimension, keys, *arguments, **options):
+        joins[keys[-1]] = salted_lookup(facts, dimension, keys, *arguments, **options)
+        return joins[keys[-1]]
+
+    monkeypatch.setattr(recommendations, "salted_lookup", recorded)
+    plays = spark.range(8000).selectExpr(
+        "id AS user_id", "'NextSong' AS page", "0L AS ts", "'Band' AS artist", "'Tune' AS song"
+    )
+    recommendations.recommend(plays, choices=1)
+    for place in ("overall_place", "artist_place"):
+        tasks = joins[place].groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count")).first()[0] <= 8000 / 5
+
+
 def test_recommendations_beat_popular_songs_on_later_plays(spark, large_dir):
     heard, later = defaultdict(set), set()
     statement = f"SELECT DISTINCT user_id, artist, song, start_time < '2019-01-15' {KNOWN_PLAYS}"

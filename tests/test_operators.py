@@ -251,8 +251,11 @@ TRAPS = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 1, 2), (2, 3, 1), (2, 6, 4), (3, 3
 TRAPS += [(1, 4, 1), (4, 5, 1), (5, 4, 1)]
 
 
-@pytest.mark.parametrize("edges", [TRAPS, [(0, 1, 1), (1, 2, 1)], []])
-def test_page_rank_solves_the_walk(spark, edges):
+@pytest.mark.parametrize(
+    ("edges", "hub_edges"), [(TRAPS, 100), (TRAPS, 2), ([(0, 1, 1), (1, 2, 1)], 100), ([], 100)]
+)
+def test_page_rank_solves_the_walk(spark, monkeypatch, edges, hub_edges):
+    monkeypatch.setattr("starloom.operators.graphs.HUB_EDGES", hub_edges)
     weights = np.zeros((8, 8))
     for source, target, weight in edges:
         weights[source, target] = weight
