@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from starloom.plans import (
     archive,
     backfill,
+    database_star,
+    extract,
     keyed_tables,
     lake,
     periodic_star,
@@ -25,8 +27,9 @@ from starloom.plans import (
     upsert_star,
     warehouse_star,
 )
-from starloom.sources import csv_files, json_files
-from starloom.sources.staging import EVENT_PATHS
+from starloom.sources import csv_files, jdbc, json_files
+from starloom.sources.csv_files import read_postcode_grid, read_price_paid
+from starloom.sources.staging import EVENT_PATHS, STAGED_EVENT, read_paths_file
 from starloom.streaming import activity, ingest, prices, upserts
 from starloom.streaming.runner import Schedule
 from starloom.tables import loads
@@ -36,12 +39,46 @@ from starloom.workspace import materialize
 
 
 def warehouse_load(
-    warehouse: Warehouse, *, song_path: str, log_path: str, json_paths: Sequence[str] = EVENT_PATHS
+    warehouse: Warehouse, *, song_path: str, log_path: str, paths_file: str | None = None
 ) -> None:
     """Stage raw log and song files, and append their matched plays to the warehouse star."""
-    log_lines = json_files.read_lines(warehouse.spark, log_path)
-    song_lines = json_files.read_lines(warehouse.spark, song_path)
-    warehouse_star.load(warehouse, log_lines, song_lines, json_paths)
+    spark = warehouse.spark
+    paths = read_paths_file(spark, paths_file) if paths_file else EVENT_PATHS
+    log_lines, song_lines = (json_files.read_lines(spark, path) for path in (log_path, song_path))
+    warehouse_star.load(warehouse, log_lines, song_lines, paths)
+
+
+def stage_month(
+    warehouse: Warehouse,
+    *,
+    run_date: date,
+    log_root: str,
+    paths_file: str,
+    table: str,
+    month_folder: str = "%Y/%m",
+    more_columns: Sequence[str] = (),
+) -> None:
+    """Stage a month of raw logs by a paths file: the event's columns, and then each NAME=TYPE."""
+    staging.stage_month(
+        warehouse,
+        run_date=run_date,
+        log_root=log_root,
+        month_folder=month_folder,
+        paths_file=paths_file,
+        table=table,
+        columns={**STAGED_EVENT, **dict(_pairs(more_columns))},
+    )
+
+
+def database_load(warehouse: Warehouse, *, song_path: str, log_path: str) -> None:
+    """Merge raw song and log files into the star of the database that the session names.
+
+    Lines count in the order of their files' names. The warehouse takes those that are rejected.
+    """
+    spark = warehouse.spark
+    database = jdbc.configured_database(spark)
+    for load, path in ((database_star.load_songs, song_path), (database_star.load_logs, log_path)):
+        load(database, warehouse, json_files.read_ordered_lines(spark, path))
 
 
 def store_plays(warehouse: Warehouse, *, song_path: str, log_path: str) -> None:
@@ -57,32 +94,46 @@ def backfill_plays(warehouse: Warehouse, *, song_path: str) -> None:
     backfill.backfill(table, json_files.read_lines(warehouse.spark, song_path))
 
 
-def sales_init(warehouse: Warehouse, *, sales_path: str, headers_path: str) -> None:
+def sales_init(
+    warehouse: Warehouse, *, sales_path: str, headers_path: str, line_breaks: bool = False
+) -> None:
     """Start the stored sales from the complete file."""
-    records = csv_files.read_price_paid(warehouse.spark, sales_path, headers_path)
+    records = read_price_paid(warehouse.spark, sales_path, headers_path, line_breaks=line_breaks)
     refresh.load_complete_file(warehouse, records)
 
 
 def sales_refresh(
-    warehouse: Warehouse, *, releases_path: str, release_date: date, fold: bool = True
+    warehouse: Warehouse,
+    *,
+    releases_path: str,
+    release_date: date,
+    fold: bool = True,
+    line_breaks: bool = False,
 ) -> None:
     """Apply the monthly releases up to a date. Each file has its day in its name."""
-    changes = csv_files.read_releases(warehouse.spark, releases_path)
+    changes = csv_files.read_releases(warehouse.spark, releases_path, line_breaks=line_breaks)
     refresh.apply_releases(warehouse, changes, release_date, fold=fold)
 
 
 def sales_quarantine(
-    warehouse: Warehouse, *, sales_path: str, headers_path: str, postcodes_path: str
+    warehouse: Warehouse,
+    *,
+    sales_path: str,
+    headers_path: str,
+    postcodes_path: str,
+    line_breaks: bool = False,
 ) -> None:
     """Split the sales file into accepted sales and excluded records."""
-    records = csv_files.read_price_paid(warehouse.spark, sales_path, headers_path)
-    entries = csv_files.read_postcode_grid(warehouse.spark, postcodes_path)
+    records = read_price_paid(warehouse.spark, sales_path, headers_path, line_breaks=line_breaks)
+    entries = read_postcode_grid(warehouse.spark, postcodes_path, line_breaks=line_breaks)
     sales_loads.quarantine_sales(warehouse, records, entries)
 
 
-def postcode_refresh(warehouse: Warehouse, *, postcodes_path: str) -> DataFrame:
+def postcode_refresh(
+    warehouse: Warehouse, *, postcodes_path: str, line_breaks: bool = False
+) -> DataFrame:
     """Replace the stored postcodes with an edition, and count its outcomes."""
-    entries = csv_files.read_postcode_grid(warehouse.spark, postcodes_path)
+    entries = read_postcode_grid(warehouse.spark, postcodes_path, line_breaks=line_breaks)
     return refresh.replace_postcodes(warehouse, entries).groupBy("outcome").count()
 
 
@@ -123,9 +174,11 @@ def stream_songplays(
     ingest.ingest_songplays(events, catalog, warehouse, schedule).awaitTermination()
 
 
-def dashboard_init(warehouse: Warehouse, *, sales_path: str, headers_path: str) -> None:
+def dashboard_init(
+    warehouse: Warehouse, *, sales_path: str, headers_path: str, line_breaks: bool = False
+) -> None:
     """Start the streamed district totals from the complete file."""
-    records = csv_files.read_price_paid(warehouse.spark, sales_path, headers_path)
+    records = read_price_paid(warehouse.spark, sales_path, headers_path, line_breaks=line_breaks)
     prices.start_from_complete_file(warehouse, records)
 
 
@@ -142,9 +195,27 @@ def _stream_command(job: Callable, read: Callable[..., DataFrame], **read_option
     return command
 
 
+def _csv_stream_command(job: Callable, read: Callable[..., DataFrame]) -> Callable:
+    """A :func:`_stream_command` that can be told of line breaks in values."""
+
+    def command(
+        warehouse: Warehouse,
+        *,
+        path: str,
+        checkpoint: str,
+        every: str | None = None,
+        line_breaks: bool = False,
+    ) -> None:
+        run = _stream_command(job, read, streaming=True, line_breaks=line_breaks)
+        run(warehouse, path=path, checkpoint=checkpoint, every=every)
+
+    command.__doc__ = job.__doc__
+    return command
+
+
 def _pairs(assignments: Sequence[str]) -> list[tuple[str, str]]:
     if not all("=" in assignment for assignment in assignments):
-        raise ValueError(f"Expected NAME=LOCATION, got {assignments}.")
+        raise ValueError(f"Expected NAME=VALUE, got {assignments}.")
     return [(name, location) for name, _, location in (each.partition("=") for each in assignments)]
 
 
@@ -153,12 +224,16 @@ COMMANDS: dict[str, Callable] = {
     "lake": lake.build_lake,
     "warehouse-reset": warehouse_star.reset,
     "warehouse-load": warehouse_load,
+    "stage-month": stage_month,
     "periodic": periodic_star.run,
     "upsert-reset": upsert_star.reset,
     "upsert-load": upsert_star.load,
+    "database-create": database_star.create,
+    "database-load": database_load,
     "store-plays": store_plays,
     "backfill-plays": backfill_plays,
     "keyed-load": keyed_tables.run,
+    "extract-load": extract.load_extract,
     "keyed-drop": keyed_tables.drop,
     "song-at": keyed_tables.song_at,
     "session-playlist": keyed_tables.session_playlist,
@@ -184,11 +259,9 @@ COMMANDS: dict[str, Callable] = {
     "stream-users": _stream_command(upserts.keep_users_current, json_files.stream_events),
     "stream-hours": _stream_command(activity.count_hourly_plays, json_files.stream_events),
     "stream-spells": _stream_command(activity.track_spells, json_files.stream_events),
-    "stream-listeners": _stream_command(
-        upserts.keep_song_listeners_current, csv_files.read_event_export, streaming=True
+    "stream-listeners": _csv_stream_command(
+        upserts.keep_song_listeners_current, csv_files.read_event_export
     ),
     "dashboard-init": dashboard_init,
-    "stream-dashboard": _stream_command(
-        prices.keep_totals_current, csv_files.read_releases, streaming=True
-    ),
+    "stream-dashboard": _csv_stream_command(prices.keep_totals_current, csv_files.read_releases),
 }

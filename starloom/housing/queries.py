@@ -9,6 +9,7 @@ from starloom.housing import (
     postcodes,
     repeat_sales,
     reports,
+    revisions,
     segments,
     star,
     valuation,
@@ -130,3 +131,9 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts in five kinds of housing market, to colour the map."""
     return segments.market_segments(_records(spark, data_dir))
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each monthly release changes the sale count and mean price of each month."""
+    changes = read_dataset(spark, data_dir, "price_paid_monthly")
+    return revisions.price_revisions(_records(spark, data_dir), changes)

@@ -23,19 +23,26 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "song_catalog": json_files.read_songs,
     "log_lines": _read_tree,
     "song_files": _read_tree,
+    "price_paid_headers": csv_files.read_dictionary,
+    "region_names": csv_files.read_region_names,
+}
+LARGE_CSV_READERS: dict[str, Callable[..., DataFrame]] = {
     "event_export": csv_files.read_event_export,
-    "price_paid": partial(csv_files.read_csv, columns=schemas.PRICE_PAID),
+    "price_paid": partial(csv_files.read_csv, names=list(schemas.PRICE_PAID)),
     "price_paid_monthly": csv_files.read_releases,
-    "price_paid_headers": csv_files.read_dictionary,
     "postcode_grid": csv_files.read_postcode_grid,
     "postcode_grid_next": csv_files.read_postcode_grid,
-    "region_names": csv_files.read_region_names,
 }
 
 
-def archive_source(spark: SparkSession, *, dataset: str, path: str, data_dir: str) -> None:
+def archive_source(
+    spark: SparkSession, *, dataset: str, path: str, data_dir: str, line_breaks: bool = False
+) -> None:
     """Store every record of a source as a new dataset, numbering them if the files do not."""
-    records = READERS[dataset](spark, path)
+    if dataset in LARGE_CSV_READERS:
+        records = LARGE_CSV_READERS[dataset](spark, path, line_breaks=line_breaks)
+    else:
+        records = READERS[dataset](spark, path)
     if "record_no" in DATASETS[dataset]:
         delivered = "record_no" in records.columns
         number = record_number() if delivered else F.monotonically_increasing_id()

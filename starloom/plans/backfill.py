@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.music.matching import CATALOG_IDS, match_lowest_song
 from starloom.music.plays import plays_of
+from starloom.operators.joins import lookup, narrowed_to
 from starloom.sources.staging import is_malformed, parse_song_lines
 from starloom.tables.spec import TableSpec
 from starloom.tables.table import Table
@@ -19,6 +20,9 @@ PLAY_MATCHES = TableSpec(
     "play_matches",
     {
         "record_no": "bigint",
+        "ts": "bigint",
+        "session_id": "bigint",
+        "item_in_session": "int",
         "song": "string",
         "artist": "string",
         "length": "double",
@@ -33,8 +37,14 @@ PLAY_MATCHES = TableSpec(
 
 
 def store_plays(table: Table, events: DataFrame, catalog: DataFrame) -> None:
-    """Append plays, matched against the catalogue as it is now."""
-    table.append(_matched(plays_of(events), catalog, CATALOG))
+    """Append the plays that are not stored yet, matched against the catalogue as it is now.
+
+    Not every delivery numbers its records, so a play is known by all that is stored of it.
+    """
+    play = [name for name in table.spec.columns if name not in (*CATALOG_IDS, "origin")]
+    plays = plays_of(events).select(*play)
+    stored = narrowed_to(table.read().select(*play), plays, play)
+    table.append(_matched(lookup(plays, stored, play, "anti", nulls_match=True), catalog, CATALOG))
 
 
 def backfill(table: Table, song_lines: DataFrame) -> None:

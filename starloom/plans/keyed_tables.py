@@ -14,29 +14,14 @@ from starloom.functions.text import from_text, null_if_empty, reasons
 from starloom.music.plays import ARRIVAL_ORDER
 from starloom.operators.ordered import in_order
 from starloom.operators.rows import require
+from starloom.plans.extract import EXTRACT, LISTEN, write_extract
 from starloom.sources import schemas
-from starloom.sources.csv_files import read_event_export, read_written_csv, write_csv
+from starloom.sources.csv_files import read_event_export
 from starloom.tables.loads import append_new_rows, typed
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
 from starloom.workspace import materialize, run_together, tidy_scratch
 
-# The columns of the extract, in its order, with their types in the tables.
-LISTEN = {
-    "artist": "string",
-    "first_name": "string",
-    "gender": "string",
-    "item_in_session": "int",
-    "last_name": "string",
-    "length": "float",
-    "level": "string",
-    "location": "string",
-    "session_id": "bigint",
-    "song": "string",
-    "user_id": "bigint",
-}
-EXTRACT = schemas.text_columns(LISTEN)
-
 
 def _keyed(name: str, key: tuple[str, ...], values: tuple[str, ...]) -> TableSpec:
     return TableSpec(
@@ -72,12 +57,6 @@ def listens_of(export: DataFrame) -> DataFrame:
     )
 
 
-def write_extract(listens: DataFrame, path: str) -> DataFrame:
-    """Write listens as CSV with a header and every field quoted, and return them as written."""
-    write_csv(listens.select(*EXTRACT), path, header=True, quote_all=True)
-    return read_written_csv(listens.sparkSession, path, EXTRACT, header=True)
-
-
 def rows_for(spec: TableSpec, listens: DataFrame) -> DataFrame:
     """The listens that have a table's key and numbers, typed for it."""
     return require(typed(listens, spec.columns), *spec.key, *spec.required)
@@ -90,11 +69,17 @@ def upsert(warehouse: Warehouse, listens: DataFrame, specs: Sequence[TableSpec]
 
 
 @tidy_scratch()
-def run(warehouse: Warehouse, *, export_path: str, extract_path: str) -> None:
-    """Consolidate the daily files into the extract, and merge its listens into the three tables."""
+def run(
+    warehouse: Warehouse, *, export_path: str, extract_path: str, line_breaks: bool = False
+) -> None:
+    """Consolidate the daily files into the extract, and merge its listens into the three tables.
+
+    Running again, also after a stop, replaces the extract and leaves the tables as they are.
+    """
     spark = warehouse.spark
     warehouse.create(*TABLES, REJECTED_LISTENS)
-    listens = materialize(listens_of(read_event_export(spark, export_path)), "listens")
+    export = read_event_export(spark, export_path, line_breaks=line_breaks)
+    listens = materialize(listens_of(export), "listens")
     run_together(
         spark,
         partial(write_extract, listens, extract_path),

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.text import null_if_empty
 from starloom.functions.times import Weekdays
 from starloom.music import star
-from starloom.music.plays import plays_of
+from starloom.music.plays import PLAY_PAGE, with_user_number
 from starloom.operators.rows import require
+from starloom.plans.staging import REJECTED_LOG_LINES, REJECTED_SONG_LINES, without_damaged
+from starloom.quality.checks import QualityError
 from starloom.sources.filesystem import require_absent
-from starloom.sources.json_files import read_events, read_songs
-from starloom.workspace import materialize, run_together, tidy_scratch
+from starloom.sources.json_files import DAMAGE, read_events, read_songs
+from starloom.tables.spec import TableSpec
+from starloom.workspace import run_together, tidy_scratch
 
 # A folder per artist would mean millions of tiny files. Sorting by artist within each year lets
 # a reader skip just as much.
@@ -70,7 +73,8 @@ def build_lake(
         folder_per_artist: Put the songs under ``year=<year>/artist_id=<id>``.
         gather_months: Shuffle the facts by month before writing. That costs a pass over all of
             them, but keeps their files large when the logs span years.
-        strict: Fail on a damaged line, instead of skipping it.
+        strict: Fail on a damaged line, instead of adding it to the folder ``rejected_song_lines``
+            or ``rejected_log_lines`` and logging how many there are.
     """
     if "logs" in stages and not log_path:
         raise ValueError("The log stage needs a log path.")
@@ -81,11 +85,24 @@ def build_lake(
     specs = [layouts.get(spec.name, spec) for stage in stages for spec in STAGES[stage]]
     require_absent(spark, output, [spec.name for spec in specs])
 
-    catalog = materialize(read_songs(spark, song_path, strict=strict), "songs")
-    tables = song_tables(catalog)
-    if "logs" in stages:
-        plays = plays_of(read_events(spark, log_path, strict=strict)).select(*_PLAY_COLUMNS)
-        tables |= log_tables(materialize(plays, "plays"), catalog)
+    def intact(rows: DataFrame, rejected: TableSpec) -> DataFrame:
+        def quarantine(lines: DataFrame) -> None:
+            if strict:
+                raise QualityError(f"{lines.first().file_path} holds a damaged line.")
+            lines.write.mode("append").parquet(f"{output}/{rejected.name}")
+
+        return without_damaged(rows, quarantine)
+
+    def read_plays() -> DataFrame | None:
+        if "logs" not in stages:
+            return None
+        events = read_events(spark, log_path, strict=False)
+        plays = with_user_number(events.where(f"page = '{PLAY_PAGE}' OR {DAMAGE} IS NOT NULL"))
+        return intact(plays.select(*_PLAY_COLUMNS, DAMAGE), REJECTED_LOG_LINES)
+
+    songs = read_songs(spark, song_path, strict=False)
+    catalog, plays = run_together(spark, partial(intact, songs, REJECTED_SONG_LINES), read_plays)
+    tables = song_tables(catalog) | ({} if plays is None else log_tables(plays, catalog))
 
     paths = {spec.name: f"{output}/{spec.name}" for spec in specs}
     writes = (partial(spec.write_parquet, tables[spec.name], paths[spec.name]) for spec in specs)

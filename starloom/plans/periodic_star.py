@@ -8,45 +8,38 @@ rerun replace its own earlier load, and a late play never displaces the rows of
 """
 
 import logging
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from starloom.functions.times import Weekdays
 from starloom.music import star
 from starloom.music.plays import incomplete_plays, plays_of, with_user_number
 from starloom.operators.rows import require
 from starloom.plans import staging
+from starloom.plans.staging import by_load_month, replace_month
 from starloom.quality.checks import require_rows
 from starloom.sources import schemas
 from starloom.sources.filesystem import Folder
-from starloom.sources.json_files import read_events, read_songs
+from starloom.sources.json_files import read_events, read_lines, read_songs
+from starloom.sources.staging import parse_song_lines
 from starloom.tables.spec import TableSpec
-from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import run_together
+from starloom.workspace import run_together, tidy_scratch
 
 logger = logging.getLogger(__name__)
 
 REQUIRED = ("ts", "user_id", "session_id")
 
-
-def _by_load_month(spec: TableSpec) -> TableSpec:
-    return replace(spec.with_columns(load_month="date"), partition_by=("load_month",), gather=False)
-
-
-STAGING_EVENTS = _by_load_month(staging.STAGING_EVENTS)
+STAGING_EVENTS = by_load_month(staging.STAGING_EVENTS)
 STAGING_SONGS = TableSpec("staging_songs", schemas.SONG)
-REJECTED_PLAYS = _by_load_month(staging.REJECTED_PLAYS)
-SONGPLAYS = _by_load_month(star.SONGPLAYS.with_columns(songplay_id="string"))
+REJECTED_PLAYS = by_load_month(staging.REJECTED_PLAYS)
+SONGPLAYS = by_load_month(star.SONGPLAYS.with_columns(songplay_id="string"))
 
 STAR = (SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.SORTED_TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, REJECTED_PLAYS, *STAR)
 
 
+@tidy_scratch()
 def run(
     warehouse: Warehouse,
     *,
@@ -55,46 +48,55 @@ def run(
     log_root: str,
     month_folder: str = "%Y/%m",
     strict: bool = True,
+    paths_file: str | None = None,
 ) -> None:
     """Load the logs of the run date's month into the star. Running again is safe.
 
     ``month_folder`` is the ``strftime`` template of a month's folder below ``log_root``. A
-    damaged line fails the run, or is skipped if it is not ``strict``. Raises ``QualityError`` if
-    one of the five tables of the star is empty afterwards.
+    damaged line or a quoted number fails a ``strict`` run. Otherwise, or with a ``paths_file`` for
+    the logs' fields, quoted numbers convert and bad lines are quarantined. Raises ``QualityError``
+    if one of the five tables of the star is empty afterwards.
     """
     spark, table = warehouse.spark, warehouse.table
     warehouse.create(*TABLES)
     month = run_date.replace(day=1)
     folder = month.strftime(month_folder)
-
-    songs = read_songs(spark, song_path, strict=strict)
-    staging_steps = [partial(table(STAGING_SONGS).replace, songs)]
-    if Folder(spark, log_root).exists(folder):
-        events = with_user_number(read_events(spark, f"{log_root}/{folder}", strict=strict))
-        staging_steps.append(partial(_replace_month, table(STAGING_EVENTS), month, events))
-    else:
-        logger.warning("There are no logs for %s.", folder)
-    run_together(spark, *staging_steps)
-
+    typed_sources = strict and not paths_file
+
+    def stage_songs() -> None:
+        if typed_sources:
+            table(STAGING_SONGS).replace(read_songs(spark, song_path))
+            return
+        parsed = staging.parsed_once(parse_song_lines(read_lines(spark, song_path)))
+        table(staging.REJECTED_SONG_LINES).replace(require(parsed, "reason"))
+        table(STAGING_SONGS).replace(parsed.where("reason IS NULL"))
+
+    def stage_logs() -> None:
+        if not typed_sources:
+            where = {"log_root": log_root, "month_folder": month_folder, "paths_file": paths_file}
+            staging.stage_month(warehouse, run_date=run_date, **where)
+        elif Folder(spark, log_root).exists(folder):
+            events = with_user_number(read_events(spark, f"{log_root}/{folder}"))
+            replace_month(table(STAGING_EVENTS), month, events)
+        else:
+            logger.warning("There are no logs for %s.", folder)
+
+    run_together(spark, stage_songs, stage_logs)
     staged, catalog = table(STAGING_EVENTS), table(STAGING_SONGS).read()
     plays = plays_of(staged.read([staged.partition(month)]))
 
     def load_facts_and_time() -> None:
         facts = star.hashed_songplays(require(plays, *REQUIRED), catalog)
-        _replace_month(table(SONGPLAYS), month, facts)
+        replace_month(table(SONGPLAYS), month, facts)
         times = star.time_dimension(table(SONGPLAYS).read(), Weekdays.SUNDAY_0)
         table(star.SORTED_TIME).replace(times)
 
     run_together(
         spark,
         load_facts_and_time,
-        partial(_replace_month, table(REJECTED_PLAYS), month, incomplete_plays(plays, *REQUIRED)),
+        partial(replace_month, table(REJECTED_PLAYS), month, incomplete_plays(plays, *REQUIRED)),
         partial(table(star.USERS).replace, star.distinct_users(plays_of(staged.read(), *REQUIRED))),
         partial(table(star.SONGS).replace, star.distinct_songs(require(catalog, "song_id"))),
         partial(table(star.ARTISTS).replace, star.distinct_artists(require(catalog, "artist_id"))),
     )
     require_rows(spark, {spec.name: table(spec).read() for spec in STAR})
-
-
-def _replace_month(table: Table, month: date, rows: DataFrame) -> None:
-    table.replace(rows.withColumn("load_month", F.lit(month)), partitions=[table.partition(month)])

@@ -73,6 +73,7 @@ def clean_price_paid(
     standard_only: bool = False,
     by_postcode: bool = False,
     null_text: str = "None",
+    line_breaks: bool = False,
 ) -> dict[str, DataFrame]:
     """Build the ``property``, ``time`` and ``sale`` tables, and a report of ``unknown_codes``.
 
@@ -85,9 +86,10 @@ def clean_price_paid(
         standard_only: Leave out the additional category of sales.
         by_postcode: Keep equal addresses at different postcodes apart in ``property``.
         null_text: What an address shows for a missing street or building.
+        line_breaks: Allow line breaks in quoted values. Each file is then read by one task.
     """
     specs = (PROPERTY.with_columns(postcode="string") if by_postcode else PROPERTY, TIME, SALE)
-    records = csv_files.read_price_paid(spark, input_path, headers_path)
+    records = csv_files.read_price_paid(spark, input_path, headers_path, line_breaks=line_breaks)
     if standard_only:
         records = records.where(~is_additional())
     sales = star.clean_sales(records, null_text=null_text)
@@ -115,13 +117,14 @@ def clean_postcodes(
     output: str | None = None,
     parquet: bool = False,
     strict: bool = False,
+    line_breaks: bool = False,
 ) -> dict[str, DataFrame]:
     """Build the ``postcode`` table, and a report of ``unknown_codes`` of countries.
 
     ``grid`` has no default, because the same metres give very different degrees on each. The
     other options are those of :func:`clean_price_paid`.
     """
-    entries = csv_files.read_postcode_grid(spark, input_path)
+    entries = csv_files.read_postcode_grid(spark, input_path, line_breaks=line_breaks)
     names = csv_files.read_region_names(spark, region_names_path)
     without_country = entries.where(country_name("country_code").isNull())
     unknown = report_unknown(without_country, "country_code", strict=strict)

@@ -68,6 +68,7 @@ def run(
     region_names_path: str,
     grid: Grid,
     cleaned_path: str | None = None,
+    line_breaks: bool = False,
 ) -> None:
     """Write cleaned files, recreate the four tables, load the files, and pass the gate.
 
@@ -77,9 +78,15 @@ def run(
     spark = warehouse.spark
     sale_tables, postcodes = run_together(
         spark,
-        lambda: _sale_tables(read_price_paid(spark, sales_path, headers_path)),
+        lambda: _sale_tables(
+            read_price_paid(spark, sales_path, headers_path, line_breaks=line_breaks)
+        ),
         lambda: property_files.clean_postcodes(
-            spark, input_path=postcodes_path, region_names_path=region_names_path, grid=grid
+            spark,
+            input_path=postcodes_path,
+            region_names_path=region_names_path,
+            grid=grid,
+            line_breaks=line_breaks,
         ),
     )
     one_per_code = first_per_key(postcodes["postcode"], POSTCODE.key, POSTCODE.required)

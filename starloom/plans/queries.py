@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekdays, weekday
+from starloom.housing import locations
 from starloom.housing import star as sale_star
 from starloom.music import star
 from starloom.music.plays import plays_of
@@ -17,6 +18,7 @@ from starloom.operators.rows import require, union_labelled
 from starloom.plans import (
     backfill,
     dimensions,
+    extract,
     keyed_tables,
     property_warehouse,
     refresh,
@@ -32,7 +34,7 @@ from starloom.sources.staging import EVENT_PATHS
 from starloom.tables import loads
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import materialize, run_together
+from starloom.workspace import materialize, run_together, scratch_folder, tidy_scratch
 
 PLAYS_BY_RELEASE_YEAR = TableSpec(
     "plays_by_release_year",
@@ -192,6 +194,22 @@ def lookup_song_listeners(
     return keyed_tables.listeners_of(warehouse, title)
 
 
+@tidy_scratch()
+def extract_handoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's songs, as loaded from nothing but the written extract."""
+    location, key = scratch_folder(spark, "extract"), ["user_id", "artist", "song"]
+    listens = keyed_tables.listens_of(read_dataset(spark, data_dir, "event_export"))
+    extract.write_extract(listens, location)
+    values = ["first_name", "last_name", "gender", "level", "location"]
+    return extract.load_extract(
+        Warehouse.scratch(spark, "handed-over"),
+        extract_path=location,
+        table="songs_by_user",
+        columns=[*key, *values, "session_id", "item_in_session", "length"],
+        key=key,
+    )
+
+
 def dim_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the number of its type, age and tenure in the stored property dimension."""
     sales = require(sale_star.clean_sales(read_dataset(spark, data_dir, "price_paid")), "type")
@@ -226,6 +244,14 @@ def yearly_postcode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.with_sale_counts(outcomes, read("price_paid"))
 
 
+@tidy_scratch()
+def sale_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's position, from its postcode or else its street or town, as stored for a map."""
+    sources = ("price_paid", "postcode_grid", "postcode_grid_next")
+    located = locations.locate_sales(*(read_dataset(spark, data_dir, name) for name in sources))
+    return _stored(locations.SALE_LOCATIONS, located).drop("latitude", "longitude")
+
+
 def database_delivery(
     spark: SparkSession, data_dir: str, *, database: jdbc.Database | None = None
 ) -> DataFrame:

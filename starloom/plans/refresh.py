@@ -30,7 +30,7 @@ from starloom.tables.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 _RELEASE = {"release_date": "date"}
-_APPLIED_THROUGH = "applied_through"
+_APPLIED = "applied"
 
 SALES = TableSpec(
     "sales",
@@ -74,21 +74,31 @@ def apply_releases(
     last complete one is what readers see, and the next run goes on from there. Without ``fold``,
     rewriting the yearly partitions is left to a later run.
 
+    A release that comes after a later one is applied together with all later ones, so ``changes``
+    must hold those too. Otherwise this raises ``ValueError``.
+
     Returns the dates of the releases that it applied.
     """
     recent, quarantine = warehouse.table(RECENT_CHANGES), warehouse.table(REJECTED_CHANGES)
-    applied = date.fromisoformat(recent.mark(_APPLIED_THROUGH, date.min.isoformat()))
+    applied = set(map(date.fromisoformat, recent.mark(_APPLIED, [])))
     days = [day for (day,) in changes.select("release_date").distinct().collect()]
     if None in days:
         raise ValueError("Every change needs a release date; put it in the file's name.")
-    pending = sorted(day for day in days if applied < day <= release_date)
+    pending = sorted(day for day in days if day not in applied and day <= release_date)
+    if lacking := sorted(day for day in applied - set(days) if pending and day > pending[0]):
+        raise ValueError(
+            f"The release of {pending[0]} is late. Deliver that of {lacking[0]} again."
+        )
 
     unknown = changes.where(F.col("release_date").isin(pending) & ~has_known_status())
     quarantine.replace(unknown, partitions=[quarantine.partition(day) for day in pending])
     known = _as_stored(changes.where(has_known_status()))
     for day in pending:
-        release = known.where(F.col("release_date") == day)
-        recent.upsert(release, marks={_APPLIED_THROUGH: day.isoformat()})
+        applied.add(day)
+        releases = known.where(
+            F.col("release_date").isin([each for each in applied if each >= day])
+        )
+        recent.upsert(releases, marks={_APPLIED: sorted(map(date.isoformat, applied))})
         logger.info("Applied the release of %s.", day)
 
     if fold and recent.version().writes:

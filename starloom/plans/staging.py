@@ -1,8 +1,10 @@
 """Bulk loads into typed staging tables: of raw JSON lines, and of Parquet or CSV locations."""
 
+import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,23 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import union_all, union_labelled
 from starloom.sources import schemas
 from starloom.sources.csv_files import read_csv
-from starloom.sources.staging import EVENT_PATHS, STAGED_EVENT, parse_log_lines, parse_song_lines
+from starloom.sources.filesystem import Folder
+from starloom.sources.json_files import read_lines, split_damaged
+from starloom.sources.staging import (
+    EVENT_PATHS,
+    STAGED_EVENT,
+    parse_lines,
+    parse_log_lines,
+    parse_song_lines,
+    read_paths_file,
+)
 from starloom.tables.loads import typed
 from starloom.tables.spec import TableSpec
+from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import cached, run_together
+from starloom.workspace import materialize, run_together, tidy_scratch
+
+logger = logging.getLogger(__name__)
 
 STAGING_EVENTS = TableSpec("staging_events", STAGED_EVENT)
 STAGING_SONGS = TableSpec("staging_songs", {"file_path": "string", **schemas.SONG})
@@ -36,14 +50,81 @@ def stage_songs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return _stage(warehouse, parse_song_lines(lines), STAGING_SONGS, REJECTED_SONG_LINES)
 
 
+@tidy_scratch()
+def stage_month(
+    warehouse: Warehouse,
+    *,
+    run_date: date,
+    log_root: str,
+    month_folder: str = "%Y/%m",
+    file_names: str = "*.json",
+    paths_file: str | None = None,
+    table: str = STAGING_EVENTS.name,
+    columns: schemas.Columns = STAGED_EVENT,
+) -> None:
+    """Stage the raw logs of the run date's month, in the place of that month's earlier load.
+
+    ``month_folder`` is the ``strftime`` template of a month's folder below ``log_root``. The n-th
+    path of ``paths_file`` fills the n-th column; without it, the fields have their usual names.
+    Lines that do not fit go to ``<table>_rejected``.
+    """
+    spark, month = warehouse.spark, run_date.replace(day=1)
+    paths = read_paths_file(spark, paths_file) if paths_file else EVENT_PATHS
+    folder = month.strftime(month_folder)
+    has_logs = Folder(spark, log_root).exists(folder)
+    if has_logs:
+        lines = read_lines(spark, log_root, folder=folder, names=file_names)
+    else:
+        logger.warning("There are no logs for %s.", folder)
+        lines = schemas.no_rows(spark, schemas.RAW_LINE)
+    parsed = parse_lines(lines, columns, paths)
+
+    staged = by_load_month(TableSpec(table, columns))
+    rejected = by_load_month(replace(REJECTED_LOG_LINES, name=f"{table}_rejected"))
+    warehouse.create(staged, rejected)
+    if has_logs:
+        parsed = parsed_once(parsed)
+        replace_month(warehouse.table(rejected), month, parsed.where("reason IS NOT NULL"))
+        replace_month(warehouse.table(staged), month, parsed.where("reason IS NULL"))
+
+
+def by_load_month(spec: TableSpec) -> TableSpec:
+    """The same table, partitioned by the month whose folder delivered each row."""
+    return replace(spec.with_columns(load_month="date"), partition_by=("load_month",), gather=False)
+
+
+def replace_month(table: Table, month: date, rows: DataFrame) -> None:
+    """Put rows in the place of what a table of :func:`by_load_month` holds for a month."""
+    table.replace(rows.withColumn("load_month", F.lit(month)), partitions=[table.partition(month)])
+
+
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Store parsed lines for several uses. Only the rejected ones keep their raw text."""
+    return materialize(
+        parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")), "parsed"
+    )
+
+
+def without_damaged(rows: DataFrame, quarantine: Callable[[DataFrame], object]) -> DataFrame:
+    """Store what a lenient JSON reader gives, and hand any damaged lines to ``quarantine``."""
+    intact, damaged = split_damaged(materialize(rows, "parsed"))
+    if not damaged.isEmpty():
+        logger.warning("%d damaged lines go to the quarantine.", damaged.count())
+        quarantine(damaged)
+    return intact
+
+
+@tidy_scratch()
 def _stage(
     warehouse: Warehouse, parsed: DataFrame, staging: TableSpec, quarantine: TableSpec
 ) -> DataFrame:
     """Staging holds the latest delivery only, while the quarantine keeps all rejected lines."""
-    table = warehouse.table(staging)
-    with cached(parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))) as lines:
-        table.replace(lines.where("reason IS NULL"))
-        warehouse.table(quarantine).append(lines.where("reason IS NOT NULL"))
+    table, lines = warehouse.table(staging), parsed_once(parsed)
+    run_together(
+        warehouse.spark,
+        partial(table.replace, lines.where("reason IS NULL")),
+        partial(warehouse.table(quarantine).append, lines.where("reason IS NOT NULL")),
+    )
     return table.read()
 
 
@@ -79,6 +160,7 @@ def bulk_load(
     file_format: str = "parquet",
     *,
     strict: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Append each ``(table, location)`` to its table, and return the tables' control totals.
 
@@ -97,7 +179,7 @@ def bulk_load(
     def load(target: BulkTarget) -> DataFrame:
         table, columns = warehouse.table(target.spec), target.spec.columns
         batches = (
-            _read_location(warehouse.spark, location, file_format, columns)
+            _read_location(warehouse.spark, location, file_format, columns, line_breaks)
             for location in locations[target.spec.name]
         )
         table.append(union_all([typed(rows, columns, strict=strict) for rows in batches]))
@@ -108,10 +190,14 @@ def bulk_load(
 
 
 def _read_location(
-    spark: SparkSession, location: str, file_format: str, columns: schemas.Columns
+    spark: SparkSession,
+    location: str,
+    file_format: str,
+    columns: schemas.Columns,
+    line_breaks: bool,
 ) -> DataFrame:
     if file_format == "csv":
-        return read_csv(spark, location, schemas.text_columns(columns))
+        return read_csv(spark, location, list(columns), line_breaks=line_breaks)
     return spark.read.load(location, format=file_format)
 
 

@@ -42,13 +42,19 @@ def unused_folders(warehouse: Warehouse, *, tables: Sequence[str] = ()) -> list[
 
 
 def deliver(
-    warehouse: Warehouse, *, tables: Sequence[str] = (), database: jdbc.Database | None = None
+    warehouse: Warehouse,
+    *,
+    tables: Sequence[str] = (),
+    append: bool = False,
+    database: jdbc.Database | None = None,
 ) -> None:
-    """Copy stored tables to a relational database, by default the one that the session names."""
-    database = database or jdbc.configured_database(warehouse.spark)
-    for table in _opened(warehouse, tables):
-        spec = table.spec
-        jdbc.deliver(table.read(), database, spec.name, spec.key or tuple(spec.columns))
+    """Copy stored tables to a relational database, by default the one that the session names.
+
+    Their rows replace those of the database's tables, or are appended, in one transaction.
+    """
+    mode = "append" if append else "replace"
+    loads = [jdbc.Load(table.spec.name, table.read(), mode) for table in _opened(warehouse, tables)]
+    jdbc.deliver(database or jdbc.configured_database(warehouse.spark), *loads)
 
 
 def _opened(warehouse: Warehouse, names: Sequence[str]) -> list[Table]:

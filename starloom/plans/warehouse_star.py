@@ -49,11 +49,11 @@ def load(
 
     plays = star.with_start_time(plays_of(events))
     required = star.SONGPLAYS.required
-    facts = star.matched_songplays(require(plays, *required), catalog)
-    run_together(
+    matched = star.matched_songplays(require(plays, *required), catalog)
+    _, facts = run_together(
         spark,
         partial(table(staging.REJECTED_PLAYS).append, incomplete_plays(plays, *required)),
-        partial(append_with_identity, table(star.SONGPLAYS), facts),
+        partial(append_with_identity, table(star.SONGPLAYS), matched),
     )
 
     dimensions = (

@@ -1,61 +1,75 @@
 """UTF-8 CSV files in which quotes are doubled, and values survive exactly.
 
-An empty field reads as null, and a quoted value may hold line breaks.
+Records end in LF or CRLF, in any mix. Blank lines are skipped, and an empty field reads as null.
+
+Ordinarily each line is a record, so Spark can split a file of any size among tasks. A source whose
+quoted values may hold ``line_breaks`` must say so, and then each of its files is read by one task.
 """
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import column_name
+from starloom.functions.text import column_name, null_if_empty, to_integer
 from starloom.sources import schemas
 from starloom.sources.delivery import arriving_files, file_date, record_number
-from starloom.workspace import estimated_bytes
-
-logger = logging.getLogger(__name__)
-
-MAX_TASK_BYTES = 256 * 2**20
 
 # The heading, in a data dictionary, of the column that names the fields.
 DICTIONARY_HEADING = "Data item"
 MAX_DICTIONARY_ROWS = 10_000
 
-_EVERY_CSV_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+# The text of a record that has too few or too many fields.
+DAMAGED_RECORD = "damaged_record"
 
-# A delivery may number its records in an extra last field.
-_RECORD_NO = {"record_no": "bigint"}
+EVERY_CSV_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+_RAW = "_raw_record"
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
-def read_csv(
+
+def read_records(
     spark: SparkSession,
     paths: str | list[str],
-    columns: schemas.Columns,
+    names: Sequence[str],
     *,
+    optional: Sequence[str] = (),
     header: bool = False,
+    line_breaks: bool = False,
+    streaming: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Read CSV files, naming their fields by position and skipping each file's header.
+    """Read fields as text, naming them by position, with a ``DAMAGED_RECORD`` for a quarantine.
 
-    Spark can either split a file among tasks, or allow line breaks in its values. So if a file is
-    too large for one task, a quick pass looks for such breaks, and it is split if there are none.
+    The ``optional`` fields may follow the others. A header is skipped in each file.
     """
+    fields = [*names, *optional]
+    # Spark shows a record's text only if it does not fit the schema. A spare field makes that so
+    # for every record, which those with line breaks need to tell a line end from a value.
+    spare = ["_spare"] if line_breaks else []
+    reader = (arriving_files(spark) if streaming else spark.read).options(
+        escape='"', header=header, columnPruning=False, columnNameOfCorruptRecord=_RAW, **options
+    )
+    if line_breaks:
+        reader = reader.options(multiLine=True, lineSep="\n")
+    rows = reader.csv(paths, schema=schemas.ddl(schemas.text_columns([*fields, *spare, _RAW])))
+
+    raw = F.col(_RAW)
+    count = F.size(F.split(F.regexp_replace(raw, _QUOTED_FIELD, ""), ","))
+    damaged = F.when(~count.between(len(names), len(fields)), raw)
+    if line_breaks:
+        damaged = F.when(raw.isNull(), F.to_csv(F.struct(*fields, *spare))).otherwise(damaged)
+        rows = rows.where(raw.isNull() | raw.rlike(r"[^\x00-\x20]")).withColumns(
+            {name: _without_line_end(name) for name in fields[len(names) - 1 :]}
+        )
+    return rows.withColumn(DAMAGED_RECORD, damaged).drop(*spare, _RAW)
 
-    def read(multiline: bool) -> DataFrame:
-        reader = spark.read.options(escape='"', header=header, multiLine=multiline, **options)
-        return reader.csv(paths, schema=schemas.ddl(columns))
 
-    rows = read(multiline=True)
-    if estimated_bytes(rows) <= MAX_TASK_BYTES:
-        return rows
-    lines = spark.read.options(**options).text(paths)
-    if lines.where(F.col("_metadata.file_size") > MAX_TASK_BYTES).isEmpty():
-        return rows
-    if lines.where("(length(value) - length(replace(value, '\"'))) % 2 = 1").isEmpty():
-        return read(multiline=False)
-    logger.warning("Values in %s may hold line breaks, so each file is read by one task.", paths)
-    return rows
+def read_csv(
+    spark: SparkSession, paths: str | list[str], names: Sequence[str], *, line_breaks: bool = False
+) -> DataFrame:
+    """Read headerless files as text. A record with the wrong number of fields fails the job."""
+    return _intact(read_records(spark, paths, list(names), line_breaks=line_breaks))
 
 
 def write_csv(
@@ -81,63 +95,85 @@ def write_csv(
 def read_written_csv(
     spark: SparkSession, path: str, columns: schemas.Columns, *, header: bool = False
 ) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, from all of its partition folders."""
-    # Naming the line separator keeps carriage returns inside values as they are.
-    return read_csv(spark, path, columns, header=header, lineSep="\n").select(*columns)
+    """Read back what :func:`write_csv` wrote, typed, from all of its partition folders."""
+    reader = spark.read.options(escape='"', header=header, multiLine=True, lineSep="\n")
+    return reader.csv(path, schema=schemas.ddl(columns), mode="FAILFAST").select(*columns)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Read one tab-separated data dictionary, as the label ``data_item`` of each ``column_no``."""
-    entries = spark.read.csv(path, sep="\t", header=True, escape='"', multiLine=True)
+    reader = spark.read.options(escape='"', multiLine=True, lineSep="\n", nullValue="\r")
+    entries = reader.csv(path, sep="\t", header=True).dropna("all")
     headings = [name for name in entries.columns if name.strip() == DICTIONARY_HEADING]
     if not headings:
         raise ValueError(f"{path} has no column headed {DICTIONARY_HEADING!r}.")
     # One task reads the file, so its rows are numbered in order and without gaps.
     column_no = F.monotonically_increasing_id() + 1
-    return entries.select(column_no.alias("column_no"), entries[headings[0]].alias("data_item"))
+    label = F.regexp_replace(entries[headings[0]], r"\r\z", "")
+    return entries.select(column_no.alias("column_no"), label.alias("data_item"))
 
 
-def read_price_paid(spark: SparkSession, path: str, dictionary_path: str) -> DataFrame:
+def read_price_paid(
+    spark: SparkSession, path: str, dictionary_path: str, *, line_breaks: bool = False
+) -> DataFrame:
     """Read headerless sales files as text, under the names from their data dictionary."""
     labels = read_dictionary(spark, dictionary_path).select(column_name("data_item"))
     names = [name for (name,) in labels.take(MAX_DICTIONARY_ROWS + 1)]
     if len(names) > MAX_DICTIONARY_ROWS:
         raise ValueError(f"{dictionary_path} is too long for a data dictionary.")
-    return read_csv(spark, path, schemas.text_columns(names))
+    return read_csv(spark, path, names, line_breaks=line_breaks)
 
 
-def read_postcode_grid(spark: SparkSession, path: str) -> DataFrame:
+def read_postcode_grid(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
     """Read the headerless postcode list as text."""
-    return read_csv(spark, path, schemas.POSTCODE_GRID)
+    return read_csv(spark, path, list(schemas.POSTCODE_GRID), line_breaks=line_breaks)
 
 
 def read_region_names(spark: SparkSession, path: str) -> DataFrame:
-    """Read one ``name,code`` file, with a ``line_no`` that rises through it."""
-    names = read_csv(spark, path, schemas.REGION_NAME)
+    """Read one short ``name,code`` file, with a ``line_no`` that rises through it."""
+    names = read_csv(spark, path, list(schemas.REGION_NAME), line_breaks=True)
     return names.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def read_event_export(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+def read_event_export(
+    spark: SparkSession, path: str, *, line_breaks: bool = False, streaming: bool = False
+) -> DataFrame:
     """Read daily event files, each with a header, as text with ``file_date`` and ``record_no``."""
     names = {schemas.camel_case(name): name for name in schemas.EXPORTED_EVENT}
-    events = _read_dated(spark, path, schemas.text_columns(names), streaming, header=True)
+    events = _read_dated(spark, path, list(names), streaming, header=True, line_breaks=line_breaks)
     return events.withColumnsRenamed(names)
 
 
-def read_releases(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+def read_releases(
+    spark: SparkSession, path: str, *, line_breaks: bool = False, streaming: bool = False
+) -> DataFrame:
     """Read monthly files of sales changes, as text with ``release_date`` and ``record_no``."""
-    changes = _read_dated(spark, path, schemas.PRICE_PAID, streaming, header=False)
+    changes = _read_dated(spark, path, list(schemas.PRICE_PAID), streaming, line_breaks=line_breaks)
     return changes.withColumnRenamed("file_date", "release_date")
 
 
 def _read_dated(
-    spark: SparkSession, path: str, columns: schemas.Columns, streaming: bool, *, header: bool
+    spark: SparkSession, path: str, names: list[str], streaming: bool, **options: bool
 ) -> DataFrame:
-    columns = {**columns, **_RECORD_NO}
-    if not streaming:
-        rows = read_csv(spark, path, columns, header=header, **_EVERY_CSV_FILE)
-        return rows.withColumn("file_date", file_date()).withColumn("record_no", record_number())
-    # The files of a stream cannot be looked at in advance, so each is read whole.
-    reader = arriving_files(spark).options(**_EVERY_CSV_FILE)
-    rows = reader.csv(path, schema=schemas.ddl(columns), header=header, escape='"', multiLine=True)
-    return rows.withColumn("file_date", file_date())
+    """A delivery may number its records in an extra last field."""
+    records = read_records(
+        spark, path, names, optional=["record_no"], streaming=streaming, **options, **EVERY_CSV_FILE
+    )
+    arrival = {"file_date": file_date(), "record_no": to_integer("record_no")}
+    rows = _intact(records.withColumns(arrival))
+    return rows if streaming else rows.withColumn("record_no", record_number())
+
+
+def _without_line_end(name: str) -> Column:
+    """Records were cut at LF, so an unquoted last field still has the CR before it."""
+    is_line_end = F.col(name).endswith("\r") & ~F.col(_RAW).rlike(r'\r"(,[^,"]*)?\s*\z')
+    shortened = null_if_empty(F.left(name, F.length(name) - 1))
+    return F.when(is_line_end, shortened).otherwise(F.col(name))
+
+
+def _intact(records: DataFrame) -> DataFrame:
+    """No filter moves below a generator, so none can drop a damaged record before it is noticed."""
+    advice = "Wrong number of CSV fields (if values hold line breaks, set line_breaks): "
+    failure = F.raise_error(F.concat(F.lit(advice), DAMAGED_RECORD))
+    fields = F.array(F.struct(*(name for name in records.columns if name != DAMAGED_RECORD)))
+    return records.select(F.inline(F.when(F.isnull(DAMAGED_RECORD), fields).otherwise(failure)))

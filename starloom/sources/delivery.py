@@ -17,8 +17,11 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
 
 
 def file_date() -> Column:
-    """The day in the name of the file that a row is read from; null if it names none."""
-    return F.regexp_substr(F.col("_metadata.file_name"), F.lit(DAY_IN_NAME)).try_cast("date")
+    """The day in the name of a row's file, or else of the folder that holds it; null if none."""
+    folder_and_name = F.substring_index("_metadata.file_path", "/", -2)
+    names = (F.col("_metadata.file_name"), folder_and_name)
+    days = (F.regexp_substr(name, F.lit(DAY_IN_NAME)) for name in names)
+    return F.coalesce(*days).try_cast("date")
 
 
 def record_number() -> Column:

@@ -1,6 +1,7 @@
 """Listings and small metadata files, on any file system that Spark is set up to reach."""
 
 import uuid
+from bisect import bisect
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,20 @@ class Folder:
         """The names that match a glob pattern, in order."""
         return [self._name(status) for status in self._glob(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The highest name that matches a glob pattern."""
-        found = self._glob(pattern)
-        return self._name(found[-1]) if found else None
+    def last_number(self, template: str) -> int:
+        """The highest number of files that are numbered from 1 without gaps, or 0 if there is none.
+
+        A few probes find it, where a listing would grow with their number.
+        """
+        present, absent = 0, 1
+        while self.exists(template.format(absent)):
+            present, absent = absent, 2 * absent
+        between = range(present + 1, absent)
+        return present + bisect(between, False, key=lambda n: not self.exists(template.format(n)))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

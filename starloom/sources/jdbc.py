@@ -1,27 +1,40 @@
-"""Delivery of tables to a relational database."""
+"""Delivery of tables to a relational database.
+
+Executors write the rows to staging tables, and the database then moves them into their targets in
+one transaction. So readers see all of a delivery or none of it, and a target keeps its own columns,
+keys, indexes and grants.
+"""
 
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 from secrets import token_hex
+from typing import Literal, NamedTuple
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.sources.filesystem import Folder
-from starloom.workspace import materialize, run_folder, runs_in_one_process, tidy_scratch
+from starloom.tables.spec import TableSpec
+from starloom.workspace import (
+    materialize,
+    run_folder,
+    run_together,
+    runs_in_one_process,
+    tidy_scratch,
+)
 
 logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.starloom.jdbc.url"
 
-# Each delivered row carries a hash of its key, by which readers share the table out evenly.
-_SLICE = "read_slice"
-_SLICES = 1024
 _ATTEMPTS = 3
+_KEY_TEXT = "VARCHAR(4000)"
+_SQL_TYPES = {"float": "REAL", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
@@ -33,6 +46,28 @@ class Database:
     connections: int = 8
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows for a database table, aligned by column name. Its other columns take their defaults.
+
+    A ``merge`` needs each ``key`` once in the rows. It inserts the unseen keys, and changes only
+    the columns ``update`` of the others.
+    """
+
+    table: str
+    rows: DataFrame
+    mode: Literal["replace", "append", "merge"] = "replace"
+    key: Sequence[str] = ()
+    update: Sequence[str] = ()
+
+
+class _Target(NamedTuple):
+    """A table's name, and the names of its columns by lower case, as SQL must spell them."""
+
+    name: str
+    columns: dict[str, str]
+
+
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session names or, for a local session, a new embedded one."""
     url = spark.conf.get(URL_SETTING, None)
@@ -50,75 +85,193 @@ def configured_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{folder / 'data'};create=true", connections=4)
 
 
+def create_tables(
+    spark: SparkSession, database: Database, specs: Sequence[
+        TableSpec
+    ], generated: Sequence[str] = ()
+) -> None:
+    """Create, in order, the tables that are absent, with their keys and required columns.
+
+    The database numbers the columns named in ``generated`` itself.
+    """
+    with _transaction(spark, database) as session:
+        for spec in specs:
+            if not session.find(spec.name):
+                session.run(session.definition(spec, generated))
+
+
 @tidy_scratch()
-def deliver(rows: DataFrame, database: Database, table: str, key: Sequence[str]) -> None:
-    """Replace the content of a database table, which is created, typed like ``rows``, if absent.
+def deliver(database: Database, *loads: Load) -> None:
+    """Apply the loads in order, all or none. An absent table is created, typed like its rows."""
+    spark = loads[0].rows.sparkSession
+    staged = [(load, f"{load.table}_{token_hex(4)}") for load in loads]
+    try:
+        counts = run_together(
+            spark, *(partial(_stage, load.rows, database, staging) for load, staging in staged)
+        )
+        with _transaction(spark, database) as session:
+            for load, staging in staged:
+                session.publish(load, staging)
+    finally:
+        with _transaction(spark, database) as session:
+            for staging in filter(None, [session.find(staging) for _, staging in staged]):
+                session.run(f"DROP TABLE {staging.name}")
+    for load, count in zip(loads, counts, strict=True):
+        logger.info("Delivered %d rows to %s.", count, load.table)
+
 
-    The rows go to a staging table first, so readers see the old content or the new, and the target
-    keeps its grants and indexes. A task that is lost after its commit runs again and doubles its
-    rows, so a staging table with the wrong count is written anew.
+def read_table(
+    spark: SparkSession, database: Database, table: str, split_by: str | None = None
+) -> DataFrame:
+    """All rows and columns of a database table, with the column names in lower case.
+
+    The connections share the work by equal ranges of ``split_by``, a number or a date.
     """
-    spark, properties = rows.sparkSession, dict(database.properties)
-    rows = materialize(rows.withColumn(_SLICE, F.pmod(F.hash(*key), _SLICES)), "delivery")
-    expected = rows.count()
-    table, staging = (_quoted(spark, database, n) for n in (table, f"{table}_{token_hex(4)}"))
-    rows.limit(0).write.jdbc(database.url, table, "ignore", properties)
+    reader = spark.read.format("jdbc").options(url=database.url, fetchsize=10_000)
+    with _transaction(spark, database) as session:
+        if not (target := session.find(table)):
+            raise LookupError(f"The database has no table {table}.")
+        if split_by:
+            column = target.columns[split_by.lower()]
+            low, high = session.first_row(f"SELECT MIN({column}), MAX({column}) FROM {target.name}")
+            if low is not None:
+                reader = reader.options(
+                    partitionColumn=split_by,
+                    lowerBound=_as_bound(low),
+                    upperBound=_as_bound(high),
+                    numPartitions=database.connections,
+                )
+    rows = reader.options(**database.properties).load(dbtable=target.name)
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
+def _as_bound(value: str) -> str:
+    """Spark takes a date as it is, but a number only as a 64-bit integer."""
+    with suppress(ValueError):
+        return str(int(max(min(float(value), 1e18), -1e18)))
+    return value
 
+
+def _stage(rows: DataFrame, database: Database, staging: str) -> int:
+    """A task that is lost after its commit runs again and doubles its rows, so they are counted."""
+    spark, rows = rows.sparkSession, materialize(rows, "delivery")
+    expected = rows.count()
     writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
+    name = _quoted(spark, database, staging)
     for _ in range(_ATTEMPTS):
-        writer.jdbc(database.url, staging, "overwrite", properties)
-        with closing(_connect(spark, database)) as connection:
-            if _count(connection, staging) == expected:
-                _publish(connection, staging, table)
-                logger.info("Delivered %d rows to %s.", expected, table)
-                return
+        writer.jdbc(database.url, name, "overwrite", dict(database.properties))
+        if _count(spark, database, name) == expected:
+            return expected
         logger.warning("%s does not hold the expected %d rows.", staging, expected)
-    raise RuntimeError(f"Could not deliver {table} in {_ATTEMPTS} attempts.")
+    raise RuntimeError(f"Could not fill {staging} in {_ATTEMPTS} attempts.")
+
+
+def _count(spark: SparkSession, database: Database, table: str) -> int:
+    with _transaction(spark, database) as session:
+        return int(session.first_row(f"SELECT COUNT(*) FROM {table}")[0])
 
 
-def read_delivered(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """Read a table that :func:`deliver` wrote, over all of the database's connections."""
-    rows = spark.read.option("fetchsize", 10_000).jdbc(
-        database.url,
-        _quoted(spark, database, table),
-        column=_SLICE,
-        lowerBound=0,
-        upperBound=_SLICES,
-        numPartitions=database.connections,
-        properties=dict(database.properties),
-    )
-    return rows.drop(_SLICE)
+def _dialect(spark: SparkSession, database: Database):
+    return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
 
 
-def _quoted(spark: SparkSession, database: Database, table: str) -> str:
+def _quoted(spark: SparkSession, database: Database, name: str) -> str:
     """The name quoted as Spark quotes columns, since ``time`` and others are reserved words."""
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-    return ".".join(map(dialect.quoteIdentifier, table.split(".")))
+    return ".".join(map(_dialect(spark, database).quoteIdentifier, name.split(".")))
 
 
-def _connect(spark: SparkSession, database: Database):
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator["_Session"]:
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)
-    return spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    with closing(connect(database.url, properties)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            yield _Session(spark, database, connection)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
 
 
-def _count(connection, table: str) -> int:
-    with closing(connection.createStatement()) as statement:
-        result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-        result.next()
-        return result.getLong(1)
+class _Session:
+    """The statements that a delivery needs, on one connection."""
 
+    def __init__(self, spark: SparkSession, database: Database, connection):
+        self._spark, self._database, self._connection = spark, database, connection
+        self._quoted = partial(_quoted, spark, database)
 
-def _publish(connection, staging: str, table: str) -> None:
-    """Exchange the target's rows for the staged ones in one transaction."""
-    connection.setAutoCommit(False)
-    try:
-        with closing(connection.createStatement()) as statement:
-            statement.executeUpdate(f"DELETE FROM {table}")
-            statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
-            statement.executeUpdate(f"DROP TABLE {staging}")
-    except BaseException:
-        connection.rollback()
-        raise
-    connection.commit()
+    def run(self, sql: str) -> None:
+        with closing(self._connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def first_row(self, sql: str) -> list[str | None]:
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            result.next()
+            return [result.getString(n + 1) for n in range(result.getMetaData().getColumnCount())]
+
+    def find(self, table: str) -> _Target | None:
+        """A table that was created without quotes may be known in upper case."""
+        for name in map(self._quoted, (table, table.upper())):
+            no_rows, before = f"SELECT * FROM {name} WHERE 1 = 0", self._connection.setSavepoint()
+            try:
+                with closing(self._connection.createStatement()) as statement:
+                    shape = statement.executeQuery(no_rows).getMetaData()
+                    columns = [shape.getColumnName(n + 1) for n in range(shape.getColumnCount())]
+                return _Target(name, {column.lower(): self._quoted(column) for column in columns})
+            except Py4JJavaError:
+                self._connection.rollback(before)
+        return None
+
+    def definition(self, spec: TableSpec, generated: Sequence[str] = ()) -> str:
+        string_type = getattr(self._spark._jvm, "org.apache.spark.sql.types.DataTypes").StringType
+        own_text = _dialect(self._spark, self._database).getJDBCType(string_type)
+        text = own_text.get().databaseTypeDefinition() if own_text.isDefined() else "TEXT"
+
+        def column(name: str, kind: str) -> Iterator[str]:
+            yield self._quoted(name)
+            if kind == "string":
+                yield _KEY_TEXT if name in (*spec.key, *spec.foreign_keys) else text
+            else:
+                yield _SQL_TYPES.get(kind, kind.upper())
+            if name in (*spec.key, *spec.required):
+                yield "NOT NULL"
+            if name in generated:
+                yield "GENERATED ALWAYS AS IDENTITY"
+            if name in spec.foreign_keys:
+                yield f"REFERENCES {self._quoted(spec.foreign_keys[name])}"
+
+        parts = [" ".join(column(name, kind)) for name, kind in spec.columns.items()]
+        if spec.key:
+            parts.append(f"PRIMARY KEY ({', '.join(map(self._quoted, spec.key))})")
+        return f"CREATE TABLE {self._quoted(spec.name)} ({', '.join(parts)})"
+
+    def publish(self, load: Load, staging: str) -> None:
+        types = dict(load.rows.dtypes)
+        if not (target := self.find(load.table)):
+            self.run(self.definition(TableSpec(load.table, types, key=tuple(load.key))))
+            target = self.find(load.table)
+        if lacking := [name for name in types if name.lower() not in target.columns]:
+            raise ValueError(f"The table {load.table} has no column {', '.join(lacking)}.")
+
+        stored = {name: target.columns[name.lower()] for name in types}
+        staged = {name: f"s.{self._quoted(name)}" for name in types}
+        # Some databases cannot compare the unbounded text of a staging table.
+        staged |= {k: f"CAST({staged[k]} AS {_KEY_TEXT})" for k in load.key if types[k] == "string"}
+        columns, values = ", ".join(stored.values()), ", ".join(staged.values())
+        source = f"{self._quoted(staging)} s"
+        if load.mode == "merge":
+            same_key = " AND ".join(f"t.{stored[name]} = {staged[name]}" for name in load.key)
+            changes = ", ".join(f"{stored[name]} = {staged[name]}" for name in load.update)
+            if changes:
+                self.run(
+                    f"MERGE INTO {target.name} t USING {source} ON {same_key} "
+                    f"WHEN MATCHED THEN UPDATE SET {changes}"
+                )
+            source += f" WHERE NOT EXISTS (SELECT 1 FROM {target.name} t WHERE {same_key})"
+        elif load.mode == "replace":
+            self.run(f"DELETE FROM {target.name}")
+        self.run(f"INSERT INTO {target.name} ({columns}) SELECT {values} FROM {source}")

@@ -1,20 +1,25 @@
 """JSON-lines files under a folder tree or a glob pattern.
 
-These readers use Spark's JSON source. A broken line reads as a row of nulls, and a value that does
-not fit its type as null; with ``strict``, either fails the job. To load the good lines and account
-for each bad one, use :func:`read_lines` with ``starloom.sources.staging``.
+These readers use Spark's JSON source. A line that is broken, or has a value which does not fit its
+type, fails a ``strict`` reader. Otherwise its row has a ``DAMAGE``, by which :func:`split_damaged`
+parts it from the others. ``starloom.sources.staging`` also converts quoted numbers.
 """
 
 import re
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.sources import schemas
 from starloom.sources.delivery import arriving_files, file_date
 from starloom.sources.filesystem import Folder
 
+# The file and the text of a line that could not be read.
+DAMAGE = "damage"
+
+_RAW = "_raw_line"
 _EVERY_JSON_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 # A delivery may number its records in an extra field. Without it, record_no is null.
@@ -26,47 +31,60 @@ _EVENT_FIELDS = {
 
 
 def read_json(
-    spark: SparkSession,
-    paths: str | list[str],
-    columns: schemas.Columns | None = None,
-    *,
-    strict: bool = False,
+    spark: SparkSession, paths: str | list[str], columns: schemas.Columns | None = None
 ) -> DataFrame:
-    """Read every ``.json`` file at any depth. Without ``columns``, an extra pass infers them."""
-    reader = spark.read.options(**_EVERY_JSON_FILE, mode="FAILFAST" if strict else "PERMISSIVE")
+    """Read every ``.json`` file at any depth, strictly. Without ``columns``, a pass infers them."""
+    reader = spark.read.options(**_EVERY_JSON_FILE, mode="FAILFAST")
     return reader.json(paths, schema=schemas.ddl(columns) if columns else None)
 
 
-def json_files(spark: SparkSession, path: str) -> set[str]:
-    """The paths of the files that :func:`read_json` would read."""
-    return {unquote(uri) for uri in spark.read.options(**_EVERY_JSON_FILE).text(path).inputFiles()}
+def json_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``file_date`` of each file that :func:`read_json` would read."""
+    files = spark.read.options(**_EVERY_JSON_FILE).load(path, format="binaryFile")
+    return files.select(F.col("path").alias("file_path"), file_date().alias("file_date"))
 
 
-def read_songs(spark: SparkSession, paths: str | list[str], *, strict: bool = False) -> DataFrame:
+def read_songs(spark: SparkSession, paths: str | list[str], *, strict: bool = True) -> DataFrame:
     """Read song metadata files."""
-    return read_json(spark, paths, _SONG_FIELDS, strict=strict)
+    if strict:
+        return read_json(spark, paths, _SONG_FIELDS)
+    return _with_damage(spark.read, paths, _SONG_FIELDS)
 
 
-def read_events(spark: SparkSession, paths: str | list[str], *, strict: bool = False) -> DataFrame:
+def read_events(spark: SparkSession, paths: str | list[str], *, strict: bool = True) -> DataFrame:
     """Read activity logs, with each event's ``file_date`` and ``record_no``."""
-    return _named_events(read_json(spark, paths, _EVENT_FIELDS, strict=strict))
+    if strict:
+        return _named_events(read_json(spark, paths, _EVENT_FIELDS))
+    return _named_events(_with_damage(spark.read, paths, _EVENT_FIELDS))
 
 
 def stream_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read activity logs as they arrive, with the columns of :func:`read_events`."""
-    reader = arriving_files(spark).options(**_EVERY_JSON_FILE)
-    return _named_events(reader.json(path, schema=schemas.ddl(_EVENT_FIELDS)))
+    """Read activity logs as they arrive. A bad line must not stop a stream, so it is lenient."""
+    return _named_events(_with_damage(arriving_files(spark), path, _EVENT_FIELDS))
+
 
+def split_damaged(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The intact rows, and the ``file_path``, ``line`` and ``reason`` of the others."""
+    damaged = rows.where(F.isnotnull(DAMAGE)).selectExpr(f"{DAMAGE}.*", "'damaged' AS reason")
+    return rows.where(F.isnull(DAMAGE)).drop(DAMAGE), damaged
 
-def read_lines(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
-    """Read every ``.json`` file below a folder unparsed, as its relative path and its lines."""
+
+def read_lines(
+    spark: SparkSession,
+    root: str,
+    *,
+    folder: str = "",
+    names: str = "*.json",
+    streaming: bool = False,
+) -> DataFrame:
+    """Read the files below ``root``, or one ``folder`` of it, as their relative path and lines."""
     reader = arriving_files(spark) if streaming else spark.read
     root_path = urlsplit(Folder(spark, root).location).path
     # The metadata holds a URI, in which a plus sign does not stand for a space.
     full_path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
     return (
-        reader.options(**_EVERY_JSON_FILE)
-        .text(root)
+        reader.options(recursiveFileLookup=True, pathGlobFilter=names)
+        .text(f"{root}/{folder}")
         .select(
             F.regexp_replace(full_path, f"^.*?{re.escape(root_path)}/", "").alias("file_path"),
             F.col("value").alias("line"),
@@ -74,6 +92,21 @@ def read_lines(spark: SparkSession, root: str, *, streaming: bool = False) -> Da
     )
 
 
+def read_ordered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The :func:`read_lines` of a folder, with a ``record_no`` that sorts by file and place."""
+    place = F.struct("file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return read_lines(spark, root).withColumn("record_no", place)
+
+
+def _with_damage(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], columns: schemas.Columns
+) -> DataFrame:
+    reader = reader.options(**_EVERY_JSON_FILE, columnNameOfCorruptRecord=_RAW)
+    rows = reader.json(paths, schema=schemas.ddl({**columns, _RAW: "string"}))
+    damage = F.struct(F.col("_metadata.file_path"), F.col(_RAW).alias("line"))
+    return rows.withColumn(DAMAGE, F.when(F.isnotnull(_RAW), damage)).drop(_RAW)
+
+
 def _named_events(raw: DataFrame) -> DataFrame:
     renamed = {schemas.camel_case(name): name for name in schemas.EVENT}
     return raw.withColumn("file_date", file_date()).withColumnsRenamed(renamed)

@@ -4,7 +4,8 @@ The tables are partitioned by week, and a micro-batch reads and rewrites only th
 can affect.
 """
 
-from datetime import timedelta
+from bisect import bisect, bisect_left
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import HOUR_MS, MINUTE_MS, utc_time, utc_week
 from starloom.music.plays import plays_of
+from starloom.operators.joins import lookup, narrowed_to
 from starloom.operators.rows import require, union_all
-from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch
+from starloom.streaming.runner import MicroBatch, Schedule, for_each_log_batch
 from starloom.tables.loads import add_to_totals, unseen
 from starloom.tables.spec import TableSpec
+from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import cached
+from starloom.workspace import cached, materialize
 
+_LONGEST_SPELL = "longest_spell_days"
 _HOUR = {"hour_start": "timestamp_ntz", "level": "string"}
 
 HOURLY_PLAYS = TableSpec(
@@ -57,13 +61,10 @@ def count_hourly_plays(
     A second table remembers who has been counted in each hour.
     """
     totals, counted = warehouse.table(HOURLY_PLAYS), warehouse.table(HOURLY_LISTENERS)
-    plays = plays_of(events, "ts").select(
-        utc_time("ts", HOUR_MS).alias("hour_start"),
-        "level",
-        "user_id",
-        utc_week("ts").alias("week"),
-        "length",
-    )
+
+    def plays(events: DataFrame) -> DataFrame:
+        hour, week = utc_time("ts", HOUR_MS).alias("hour_start"), utc_week("ts").alias("week")
+        return plays_of(events, "ts").select(hour, "level", "user_id", week, "length")
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_new_to(counted):
@@ -72,7 +73,8 @@ def count_hourly_plays(
             F.count("*").alias("plays"), F.sum("length").alias("total_length")
         )
         with cached(heard):
-            newcomers = unseen(counted, require(heard, "user_id").drop("plays", "total_length"))
+            listeners = require(heard, "user_id").drop("plays", "total_length")
+            newcomers = materialize(unseen(counted, listeners), "newcomers")
             # The totals go first: until the listeners are stored, a replay finds the same ones new.
             if batch.is_new_to(totals):
                 gains = union_all([heard, newcomers.withColumn("listeners", F.lit(1))])
@@ -80,7 +82,7 @@ def count_hourly_plays(
             counted.append(newcomers, marks=batch.marks)
         counted.compact_if_scattered()
 
-    return for_each_batch(plays, schedule, apply)
+    return for_each_log_batch(events, plays, warehouse, schedule, apply)
 
 
 def track_spells(
@@ -92,23 +94,50 @@ def track_spells(
     """
     table = warehouse.table(SPELLS)
     pause_ms = pause_minutes * MINUTE_MS
-    plays = plays_of(events, "user_id", "ts").select("user_id", "ts")
+
+    def plays(events: DataFrame) -> DataFrame:
+        return plays_of(events, "user_id", "ts").select("user_id", "ts")
 
     def apply(batch: MicroBatch) -> None:
-        if not batch.is_new_to(table):
-            return
-        with cached(_stretches(batch.rows, pause_ms)) as stretches:
-            earliest = stretches.agg(F.min("first_play")).first()[0]
-            if earliest is None:
-                return
-            # A spell that ended more than a pause before the batch's first play cannot change.
-            day = (earliest - timedelta(minutes=pause_minutes)).date()
-            first_week = table.partition(day - timedelta(day.weekday()))
-            weeks = {week for week in table.partitions() if week >= first_week}
-            spells = _join_up(union_all([table.read(weeks), stretches]), pause_minutes)
-            table.replace(spells, partitions=weeks, marks=batch.marks)
+        if batch.is_new_to(table):
+            stretches = materialize(_stretches(batch.rows, pause_ms), "stretches")
+            _add_stretches(table, stretches, pause_minutes, batch)
+        table.compact_if_scattered()
+
+    return for_each_log_batch(events, plays, warehouse, schedule, apply)
+
+
+def _add_stretches(
+    table: Table, stretches: DataFrame, pause_minutes: int, batch: MicroBatch
+) -> None:
+    """Only the weeks that lose a stored spell to a longer one are rewritten."""
+    users = stretches.select("user_id").distinct()
+    stored = narrowed_to(
+        table.read(_weeks_near(table, stretches, pause_minutes)), users, ["user_id"]
+    )
+    nearby = lookup(stored, users, ["user_id"], "semi")
+    grown = materialize(_join_up(union_all([nearby, stretches]), pause_minutes), "spells")
+
+    absorbed = grown.select("user_id", F.inline("absorbed"))
+    weeks = table.touched_by(absorbed)
+    longest = grown.agg(F.max(F.date_diff("last_play", "first_play"))).first()[0] or 0
+    marks = {**batch.marks, _LONGEST_SPELL: max(longest, table.mark(_LONGEST_SPELL, 0))}
+    staying = lookup(table.read(weeks), absorbed.select(*SPELLS.key), SPELLS.key, "anti")
+    table.replace(union_all([staying, grown]), partitions=weeks, marks=marks)
+
+
+def _weeks_near(table: Table, stretches: DataFrame, pause_minutes: int) -> set[str]:
+    """The weeks in which a stored spell can end that comes within a pause of the stretches."""
+    days = sorted(day for (day,) in stretches.selectExpr("date(first_play)").distinct().collect())
+    # A stretch is no longer than a pause.
+    margin = timedelta(days=2 * pause_minutes // (24 * 60) + 1)
+    longest = timedelta(days=table.mark(_LONGEST_SPELL, 0))
 
-    return for_each_batch(plays, schedule, apply)
+    def is_near(week: date) -> bool:
+        first, last = week - longest - margin, week + timedelta(days=6) + margin
+        return bisect_left(days, first) < bisect(days, last)
+
+    return {name for name in table.partitions() if is_near(date.fromisoformat(name.split("=")[1]))}
 
 
 def _stretches(plays: DataFrame, pause_ms: int) -> DataFrame:
@@ -128,7 +157,11 @@ def _stretches(plays: DataFrame, pause_ms: int) -> DataFrame:
 
 
 def _join_up(stretches: DataFrame, pause_minutes: int) -> DataFrame:
-    """Merge a user's stretches that overlap or lie within a pause of each other."""
+    """Merge a user's stretches and stored spells that lie within a pause of each other.
+
+    This gives the spells that have a new stretch, each with the stored ones that it ``absorbed``.
+    """
+    stored = F.when(F.isnotnull("end_week"), F.struct("first_play", "end_week"))
     in_time = Window.partitionBy("user_id").orderBy("first_play", "last_play")
     heard_until = F.max("last_play").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.expr(f"INTERVAL {pause_minutes} MINUTES")
@@ -140,6 +173,9 @@ def _join_up(stretches: DataFrame, pause_minutes: int) -> DataFrame:
             F.min("first_play").alias("first_play"),
             F.max("last_play").alias("last_play"),
             F.sum("plays").alias("plays"),
+            F.collect_list(stored).alias("absorbed"),
+            F.expr("any(end_week IS NULL) AS is_new"),
         )
+        .where("is_new")
         .withColumn("end_week", F.trunc("last_play", "week"))
     )

@@ -7,15 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.text import reasons
 from starloom.functions.times import utc_week
 from starloom.music import star
+from starloom.music.matching import CATALOG_IDS, RECORDING, as_played
 from starloom.music.plays import PLAY_PAGE, plays_of
+from starloom.operators.joins import narrowed_to
 from starloom.plans.staging import REJECTED_LOG_LINES
 from starloom.sources.staging import STAGED_EVENT, is_malformed, parse_log_lines
-from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch
+from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch, for_each_log_batch
 from starloom.tables.loads import add_to_totals, append_new_rows
 from starloom.tables.spec import TableSpec
-from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import cached
+from starloom.workspace import cached, materialize
 
 LINE_KINDS = ("malformed", "other_events", "invalid_plays", "valid_plays")
 
@@ -47,16 +48,20 @@ def ingest_songplays(
 ) -> StreamingQuery:
     """Append the plays of arriving logs to songplays, by year and month, loading each file once.
 
-    The join runs on each micro-batch rather than on the stream, so that hot songs can be salted.
+    The join runs on each micro-batch rather than on the stream, so that hot songs can be salted,
+    and so that a small batch shuffles only its own songs of a large catalogue.
     """
     table = warehouse.table(star.MONTHLY_SONGPLAYS)
+    recordings = as_played(catalog).select(*RECORDING, *CATALOG_IDS)
+
+    def plays(events: DataFrame) -> DataFrame:
+        return plays_of(events).select(*star.FACT_INPUTS)
 
     def apply(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            with cached(batch.rows) as plays:
-                table.append(star.monthly_songplays(plays, catalog), marks=batch.marks)
+        heard = narrowed_to(recordings, batch.rows, RECORDING)
+        batch.append_once(table, star.monthly_songplays(batch.rows, heard))
 
-    return for_each_batch(plays_of(events).select(*star.FACT_INPUTS), schedule, apply)
+    return for_each_log_batch(events, plays, warehouse, schedule, apply)
 
 
 def stage_raw_logs(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -66,18 +71,15 @@ def stage_raw_logs(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -
     """
 
     def apply(batch: MicroBatch) -> None:
-        with cached(batch.rows) as classified:
-            counts = classified.groupBy("file_path").agg(
-                F.count("*").alias("line_count"),
-                *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in LINE_KINDS),
-            )
-            for load, spec, rows in (
-                (Table.append, STAGING_PLAYS, classified.where("kind = 'valid_plays'")),
-                (Table.append, REJECTED_LOG_LINES, classified.where("line IS NOT NULL")),
-                (add_to_totals, LOAD_REPORT, counts),
-            ):
-                if batch.is_new_to(table := warehouse.table(spec)):
-                    load(table, rows, marks=batch.marks)
+        classified, table = materialize(batch.rows, "classified"), warehouse.table
+        batch.append_once(table(STAGING_PLAYS), classified.where("kind = 'valid_plays'"))
+        batch.append_once(table(REJECTED_LOG_LINES), classified.where("line IS NOT NULL"))
+        counts = classified.groupBy("file_path").agg(
+            F.count("*").alias("line_count"),
+            *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in LINE_KINDS),
+        )
+        if batch.is_new_to(table(LOAD_REPORT)):
+            add_to_totals(table(LOAD_REPORT), counts, marks=batch.marks)
 
     return for_each_batch(_classified(lines), schedule, apply)
 
@@ -107,7 +109,10 @@ def store_unique_plays(
     A copy has the time of its original, so a batch is compared only with the weeks it touches.
     """
     table = warehouse.table(UNIQUE_PLAYS)
-    plays = star.with_start_time(plays_of(events, "ts")).withColumn("week", utc_week("ts"))
+
+    def plays(events: DataFrame) -> DataFrame:
+        timed = star.with_start_time(plays_of(events, "ts"))
+        return timed.withColumn("week", utc_week("ts")).select(*UNIQUE_PLAYS.columns)
 
     def apply(batch: MicroBatch) -> None:
         # Adding a batch a second time finds nothing new, so no marks are needed.
@@ -115,4 +120,4 @@ def store_unique_plays(
             append_new_rows(table, distinct)
         table.compact_if_scattered()
 
-    return for_each_batch(plays.select(*UNIQUE_PLAYS.columns), schedule, apply)
+    return for_each_log_batch(events, plays, warehouse, schedule, apply)

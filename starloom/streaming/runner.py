@@ -1,12 +1,17 @@
 """Running a stream so that each micro-batch reaches each table exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starloom.music.plays import PLAY_PAGE
+from starloom.plans.staging import REJECTED_LOG_LINES, without_damaged
+from starloom.sources.json_files import DAMAGE
 from starloom.tables.table import Marks, Table
+from starloom.tables.warehouse import Warehouse
 from starloom.workspace import tidy_scratch
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -50,6 +55,12 @@ class MicroBatch:
         """Whether the table has yet to take this batch."""
         return all(table.mark(name, -1) < number for name, number in self.marks.items())
 
+    def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Append rows unless the table has this batch already, and keep its folders few."""
+        if self.is_new_to(table):
+            table.append(rows, marks=self.marks)
+        table.compact_if_scattered()
+
 
 def for_each_batch(
     stream: DataFrame, schedule: Schedule, apply: Callable[[MicroBatch], None]
@@ -62,3 +73,25 @@ def for_each_batch(
         apply(MicroBatch(rows, stream_id or schedule.checkpoint, number))
 
     return schedule.writer(stream).foreachBatch(run).start()
+
+
+def for_each_log_batch(
+    events: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    schedule: Schedule,
+    apply: Callable[[MicroBatch], None],
+) -> StreamingQuery:
+    """A :func:`for_each_batch` over what ``prepare`` makes of a log's plays.
+
+    If the log is read from JSON, its damaged lines go to the warehouse's quarantine first.
+    """
+    if DAMAGE not in events.columns:
+        return for_each_batch(prepare(events), schedule, apply)
+
+    def screen(batch: MicroBatch) -> None:
+        quarantine = partial(batch.append_once, warehouse.table(REJECTED_LOG_LINES))
+        apply(replace(batch, rows=prepare(without_damaged(batch.rows, quarantine))))
+
+    wanted = events.where(f"page = '{PLAY_PAGE}' OR {DAMAGE} IS NOT NULL")
+    return for_each_batch(wanted, schedule, screen)

@@ -10,7 +10,7 @@ from starloom.music import star
 from starloom.music.plays import plays_of
 from starloom.plans.keyed_tables import USERS_BY_SONG, listens_of, rows_for
 from starloom.sources.delivery import record_number
-from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch
+from starloom.streaming.runner import MicroBatch, Schedule, for_each_batch, for_each_log_batch
 from starloom.tables.warehouse import Warehouse
 
 CURRENT_USERS = replace(
@@ -25,10 +25,15 @@ def keep_users_current(
 ) -> StreamingQuery:
     """Keep each user as their latest play, in event time, shows them."""
     table = warehouse.table(CURRENT_USERS)
-    plays = plays_of(events, "user_id", "ts").withColumn("last_play", utc_time("ts"))
-    return for_each_batch(
-        plays.select(*CURRENT_USERS.columns), schedule, lambda batch: table.upsert(batch.rows)
-    )
+
+    def plays(events: DataFrame) -> DataFrame:
+        timed = plays_of(events, "user_id", "ts").withColumn("last_play", utc_time("ts"))
+        return timed.select(*CURRENT_USERS.columns)
+
+    def apply(batch: MicroBatch) -> None:
+        table.upsert(batch.rows)
+
+    return for_each_log_batch(events, plays, warehouse, schedule, apply)
 
 
 def keep_song_listeners_current(

@@ -1,12 +1,14 @@
 """The ways in which a batch goes into a stored table. A load that fails raises."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import from_text, from_text_or_fail
-from starloom.operators.joins import lookup, narrowed_to
+from starloom.operators.joins import MAX_BROADCAST_HASHES, lookup, narrowed_to
 from starloom.operators.ordered import in_order
 from starloom.operators.ranking import first_per_key
 from starloom.operators.rows import union_all
@@ -14,6 +16,8 @@ from starloom.sources.schemas import Columns
 from starloom.tables.table import Marks, Table
 from starloom.workspace import materialize, tidy_scratch
 
+_HIGHEST_KEY = "highest_key"
+
 
 def load(table: Table, rows: DataFrame, *, append_only: bool = False) -> None:
     """Replace the table's content with ``rows``, or add them to it."""
@@ -60,10 +64,25 @@ def unseen(table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """The rows whose key, by default the primary one, the table lacks. Null equals null.
 
     Only the partitions that the rows fall into are read, so the key must decide the partition.
+    Those that only a few late rows fall into are searched for their keys, and not shuffled.
     """
-    key = key or table.spec.key
-    stored = table.read(table.touched_by(rows)).select(*key)
-    return lookup(rows, narrowed_to(stored, rows, key), key, "anti", nulls_match=True)
+    key, columns = key or table.spec.key, table.spec.partition_by
+    if not (columns and table.partitions()):
+        stored = narrowed_to(table.read().select(*key), rows, key)
+        return lookup(rows, stored, key, "anti", nulls_match=True)
+
+    sparse, busy, late_rows, total = [], [], rows, 0
+    for *values, count in sorted(rows.groupBy(*columns).count().collect(), key=itemgetter(-1)):
+        total += count
+        if total <= MAX_BROADCAST_HASHES:
+            sparse.append(table.partition(*values))
+        else:
+            busy.append(table.partition(*values))
+            same = (F.equal_null(name, F.lit(v)) for name, v in zip(columns, values, strict=True))
+            late_rows = late_rows.where(~reduce(and_, same))
+    searched = narrowed_to(table.read(sparse).select(*key), late_rows, key)
+    stored = searched.unionByName(table.read(busy).select(*key))
+    return lookup(rows, stored, key, "anti", nulls_match=True)
 
 
 def insert_unseen(table: Table, rows: DataFrame, order: Sequence[str] | None = None) -> None:
@@ -148,8 +167,8 @@ def with_serial_keys(table: Table, rows: DataFrame, order: Sequence[str]) -> Dat
     return numbered.withColumn(key, F.col(key) + _highest_key(table, 0))
 
 
-def append_with_identity(table: Table, rows: DataFrame) -> None:
-    """Append rows with unique keys above the highest stored, starting at 0.
+def append_with_identity(table: Table, rows: DataFrame) -> DataFrame:
+    """Append rows with unique keys above the highest stored, from 0, and return them as stored.
 
     The keys have gaps, which spares the shuffle that :func:`with_serial_keys` needs.
     """
@@ -158,9 +177,25 @@ def append_with_identity(table: Table, rows: DataFrame) -> None:
         raise ValueError(f"{spec.name} shuffles on write, so a retried task could repeat a key.")
     (key,) = spec.key
     first = _highest_key(table, -1) + 1
-    table.append(rows.withColumn(key, F.monotonically_increasing_id() + first))
+    return append_numbered(table, rows.withColumn(key, F.monotonically_increasing_id() + first))
+
+
+def append_numbered(table: Table, rows: DataFrame, *, marks: Marks | None = None) -> DataFrame:
+    """Append rows with keys above the stored ones, and note the highest, so no load has to scan."""
+
+    def with_highest(written: DataFrame) -> Marks:
+        highest = _highest_in(written, table)
+        return {**(marks or {}), **({} if highest is None else {_HIGHEST_KEY: highest})}
+
+    return table.append(rows, marks=with_highest)
 
 
 def _highest_key(table: Table, if_empty: int) -> int:
-    highest = table.read().agg(F.max(*table.spec.key)).first()[0]
+    highest = table.mark(_HIGHEST_KEY)
+    if highest is None and table.version().folders:
+        highest = _highest_in(table.read(), table)
     return if_empty if highest is None else highest
+
+
+def _highest_in(rows: DataFrame, table: Table) -> int | None:
+    return rows.agg(F.max(*table.spec.key)).first()[0]

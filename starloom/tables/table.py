@@ -14,7 +14,7 @@ Nothing is ever deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -28,10 +28,14 @@ from starloom.sources.schemas import no_rows
 from starloom.tables.spec import TableSpec
 
 Marks = Mapping[str, Any]
+# Marks that depend on the rows of a load, as they were written.
+MarksOf = Callable[[DataFrame], Marks]
 
 WRITE_ID = "write_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_VERSION_FILE = "versions/{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -45,10 +49,10 @@ class Version:
     @classmethod
     def latest_in(cls, folder: Folder) -> "Version":
         """The highest version in a table's folder."""
-        name = folder.last_match("versions/*.json")
-        if not name:
+        number = folder.last_number(_VERSION_FILE)
+        if not number:
             return cls()
-        stored = json.loads(folder.read_text(name))
+        stored = json.loads(folder.read_text(_VERSION_FILE.format(number)))
         return cls(**stored | {"spec": stored["spec"] and TableSpec.from_json(stored["spec"])})
 
     @property
@@ -100,11 +104,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now. Later loads leave the result alone."""
-        return self._rows_of(self._declared_version(), partitions)
+        return self._rows_in(_within(self._declared_version().folders, partitions))
 
-    def append(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
-        """Add rows, aligned by column name."""
-        self.replace(rows, partitions=(), marks=marks)
+    def append(self, rows: DataFrame, *, marks: Marks | MarksOf | None = None) -> DataFrame:
+        """Add rows, aligned by column name, and return them as stored."""
+        return self._exchange(self._declared_version(), [], rows, marks)
 
     def replace(
         self,
@@ -115,25 +119,31 @@ class Table:
     ) -> None:
         """Put rows in the place of the whole table, or of the named partitions only."""
         current = self._declared_version()
-        kept = [
-            folder
-            for folder in current.folders
-            if partitions is not None and _partition_of(folder) not in partitions
-        ]
-        written = f"{WRITE_ID}=w{uuid.uuid4().hex}"
-        self._write(rows, f"{self.data_location}/{written}")
-        folders, marks = kept + self._folders_of(written), {**current.marks, **(marks or {})}
-        self._publish(Version(current.number + 1, self.spec, folders, marks))
+        self._exchange(current, _within(current.folders, partitions), rows, marks)
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite the small files that many appends have left as few large ones."""
         self.replace(self.read(partitions), partitions=partitions)
 
     def compact_if_scattered(self) -> None:
-        """Compact the partitions that appends have spread over more than ``MAX_FOLDERS``."""
-        folders = Counter(map(_partition_of, self.version().folders))
-        if scattered := [name for name, count in folders.items() if count > self.MAX_FOLDERS]:
-            self.compact(scattered)
+        """Merge the smallest folders of each partition that has more than ``MAX_FOLDERS``.
+
+        A folder joins in only once the smaller ones have grown to half its size. So a large folder
+        is not rewritten for small loads, and a row is rewritten only logarithmically often.
+        """
+        current, by_partition, small = self._declared_version(), defaultdict(list), []
+        for folder in current.folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for folders in by_partition.values():
+            if len(folders) > self.MAX_FOLDERS:
+                sized, total = sorted((self._folder.size(f"data/{f}"), f) for f in folders), 0
+                for place, (size, folder) in enumerate(sized):
+                    if place >= 2 and size > 2 * total:
+                        break
+                    small.append(folder)
+                    total += size
+        if small:
+            self._exchange(current, small, self._rows_in(small), None)
 
     def partition(self, *values: Any) -> str:
         """The name of the partition with these values in its columns."""
@@ -164,14 +174,23 @@ class Table:
             raise ValueError(f"{self._folder.location} holds other columns: {current.spec}")
         return current
 
-    def _rows_of(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
-        paths = [
-            f"{self.data_location}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
+    def _exchange(
+        self, current: Version, old: list[str], rows: DataFrame, marks: Marks | MarksOf | None
+    ) -> DataFrame:
+        """Publish ``rows`` in the place of the ``old`` folders."""
+        written = f"{WRITE_ID}=w{uuid.uuid4().hex}"
+        self._write(rows, f"{self.data_location}/{written}")
+        added, leaving = self._folders_of(written), set(old)
+        stored = self._rows_in(added)
+        marks = {**current.marks, **(marks(stored) if callable(marks) else marks or {})}
+        kept = [folder for folder in current.folders if folder not in leaving]
+        self._publish(Version(current.number + 1, self.spec, kept + added, marks))
+        return stored
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.spec.columns)
+        paths = (f"{self.data_location}/{folder}" for folder in folders)
         return self.spec.read_parquet(self.spark, *paths, basePath=self.data_location)
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -182,8 +201,7 @@ class Table:
         return [name.removeprefix("data/") for name in self._folder.matches(pattern)]
 
     def _publish(self, version: Version) -> None:
-        name = f"versions/{version.number:010d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        self._folder.create_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version)))
         if self._on_publish:
             self._on_publish(self)
 
@@ -193,16 +211,16 @@ class KeyedTable(Table):
 
     The keys of a batch are scattered over the whole table, so merging each batch into the files
     would rewrite them all. An upsert therefore only adds the batch, and readers pick each key's
-    newest row; a filter on the key still reaches the files. Every ``MAX_WRITES`` upserts, the
-    table is merged into one sorted set of files.
+    newest row; a filter on the key still reaches the files. Small batches are merged with each
+    other, and with the bulk of the table only once they have grown comparable to it.
     """
 
-    MAX_WRITES = 16
+    MAX_FOLDERS = 16
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The newest row of each key."""
         version = self._declared_version()
-        rows = self._rows_of(version, partitions)
+        rows = self._rows_in(_within(version.folders, partitions))
         return self._newest(rows) if version.writes > 1 else rows
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
@@ -212,10 +230,8 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
         """Insert new keys and replace older rows whole. Repeating a batch changes nothing."""
-        if self.version().writes < self.MAX_WRITES:
-            self.append(rows, marks=marks)
-        else:
-            self.replace(super().read().unionByName(self.spec.conform(rows)), marks=marks)
+        self.append(rows, marks=marks)
+        self.compact_if_scattered()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         """A write holds each key once, so a table of one write needs no picking."""
@@ -225,5 +241,9 @@ class KeyedTable(Table):
         return last_per_key(rows, self.spec.key, self.spec.latest_by)
 
 
+def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
+    return [each for each in folders if partitions is None or _partition_of(each) in partitions]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

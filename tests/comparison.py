@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from starloom.crosscheck import with_shared_relations
-from starloom.sources.datasets import DATASETS, dataset_path
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -24,8 +24,8 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each dataset as a view."""
     connection = duckdb.connect()
-    for name in DATASETS:
-        connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

@@ -80,10 +80,10 @@ def test_upkeep_commands_work_on_any_stored_table(spark, tmp_path, warehouse, ru
         run("count-rows --warehouse @/warehouse")
     run("upsert-load --warehouse @/warehouse --song-path @/song_data --log-path @/log_data")
     run("check-keys --warehouse @/warehouse --gate --save @/report")
-    primary_keys, foreign_keys = 5, 4
+    primary_keys, foreign_keys = 6, 4
     assert spark.read.parquet(f"{tmp_path}/report").count() == primary_keys + foreign_keys
     run("count-rows --warehouse @/warehouse --tables songplays time --gate")
-    with pytest.raises(SystemExit, match="rejected_plays is empty"):
+    with pytest.raises(SystemExit, match="rejected_log_lines is empty"):
         run("count-rows --warehouse @/warehouse --gate")
 
     run("compact --warehouse @/warehouse --table time")
@@ -95,7 +95,18 @@ def test_upkeep_commands_work_on_any_stored_table(spark, tmp_path, warehouse, ru
     database = jdbc.configured_database(spark)
     upkeep.deliver(warehouse, tables=["time", "users"], database=database)
     stored = warehouse.open("time").read().collect()
-    assert_rows(jdbc.read_delivered(spark, database, "time"), stored)
+    assert_rows(jdbc.read_table(spark, database, "time"), stored)
+
+
+def test_database_commands(spark, run, tmp_path):
+    spark.conf.set(jdbc.URL_SETTING, f"jdbc:derby:memory:{tmp_path.name};create=true")
+    try:
+        run("database-create")
+        run("database-load --warehouse @/warehouse --song-path @/song_data --log-path @/log_data")
+        plays = jdbc.read_table(spark, jdbc.configured_database(spark), "songplays")
+    finally:
+        spark.conf.unset(jdbc.URL_SETTING)
+    assert_rows(plays.select("user_id", "song_id"), [(1, "S1"), (2, "S1")])
 
 
 def test_sale_commands(spark, tmp_path, warehouse, run, capsys):

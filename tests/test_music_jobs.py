@@ -1,5 +1,7 @@
 """The song-play jobs, from source files to stored tables."""
 
+import json
+import uuid
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +11,8 @@ from starloom.crosscheck import with_shared_relations
 from starloom.music import star
 from starloom.plans import (
     backfill,
+    database_star,
+    extract,
     keyed_tables,
     lake,
     periodic_star,
@@ -18,7 +22,9 @@ from starloom.plans import (
     warehouse_star,
 )
 from starloom.quality.checks import QualityError
-from starloom.sources.json_files import read_lines
+from starloom.sources import jdbc
+from starloom.sources.json_files import read_lines, read_ordered_lines
+from starloom.sources.staging import EVENT_PATHS
 from starloom.tables.warehouse import Warehouse
 from tests import builders
 from tests.builders import dataset, event, ms, song
@@ -95,6 +101,17 @@ def test_lake_stages_run_apart_and_never_overwrite(spark, tmp_path, song_path, l
     assert len(tables["songplays"].inputFiles()) == 2
 
 
+def test_lake_sets_damaged_lines_aside(spark, tmp_path, song_path, log_path, caplog):
+    # The cut-off line is made up for the test.
+    builders.write_log(Path(log_path), "2018-12-04", ['{"page":"Next', event(ts="12")])
+    paths = {"song_path": song_path, "log_path": log_path, "output": str(tmp_path / "lake")}
+    with pytest.raises(QualityError, match="2018-12-04-events.json"):
+        lake.build_lake(spark, **paths, strict=True)
+    assert lake.build_lake(spark, **paths, stages=["logs"])["songplays"].count() == 6
+    assert spark.read.parquet(f"{tmp_path}/lake/rejected_log_lines").count() == 2
+    assert "2 damaged lines" in caplog.text
+
+
 def test_warehouse_appends_matched_plays_under_unique_ids(spark, warehouse, song_path, log_path):
     # The cut-off line is made up for the test.
     builders.write_log(Path(log_path), "2018-12-04", ['{"page":"Next', event(ts=None)])
@@ -150,6 +167,46 @@ def test_periodic_runs_replace_only_their_own_month(warehouse, song_path, log_pa
     assert_rows(rejected.select("reason"), [("no_user_id",)])
 
 
+def test_periodic_run_stages_by_a_paths_file(tmp_path, warehouse, song_path, log_path):
+    builders.write_log(Path(log_path), "2018-11-29", [event(ts=str(ms(str(LATE))), user_id="5")])
+    paths_file = tmp_path / "paths.json"
+
+    def run(paths: list[str]) -> None:
+        paths_file.write_text(json.dumps({"jsonpaths": paths}))
+        sources = {"song_path": song_path, "log_root": log_path, "paths_file": str(paths_file)}
+        periodic_star.run(warehouse, run_date=date(2018, 11, 9), **sources)
+
+    with pytest.raises(ValueError, match="Expected 18"):
+        run(["$.artist"])
+    for _ in range(2):
+        run([path.replace("$.level", "$['gender']") for path in EVENT_PATHS])
+    facts = warehouse.table(periodic_star.SONGPLAYS).read().where("user_id = 5")
+    assert_rows(facts.select("start_time", "level"), [(LATE, "F")] * 2)
+    assert_rows(
+        warehouse.open("staging_events_rejected").read().select("reason"), [("bad_user_id",)]
+    )
+
+
+def test_database_star_takes_a_batch_whole_or_not_at_all(spark, warehouse, song_path, log_path):
+    database = jdbc.Database(
+        f"jdbc:derby:memory:star_{uuid.uuid4().hex};create=true", connections=2
+    )
+    database_star.create(spark, database=database)
+    database_star.load_songs(database, warehouse, read_ordered_lines(spark, song_path))
+    november, december = (read_ordered_lines(spark, f"{log_path}/2018/{n}") for n in (11, 12))
+    database_star.load_logs(database, warehouse, november)
+
+    with jdbc._transaction(spark, database) as session:
+        session.run('ALTER TABLE "songplays" ADD CHECK ("user_id" = 1)')
+    with pytest.raises(Exception, match="check constraint"):
+        database_star.load_logs(database, warehouse, december)
+    plays = database_star.plays_with_dimensions(spark, database)
+    found = plays.select("song_id", "current_level", "weekday")
+    assert_rows(found, [("S1", "paid", 3), (None, "paid", 6)])
+    assert_rows(jdbc.read_table(spark, database, "users"), [(1, "Ann", "Lee", "F", "paid")])
+    assert warehouse.table(staging.REJECTED_LOG_LINES).read().count() == 1
+
+
 def test_upsert_job_goes_on_after_a_stop_with_its_keys_intact(warehouse, song_path, log_path):
     upsert_star.reset(warehouse)
     with stopped_before_publishing("songplays"):
@@ -180,10 +237,10 @@ def test_upsert_job_goes_on_after_a_stop_with_its_keys_intact(warehouse, song_pa
 def test_backfill_fills_gaps_only(spark, warehouse, tmp_path):
     table = warehouse.table(backfill.PLAY_MATCHES)
     plays = dataset(spark, "activity_log", [event(), event(song="New"), event(song="Never")])
-    backfill.store_plays(table, plays, dataset(spark, "song_catalog", [song()]))
     later = [song(song_id="S0"), song(song_id="S9", title="New", duration="200.25", year="soon")]
     builders.write_json(tmp_path / "later/songs.json", later)
     for _ in range(2):
+        backfill.store_plays(table, plays, dataset(spark, "song_catalog", [song()]))
         backfill.backfill(table, read_lines(spark, str(tmp_path / "later")))
         assert_rows(
             table.read().select("record_no", "song_id", "origin"),
@@ -198,8 +255,10 @@ def test_keyed_tables_answer_their_lookups(spark, tmp_path):
     builders.write_export(tmp_path / "export", "2018-11-01", first_day)
     builders.write_export(tmp_path / "export", "2018-11-02", second_day)
     warehouse = Warehouse(spark, str(tmp_path / "tables"), "lookups")
-    for extract in ("first", "again"):
-        paths = {"export_path": str(tmp_path / "export"), "extract_path": str(tmp_path / extract)}
+    paths = {"export_path": str(tmp_path / "export"), "extract_path": str(tmp_path / "extract")}
+    with stopped_before_publishing("users_by_song"):
+        keyed_tables.run(warehouse, **paths)
+    for _ in range(2):
         keyed_tables.run(warehouse, **paths)
 
     assert_rows(keyed_tables.song_at(warehouse, 139, 3), [("Band", '12" Mix', 1.5)])
@@ -211,8 +270,29 @@ def test_keyed_tables_answer_their_lookups(spark, tmp_path):
         spark.sql("SELECT table_name, reason, user_id FROM lookups.rejected_listens"),
         [(name, "bad_user_id", "?") for name in ("song_by_user_session", "users_by_song")],
     )
-    extract = "".join(part.read_text() for part in (tmp_path / "first").glob("*.csv"))
-    assert extract.startswith('"artist","first_name",') and '"","139","12"" Mix","?"\n' in extract
+    edition = (tmp_path / "extract/editions/0000000003.txt").read_text()
+    text = "".join(part.read_text() for part in (tmp_path / "extract" / edition).glob("*.csv"))
+    assert text.startswith('"artist","firstName",') and '"","139","12"" Mix","?"\n' in text
+
+    spec = keyed_tables.SONG_BY_SESSION_ITEM
+    shape = {"columns": [*spec.key, "artist", "song", "length"], "key": spec.key}
+    elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"))
+    loaded = extract.load_extract(elsewhere, extract_path=paths["extract_path"], table="t", **shape)
+    assert_rows(loaded, warehouse.table(spec).read().select(*loaded.columns).collect())
 
     keyed_tables.drop(warehouse)
     assert spark.catalog.listTables("lookups") == []
+
+
+def test_an_extract_from_elsewhere_is_loaded_in_its_order(tmp_path, warehouse):
+    header = ",".join(extract.EXTRACT)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/b.csv").write_bytes(f'{header}\r\nNew,,,,,1,,,,"a\nb",7\r\n'.encode())
+    older = ['Old,,,,,2,,,,"a\nb",7', "Bad,,,,,1e99,,,,c,7", "Short,,"]
+    (tmp_path / "in/a.csv").write_text("\n".join([header, *older]))
+    shape = {"columns": ["user_id", "song", "artist", "length"], "key": ["user_id", "song"]}
+    for _ in range(2):
+        rows = extract.load_extract(warehouse, extract_path=f"{tmp_path}/in", table="t", **shape)
+    assert_rows(rows, [(7, "a\nb", "New", 1.0)])
+    rejected = warehouse.table(extract.REJECTED_RECORDS).read().select("artist", "reason")
+    assert_rows(rejected, [("Bad", "bad_length"), ("Short", "wrong_number_of_fields")])

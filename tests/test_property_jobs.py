@@ -149,6 +149,34 @@ def test_warehouse_holds_its_constraints_also_after_a_stop(warehouse, sale_files
         run()
 
 
+def test_sales_with_mixed_line_ends_are_all_cleaned(spark, tmp_path):
+    lines = (
+        ",".join(sale(str(n)).get(name, "") for name in schemas.PRICE_PAID) for n in range(100)
+    )
+    text = "".join(line + ("\n" if n < 50 else "\r\n") for n, line in enumerate(lines))
+    (tmp_path / "sales.csv").write_bytes(text.encode())
+    headers = builders.write_dictionary(tmp_path / "headers.tsv")
+    path = str(tmp_path / "sales.csv")
+    tables = property_files.clean_price_paid(spark, input_path=path, headers_path=headers)
+    assert tables["sale"].count() == 100
+
+
+def test_a_late_release_gives_the_table_of_the_right_order(spark, warehouse):
+    june, july = date(2020, 6, 1), date(2020, 7, 1)
+    records = [sale(name, release_date=june, price="6") for name in ("new", "changed", "deleted")]
+    records.append(sale("changed", release_date=july, record_status="C", price="7"))
+    records.append(sale("deleted", release_date=july, record_status="D"))
+    changes = dataset(spark, "price_paid_monthly", records)
+    refresh.load_complete_file(warehouse, dataset(spark, "price_paid", []))
+    refresh.apply_releases(warehouse, changes.where(changes.release_date == july))
+
+    with pytest.raises(ValueError, match="2020-06-01 is late"):
+        refresh.apply_releases(warehouse, changes.where(changes.release_date == june))
+    assert refresh.apply_releases(warehouse, changes) == [june]
+    sales = refresh.current_sales(warehouse).select(schemas.SALE_ID, "price")
+    assert_rows(sales, [("{new}", 6), ("{changed}", 7)])
+
+
 def test_releases_apply_once_each_and_survive_a_stop(spark, warehouse):
     june, july, august = (date(2020, month, 1) for month in (6, 7, 8))
     changes = dataset(

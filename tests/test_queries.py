@@ -11,14 +11,31 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+JOIN_HEAVY = [
+    "fact_songplays",
+    "songplays_backfill",
+    "top_songs",
+    "artists_heard_together",
+    "artist_identity_groups",
+    "price_change_by_district",
+    "sale_locations",
+    "monthly_sales_refresh",
+]
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_with_a_scalable_plan(spark, awkward_dir, name):
+
+@pytest.mark.parametrize(
+    ("name", "broadcast_limit"),
+    [(name, "10m") for name in WITH_SQL] + [(name, "-1") for name in JOIN_HEAVY],
+)
+def test_query_matches_its_sql_with_scalable_plans(
+    spark, awkward_dir, settings, written_plans, name, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     result = QUERIES[name](spark, awkward_dir)
     assert_matches_sql(result, expected_sql(QUERIES[name]), awkward_dir)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    plans = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

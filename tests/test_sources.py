@@ -4,10 +4,13 @@ import itertools
 import logging
 import uuid
 from datetime import date
+from functools import partial
 
 import pytest
 
 from starloom.sources import csv_files, jdbc, json_files, schemas, staging
+from starloom.sources.filesystem import Folder
+from starloom.workspace import materialize
 from tests import builders
 from tests.awkward_data import TEXTS
 from tests.builders import event, frame, song
@@ -32,13 +35,21 @@ def test_events_know_the_day_of_their_file(spark, tmp_path):
     assert_rows(found, [(date(2018, 12, 24), "", 139)])
 
 
-def test_damaged_json_is_null_or_fails_if_strict(spark, tmp_path):
+def test_the_day_may_be_in_the_name_of_the_folder(spark, tmp_path):
+    builders.write_json(tmp_path / "day=2018-12-24/part-0.json", [{"page": "Home"}])
+    events = json_files.read_events(spark, str(tmp_path))
+    assert_rows(events.select("file_date"), [(date(2018, 12, 24),)])
+
+
+def test_damaged_json_fails_or_is_set_apart(spark, tmp_path):
     # The cut-off line is made up for the test.
-    builders.write_log(tmp_path, "2018-11-01", [event(ts="pending"), '{"page":"Next'])
-    lenient = json_files.read_events(spark, str(tmp_path))
-    assert_rows(lenient.select("page", "ts"), [("NextSong", None), (None, None)])
+    builders.write_log(tmp_path, "2018-11-01", [event(), '{"ts":"12"}', '{"page":"Next'])
+    lenient = json_files.read_events(spark, str(tmp_path), strict=False)
+    intact, damaged = json_files.split_damaged(materialize(lenient, "events"))
+    assert_rows(intact.select("page"), [("NextSong",)])
+    assert_rows(damaged.select("line"), [('{"ts":"12"}',), ('{"page":"Next',)])
     with pytest.raises(Exception, match="2018-11-01-events.json"):
-        json_files.read_events(spark, str(tmp_path), strict=True).collect()
+        json_files.read_events(spark, str(tmp_path)).collect()
 
 
 def test_lines_have_paths_relative_to_their_root(spark, tmp_path):
@@ -68,6 +79,30 @@ def test_staging_follows_json_paths_and_explains_rejections(spark):
         staging.parse_lines(lines, columns, ["$.N"])
 
 
+def test_numbers_in_text_columns_stay_as_they_were_written(spark):
+    kept = ["1.50", "1e3", "-0", "12345678901234567890.123", "1E+999", '[1.50,null,{"n":"2"}]']
+    expected = {
+        **{text: text for text in kept}, "null": None, '"null"': "null", r'"\" 1.0"': '" 1.0'
+    }
+    texts = [f'{{"a": {value}, "b": [{value}]}}' for value in expected]
+    lines = frame(spark, "line string", zip(texts))
+    parsed = staging.parse_lines(lines, {"a": "string", "b": "string"}, ["$.a", '$["b"][0]'])
+    assert_rows(parsed.select("a", "b", "reason"), [(v, v, None) for v in expected.values()])
+
+    # The broken lines are made up for the test.
+    broken = frame(spark, "line string", zip(['{"a":01}', '{"a":1.}', "{1:2}", '{"a":nullnull}']))
+    assert staging.parse_lines(broken, {"a": "string"}).where("reason IS NULL").isEmpty()
+
+
+def test_a_path_gives_null_at_a_parent_of_the_wrong_kind(spark):
+    texts = ['{"c":[{"p":1}],"f":{"0":1}}', r'{"c":"{\"p\":1}","f":"[1]"}', '{"c":{"x":{"p":1}}}']
+    lines = frame(spark, "line string", zip(texts))
+    parsed = staging.parse_lines(lines, {"p": "int", "f": "string"}, ["$.c.p", "$.f[0]"])
+    assert_rows(parsed.drop("line"), [(None, None, None)] * 3)
+    with pytest.raises(ValueError, match="Not a JSON path"):
+        staging.parse_lines(lines, {"p": "int"}, ["$.c[p"])
+
+
 def test_staging_parses_each_line_once(spark, tmp_path):
     builders.write_log(tmp_path, "2018-11-01", [event()])
     parsed = staging.parse_log_lines(json_files.read_lines(spark, str(tmp_path)))
@@ -92,23 +127,56 @@ def test_written_csv_keeps_every_value(spark, tmp_path, quoted):
     assert_rows(csv_files.read_written_csv(spark, path, columns, header=quoted), expected)
 
 
-@pytest.mark.parametrize(("title", "is_split"), [('12" Mix', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_hold_line_breaks(
-    spark, tmp_path, settings, monkeypatch, title, is_split
-):
-    monkeypatch.setattr(csv_files, "MAX_TASK_BYTES", 2000)
-    settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    titles = [f"{title} {number}" for number in range(200)]
-    builders.write_export(tmp_path, "2018-11-01", [event(song=each) for each in titles])
-    export = csv_files.read_event_export(spark, str(tmp_path))
-    assert (export.rdd.getNumPartitions() > 1) == is_split
-    assert [row.song for row in export.orderBy("record_no").collect()] == titles
+@pytest.mark.parametrize("line_breaks", [False, True])
+@pytest.mark.parametrize("ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_mixed_line_ends_and_blank_lines_lose_and_add_no_record(spark, tmp_path, ends, line_breaks):
+    lasts = {"x": "x", '"y"': "y", "": None, '""': None, "z ": "z "}
+    lines = [f"{n},{last}" for n in range(20) for last in lasts]
+    halves = (end.join([*half, "  ", "", ""]) for end, half in zip(ends, (lines[:50], lines[50:])))
+    (tmp_path / "a.csv").write_bytes("".join(halves).encode())
+    rows = csv_files.read_csv(spark, str(tmp_path), ["n", "last"], line_breaks=line_breaks)
+    assert_rows(rows, [(str(n), last) for n in range(20) for last in lasts.values()])
+
+
+def test_a_file_with_stray_quotes_is_split_among_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    (tmp_path / "a.csv").write_text("".join(f'12" Mix,{n}\n' for n in range(200)))
+    rows = csv_files.read_csv(spark, str(tmp_path), ["title", "n"])
+    assert rows.rdd.getNumPartitions() > 1
+    assert_rows(rows, [('12" Mix', str(n)) for n in range(200)])
+
+
+def test_line_breaks_survive_if_announced_and_fail_the_job_if_not(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'12" Mix,"two\nlines",7" Edit\r\na,"b\r\n","c\r"\r\n')
+    read = partial(csv_files.read_csv, spark, str(tmp_path), ["a", "b", "c"])
+    assert_rows(
+        read(line_breaks=True), [('12" Mix', "two\nlines", '7" Edit'), ("a", "b\r\n", "c\r")]
+    )
+    with pytest.raises(Exception, match="Wrong number of CSV fields"):
+        read().where("c = 'x'").count()
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_records_with_too_few_or_too_many_fields_are_marked(spark, tmp_path, line_breaks):
+    fitting, damaged = ["a,", 'a,",",c'], ["a", '"a,b"', "a,b,c,d", "a,b,c,d,"]
+    (tmp_path / "a.csv").write_text("\n".join(fitting + damaged))
+    records = csv_files.read_records(
+        spark, str(tmp_path), ["a", "b"], optional=["c"], line_breaks=line_breaks
+    )
+    assert [row.damaged_record for row in records.collect()] == [None, None, *damaged]
+
+
+def test_the_last_numbered_file_is_found_without_a_listing(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(10):
+        assert folder.last_number("{}.txt") == number
+        folder.create_text(f"{number + 1}.txt", "")
 
 
 def test_export_files_lose_their_headers_and_keep_their_order(spark, tmp_path):
     builders.write_export(tmp_path, "2018-11-02", [event(song='b "2"'), event(song="c,\n3")])
     builders.write_export(tmp_path, "2018-11-01", [event(song=" a\\")])
-    export = csv_files.read_event_export(spark, str(tmp_path))
+    export = csv_files.read_event_export(spark, str(tmp_path), line_breaks=True)
     rows = sorted(export.select("file_date", "record_no", "song", "user_id").collect())
     assert [row[2:] for row in rows] == [(" a\\", "1"), ('b "2"', "1"), ("c,\n3", "1")]
 
@@ -134,8 +202,8 @@ def test_delivery_replaces_the_content_and_logs_no_secret(spark, database, caplo
     rows.append((None, None, None, None))
     with caplog.at_level(logging.INFO, "starloom"):
         for content in ([(99, "old", None, False)], rows):
-            jdbc.deliver(frame(spark, columns, content), database, "things", ["id"])
-    assert_rows(jdbc.read_delivered(spark, database, "things"), rows)
+            jdbc.deliver(database, jdbc.Load("things", frame(spark, columns, content)))
+    assert_rows(jdbc.read_table(spark, database, "things", split_by="id"), rows)
     assert "Delivered" in caplog.text and "secret" not in caplog.text + repr(database)
 
 
@@ -143,13 +211,33 @@ def test_a_failed_delivery_shows_no_secret(spark):
     # The password is made up for the test.
     absent = jdbc.Database("jdbc:derby:memory:absent;password=made-up-secret")
     with pytest.raises(Exception, match="not found") as failure:
-        jdbc.deliver(spark.range(1), absent, "things", ["id"])
+        jdbc.deliver(absent, jdbc.Load("things", spark.range(1)))
     assert "made-up-secret" not in str(failure.value)
 
 
 def test_delivery_with_a_wrong_count_is_not_published(spark, database, monkeypatch):
-    jdbc.deliver(spark.range(1), database, "things", ["id"])
-    monkeypatch.setattr(jdbc, "_count", lambda connection, table: 4)
+    jdbc.deliver(database, jdbc.Load("things", spark.range(1)))
+    monkeypatch.setattr(jdbc, "_count", lambda *_: 4)
     with pytest.raises(RuntimeError, match="attempts"):
-        jdbc.deliver(spark.range(2), database, "things", ["id"])
-    assert_rows(jdbc.read_delivered(spark, database, "things"), [(0,)])
+        jdbc.deliver(database, jdbc.Load("things", spark.range(2)))
+    assert_rows(jdbc.read_table(spark, database, "things", split_by="id"), [(0,)])
+
+
+def test_an_existing_table_keeps_its_columns_and_its_key(spark, database):
+    with jdbc._transaction(spark, database) as session:
+        session.run("CREATE TABLE users (level VARCHAR(9), id VARCHAR(9) PRIMARY KEY, age INT)")
+
+    def deliver(mode: str, *rows: tuple, **options) -> None:
+        batch = frame(spark, "id string, age int, level string", rows)
+        jdbc.deliver(database, jdbc.Load("users", batch, mode, **options))
+
+    deliver("replace", ("a", 1, "free"))
+    deliver("append", ("b", 2, None))
+    deliver("merge", ("a", 9, "paid"), ("c", 3, "free"), key=["id"], update=["level"])
+    with pytest.raises(Exception, match="duplicate key"):
+        deliver("append", ("d", 4, None), ("a", 5, None))
+    stored = jdbc.read_table(spark, database, "users")
+    assert_rows(stored, [("paid", "a", 1), (None, "b", 2), ("free", "c", 3)])
+    with jdbc._transaction(spark, database) as session:
+        tables = session.first_row("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'")
+    assert tables == ["1"]

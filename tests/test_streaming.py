@@ -37,7 +37,7 @@ def run_in_pieces(spark, awkward_dir, tmp_path, warehouse, schedule, monkeypatch
     The limits are lowered so that the tables are also compacted along the way.
     """
     monkeypatch.setattr(Table, "MAX_FOLDERS", 2)
-    monkeypatch.setattr(KeyedTable, "MAX_WRITES", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 2)
 
     def run(job: Callable, name: str, stop_at: str) -> None:
         rows = pq.read_table(dataset_path(awkward_dir, name))
@@ -114,11 +114,13 @@ def test_each_log_file_is_ingested_once(spark, tmp_path, warehouse, schedule):
     builders.write_log(logs, "2018-12-01", [event(song="Late")])
     # A file that was copied in late may keep a timestamp from long ago.
     os.utime(logs / "2018/12/2018-12-01-events.json", (10**9, 10**9))
-    builders.write_log(logs, "2018-12-02", [event(song="Undated", ts=None)])
+    # The cut-off line is made up for the test.
+    builders.write_log(logs, "2018-12-02", [event(song="Undated", ts=None), '{"page":"Next'])
     for stop in (stopped_before_publishing, stopped_after_publishing):
         with stop("songplays"):
             ingest_new_files()
     assert_rows(ingest_new_files(), [("S1", 11), ("S1", 11), (None, 11), (None, None)])
+    assert_rows(warehouse.table(REJECTED_LOG_LINES).read().select("line"), [('{"page":"Next',)])
 
 
 def test_a_late_play_joins_two_spells_across_a_week(spark, tmp_path, warehouse, schedule):
@@ -137,6 +139,18 @@ def test_a_late_play_joins_two_spells_across_a_week(spark, tmp_path, warehouse,
         [(start, start + 2 * pause, 3), (just_too_late, just_too_late, 1)],
     )
 
+    files = set(warehouse.table(activity.SPELLS).read().inputFiles())
+    assert files < set(arrive("2018-12-21", datetime(1970, 1, 1)).inputFiles())
+
+
+def test_a_late_play_finds_a_spell_that_ends_weeks_later(spark, tmp_path, warehouse, schedule):
+    start, step = ms("2018-11-01 00:00"), 20 * 60_000
+    for day, steps in (("2018-11-30", range(1600)), ("2018-12-01", [1])):
+        builders.write_log(tmp_path / "logs", day, [event(ts=start + n * step) for n in steps])
+        events = stream_events(spark, str(tmp_path / "logs"))
+        activity.track_spells(events, warehouse, schedule).awaitTermination()
+    assert_rows(warehouse.table(activity.SPELLS).read().select("plays"), [(1601,)])
+
 
 def test_an_older_file_never_overwrites_a_newer_one(spark, tmp_path, warehouse, schedule):
     def arrive(day: str, *events: dict) -> None:

@@ -153,7 +153,7 @@ def test_identity_keys_stay_unique_over_loads(warehouse, batch):
 
 
 def test_keyed_table_shows_the_newest_row_before_and_after_merging(warehouse, batch, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_WRITES", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 2)
     table = warehouse.table(NEWEST)
     table.upsert(batch((1, "Ann", "free"), (1, None, "paid"), start=10))
     table.upsert(batch((1, "Old", "free"), (2, "Bo", "free")))
@@ -165,6 +165,30 @@ def test_keyed_table_shows_the_newest_row_before_and_after_merging(warehouse, ba
     assert_rows(table.read(), [(1, None, "paid", 11), (2, "Bo", "paid", 20)])
 
 
+def test_small_upserts_leave_the_bulk_alone_and_the_folders_few(
+    spark, warehouse, batch, monkeypatch
+):
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 3)
+    table = warehouse.table(NEWEST)
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) name", "'' level", "0 seq"))
+    (bulk,) = table.version().folders
+    for number in range(1, 7):
+        table.upsert(batch((1, "Ann", "paid"), start=number))
+        assert bulk in table.version().folders and len(table.version().folders) <= 3
+    assert_rows(table.read().where("id = 1"), [(1, "Ann", "paid", 6)])
+
+
+def test_late_rows_are_looked_up_apart_from_a_large_batch(warehouse, batch, settings, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_BROADCAST_HASHES", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = warehouse.table(BY_LEVEL)
+    table.append(batch((1, "", "late"), (2, "", "late"), (3, "", None)))
+    rows = batch((1, "", "late"), (7, "", "late"), (3, "", None), (8, "", None), (9, "", None))
+    new = loads.unseen(table, rows).select("id")
+    assert_rows(new, [(7,), (8,), (9,)])
+    assert "_wanted" in executed_plan(new)
+
+
 def test_sql_load_uses_private_names_and_raises(spark, warehouse, batch):
     table, inputs = warehouse.table(PEOPLE), {"staged": batch((1, "Ann", "free"))}
     query = "WITH named AS (SELECT id, '{' || name || '}' AS name, level FROM staged) TABLE named;"
