@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold many of the rows."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -15,6 +16,8 @@ BLOCK_PAIR = ("_left_block", "_right_block")
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_HASHES = 1_000_000
 _SAMPLED_SHARE = 0.01
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def lookup(
@@ -62,14 +65,13 @@ def salted_lookup(
     if _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
 
-    salts, key_hash = _shuffle_partitions(facts), _key_hash(facts, keys)
-    sample = (facts if keys_like is None else keys_like).sample(_SAMPLED_SHARE, seed=0)
-    support = max(1 / (2 * salts), 1 / MAX_HOT_KEYS)
-    hot = sample.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).first()[0]
-    if not hot:
+    key_hash = _key_hash(facts, keys)
+    salts = _salts_of_hot_keys(facts if keys_like is None else keys_like, key_hash)
+    if not salts:
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
 
-    key_salts = f"IF({key_hash} IN ({', '.join(map(str, hot))}), {salts}, 1)"
+    by_hash = ", ".join(f"{hot}L, {count}" for hot, count in salts.items())
+    key_salts = f"IF({key_hash} IN ({', '.join(map(str, salts))}), map({by_hash})[{key_hash}], 1)"
     draw = f"hash({', '.join(salt_by)})" if salt_by else "spark_partition_id()"
     facts = facts.selectExpr("*", f"pmod({draw}, {key_salts}) AS _salt")
     dimension = dimension.selectExpr("*", f"explode(sequence(0, {key_salts} - 1)) AS _salt")
@@ -144,6 +146,18 @@ def in_block_pairs(
     return [spread(left, *BLOCK_PAIR), spread(right, *reversed(BLOCK_PAIR))]
 
 
+def _salts_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The hashes of the keys that fill half a task or more, with salts in proportion to each."""
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key_hash} AS key")
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    task_rows = counts.pop(None, 0) / _shuffle_partitions(rows)
+    return {
+        key: math.ceil(_SALTS_PER_TASK * count / task_rows)
+        for key, count in counts.items()
+        if count >= max(task_rows / 2, 2)
+    }
+
+
 def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a hash of the keys that is the same on both sides, even where their types differ."""
     types = dict(typed_like.dtypes)
