@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,26 +39,29 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "starloom",
+    description: str = "Dimensional ETL on Spark.",
+    jobs: Mapping[str, Callable] = COMMANDS,
+    queries: Mapping[str, Callable] = QUERIES,
+) -> argparse.ArgumentParser:
     """A parser with one command per job, and one below ``query`` per query."""
-    parser = argparse.ArgumentParser(prog="starloom", description="Dimensional ETL on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, command in COMMANDS.items():
-        _add_command(commands, name, command)
+    for name, job in jobs.items():
+        _add_command(commands, name, job)
 
     summary = "Run a query on a data folder."
-    queries = commands.add_parser("query", help=summary).add_subparsers(
-        metavar="NAME", required=True
-    )
-    for name, query in QUERIES.items():
-        _add_command(queries, name, query)
+    names = commands.add_parser("query", help=summary).add_subparsers(metavar="NAME", required=True)
+    for name, query in queries.items():
+        _add_command(names, name, query)
     return parser
 
 
 @tidy_scratch()
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. Any failure gives a non-zero exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
 

@@ -143,9 +143,11 @@ def bulk_load(
     sources: Sequence[str],
     file_format: str = "parquet",
     strict: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Append each TABLE=LOCATION to its table, and show the control totals."""
-    return staging.bulk_load(warehouse, _pairs(sources), file_format, strict=strict)
+    options = {"strict": strict, "line_breaks": line_breaks}
+    return staging.bulk_load(warehouse, _pairs(sources), file_format, **options)
 
 
 def sql_load(

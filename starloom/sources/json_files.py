@@ -64,7 +64,10 @@ def stream_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_damaged(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The intact rows, and the ``file_path``, ``line`` and ``reason`` of the others."""
+    """The intact rows, and the ``file_path``, ``line`` and ``reason`` of the others.
+
+    Store ``rows`` first: Spark judges a line only by the fields that a query reads.
+    """
     damaged = rows.where(F.isnotnull(DAMAGE)).selectExpr(f"{DAMAGE}.*", "'damaged' AS reason")
     return rows.where(F.isnull(DAMAGE)).drop(DAMAGE), damaged
 

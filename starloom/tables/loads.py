@@ -181,19 +181,23 @@ def append_with_identity(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def append_numbered(table: Table, rows: DataFrame, *, marks: Marks | None = None) -> DataFrame:
-    """Append rows with keys above the stored ones, and note the highest, so no load has to scan."""
+    """Append rows with keys above the stored ones, and note the highest, to spare the next a scan.
+
+    The note names its version of the table, so any other kind of load makes it void.
+    """
+    version = table.version().number + 1
 
     def with_highest(written: DataFrame) -> Marks:
-        highest = _highest_in(written, table)
-        return {**(marks or {}), **({} if highest is None else {_HIGHEST_KEY: highest})}
+        return {**(marks or {}), _HIGHEST_KEY: [version, _highest_in(written, table)]}
 
     return table.append(rows, marks=with_highest)
 
 
 def _highest_key(table: Table, if_empty: int) -> int:
-    highest = table.mark(_HIGHEST_KEY)
-    if highest is None and table.version().folders:
-        highest = _highest_in(table.read(), table)
+    current = table.version()
+    version, highest = current.marks.get(_HIGHEST_KEY, (None, None))
+    if version != current.number or highest is None:
+        highest = _highest_in(table.read(), table) if current.folders else None
     return if_empty if highest is None else highest
 
 
