@@ -111,6 +111,7 @@ def _identity() -> Column:
 
 
 def _with_first_of_group(rows: DataFrame, rule: NearCopies) -> DataFrame:
+    """Each row's key, id and ``n_shingles``, and the identity of the ``first`` in its group."""
     texts = rows.select(*KEY, "doc_id", "text")
     with storing_only(rows.sparkSession, "near-copies") as keep:
         sketches = stored(map_batches(texts, _sketch, _SKETCHES, rule=rule), "sketches")
@@ -242,6 +243,7 @@ def _links(cells: DataFrame, rule: NearCopies) -> DataFrame:
 
 
 def _spanning_links(nodes: pa.Table, rule: NearCopies) -> Iterator[tuple[int, int]]:
+    """Look each node up in the lists of those before it, and then post it there itself."""
     sides, components = nodes["side"].to_numpy(), nodes["component"].to_numpy().copy()
     signatures = pc.list_flatten(nodes["signature"]).to_numpy().reshape(len(nodes), -1)
     sets = _FullSets(nodes["text"], rule)
@@ -294,6 +296,5 @@ class _FullSets:
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(nodes, components, ["node"]).withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    linked = lookup(nodes, components, ["node"])
+    return linked.withColumn("component", F.coalesce("component", "node"))
