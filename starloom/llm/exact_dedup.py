@@ -99,13 +99,17 @@ class DigestIndex:
             F.min(F.struct(-F.col("length"), *KEY, "row_no", "doc_id")).alias("best"),
             F.count("*").alias("group_size"),
         )
+        # Stored, so that the optimizer cannot move the anti-join below the aggregation.
+        groups = stored(groups, "groups")
         self._append(self.unseen(groups).select("digest", "best.doc_id", F.lit(delivery)))
 
         entered_now = (F.col("delivery") == delivery) & F.expr("keep_id <=> best.doc_id")
         verdicts = self._merge_join(groups, "inner").select(
-            "digest", "keep_id", "group_size", F.when(entered_now, F.col("best.row_no")).alias("row")
+            "digest", "keep_id", "group_size", F.when(
+                entered_now, F.col("best.row_no")
+            ).alias("row")
         )
-        judged = salted_lookup(digests, verdicts, ["digest"], "inner")
+        judged = salted_lookup(digests, verdicts, ["digest"], "inner", salt_by=["row_no"])
         return judged.withColumn("kept", F.col("row_no").eqNullSafe(F.col("row")))
 
     def _merge_join(self, rows: DataFrame, how: str) -> DataFrame:
