@@ -197,11 +197,12 @@ def _pieces(
         ["draw", *KEY, "row_no"],
     )
     touched = f"sequence(start div {block_words}, (start + size - 1) div {block_words})"
+    # The blocks grow with the corpus, but compress so well that Spark would broadcast them.
     parts = (
         laid_out.selectExpr("*", f"explode(sequence(0, {max_repeats - 1})) AS repeat")
         .selectExpr("*", "offset + repeat * source_size AS start")
         .selectExpr("*", f"explode({touched}) AS block")
-        .join(blocks, ["origin", "block"])
+        .join(blocks.hint("merge"), ["origin", "block"])
         .selectExpr("*", f"block * {block_words} - start AS cut")
     )
     first, end = F.greatest("cut", F.lit(0)), F.least(F.col("cut") + block_words, "size")
