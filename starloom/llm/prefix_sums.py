@@ -17,5 +17,6 @@ def with_sum_before(
     totals = rows.groupBy(*cell).agg(F.sum(value).alias("total"))
     base = F.sum("total").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("total")
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    based = rows.join(totals.select(*cell, base.alias("base")), cell)
+    # Spark takes generated rows for as few as those they came from, and would broadcast them.
+    based = rows.hint("merge").join(totals.select(*cell, base.alias("base")), cell)
     return based.withColumn(name, F.col("base") + F.sum(value).over(so_far) - value).drop("base")
