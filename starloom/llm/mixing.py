@@ -9,12 +9,13 @@ has a whole number of blocks from each source, and every prefix of the mix is in
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import KEY, keyed, one_row_each, stored, with_results, word_count
 from starloom.llm.prefix_sums import with_sum_before
 from starloom.operators.joins import salted_lookup
+from starloom.operators.ordered import in_order
 from starloom.operators.rows import count_out
 
 MAX_BLOCK_WORDS = 1024
@@ -102,7 +103,7 @@ def mix_sources(
     )
     sizes = stored(sizes, "sizes")
     weights = weights.groupBy(origin).agg(F.sum("weight").cast("double").alias("weight"))
-    targets = stored(_capped_targets(sizes, weights, budget_share, max_repeats), "targets")
+    targets = _capped_targets(sizes, weights, budget_share, max_repeats)
 
     wanted = targets.where("target > 0")
     words, sources = wanted.agg(F.coalesce(F.sum("target"), F.lit(0)), F.count("*")).first()
@@ -119,37 +120,39 @@ def mix_sources(
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Weights that go through ``cycle`` again and again, for the sources in order, null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in cycle])[rank % len(cycle)]
-    return keyed(docs, source="source").select("source").distinct().withColumn("weight", weight)
+    sources = stored(keyed(docs, source="source").select("source").distinct(), "sources")
+    ordered = in_order(sources.withColumn("unnamed", F.isnull("source")), [], ["unnamed", "source"])
+    weight = F.lit([float(value) for value in cycle])[(F.col("rank") - 1) % len(cycle)]
+    return ordered.with_row_number("rank").rows().select("source", weight.alias("weight"))
 
 
 def _capped_targets(
     sizes: DataFrame, weights: DataFrame, budget_share: float, max_repeats: int
 ) -> DataFrame:
-    """Fill the sources like vessels. The windows see one row per source.
+    """Fill the sources like vessels. No task needs all of them, so there may be any number.
 
     In the order in which they fill up, each source gives the level at which the budget would be
     spent if just those before it were full. The highest of these levels is the true one.
     """
     sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weighted = sources.join(weights.where("weight > 0"), "origin", "left").fillna({"weight": 0})
+    weighted = stored(weighted, "weighted")
+    all_words, all_weight = weighted.agg(F.sum("source_size"), F.sum("weight")).fillna(0).first()
+
     weight = F.col("weight")
     capacity = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
-
-    order = Window.orderBy(F.try_divide(capacity, weight), "origin")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def rest(total: Column, value: Column) -> Column:
-        return total - F.coalesce(F.sum(value).over(before), F.lit(0))
-
-    words = rest(budget_share * F.sum("source_size").over(everything), capacity)
-    level = F.try_divide(words, rest(F.sum(weight).over(everything), weight))
-    target = F.least(capacity, F.max("level").over(everything) * weight)
-    return weighted.withColumn("level", level).select(
-        "origin", "source_size", target.alias("target")
+    vessels = weighted.withColumn("full_at", F.try_divide(capacity, weight))
+    filling = (
+        in_order(vessels, [], ["full_at", "origin"])
+        .with_running_total("capacity_through", capacity)
+        .with_running_total("weight_through", weight)
+        .rows()
     )
+    words_left = budget_share * all_words - (F.col("capacity_through") - capacity)
+    weight_left = all_weight - (F.col("weight_through") - weight)
+    level = filling.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
+    target = F.least(capacity, level * weight).alias("target")
+    return weighted.select("origin", "source_size", target)
 
 
 def _apportion(

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from starloom.llm.mixing import cycling_weights, mix_sources
+from starloom.operators.ordered import PIECE_ROWS
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.texts import COLUMNS, ODD_ROWS, assert_extras_survive
@@ -48,6 +49,26 @@ def test_the_seed_alone_decides_which_documents_are_taken(docs):
     assert taken(docs.repartition(5), 1) == taken(docs, 1) != taken(docs, 2)
 
 
+def test_weights_and_targets_hold_for_sources_that_span_several_tasks(spark):
+    sizes = [1 if n % 5 else 40 for n in range(3 * PIECE_ROWS)]
+    docs = spark.range(len(sizes)).selectExpr(
+        "id AS doc_id", "repeat('w ', IF(id % 5 = 0, 40, 1)) AS text", "lpad(id, 6, '0') AS source"
+    )
+    usage = mix_sources(docs, cycling_weights(docs), block_words=10).usage()
+
+    # Each source of one word is taken three times, and the others share the rest by weight.
+    weights = [n % 3 + 1 if size > 1 else 0 for n, size in enumerate(sizes)]
+    level = (sum(sizes) - 3 * sizes.count(1)) / sum(weights)
+    targets = [row.target for row in sorted(usage.select("doc_id", "target").collect())]
+    assert targets == pytest.approx([level * weight or 3 for weight in weights])
+
+
+def test_without_any_weight_nothing_is_taken(docs):
+    mix = mix_sources(docs, {"a": 0, "absent": 2})
+    assert {(row.target, row.taken) for row in mix.usage().collect()} == {(0, 0)}
+    assert mix.documents().isEmpty()
+
+
 def test_odd_rows_are_mixed_like_any_others(odd):
     weights = cycling_weights(odd)
     assert_rows(weights, [("a", 1.0), ("b", 2.0), (None, 3.0)])
