@@ -104,11 +104,8 @@ class DigestIndex:
         self._append(self.unseen(groups).select("digest", "best.doc_id", F.lit(delivery)))
 
         entered_now = (F.col("delivery") == delivery) & F.expr("keep_id <=> best.doc_id")
-        verdicts = self._merge_join(groups, "inner").select(
-            "digest", "keep_id", "group_size", F.when(
-                entered_now, F.col("best.row_no")
-            ).alias("row")
-        )
+        row = F.when(entered_now, F.col("best.row_no")).alias("row")
+        verdicts = self._merge_join(groups, "inner").select("digest", "keep_id", "group_size", row)
         judged = salted_lookup(digests, verdicts, ["digest"], "inner", salt_by=["row_no"])
         return judged.withColumn("kept", F.col("row_no").eqNullSafe(F.col("row")))
 

@@ -88,15 +88,14 @@ def _anchors(
         words = find_words(data, offsets)
         hashes = window_hashes(range_hashes(data, words.starts, words.stops), anchor_words)
         found = winnow(hashes, words.offsets, window, window - anchor_words + 1)
+        anchor_ends = found.position + anchor_words
         yield pa.record_batch(
             {
                 **{name: batch[name].take(found.text) for name in KEY},
                 "anchor": hashes[found.position].view(np.int64),
                 "position": (found.position - words.offsets[found.text]).astype(np.int32),
                 "room_before": (found.position - found.first).astype(np.int16),
-                "room_after": (
-                    found.last + window - found.position - anchor_words
-                ).astype(np.int16),
+                "room_after": (found.last + window - anchor_ends).astype(np.int16),
             }
         )
 
@@ -115,9 +114,8 @@ def _with_flanks(seeded: DataFrame, anchor_words: int) -> DataFrame:
         )
 
     flanked = using(
-        words_of(F.col("text")), lambda words: F.transform(
-            "seeds", lambda seed: flanks(words, seed)
-        )
+        words_of(F.col("text")),
+        lambda words: F.transform("seeds", lambda seed: flanks(words, seed)),
     )
     return seeded.select(*KEY, F.inline(flanked))
 
