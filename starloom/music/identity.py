@@ -32,10 +32,10 @@ def artist_groups(catalog: DataFrame) -> DataFrame:
     members = lookup(artists.select("artist_id").distinct(), components, ["artist_id"]).selectExpr(
         "artist_id", "coalesce(component, artist_id) AS group_id"
     )
-    sizes = components.groupBy(F.col("component").alias("group_id")).agg(
-        F.expr("count(*) + 1 AS group_size")
-    )
-    return lookup(members, sizes, ["group_id"]).fillna({"group_size": 1})
+    linked = components.selectExpr("component AS group_id")
+    sizes = linked.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
+    sized = salted_lookup(members, sizes, ["group_id"], keys_like=linked, salt_by=["artist_id"])
+    return sized.fillna({"group_size": 1})
 
 
 def fuzzy_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: int = 2) -> DataFrame:

@@ -34,7 +34,8 @@ def frequent_pairs(
 
     largest_first = [F.desc("size"), "basket"]
     aside = top_per_key(oversized, ["item"], largest_first, min_shared - 1, "_place")
-    kept = lookup(members, aside.select("item", "basket"), ["item", "basket"], "anti")
+    aside = materialize(aside.select("item", "basket"), "set-aside")
+    kept = lookup(members, aside, ["item", "basket"], "anti")
     pairs = _add_set_aside(_count_meetings(kept, block_items), aside, oversized)
     return pairs.where(F.col("shared") >= min_shared)
 
@@ -66,14 +67,21 @@ def _count_meetings(members: DataFrame, block_items: int) -> DataFrame:
 
 
 def _add_set_aside(pairs: DataFrame, aside: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Add to ``shared`` the baskets that hold both items, but that one of them has set aside."""
-    columns = pairs.columns
+    """Add to ``shared`` the baskets that hold both items, but that one of them has set aside.
+
+    One item may be in a large share of all pairs, so its lookups are salted by the other item.
+    """
+    columns, partners = pairs.columns, {"a": ["item_b"], "b": ["item_a"]}
     lists = aside.groupBy("item").agg(F.collect_list("basket"))
-    for side in "ab":
-        pairs = lookup(pairs, lists.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"])
-    pairs = pairs.withColumn("basket", F.explode_outer(F.array_union("aside_a", "aside_b")))
-    for side in "ab":
+    pairs = met = materialize(pairs, "pairs")
+    for side, partner in partners.items():
+        own = lists.toDF(f"item_{side}", f"aside_{side}")
+        pairs = salted_lookup(pairs, own, [f"item_{side}"], keys_like=met, salt_by=partner)
+    basket = F.explode_outer(F.array_union("aside_a", "aside_b")).alias("basket")
+    pairs = asked = materialize(pairs.select(*columns, basket), "pair-baskets")
+    for side, partner in partners.items():
         holds = oversized.selectExpr("basket", f"item AS item_{side}", f"true AS holds_{side}")
-        pairs = lookup(pairs, holds, ["basket", f"item_{side}"])
+        keys = ["basket", f"item_{side}"]
+        pairs = salted_lookup(pairs, holds, keys, keys_like=asked, salt_by=partner)
     checked = pairs.groupBy(*columns).agg(F.expr("count_if(holds_a AND holds_b) AS _more"))
     return checked.withColumn("shared", F.expr("shared + _more")).drop("_more")
