@@ -5,9 +5,9 @@
    most of these lists, and so in one of the shortest few of each: their *prefix*.
 3. A list's *home* is its lowest node. The lists of a group of near copies have few homes, and each
    home's nodes meet in one *cell*.
-4. A cell merges each node's prefix lists to count collisions, skipping the nodes that it is already
-   connected with, and only probes the longer lists. Pairs with enough collisions are confirmed on
-   their full sets. A cell returns a spanning forest, never all pairs.
+4. A cell merges each node's prefix lists to find the nodes that it meets and is not yet connected
+   with, and counts their collisions on the whole signatures. Pairs with enough collisions are
+   confirmed on their full sets. A cell returns a spanning forest, never all pairs.
 
 A crowded home is first dealt into bounded cells twice, which connects a group of near copies of any
 size in linear time. Only nodes outside its largest component then meet all others, block by block.
@@ -254,13 +254,11 @@ def _spanning_links(nodes: pa.Table, rule: NearCopies) -> Iterator[tuple[int, in
             lists[term].append(node)
         if not merged:
             continue
-        collisions = np.bincount(merged, minlength=len(nodes))
-        others = np.flatnonzero(
-            (collisions > 0) & (components != components[node]) & (sides != sides[node])
-        )
-        skipped = (signatures[node, :, None] != prefix).all(1)
-        probed = ((signatures[others] == signatures[node]) & skipped).sum(1)
-        candidates = others[collisions[others] + probed >= rule.min_collisions]
+        met = np.bincount(merged, minlength=len(nodes)) > 0
+        others = np.flatnonzero(met & (components != components[node]) & (sides != sides[node]))
+        # The lists cannot count collisions: a term of this prefix may lie beyond the other node's.
+        collisions = (signatures[others] == signatures[node]).sum(1)
+        candidates = others[collisions >= rule.min_collisions]
         if len(candidates):
             for component in np.unique(components[candidates[sets.similar(node, candidates)]]):
                 yield components[node], component

@@ -37,6 +37,27 @@ def test_groups_equal_those_of_all_pairs(spark, block_nodes):
     )
 
 
+@pytest.mark.parametrize("longer_first", [False, True])
+def test_pairs_that_differ_by_a_widely_shared_passage_are_linked(spark, monkeypatch, longer_first):
+    spanning_links = minhash_dedup._spanning_links
+
+    def in_order(nodes, rule):
+        order = "descending" if longer_first else "ascending"
+        return spanning_links(nodes.sort_by([("text", order)]), rule)
+
+    # The order within a cell is otherwise left to the shuffle.
+    monkeypatch.setattr(minhash_dedup, "_spanning_links", in_order)
+    # Each pair shares 100 of its 121 to 125 shingles, which is 80% to 83%.
+    texts = []
+    for n in range(150):
+        texts += [prose(n, 104), f"{prose(n, 104)} {prose(1000 + n % 3, 21 + n % 5)}"]
+
+    components = brute_force.near_copy_components(texts, 5)
+    assert len(set(components)) == 150
+    groups = near_copy_groups(numbered(spark, texts))
+    assert_rows(groups.select("doc_id", "component_id"), list(enumerate(components)))
+
+
 def test_a_large_group_is_connected_without_pairing_its_blocks(spark, no_broadcasts, monkeypatch):
     paired, block_pairs = [], minhash_dedup._block_pairs
 
