@@ -5,6 +5,8 @@ import os
 import numpy as np
 import pytest
 
+from starloom.llm import suffix_dedup
+from starloom.llm.corpus import stored
 from starloom.llm.induced_sorting import CARRIED, POSITION, suffix_array
 from starloom.llm.spilling import Spill, Tape
 from starloom.llm.substring_dedup import remove_repeated_passages
@@ -75,6 +77,26 @@ def test_suffix_arrays_equal_counting_every_string(spark, options):
     assert [row.text for row in rows] == [kept.decode(errors="replace") for kept, _ in expected]
 
 
+def test_a_frequent_line_costs_no_row_per_string_around_it(spark, monkeypatch):
+    counts = {}
+
+    def counted(rows, label):
+        table = stored(rows, label)
+        counts[label] = table.count()
+        return table
+
+    monkeypatch.setattr(suffix_dedup, "stored", counted)
+    chance = np.random.default_rng(0)
+    line = chance.bytes(80).hex()
+    texts = [chance.bytes(150).hex() + line + chance.bytes(150).hex() for _ in range(60)]
+    texts += [f"<{text[280:480]}>" for text in texts[:5]]
+    rows = sorted(remove_repeated_bytes(numbered(spark, texts), max_home_bytes=1000).collect())
+    expected = brute_force.without_repeated_bytes(texts, 200)
+    assert [(row.kept_bytes, len(row.removed)) for row in rows] == expected
+    assert counts["findings"] <= 3 * len(texts)
+    assert counts["pieces"] <= 5 * len(texts)
+
+
 def test_repeats_longer_than_a_stretch_are_removed_whole(spark, no_broadcasts):
     long = prose(9, 25_000)
     docs = numbered(spark, [f"<{long}>", f"({long})", "-" * 10**5])
