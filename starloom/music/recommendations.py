@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.music.plays import SONG, plays_of
-from starloom.operators.joins import salted_lookup
+from starloom.operators.joins import crowded_keys, lookup, salted_lookup
 from starloom.operators.ordered import in_order
 from starloom.operators.ranking import top_per_key
-from starloom.operators.rows import count_out
+from starloom.operators.rows import count_out, union_all
 from starloom.workspace import materialize
 
 # The taste of everybody weighs as much as this many songs of a listener's own.
 PRIOR_SONGS = 60
 
+# About this many candidates at most are weighed in one task, however many listeners there are.
+TASK_CANDIDATES = 1_000_000
+
+_PAGE_SONGS = 16
+
 
 def recommend(events: DataFrame, choices: int = 10, prior_songs: int = PRIOR_SONGS) -> DataFrame:
     """For each listener, the unheard songs that they are likeliest to play.
@@ -33,22 +38,17 @@ def recommend(events: DataFrame, choices: int = 10, prior_songs: int = PRIOR_SON
     tastes = materialize(heard.groupBy("user_id", "artist").agg(count), "tastes")
     listeners = materialize(heard.groupBy("user_id").agg(count), "listeners")
 
-    def leading(lists: DataFrame, *place: str) -> DataFrame:
-        """Every listener asks for the first places, so those are spread by listener."""
-        places = count_out(lists, f"heard + {choices}", place[-1])
-        return salted_lookup(places, songs, place, "inner", salt_by=["user_id"])
-
-    familiar = leading(tastes, "artist", "artist_place").selectExpr(
+    # Every listener asks for the first places, so those are spread by listener.
+    places = count_out(listeners, f"heard + {choices}", "overall_place")
+    popular = salted_lookup(places, songs, ["overall_place"], "inner", salt_by=["user_id"])
+    popular = popular.selectExpr("user_id", *SONG, f"{prior_songs} * overall_share AS weight")
+    familiar = _leading_songs(tastes, songs, choices).selectExpr(
         "user_id", *SONG, f"heard * artist_share + {prior_songs} * overall_share AS weight"
     )
-    popular = leading(listeners, "overall_place").selectExpr(
-        "user_id", *SONG, f"{prior_songs} * overall_share AS weight"
-    )
     # Heard songs come in without a weight, which rules them out in the same shuffle.
     unheard = (
-        familiar.unionByName(popular)
-        .unionByName(heard, allowMissingColumns=True)
-        .groupBy("user_id", *SONG)
+        _in_parts(union_all([familiar, popular, heard]), heard, choices)
+        .groupBy("user_id", "part", *SONG)
         .agg(F.max("weight").alias("weight"), F.expr("any(weight IS NULL) AS is_heard"))
         .where("NOT is_heard")
     )
@@ -58,6 +58,40 @@ def recommend(events: DataFrame, choices: int = 10, prior_songs: int = PRIOR_SON
     )
 
 
+def _leading_songs(tastes: DataFrame, songs: DataFrame, choices: int) -> DataFrame:
+    """Each taste with the first songs of its artist: ``choices``, plus one for each song heard.
+
+    Songs are joined a page at a time, so the rows multiply only after the join has sorted them.
+    A page is known by the place of its first song.
+    """
+    first = F.expr(f"artist_place - (artist_place - 1) % {_PAGE_SONGS} AS artist_place")
+    entry = F.expr("struct(song, artist_place AS place, artist_share, overall_share)")
+    pages = songs.groupBy("artist", first).agg(F.collect_list(entry).alias("songs"))
+    wanted = count_out(tastes, f"ceil((heard + {choices}) / {_PAGE_SONGS})", "page")
+    wanted = wanted.selectExpr(*tastes.columns, f"(page - 1) * {_PAGE_SONGS} + 1 AS artist_place")
+    return (
+        salted_lookup(wanted, pages, ["artist", "artist_place"], "inner", salt_by=["user_id"])
+        .select(*tastes.columns, F.inline("songs"))
+        .where(f"place <= heard + {choices}")
+    )
+
+
+def _in_parts(candidates: DataFrame, heard: DataFrame, choices: int) -> DataFrame:
+    """Deal the candidates to as many tasks as their number needs, by listener and ``part``.
+
+    Only a listener with too many for one task has several parts, so few rows survive each task.
+    """
+    # A heard song brings itself, a place in two lists, and at most the choices of one more artist.
+    task_songs = max(TASK_CANDIDATES // (choices + 3), 1)
+    usual_tasks = int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = crowded_keys(heard, ["user_id"], task_songs, task_songs)
+    return (
+        lookup(candidates, crowded, ["user_id"])
+        .select(*candidates.columns, F.pmod(F.xxhash64(*SONG), "_blocks").alias("part"))
+        .repartition(max(usual_tasks, heard.count() // task_songs + 1), "user_id", "part")
+    )
+
+
 def _ranked_songs(heard: DataFrame) -> DataFrame:
     """Each song's share of listeners and its place by them, overall and within its artist."""
     songs = materialize(heard.groupBy(*SONG).agg(F.count("*").alias("listeners")), "song-listeners")

@@ -7,7 +7,7 @@ from starloom.functions.times import utc_time
 from starloom.music.plays import PLAY_PAGE, SONG, plays_of, with_user_number
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graphs import page_rank
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ordered import in_order
 from starloom.operators.ranking import first_per_key, top_per_key
 from starloom.operators.rows import require
@@ -34,7 +34,7 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def next_songs(events: DataFrame, choices: int = 3) -> DataFrame:
     """The songs that most often follow each song in a session, and how often they do."""
-    transitions = require(_arrivals(events), "song")
+    transitions = require(_arrivals(plays_of(events, *SONG), *SONG), "song")
     totals = transitions.groupBy(*SONG).agg(F.sum("transitions").alias("total"))
     best_first = [F.desc("transitions"), "next_artist", "next_song"]
     likeliest = top_per_key(transitions, SONG, best_first, choices, "choice_no")
@@ -50,20 +50,18 @@ def next_songs(events: DataFrame, choices: int = 3) -> DataFrame:
 
 def song_flow_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each song's PageRank in the graph of transitions from one play to the next."""
-    steps = _arrivals(events).selectExpr(
-        "struct(artist, song) AS source",
-        "struct(next_artist AS artist, next_song AS song) AS target",
-        "transitions AS weight",
-    )
-    # The loop shuffles numbers instead of names. Once written, they are the same for every reader.
-    songs = steps.selectExpr("target AS name").distinct()
+    plays = plays_of(events, *_ITEM, *SONG).select(*_ITEM, "record_no", *SONG)
+    # All later steps shuffle numbers, not names. Once written, they are the same for every reader.
+    songs = plays.select(*SONG).distinct()
     songs = materialize(songs.withColumn("node", F.monotonically_increasing_id()), "song-numbers")
-    edges = steps
-    for end in ("source", "target"):
-        numbers = songs.withColumnRenamed("name", end)
-        edges = lookup(edges, numbers, [end], "inner").drop(end).withColumnRenamed("node", end)
-    ranks = page_rank(songs.select("node"), materialize(edges, "song-edges"), damping)
-    return songs.join(ranks, "node").select("name.*", "score")
+    numbered = salted_lookup(plays, songs, SONG, "inner", salt_by=["record_no"])
+    steps = _arrivals(numbered, "node").selectExpr(
+        "node AS source", "next_node AS target", "transitions AS weight"
+    )
+    # A song that only redelivered items name has a number, but is no part of the graph.
+    nodes = materialize(steps.selectExpr("target AS node").distinct(), "song-nodes")
+    ranks = page_rank(nodes, require(steps, "source"), damping)
+    return songs.join(ranks, "node").select(*SONG, "score")
 
 
 def artists_heard_together(events: DataFrame, min_sessions: int = 3) -> DataFrame:
@@ -83,13 +81,13 @@ def _first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(numbered, _ITEM, ["record_no"]).drop("record_no")
 
 
-def _arrivals(events: DataFrame) -> DataFrame:
-    """How often each next song comes after each song, which is null at the start of a session."""
-    plays = _first_deliveries(plays_of(events, *SONG), *SONG).withColumnsRenamed(
-        {"artist": "next_artist", "song": "next_song"}
-    )
-    steps = in_order(plays, ["session_id"], ["item_in_session"]).with_previous(
-        artist="next_artist", song="next_song"
-    )
-    counted = steps.rows().groupBy(*SONG, "next_artist", "next_song").count()
+def _arrivals(plays: DataFrame, *song: str) -> DataFrame:
+    """How often each next song comes after each song, which is null at the start of a session.
+
+    The columns ``song`` tell the songs apart.
+    """
+    following = {name: f"next_{name}" for name in song}
+    items = _first_deliveries(plays, *song).withColumnsRenamed(following)
+    steps = in_order(items, ["session_id"], ["item_in_session"]).with_previous(**following)
+    counted = steps.rows().groupBy(*song, *following.values()).count()
     return materialize(counted.withColumnRenamed("count", "transitions"), "transitions")

@@ -4,7 +4,7 @@ Each pass is written to the shared folder, so plans stay short and a lost execut
 """
 
 import math
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement
 from operator import itemgetter
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import salted_lookup
-from starloom.operators.rows import union_all
+from starloom.operators.rows import require, union_all
 from starloom.workspace import materialize
 
 # A node with more edges than this is too much for one task.
@@ -79,8 +79,10 @@ def page_rank(
     flows = salted_lookup(edges, totals, ["source"], "inner", salt_by=["target"]).selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"
     )
-    # An edge without a share leads from each node to itself, and carries its columns along.
+    # An edge without a share leads from each node to itself, so that no step loses a node.
     flows = materialize(union_all([flows, nodes.selectExpr("node", "node AS target")]), "flows")
+    # The joins would add this filter to some uses of a step only, which then share no shuffle.
+    flows = require(flows, "node", "target")
 
     has_hubs = not flows.groupBy("node").count().where(F.col("count") > HUB_EDGES).isEmpty()
 
@@ -101,18 +103,21 @@ def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
     """Add a column for what is left at each node after each step of a pass.
 
     The edges are shuffled once, and each join reuses the partitioning of the step before. Only a
-    graph with hubs pays a second shuffle per step, to spread their edges.
+    graph with hubs pays a second shuffle per step, to spread their edges. A step shuffles nothing
+    but its own rest, and Spark reads those same shuffles again to put the columns side by side.
     """
-    for rest, next_rest in pairwise(_RESTS):
-        carried = [f"sum(IF(share IS NULL, {name}, 0D)) AS {name}" for name in walks.columns[1:]]
+    steps, left = [walks], walks.select("node", "rest")
+    for name in _RESTS[1:]:
         if has_hubs:
-            leaving = salted_lookup(flows, walks, ["node"], "inner", salt_by=["target"])
+            leaving = salted_lookup(flows, left, ["node"], "inner", salt_by=["target"])
         else:
-            leaving = flows.join(walks, "node")
-        walks = leaving.groupBy(F.col("target").alias("node")).agg(
-            *map(F.expr, [*carried, f"coalesce(sum({rest} * share), 0D) AS {next_rest}"])
+            leaving = flows.join(left, "node")
+        left = leaving.groupBy(F.col("target").alias("node")).agg(
+            F.expr("coalesce(sum(rest * share), 0D) AS rest")
         )
-    return walks
+        steps.append(left.withColumnRenamed("rest", name))
+    columns = (F.sum(name).alias(name) for name in ("visits", *_RESTS))
+    return union_all(steps).groupBy("node").agg(*columns)
 
 
 def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:

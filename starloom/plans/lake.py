@@ -18,7 +18,7 @@ from starloom.operators.rows import require
 from starloom.plans.staging import REJECTED_LOG_LINES, REJECTED_SONG_LINES, without_damaged
 from starloom.quality.checks import QualityError
 from starloom.sources.filesystem import require_absent
-from starloom.sources.json_files import DAMAGE, read_events, read_songs
+from starloom.sources.json_files import DAMAGE, JSON_NAMES, read_events, read_songs
 from starloom.tables.spec import TableSpec
 from starloom.workspace import run_together, tidy_scratch
 
@@ -60,6 +60,7 @@ def build_lake(
     song_path: str,
     output: str,
     log_path: str | None = None,
+    log_names: str = JSON_NAMES,
     stages: Collection[str] = tuple(STAGES),
     folder_per_artist: bool = False,
     gather_months: bool = False,
@@ -70,6 +71,7 @@ def build_lake(
     Each input is parsed once, however many tables come from it.
 
     Args:
+        log_names: A glob pattern for the log files, such as ``*.json.gz`` for compressed ones.
         folder_per_artist: Put the songs under ``year=<year>/artist_id=<id>``.
         gather_months: Shuffle the facts by month before writing. That costs a pass over all of
             them, but keeps their files large when the logs span years.
@@ -96,7 +98,7 @@ def build_lake(
     def read_plays() -> DataFrame | None:
         if "logs" not in stages:
             return None
-        events = read_events(spark, log_path, strict=False)
+        events = read_events(spark, log_path, strict=False, names=log_names)
         plays = with_user_number(events.where(f"page = '{PLAY_PAGE}' OR {DAMAGE} IS NOT NULL"))
         return intact(plays.select(*_PLAY_COLUMNS, DAMAGE), REJECTED_LOG_LINES)
 

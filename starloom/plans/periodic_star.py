@@ -20,7 +20,7 @@ from starloom.plans.staging import by_load_month, replace_month
 from starloom.quality.checks import require_rows
 from starloom.sources import schemas
 from starloom.sources.filesystem import Folder
-from starloom.sources.json_files import read_events, read_lines, read_songs
+from starloom.sources.json_files import JSON_NAMES, read_events, read_lines, read_songs
 from starloom.sources.staging import parse_song_lines
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
@@ -47,6 +47,7 @@ def run(
     song_path: str,
     log_root: str,
     month_folder: str = "%Y/%m",
+    log_names: str = JSON_NAMES,
     strict: bool = True,
     paths_file: str | None = None,
 ) -> None:
@@ -56,6 +57,8 @@ def run(
     damaged line or a quoted number fails a ``strict`` run. Otherwise, or with a ``paths_file`` for
     the logs' fields, quoted numbers convert and bad lines are quarantined. Raises ``QualityError``
     if one of the five tables of the star is empty afterwards.
+
+    ``log_names`` is a glob pattern for the log files, such as ``*.json.gz`` for compressed ones.
     """
     spark, table = warehouse.spark, warehouse.table
     warehouse.create(*TABLES)
@@ -74,9 +77,9 @@ def run(
     def stage_logs() -> None:
         if not typed_sources:
             where = {"log_root": log_root, "month_folder": month_folder, "paths_file": paths_file}
-            staging.stage_month(warehouse, run_date=run_date, **where)
+            staging.stage_month(warehouse, run_date=run_date, file_names=log_names, **where)
         elif Folder(spark, log_root).exists(folder):
-            events = with_user_number(read_events(spark, f"{log_root}/{folder}"))
+            events = with_user_number(read_events(spark, f"{log_root}/{folder}", names=log_names))
             replace_month(table(STAGING_EVENTS), month, events)
         else:
             logger.warning("There are no logs for %s.", folder)

@@ -3,6 +3,8 @@
 These readers use Spark's JSON source. A line that is broken, or has a value which does not fit its
 type, fails a ``strict`` reader. Otherwise its row has a ``DAMAGE``, by which :func:`split_damaged`
 parts it from the others. ``starloom.sources.staging`` also converts quoted numbers.
+
+``names`` is a glob pattern for the files to read. With ``*.json.gz``, logs can stay compressed.
 """
 
 import re
@@ -19,8 +21,9 @@ from starloom.sources.filesystem import Folder
 # The file and the text of a line that could not be read.
 DAMAGE = "damage"
 
+JSON_NAMES = "*.json"
+
 _RAW = "_raw_line"
-_EVERY_JSON_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 # A delivery may number its records in an extra field. Without it, record_no is null.
 _SONG_FIELDS = {**schemas.SONG, "record_no": "bigint"}
@@ -31,16 +34,20 @@ _EVENT_FIELDS = {
 
 
 def read_json(
-    spark: SparkSession, paths: str | list[str], columns: schemas.Columns | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    columns: schemas.Columns | None = None,
+    *,
+    names: str = JSON_NAMES,
 ) -> DataFrame:
     """Read every ``.json`` file at any depth, strictly. Without ``columns``, a pass infers them."""
-    reader = spark.read.options(**_EVERY_JSON_FILE, mode="FAILFAST")
+    reader = spark.read.options(**_at_any_depth(names), mode="FAILFAST")
     return reader.json(paths, schema=schemas.ddl(columns) if columns else None)
 
 
-def json_files(spark: SparkSession, path: str) -> DataFrame:
+def json_files(spark: SparkSession, path: str, *, names: str = JSON_NAMES) -> DataFrame:
     """The ``file_path`` and ``file_date`` of each file that :func:`read_json` would read."""
-    files = spark.read.options(**_EVERY_JSON_FILE).load(path, format="binaryFile")
+    files = spark.read.options(**_at_any_depth(names)).load(path, format="binaryFile")
     return files.select(F.col("path").alias("file_path"), file_date().alias("file_date"))
 
 
@@ -48,19 +55,21 @@ def read_songs(spark: SparkSession, paths: str | list[str], *, strict: bool = Tr
     """Read song metadata files."""
     if strict:
         return read_json(spark, paths, _SONG_FIELDS)
-    return _with_damage(spark.read, paths, _SONG_FIELDS)
+    return _with_damage(spark.read, paths, _SONG_FIELDS, JSON_NAMES)
 
 
-def read_events(spark: SparkSession, paths: str | list[str], *, strict: bool = True) -> DataFrame:
+def read_events(
+    spark: SparkSession, paths: str | list[str], *, strict: bool = True, names: str = JSON_NAMES
+) -> DataFrame:
     """Read activity logs, with each event's ``file_date`` and ``record_no``."""
     if strict:
-        return _named_events(read_json(spark, paths, _EVENT_FIELDS))
-    return _named_events(_with_damage(spark.read, paths, _EVENT_FIELDS))
+        return _named_events(read_json(spark, paths, _EVENT_FIELDS, names=names))
+    return _named_events(_with_damage(spark.read, paths, _EVENT_FIELDS, names))
 
 
-def stream_events(spark: SparkSession, path: str) -> DataFrame:
+def stream_events(spark: SparkSession, path: str, *, names: str = JSON_NAMES) -> DataFrame:
     """Read activity logs as they arrive. A bad line must not stop a stream, so it is lenient."""
-    return _named_events(_with_damage(arriving_files(spark), path, _EVENT_FIELDS))
+    return _named_events(_with_damage(arriving_files(spark), path, _EVENT_FIELDS, names))
 
 
 def split_damaged(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,10 +110,17 @@ def read_ordered_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, root).withColumn("record_no", place)
 
 
+def _at_any_depth(names: str) -> dict[str, str]:
+    return {"recursiveFileLookup": "true", "pathGlobFilter": names}
+
+
 def _with_damage(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], columns: schemas.Columns
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    columns: schemas.Columns,
+    names: str,
 ) -> DataFrame:
-    reader = reader.options(**_EVERY_JSON_FILE, columnNameOfCorruptRecord=_RAW)
+    reader = reader.options(**_at_any_depth(names), columnNameOfCorruptRecord=_RAW)
     rows = reader.json(paths, schema=schemas.ddl({**columns, _RAW: "string"}))
     damage = F.struct(F.col("_metadata.file_path"), F.col(_RAW).alias("line"))
     return rows.withColumn(DAMAGE, F.when(F.isnotnull(_RAW), damage)).drop(_RAW)

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.music import identity, propensity, queries, recommendations, sketches
+from starloom.music import identity, propensity, queries, recommendations, sessions, sketches
 from starloom.operators.joins import salted_lookup
+from starloom.operators.ranking import top_per_key
 from starloom.sources.datasets import read_dataset
 from tests.builders import dataset, event, ms, song
 from tests.comparison import assert_rows, fetch
@@ -34,6 +35,13 @@ def test_song_flow_rank_equals_the_solved_walk(spark, awkward_dir):
     assert found == pytest.approx(dict(zip(songs, visits / visits.sum(), strict=True)), rel=1e-6)
 
 
+def test_a_song_that_only_a_redelivered_item_names_has_no_rank(spark):
+    plays = [event(), event(song="Redelivered"), event(item_in_session=1, song="Next")]
+    ranks = sessions.song_flow_rank(dataset(spark, "activity_log", plays))
+    scores = dict(ranks.select("song", "score").collect())
+    assert scores == pytest.approx({"Tune": 1 / 2.85, "Next": 1.85 / 2.85})
+
+
 def test_listener_estimates_are_close_and_plays_exact(spark, large_dir):
     truth = fetch(
         large_dir,
@@ -129,6 +137,27 @@ def test_the_first_places_of_all_listeners_are_spread_over_tasks(spark, settings
         assert tasks.agg(F.max("count")).first()[0] <= 8000 / 5
 
 
+def test_no_task_weighs_more_than_its_share_of_candidates(spark, monkeypatch):
+    plays = spark.range(6000).selectExpr(
+        "IF(id < 3000, 0, id % 300 + 1) AS user_id",
+        "'NextSong' AS page",
+        "0L AS ts",
+        "string(pmod(hash(id), 300)) AS artist",
+        "string(id) AS song",
+    )
+    expected, ranked = sorted(recommendations.recommend(plays).collect()), []
+
+    def recorded(rows, *arguments):
+        ranked.append(rows)
+        return top_per_key(rows, *arguments)
+
+    monkeypatch.setattr(recommendations, "top_per_key", recorded)
+    monkeypatch.setattr(recommendations, "TASK_CANDIDATES", 2000, raising=False)
+    assert sorted(recommendations.recommend(plays).collect()) == expected
+    tasks = ranked[0].groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 2000
+
+
 def test_recommendations_beat_popular_songs_on_later_plays(spark, large_dir):
     heard, later = defaultdict(set), set()
     statement = f"SELECT DISTINCT user_id, artist, song, start_time < '2019-01-15' {KNOWN_PLAYS}"

@@ -23,6 +23,7 @@ from starloom.operators.neighbourhoods import sums_in_reach
 from starloom.operators.ordered import in_order
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.rows import count_out, union_labelled
+from starloom.workspace import materialize
 from tests.builders import executed_plan, frame
 from tests.comparison import assert_rows
 
@@ -267,3 +268,18 @@ def test_page_rank_solves_the_walk(spark, monkeypatch, edges, hub_edges):
     )
     scores = [score for _, score in sorted(ranks.collect())]
     assert scores == pytest.approx(visits / visits.sum(), rel=1e-6)
+
+
+def test_each_page_rank_step_shuffles_one_number_once(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    written = {}
+
+    def recorded(rows, label):
+        written[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr("starloom.operators.graphs.materialize", recorded)
+    edges = frame(spark, "source long, target long, weight long", [(0, 1, 1), (1, 2, 1)])
+    page_rank(spark.range(3).toDF("node"), edges)
+    sums = [line.count("partial_sum") for line in executed_plan(written["walks"]).splitlines()]
+    assert sorted(filter(None, sums)) == [1] * 10 + [12]
