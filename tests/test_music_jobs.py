@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from starloom.crosscheck import with_shared_relations
+from starloom.functions.times import Weekdays
 from starloom.music import star
 from starloom.plans import (
     backfill,
@@ -24,10 +25,11 @@ from starloom.plans import (
 from starloom.quality.checks import QualityError
 from starloom.sources import jdbc
 from starloom.sources.json_files import read_lines, read_ordered_lines
+from starloom.sources.schemas import ddl
 from starloom.sources.staging import EVENT_PATHS
 from starloom.tables.warehouse import Warehouse
 from tests import builders
-from tests.builders import dataset, event, ms, song
+from tests.builders import dataset, event, executed_plan, ms, song
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.stops import stopped_before_publishing
 
@@ -234,6 +236,22 @@ def test_upsert_job_goes_on_after_a_stop_with_its_keys_intact(warehouse, song_pa
     assert_rows(table(staging.REJECTED_PLAYS).read().select("reason"), [("no_user_id",)])
 
 
+def test_upsert_facts_meet_their_weekdays_without_a_shuffle(spark, warehouse, settings):
+    monday = ms("2018-11-05 00:00:00")
+    weekdays = [(monday - 1, 6), (monday, 0), (monday, 0), (monday + 1, 0), (-1, 2), (2**62, None)]
+    blank = dict.fromkeys(upsert_star.SONGPLAYS.columns)
+    rows = [blank | {"start_time": ts, "user_id": 1} for ts, _ in weekdays]
+    facts = spark.createDataFrame(rows, ddl(upsert_star.SONGPLAYS.columns))
+    warehouse.table(upsert_star.SONGPLAYS).append(facts)
+    warehouse.table(upsert_star.TIME).append(star.time_dimension(facts, Weekdays.MONDAY_0))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plays = upsert_star.plays_with_dimensions(warehouse)
+    assert_rows(plays.select("start_time", "weekday"), weekdays)
+    shuffled = [line for line in executed_plan(plays).splitlines() if "SortMergeJoin" in line]
+    assert all("user_id" in line for line in shuffled)
+
+
 def test_backfill_fills_gaps_only(spark, warehouse, tmp_path):
     table = warehouse.table(backfill.PLAY_MATCHES)
     plays = dataset(spark, "activity_log", [event(), event(song="New"), event(song="Never")])
