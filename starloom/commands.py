@@ -167,10 +167,16 @@ def sql_load(
 
 
 def stream_songplays(
-    warehouse: Warehouse, *, path: str, song_path: str, checkpoint: str, every: str | None = None
+    warehouse: Warehouse,
+    *,
+    path: str,
+    song_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    log_names: str = json_files.JSON_NAMES,
 ) -> None:
     """Append the plays of arriving log files to songplays. The songs are read at the start."""
-    events = json_files.stream_events(warehouse.spark, path)
+    events = json_files.stream_events(warehouse.spark, path, names=log_names)
     catalog = materialize(json_files.read_songs(warehouse.spark, song_path), "songs")
     schedule = Schedule(checkpoint, every)
     ingest.ingest_songplays(events, catalog, warehouse, schedule).awaitTermination()

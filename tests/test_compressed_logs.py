@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.commands import stream_songplays
 from starloom.music.star import MONTHLY_SONGPLAYS
 from starloom.plans import lake, periodic_star, upsert_star
 from starloom.sources.json_files import read_songs, stream_events
@@ -69,3 +70,9 @@ def test_a_stream_takes_each_compressed_file_once(spark, tmp_path, warehouse, so
     ingest_songplays(events, catalog, warehouse, schedule).awaitTermination()
     facts = warehouse.table(MONTHLY_SONGPLAYS).read()
     assert_rows(facts.select("user_id", "song_id"), [*PLAYS, (3, "S1")])
+
+
+def test_the_stream_command_reads_compressed_files(tmp_path, warehouse, songs, logs):
+    sources = {"song_path": songs, "path": str(logs), "log_names": NAMES}
+    stream_songplays(warehouse, **sources, checkpoint=str(tmp_path / "progress"))
+    assert_rows(warehouse.table(MONTHLY_SONGPLAYS).read().select("user_id", "song_id"), PLAYS)
