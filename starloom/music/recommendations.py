@@ -38,11 +38,10 @@ def recommend(events: DataFrame, choices: int = 10, prior_songs: int = PRIOR_SON
     tastes = materialize(heard.groupBy("user_id", "artist").agg(count), "tastes")
     listeners = materialize(heard.groupBy("user_id").agg(count), "listeners")
 
-    # Every listener asks for the first places, so those are spread by listener.
-    places = count_out(listeners, f"heard + {choices}", "overall_place")
-    popular = salted_lookup(places, songs, ["overall_place"], "inner", salt_by=["user_id"])
-    popular = popular.selectExpr("user_id", *SONG, f"{prior_songs} * overall_share AS weight")
-    familiar = _leading_songs(tastes, songs, choices).selectExpr(
+    popular = _leading_songs(listeners, songs, ["overall_place"], choices).selectExpr(
+        "user_id", *SONG, f"{prior_songs} * overall_share AS weight"
+    )
+    familiar = _leading_songs(tastes, songs, ["artist", "artist_place"], choices).selectExpr(
         "user_id", *SONG, f"heard * artist_share + {prior_songs} * overall_share AS weight"
     )
     # Heard songs come in without a weight, which rules them out in the same shuffle.
@@ -58,20 +57,24 @@ def recommend(events: DataFrame, choices: int = 10, prior_songs: int = PRIOR_SON
     )
 
 
-def _leading_songs(tastes: DataFrame, songs: DataFrame, choices: int) -> DataFrame:
-    """Each taste with the first songs of its artist: ``choices``, plus one for each song heard.
+def _leading_songs(lists: DataFrame, songs: DataFrame, key: list[str], choices: int) -> DataFrame:
+    """Each listener's list with its first songs: ``choices``, plus one for each song heard.
 
     Songs are joined a page at a time, so the rows multiply only after the join has sorted them.
-    A page is known by the place of its first song.
+    A page is known by the place of its first song, which is the last column of ``key``.
     """
-    first = F.expr(f"artist_place - (artist_place - 1) % {_PAGE_SONGS} AS artist_place")
-    entry = F.expr("struct(song, artist_place AS place, artist_share, overall_share)")
-    pages = songs.groupBy("artist", first).agg(F.collect_list(entry).alias("songs"))
-    wanted = count_out(tastes, f"ceil((heard + {choices}) / {_PAGE_SONGS})", "page")
-    wanted = wanted.selectExpr(*tastes.columns, f"(page - 1) * {_PAGE_SONGS} + 1 AS artist_place")
+    *group, place = key
+    first = F.expr(f"{place} - ({place} - 1) % {_PAGE_SONGS} AS {place}")
+    details = (name for name in (*SONG, "artist_share", "overall_share") if name not in group)
+    entry = F.struct(F.col(place).alias("place"), *details)
+    pages = songs.groupBy(*group, first).agg(F.collect_list(entry).alias("songs"))
+    wanted = count_out(lists, f"ceil((heard + {choices}) / {_PAGE_SONGS})", "page")
+    wanted = wanted.selectExpr(*lists.columns, f"(page - 1) * {_PAGE_SONGS} + 1 AS {place}")
+    # Every listener asks for the first places, so those are spread by listener. Spark takes
+    # generated rows for few, and would broadcast them if this join were an inner one.
     return (
-        salted_lookup(wanted, pages, ["artist", "artist_place"], "inner", salt_by=["user_id"])
-        .select(*tastes.columns, F.inline("songs"))
+        salted_lookup(wanted, pages, key, "left", salt_by=["user_id"])
+        .select(*lists.columns, F.inline_outer("songs"))
         .where(f"place <= heard + {choices}")
     )
 

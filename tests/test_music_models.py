@@ -12,7 +12,7 @@ from starloom.music import identity, propensity, queries, recommendations, sessi
 from starloom.operators.joins import salted_lookup
 from starloom.operators.ranking import top_per_key
 from starloom.sources.datasets import read_dataset
-from tests.builders import dataset, event, ms, song
+from tests.builders import dataset, event, executed_plan, ms, song
 from tests.comparison import assert_rows, fetch
 
 KNOWN_PLAYS = """
@@ -137,6 +137,20 @@ def test_the_first_places_of_all_listeners_are_spread_over_tasks(spark, settings
         assert tasks.agg(F.max("count")).first()[0] <= 8000 / 5
 
 
+def test_the_places_that_listeners_ask_for_are_never_broadcast(spark):
+    plays = spark.range(3000).selectExpr(
+        "id % 3 AS user_id",
+        "'NextSong' AS page",
+        "0L AS ts",
+        "string(id % 7) AS artist",
+        "string(id) AS song",
+    )
+    plan = executed_plan(recommendations.recommend(plays)).splitlines()
+    joins = [line for line in plan if "Join" in line and "_place" in line]
+    assert joins
+    assert not any("BuildLeft" in line for line in joins)
+
+
 def test_no_task_weighs_more_than_its_share_of_candidates(spark, monkeypatch):
     plays = spark.range(6000).selectExpr(
         "IF(id < 3000, 0, id % 300 + 1) AS user_id",
