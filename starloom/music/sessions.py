@@ -7,7 +7,7 @@ from starloom.functions.times import utc_time
 from starloom.music.plays import PLAY_PAGE, SONG, plays_of, with_user_number
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graphs import page_rank
-from starloom.operators.joins import salted_lookup
+from starloom.operators.joins import slim_lookup
 from starloom.operators.ordered import in_order
 from starloom.operators.ranking import first_per_key, top_per_key
 from starloom.operators.rows import require
@@ -54,7 +54,7 @@ def song_flow_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     # All later steps shuffle numbers, not names. Once written, they are the same for every reader.
     songs = plays.select(*SONG).distinct()
     songs = materialize(songs.withColumn("node", F.monotonically_increasing_id()), "song-numbers")
-    numbered = salted_lookup(plays, songs, SONG, "inner", salt_by=["record_no"])
+    numbered = slim_lookup(plays, songs, SONG, "inner", salt_by=["record_no"])
     steps = _arrivals(numbered, "node").selectExpr(
         "node AS source", "next_node AS target", "transitions AS weight"
     )

@@ -79,10 +79,8 @@ def page_rank(
     flows = salted_lookup(edges, totals, ["source"], "inner", salt_by=["target"]).selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"
     )
-    # An edge without a share leads from each node to itself, so that no step loses a node.
-    flows = materialize(union_all([flows, nodes.selectExpr("node", "node AS target")]), "flows")
     # The joins would add this filter to some uses of a step only, which then share no shuffle.
-    flows = require(flows, "node", "target")
+    flows = require(materialize(flows, "flows"), "node", "target")
 
     has_hubs = not flows.groupBy("node").count().where(F.col("count") > HUB_EDGES).isEmpty()
 
@@ -106,7 +104,8 @@ def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
     graph with hubs pays a second shuffle per step, to spread their edges. A step shuffles nothing
     but its own rest, and Spark reads those same shuffles again to put the columns side by side.
     """
-    steps, left = [walks], walks.select("node", "rest")
+    # The union needs no shuffle of its own once all its parts are partitioned by node.
+    steps, left = [walks.repartition("node")], walks.select("node", "rest")
     for name in _RESTS[1:]:
         if has_hubs:
             leaving = salted_lookup(flows, left, ["node"], "inner", salt_by=["target"])
@@ -117,7 +116,8 @@ def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
         )
         steps.append(left.withColumnRenamed("rest", name))
     columns = (F.sum(name).alias(name) for name in ("visits", *_RESTS))
-    return union_all(steps).groupBy("node").agg(*columns)
+    unreached = {name: F.coalesce(name, F.lit(0.0)) for name in _RESTS[1:]}
+    return union_all(steps).groupBy("node").agg(*columns).withColumns(unreached)
 
 
 def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:

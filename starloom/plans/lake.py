@@ -20,7 +20,7 @@ from starloom.quality.checks import QualityError
 from starloom.sources.filesystem import require_absent
 from starloom.sources.json_files import DAMAGE, JSON_NAMES, read_events, read_songs
 from starloom.tables.spec import TableSpec
-from starloom.workspace import run_together, tidy_scratch
+from starloom.workspace import run_together, tidy_scratch, writing_unsorted
 
 # A folder per artist would mean millions of tiny files. Sorting by artist within each year lets
 # a reader skip just as much.
@@ -34,6 +34,9 @@ STAGES = {
 
 _PLAY_COLUMNS = tuple(dict.fromkeys([*star.FACT_INPUTS, *star.USERS.columns]))
 
+# A task writes this many months side by side. Sorting its facts by month would spill them.
+_OPEN_MONTHS = 24
+
 
 def song_tables(catalog: DataFrame) -> dict[str, DataFrame]:
     """The lake's songs and artists: distinct rows with an id. An empty artist id is none."""
@@ -108,5 +111,6 @@ def build_lake(
 
     paths = {spec.name: f"{output}/{spec.name}" for spec in specs}
     writes = (partial(spec.write_parquet, tables[spec.name], paths[spec.name]) for spec in specs)
-    run_together(spark, *writes)
+    with writing_unsorted(spark, _OPEN_MONTHS):
+        run_together(spark, *writes)
     return {spec.name: spec.read_parquet(spark, paths[spec.name]) for spec in specs}

@@ -134,6 +134,19 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Run a DataFrame without adaptive execution, and add up one metric of its shuffles."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, total = [execution.executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply(metric).value()
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return total
+
+
 def _as_logged(record: dict) -> dict:
     names = {name: schemas.camel_case(name) for name in schemas.EVENT} | {"record_no": "record_no"}
     return {names[name]: value for name, value in record.items() if name in names}

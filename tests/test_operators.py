@@ -24,7 +24,7 @@ from starloom.operators.ordered import in_order
 from starloom.operators.quantiles import exact_quantiles
 from starloom.operators.rows import count_out, union_labelled
 from starloom.workspace import materialize
-from tests.builders import executed_plan, frame
+from tests.builders import executed_plan, frame, shuffled
 from tests.comparison import assert_rows
 
 
@@ -283,3 +283,20 @@ def test_each_page_rank_step_shuffles_one_number_once(spark, settings, monkeypat
     page_rank(spark.range(3).toDF("node"), edges)
     sums = [line.count("partial_sum") for line in executed_plan(written["walks"]).splitlines()]
     assert sorted(filter(None, sums)) == [1] * 10 + [12]
+
+
+def test_a_page_rank_pass_shuffles_nodes_without_edges_only_at_its_start(
+    spark, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    written = {}
+
+    def recorded(rows, label):
+        written[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr("starloom.operators.graphs.materialize", recorded)
+    ring = spark.range(100).selectExpr("id AS source", "(id + 1) % 100 AS target", "1L AS weight")
+    page_rank(spark.range(1000).toDF("node"), ring)
+    # The nodes twice, the edges once, and a row per edge in each of the ten steps.
+    assert shuffled(written["walks"], "shuffleRecordsWritten") <= 2 * 1000 + 100 + 10 * 100
