@@ -13,6 +13,8 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # The first and the last millisecond of the years 1 to 9999.
 _CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -37,10 +39,15 @@ def utc_time(epoch_ms: ColumnOrName, cut_to_ms: int = 1) -> Column:
     """
     epoch_ms = as_column(epoch_ms)
     kept = epoch_ms if cut_to_ms == 1 else epoch_ms - F.pmod(epoch_ms, cut_to_ms)
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    epoch = F.expr(_EPOCH)
     return F.when(epoch_ms.between(*_CALENDAR_MS), F.timestamp_add("MILLISECOND", kept, epoch))
 
 
+def utc_ms(moment: ColumnOrName) -> Column:
+    """The epoch milliseconds of a timestamp without zone."""
+    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), as_column(moment))
+
+
 def utc_date(epoch_ms: ColumnOrName) -> Column:
     """The date of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(as_column(epoch_ms) / DAY_MS).try_cast("int"))

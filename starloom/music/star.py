@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import SECOND_MS, Weekdays, calendar_parts, utc_time
+from starloom.functions.times import SECOND_MS, Weekdays, calendar_parts, utc_ms, utc_time
 from starloom.music.matching import RECORDING, match_every_song
 from starloom.operators.ranking import latest_with_ties
-from starloom.operators.rows import require
+from starloom.operators.rows import require, sorted_distinct
 from starloom.tables.spec import TableSpec
 
 SONGS = TableSpec(
@@ -66,6 +66,9 @@ TIME = TableSpec(
 # For a build from all history: sorting keeps the files of its many months few and even.
 SORTED_TIME = replace(TIME, sort_by=("start_time",))
 
+# A task writes this many months side by side. Sorting its rows by month would spill them.
+OPEN_MONTHS = 24
+
 # The columns of a play that its fact rows are made from.
 FACT_INPUTS = (*RECORDING, "ts", "user_id", "level", "session_id", "location", "user_agent")
 
@@ -137,10 +140,21 @@ def with_start_time(plays: DataFrame, *, whole_seconds: bool = False) -> DataFra
 
 def time_dimension(rows: DataFrame, numbering: Weekdays) -> DataFrame:
     """One calendar row per distinct ``start_time``, which may be a timestamp or epoch ms."""
-    times = require(rows, "start_time").select("start_time").distinct()
-    is_epoch = dict(times.dtypes)["start_time"] == "bigint"
-    moment = utc_time("start_time") if is_epoch else F.col("start_time")
-    return times.withColumns({"hour": F.hour(moment), **calendar_parts(moment, numbering)})
+    return _with_calendar(require(rows, "start_time").select("start_time").distinct(), numbering)
+
+
+def sorted_time_dimension(
+    rows: DataFrame, numbering: Weekdays, *, whole_seconds: bool = False
+) -> DataFrame:
+    """The :func:`time_dimension` of rows :func:`with_start_time`, in ascending order.
+
+    Only packed times are shuffled, and the calendar columns are added afterwards. Write the result
+    within ``writing_unsorted``, or Spark sorts it once more, by its folders alone.
+    """
+    tick_ms = SECOND_MS if whole_seconds else 1
+    ticks = rows.select(F.floor(utc_ms("start_time") / tick_ms).alias("tick"))
+    moment = utc_time(F.col("tick") * tick_ms).alias("start_time")
+    return _with_calendar(sorted_distinct(ticks, "tick").select(moment), numbering)
 
 
 def monthly_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -162,3 +176,9 @@ def hashed_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_start_time(matched, whole_seconds=True).selectExpr(
         "md5(string(session_id) || string(start_time)) AS songplay_id", *PLAY_COLUMNS
     )
+
+
+def _with_calendar(times: DataFrame, numbering: Weekdays) -> DataFrame:
+    is_epoch = dict(times.dtypes)["start_time"] == "bigint"
+    moment = utc_time("start_time") if is_epoch else F.col("start_time")
+    return times.withColumns({"hour": F.hour(moment), **calendar_parts(moment, numbering)})

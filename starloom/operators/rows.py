@@ -23,6 +23,19 @@ def count_out(rows: DataFrame, count: str, number: str) -> DataFrame:
     )
 
 
+def sorted_distinct(rows: DataFrame, number: str) -> DataFrame:
+    """The distinct non-null values of an integer column, ascending within and across partitions.
+
+    Numbers that lie close together are shuffled in one row, as two bytes each. Such a row covers a
+    fixed range, so it stays small however many rows repeat its numbers.
+    """
+    offset = F.pmod(number, _NUMBERS_PER_ARRAY)
+    ranges = require(rows, number).groupBy((F.col(number) - offset).alias("_from"))
+    packed = ranges.agg(F.sort_array(F.collect_set(offset.cast("smallint"))).alias("_offsets"))
+    unpacked = packed.orderBy("_from").select("_from", F.explode("_offsets").alias("_offset"))
+    return unpacked.select((F.col("_from") + F.col("_offset")).alias(number))
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the file scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")

@@ -24,7 +24,7 @@ from starloom.sources.json_files import JSON_NAMES, read_events, read_lines, rea
 from starloom.sources.staging import parse_song_lines
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import run_together, tidy_scratch
+from starloom.workspace import run_together, tidy_scratch, writing_unsorted
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ STAGING_SONGS = TableSpec("staging_songs", schemas.SONG)
 REJECTED_PLAYS = by_load_month(staging.REJECTED_PLAYS)
 SONGPLAYS = by_load_month(star.SONGPLAYS.with_columns(songplay_id="string"))
 
-STAR = (SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.SORTED_TIME)
+STAR = (SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, REJECTED_PLAYS, *STAR)
 
 
@@ -91,8 +91,10 @@ def run(
     def load_facts_and_time() -> None:
         facts = star.hashed_songplays(require(plays, *REQUIRED), catalog)
         replace_month(table(SONGPLAYS), month, facts)
-        times = star.time_dimension(table(SONGPLAYS).read(), Weekdays.SUNDAY_0)
-        table(star.SORTED_TIME).replace(times)
+        history = table(SONGPLAYS).read()
+        times = star.sorted_time_dimension(history, Weekdays.SUNDAY_0, whole_seconds=True)
+        with writing_unsorted(spark, star.OPEN_MONTHS):
+            table(star.TIME).replace(times)
 
     run_together(
         spark,

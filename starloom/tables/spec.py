@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.schemas import Columns, ddl
 
+# Ids and titles outgrow Parquet's dictionaries as a table grows, and Snappy hardly shrinks them.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -72,7 +75,8 @@ class TableSpec:
 
     def write_parquet(self, rows: DataFrame, path: str) -> None:
         """Write rows in the table's layout, into a folder that must not exist yet."""
-        self.arrange(rows).write.partitionBy(*self.partition_by).parquet(path)
+        writer = self.arrange(rows).write.option("compression", COMPRESSION)
+        writer.partitionBy(*self.partition_by).parquet(path)
 
     def read_parquet(self, spark: SparkSession, *paths: str, **options: str) -> DataFrame:
         """Read Parquet folders with the table's declared columns."""

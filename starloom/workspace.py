@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -95,14 +95,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def writing_unsorted(spark: SparkSession, open_files: int) -> Iterator[None]:
-    """Let a task keep a file open per folder. It sorts its rows only if they need too many."""
-    before = spark.conf.get(_OPEN_FILES_SETTING)
-    spark.conf.set(_OPEN_FILES_SETTING, open_files)
+def with_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_OPEN_FILES_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def writing_unsorted(spark: SparkSession, open_files: int) -> AbstractContextManager[None]:
+    """Let a task keep a file open per folder. It sorts its rows only if they need too many."""
+    return with_setting(spark, _OPEN_FILES_SETTING, open_files)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
