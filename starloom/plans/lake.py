@@ -29,14 +29,11 @@ SONGS_BY_ARTIST = replace(star.SONGS, partition_by=("year", "artist_id"))
 
 STAGES = {
     "songs": (SONGS, star.ARTISTS),
-    "logs": (star.USERS, star.SORTED_TIME, star.MONTHLY_SONGPLAYS),
+    "logs": (star.USERS, star.TIME, star.MONTHLY_SONGPLAYS),
 }
 
 _PLAY_COLUMNS = tuple(dict.fromkeys([*star.FACT_INPUTS, *star.USERS.columns]))
 
-# A task writes this many months side by side. Sorting its facts by month would spill them.
-_OPEN_MONTHS = 24
-
 
 def song_tables(catalog: DataFrame) -> dict[str, DataFrame]:
     """The lake's songs and artists: distinct rows with an id. An empty artist id is none."""
@@ -51,7 +48,7 @@ def log_tables(plays: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The lake's users, time and songplays."""
     return {
         "users": star.latest_users(plays),
-        "time": star.time_dimension(star.with_start_time(plays), Weekdays.SUNDAY_1),
+        "time": star.sorted_time_dimension(star.with_start_time(plays), Weekdays.SUNDAY_1),
         "songplays": star.monthly_songplays(plays, catalog),
     }
 
@@ -111,6 +108,6 @@ def build_lake(
 
     paths = {spec.name: f"{output}/{spec.name}" for spec in specs}
     writes = (partial(spec.write_parquet, tables[spec.name], paths[spec.name]) for spec in specs)
-    with writing_unsorted(spark, _OPEN_MONTHS):
+    with writing_unsorted(spark, star.OPEN_MONTHS):
         run_together(spark, *writes)
     return {spec.name: spec.read_parquet(spark, paths[spec.name]) for spec in specs}

@@ -24,7 +24,7 @@ from starloom.sources.staging import (
     read_paths_file,
 )
 from starloom.tables.loads import typed
-from starloom.tables.spec import TableSpec
+from starloom.tables.spec import COMPRESSION, TableSpec
 from starloom.tables.table import Table
 from starloom.tables.warehouse import Warehouse
 from starloom.workspace import materialize, run_together, tidy_scratch
@@ -107,7 +107,7 @@ def parsed_once(parsed: DataFrame) -> DataFrame:
 
 def without_damaged(rows: DataFrame, quarantine: Callable[[DataFrame], object]) -> DataFrame:
     """Store what a lenient JSON reader gives, and hand any damaged lines to ``quarantine``."""
-    intact, damaged = split_damaged(materialize(rows, "parsed"))
+    intact, damaged = split_damaged(materialize(rows, "parsed", compression=COMPRESSION))
     if not damaged.isEmpty():
         logger.warning("%d damaged lines go to the quarantine.", damaged.count())
         quarantine(damaged)

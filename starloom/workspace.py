@@ -67,15 +67,16 @@ def tidy_scratch() -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and continue from the files.
 
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()``, it also
-    lets later steps prune columns and choose their joins from the true size.
+    lets later steps prune columns and choose their joins from the true size. ``options`` go to
+    the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,8 @@
 """How the lake job writes its facts."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
@@ -29,3 +32,22 @@ def test_facts_of_several_months_are_written_side_by_side(spark, tmp_path, monke
     files = sorted(output.glob("songplays/year=2018/month=*/*.parquet"))
     sessions = [pq.read_table(file)["session_id"].to_pylist() for file in files]
     assert sessions == [[0, 3, 6], [1, 4, 7], [2, 5, 8]]
+
+
+def test_parsed_plays_are_compact_and_times_are_shuffled_packed(spark, tmp_path, monkeypatch):
+    plans, codecs, write = {}, set(), DataFrameWriter.parquet
+
+    def write_and_record(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+        files = map(pq.read_metadata, Path(urlsplit(path).path).rglob("*.parquet"))
+        codecs.update(file.row_group(0).column(0).compression for file in files if file.num_rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    songs, logs, output = (tmp_path / name for name in ("songs", "logs", "lake"))
+    builders.write_json(songs / "songs.json", [song()])
+    builders.write_log(logs, "2018-11-01", [event()])
+    lake.build_lake(spark, song_path=str(songs), log_path=str(logs), output=str(output))
+
+    assert codecs == {"ZSTD"}
+    assert "weekday" not in plans[f"{output}/time"].split("Exchange", 1)[1]
