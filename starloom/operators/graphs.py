@@ -68,16 +68,22 @@ def page_rank(
 
     Scores are proportional to the visits of walks that start once at every node and end at their
     first jump. The loop keeps the visits so far, and the ``rest`` that is yet to be followed. Once
-    no node's rest exceeds ``tolerance``, no node's visits are off by more than that share.
+    no node's rest exceeds ``tolerance``, no node's visits are off by more than that share. Edges
+    from a node to itself would hold a rest for many steps, so they are summed up in closed form.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
     if not (node_count := nodes.count()):
         return nodes.withColumn("score", F.lit(0.0))
 
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    flows = salted_lookup(edges, totals, ["source"], "inner", salt_by=["target"]).selectExpr(
-        "source AS node", "target", f"{damping}D * weight / total AS share"
+    # A walk that arrives at a node visits it ``total / scale`` times before it moves on or jumps.
+    looping = "sum(IF(source = target, weight, 0))"
+    totals = edges.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.expr(f"sum(weight) - {damping}D * {looping} AS scale")
+    )
+    totals, onward = materialize(totals, "totals"), edges.where("source != target")
+    flows = salted_lookup(onward, totals, ["source"], "inner", salt_by=["target"]).selectExpr(
+        "source AS node", "target", f"{damping}D * weight / scale AS share"
     )
     # The joins would add this filter to some uses of a step only, which then share no shuffle.
     flows = require(materialize(flows, "flows"), "node", "target")
@@ -87,17 +93,33 @@ def page_rank(
     # Each step leaves at most the share ``damping`` of the total rest, which bounds their number.
     most_steps = math.log(tolerance / node_count, damping) if damping else 1
     walks = nodes.selectExpr("node", "0D AS visits", "1D AS rest")
-    for _ in range(int(most_steps / _STEPS_PER_PASS) + 2):
-        walks, largest_rest = _extrapolate(materialize(_follow(walks, flows, has_hubs), "walks"))
+    taken, length, rest_before = 0, _STEPS_PER_PASS, 1.0
+    while taken < most_steps + 2 * _STEPS_PER_PASS:
+        rests = _RESTS[: length + 1]
+        steps = materialize(_follow(walks, flows, rests, has_hubs), "walks")
+        walks, largest_rest = _extrapolate(steps, rests)
         if largest_rest <= tolerance:
             break
+        taken += length
+        length = _next_length(largest_rest, (largest_rest / rest_before) ** (1 / length), tolerance)
+        rest_before = largest_rest
     else:
         raise ArithmeticError("The ranks do not converge. Are all weights positive and finite?")
+
+    stays = totals.where("total != scale").selectExpr("source AS node", "total / scale AS stay")
+    visits = F.expr("visits * coalesce(stay, 1D)")
+    walks = walks.join(stays, "node", "left").withColumn("visits", visits)
     share = F.col("visits") / walks.agg(F.sum("visits")).scalar()
     return walks.select("node", share.alias("score"))
 
 
-def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
+def _next_length(rest: float, kept_per_step: float, tolerance: float) -> int:
+    """The steps of the next pass: one more than the pace so far asks for, up to a whole pass."""
+    enough = (n + 1 for n in range(1, _STEPS_PER_PASS) if rest * kept_per_step**n <= tolerance)
+    return next(enough, _STEPS_PER_PASS)
+
+
+def _follow(walks: DataFrame, flows: DataFrame, rests: list[str], has_hubs: bool) -> DataFrame:
     """Add a column for what is left at each node after each step of a pass.
 
     The edges are shuffled once, and each join reuses the partitioning of the step before. Only a
@@ -106,7 +128,7 @@ def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
     """
     # The union needs no shuffle of its own once all its parts are partitioned by node.
     steps, left = [walks.repartition("node")], walks.select("node", "rest")
-    for name in _RESTS[1:]:
+    for name in rests[1:]:
         if has_hubs:
             leaving = salted_lookup(flows, left, ["node"], "inner", salt_by=["target"])
         else:
@@ -115,38 +137,38 @@ def _follow(walks: DataFrame, flows: DataFrame, has_hubs: bool) -> DataFrame:
             F.expr("coalesce(sum(rest * share), 0D) AS rest")
         )
         steps.append(left.withColumnRenamed("rest", name))
-    columns = (F.sum(name).alias(name) for name in ("visits", *_RESTS))
-    unreached = {name: F.coalesce(name, F.lit(0.0)) for name in _RESTS[1:]}
+    columns = (F.sum(name).alias(name) for name in ("visits", *rests))
+    unreached = {name: F.coalesce(name, F.lit(0.0)) for name in rests[1:]}
     return union_all(steps).groupBy("node").agg(*columns).withColumns(unreached)
 
 
-def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
+def _extrapolate(steps: DataFrame, rests: list[str]) -> tuple[DataFrame, float]:
     """Go on from the mix of a pass's steps that leaves the least rest, and give the largest rest.
 
     This is reduced rank extrapolation. It matters where groups of nodes hold the walk for long,
     which plain steps wear down only slowly. The last plain step is kept if it is the better one.
     """
-    mixes = [np.eye(len(_RESTS))[-1], _least_squares_mix(steps)]
+    mixes = [np.eye(len(rests))[-1], _least_squares_mix(steps, rests)]
 
     def mixed(weights: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"{w}D * {rest}" for w, rest in zip(weights, _RESTS, strict=True)))
+        return F.expr(" + ".join(f"{w}D * {rest}" for w, rest in zip(weights, rests, strict=True)))
 
-    rests = (F.abs(mixed(mix)) for mix in mixes)
-    sizes = steps.select(*(F.struct(F.sum(rest), F.max(rest)) for rest in rests)).first()
+    left = (F.abs(mixed(mix)) for mix in mixes)
+    sizes = steps.select(*(F.struct(F.sum(rest), F.max(rest)) for rest in left)).first()
     (_, largest_rest), mix = min(zip(sizes, mixes, strict=True), key=itemgetter(0))
     visits = F.col("visits") + mixed(1 - mix.cumsum())
     return steps.select("node", visits.alias("visits"), mixed(mix).alias("rest")), largest_rest
 
 
-def _least_squares_mix(steps: DataFrame) -> np.ndarray:
+def _least_squares_mix(steps: DataFrame, rests: list[str]) -> np.ndarray:
     """The weights, adding up to 1, under which the steps' rests have the least sum of squares."""
-    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_RESTS, 2))
-    gram = np.zeros((len(_RESTS), len(_RESTS)))
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(rests, 2))
+    gram = np.zeros((len(rests), len(rests)))
     gram[np.triu_indices_from(gram)] = steps.selectExpr(*products).first()
     gram += np.triu(gram, 1).T
 
     # Successive rests are nearly parallel, so the equations are scaled and given a small ridge.
     norms = np.sqrt(gram.diagonal()).clip(1e-100)
-    scaled = gram / np.outer(norms, norms) + 1e-13 * np.eye(len(_RESTS))
+    scaled = gram / np.outer(norms, norms) + 1e-13 * np.eye(len(rests))
     weights = np.linalg.solve(scaled, 1 / norms) / norms
     return weights / weights.sum()

@@ -300,3 +300,41 @@ def test_a_page_rank_pass_shuffles_nodes_without_edges_only_at_its_start(
     page_rank(spark.range(1000).toDF("node"), ring)
     # The nodes twice, the edges once, and a row per edge in each of the ten steps.
     assert shuffled(written["walks"], "shuffleRecordsWritten") <= 2 * 1000 + 100 + 10 * 100
+
+
+@pytest.fixture
+def pass_lengths(monkeypatch) -> list[int]:
+    """The number of steps in each PageRank pass of a test."""
+    lengths = []
+
+    def recorded(rows, label):
+        if label == "walks":
+            lengths.append(sum(name.startswith("rest_") for name in rows.columns))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("starloom.operators.graphs.materialize", recorded)
+    return lengths
+
+
+def test_loops_cost_page_rank_no_steps(spark, pass_lengths):
+    edges = [(n, n, n) for n in range(1, 60)] + [(n, 0, 5) for n in range(1, 60)]
+    ranks = page_rank(
+        spark.range(60).toDF("node"), frame(spark, "source long, target long, weight long", edges)
+    )
+    looping = [1 / (1 - 0.85 * n / (n + 5)) for n in range(1, 60)]
+    arriving = sum(visits * 0.85 * 5 / (n + 5) for n, visits in enumerate(looping, 1))
+    visits = np.array([1 + arriving, *looping])
+    assert [score for _, score in sorted(ranks.collect())] == pytest.approx(visits / visits.sum())
+    assert pass_lengths == [10]
+
+
+def test_a_page_rank_that_is_nearly_done_takes_a_short_last_pass(spark, pass_lengths):
+    chain = [(n, n + 1, 1) for n in range(1, 40)] + [(n, 0, 2) for n in range(1, 40)]
+    ranks = page_rank(
+        spark.range(41).toDF("node"), frame(spark, "source long, target long, weight long", chain)
+    )
+    along = np.cumsum((0.85 / 3) ** np.arange(40))
+    visits = np.array([1 + 0.85 * 2 / 3 * along[:-1].sum(), *along])
+    assert [score for _, score in sorted(ranks.collect())] == pytest.approx(visits / visits.sum())
+    assert len(pass_lengths) == 2
+    assert pass_lengths[1] < 10
