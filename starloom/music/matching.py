upsert_star_job: stop recomputing each batch of plays

Symptom: A load scanned each month's parsed events up to 11 times, and read 22,508,321 rows for 1.4 million events.
Evidence: Stage metrics showed the hot-song sample running the whole serial numbering, new times being made distinct again just for a count, the catalogue being reduced per batch, and every scan filtering the plays anew.
Fix: Reuse what the load already has: store the plays once, sample them before numbering, pass the known count on, and reduce the catalogue once. A damaged line still fails a strict load even if it is no play.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 1373 s, shuffle 2.71 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.71 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 8773 -> 4935 s, shuffle 16.83 -> 16.12 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 23.09 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 2404 -> 1489 s, shuffle 2.76 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.89 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -59,6 +59,17 @@ def lowest_song_ids(catalog: DataFrame) -> DataFrame:
     return first_per_key(songs, RECORDING, ["song_id", *nulls_last("artist_id")])
 
 
-def match_lowest_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every play once, with the ids of the lowest matching song, or nulls."""
-    return salted_lookup(plays, lowest_song_ids(catalog), RECORDING)
+def match_lowest_song(
+    plays: DataFrame,
+    catalog: DataFrame,
+    *,
+    is_reduced: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Every play once, with the ids of the lowest matching song, or nulls.
+
+    A catalogue that ``is_reduced`` comes from :func:`lowest_song_ids`, so that many batches can
+    share that step. Hot songs are sampled from ``keys_like`` where that is cheaper to read.
+    """
+    recordings = catalog if is_reduced else lowest_song_ids(catalog)
+    return salted_lookup(plays, recordings, RECORDING, keys_like=keys_like)

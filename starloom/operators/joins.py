@@ -132,13 +132,18 @@ def join_every_match(
     return count_out(joined, "_copies", "_copy").drop("_copies", "_copy")
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], *, batch_rows: int | None = None
+) -> DataFrame:
     """Leave out, without a shuffle, most rows of a large table that share no key with a batch.
 
     The hashes of the batch's keys are counted, and broadcast if there are few enough. For a larger
-    batch, or a table that is small anyway, all rows stay.
+    batch, or a table that is small anyway, all rows stay. A caller that has counted the batch
+    spares a pass over it by giving ``batch_rows``.
     """
-    if _fits_broadcast(stored) or batch.count() > MAX_BROADCAST_HASHES:
+    if _fits_broadcast(stored):
+        return stored
+    if (batch.count() if batch_rows is None else batch_rows) > MAX_BROADCAST_HASHES:
         return stored
     key_hash = _key_hash(stored, keys)
     hashes = F.broadcast(batch.selectExpr(f"{key_hash} AS _wanted"))

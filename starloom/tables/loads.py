@@ -73,14 +73,14 @@ def unseen(table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
 
     sparse, busy, late_rows, total = [], [], rows, 0
     for *values, count in sorted(rows.groupBy(*columns).count().collect(), key=itemgetter(-1)):
-        total += count
-        if total <= MAX_BROADCAST_HASHES:
+        if total + count <= MAX_BROADCAST_HASHES:
+            total += count
             sparse.append(table.partition(*values))
         else:
             busy.append(table.partition(*values))
             same = (F.equal_null(name, F.lit(v)) for name, v in zip(columns, values, strict=True))
             late_rows = late_rows.where(~reduce(and_, same))
-    searched = narrowed_to(table.read(sparse).select(*key), late_rows, key)
+    searched = narrowed_to(table.read(sparse).select(*key), late_rows, key, batch_rows=total)
     stored = searched.unionByName(table.read(busy).select(*key))
     return lookup(rows, stored, key, "anti", nulls_match=True)
 
