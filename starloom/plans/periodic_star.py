@@ -24,7 +24,7 @@ from starloom.sources.json_files import JSON_NAMES, read_events, read_lines, rea
 from starloom.sources.staging import parse_song_lines
 from starloom.tables.spec import TableSpec
 from starloom.tables.warehouse import Warehouse
-from starloom.workspace import run_together, tidy_scratch, writing_unsorted
+from starloom.workspace import counting_from_footers, run_together, tidy_scratch, writing_unsorted
 
 logger = logging.getLogger(__name__)
 
@@ -104,4 +104,5 @@ def run(
         partial(table(star.SONGS).replace, star.distinct_songs(require(catalog, "song_id"))),
         partial(table(star.ARTISTS).replace, star.distinct_artists(require(catalog, "artist_id"))),
     )
-    require_rows(spark, {spec.name: table(spec).read() for spec in STAR})
+    with counting_from_footers(spark):
+        require_rows(spark, {spec.name: table(spec).read() for spec in STAR})

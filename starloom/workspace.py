@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_V1_SOURCES_SETTING = "spark.sql.sources.useV1SourceList"
+_FOOTER_COUNTS_SETTING = "spark.sql.parquet.aggregatePushdown"
 
 # The scratch folders that the innermost tidy_scratch block has made.
 _made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made")
@@ -111,6 +113,20 @@ def writing_unsorted(spark: SparkSession, open_files: int) -> AbstractContextMan
     return with_setting(spark, _OPEN_FILES_SETTING, open_files)
 
 
+@contextmanager
+def counting_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Let Spark count a whole Parquet table from its files' footers, without going over the rows.
+
+    Only the V2 source does that, so the table must be both opened and counted within the block.
+    """
+    others = [name for name in spark.conf.get(_V1_SOURCES_SETTING).split(",") if name != "parquet"]
+    with (
+        with_setting(spark, _V1_SOURCES_SETTING, ",".join(others)),
+        with_setting(spark, _FOOTER_COUNTS_SETTING, "true"),
+    ):
+        yield
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     in_this_job = inheritable_thread_target(spark)

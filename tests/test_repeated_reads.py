@@ -3,13 +3,18 @@
 All records are made up for the tests, and so is the damage in them.
 """
 
+import logging
+from datetime import date
+
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from starloom.functions.times import Weekdays
 from starloom.music import star
-from starloom.plans import staging, upsert_star
+from starloom.plans import periodic_star, staging, upsert_star
+from starloom.quality.checks import QualityError
 from starloom.tables import loads
+from starloom.tables.warehouse import Warehouse
 from tests import builders
 from tests.builders import event, frame, ms, song
 from tests.comparison import assert_rows
@@ -19,13 +24,14 @@ DECEMBER = ms("2018-12-03")
 
 @pytest.fixture
 def plans_of(monkeypatch):
-    """Records the physical plans of the DataFrames on which a method is called."""
+    """Records the physical plan behind each call of a DataFrame method."""
 
     def watch(method: str) -> list[str]:
         plans, call = [], getattr(DataFrame, method)
 
         def record_and_call(rows: DataFrame, *arguments, **options):
-            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            query = rows.groupBy().count() if method == "count" else rows
+            plans.append(query._jdf.queryExecution().sparkPlan().toString())
             return call(rows, *arguments, **options)
 
         monkeypatch.setattr(DataFrame, method, record_and_call)
@@ -103,3 +109,27 @@ def test_rows_counted_by_partition_are_not_counted_again(spark, warehouse, setti
     new = loads.unseen(table, times(0, 1, DECEMBER))
     assert_rows(new.select("start_time"), [(1,), (DECEMBER,)])
     assert not counted
+
+
+def test_periodic_gate_takes_exact_counts_from_the_footers(
+    spark, tmp_path, song_path, log_path, settings, plans_of, caplog
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    caplog.set_level(logging.INFO, "starloom.quality.checks")
+    warehouse, counted = Warehouse(spark, str(tmp_path / "the star")), plans_of("count")
+    for day in (date(2018, 11, 9), date(2018, 12, 9)):
+        periodic_star.run(warehouse, run_date=day, song_path=song_path, log_root=log_path)
+
+    facts = warehouse.table(periodic_star.SONGPLAYS).read()
+    assert_rows(facts.select("song_id"), [("S1",), ("S1",), ("S2",)] * 4 + [(None,)])
+    counts = dict(record.args for record in caplog.records)
+    assert counts == {"songplays": 13, "users": 2, "songs": 3, "artists": 1, "time": 2}
+    assert counted and all("PushedAggregation: [COUNT(*)]" in plan for plan in counted)
+    assert "FileScan" in builders.executed_plan(facts)
+
+
+def test_periodic_gate_fails_on_a_file_without_rows(tmp_path, warehouse, log_path):
+    builders.write_json(tmp_path / "songs/songs.json", [song(song_id=None)])
+    sources = {"song_path": str(tmp_path / "songs"), "log_root": log_path}
+    with pytest.raises(QualityError, match="songs is empty"):
+        periodic_star.run(warehouse, run_date=date(2018, 11, 9), **sources)
