@@ -92,15 +92,21 @@ def clean_price_paid(
     records = csv_files.read_price_paid(spark, input_path, headers_path, line_breaks=line_breaks)
     if standard_only:
         records = records.where(~is_additional())
-    sales = star.clean_sales(records, null_text=null_text)
-    unknown = report_unknown(sales.where("type IS NULL"), "type_code", strict=strict)
+    sales = dated = star.clean_sales(records, null_text=null_text)
+    without_type = sales.where("type IS NULL")
     if output:
         require_absent(spark, output, [spec.name for spec in specs])
         sales = materialize(sales, "sales")
+        dated = materialize(_daily_counts(sales), "daily-counts")
+        report_unknown(dated.where("is_unknown"), "type_code", strict=strict, weight="count")
+        # The scratch tables end with the job, so the report that is returned reads the input.
+        unknown = _rows_by_code(without_type, "type_code")
+    else:
+        unknown = report_unknown(without_type, "type_code", strict=strict)
 
     tables = {
         "property": star.property_dimension(sales, by_postcode=by_postcode),
-        "time": star.date_dimension(sales),
+        "time": star.date_dimension(dated),
         "sale": star.sale_facts(sales),
     }
     if output:
@@ -156,9 +162,14 @@ def write_files(
     return {spec.name: rows for spec, rows in zip(specs, written, strict=True)}
 
 
-def report_unknown(rows: DataFrame, column: str, *, strict: bool) -> DataFrame:
-    """Count rows by their unknown ``code``. The most frequent are logged, or raised if strict."""
-    report = rows.groupBy(F.col(column).alias("code")).agg(F.count("*").alias("row_count"))
+def report_unknown(
+    rows: DataFrame, column: str, *, strict: bool, weight: str | None = None
+) -> DataFrame:
+    """Count rows by their unknown ``code``. The most frequent are logged, or raised if strict.
+
+    Rows that each stand for several have that number in the column ``weight``.
+    """
+    report = _rows_by_code(rows, column, weight)
     frequent = report.orderBy(F.desc("row_count"), "code").take(_CODES_IN_MESSAGE)
     if frequent:
         message = f"Unknown values of {column}, with their rows: {dict(frequent)}"
@@ -166,3 +177,15 @@ def report_unknown(rows: DataFrame, column: str, *, strict: bool) -> DataFrame:
             raise QualityError(message)
         logger.warning(message)
     return report
+
+
+def _rows_by_code(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    row_count = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(F.col(column).alias("code")).agg(row_count.alias("row_count"))
+
+
+def _daily_counts(sales: DataFrame) -> DataFrame:
+    """Sales by date and unknown type code, so that one pass serves the calendar and the report."""
+    is_unknown = F.isnull("type")
+    code = F.when(is_unknown, F.col("type_code"))
+    return sales.groupBy("date", is_unknown.alias("is_unknown"), code.alias("type_code")).count()

@@ -5,18 +5,20 @@ All records are made up for the tests, and so is the damage in them.
 
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from starloom.functions.times import Weekdays
 from starloom.music import star
-from starloom.plans import periodic_star, staging, upsert_star
+from starloom.plans import periodic_star, property_files, staging, upsert_star
 from starloom.quality.checks import QualityError
+from starloom.sources import schemas
 from starloom.tables import loads
 from starloom.tables.warehouse import Warehouse
 from tests import builders
-from tests.builders import event, frame, ms, song
+from tests.builders import event, frame, ms, sale, song
 from tests.comparison import assert_rows
 
 DECEMBER = ms("2018-12-03")
@@ -59,6 +61,13 @@ def log_path(tmp_path) -> str:
     return str(tmp_path / "logs")
 
 
+def sale_files(folder: Path, sales: list[dict]) -> dict[str, str]:
+    return {
+        "input_path": builders.write_csv(folder / "sales.csv", schemas.PRICE_PAID, sales),
+        "headers_path": builders.write_dictionary(folder / "headers.tsv"),
+    }
+
+
 @pytest.mark.parametrize("strict", [True, False])
 def test_upsert_job_numbers_plays_and_reduces_the_catalogue_once(
     warehouse, song_path, log_path, settings, plans_of, written_plans, strict
@@ -133,3 +142,26 @@ def test_periodic_gate_fails_on_a_file_without_rows(tmp_path, warehouse, log_pat
     sources = {"song_path": str(tmp_path / "songs"), "log_root": log_path}
     with pytest.raises(QualityError, match="songs is empty"):
         periodic_star.run(warehouse, run_date=date(2018, 11, 9), **sources)
+
+
+def test_sales_are_parsed_once(spark, tmp_path, plans_of, written_plans, caplog):
+    sales = [sale("copied", property_type="X")] * 2 + [
+        sale("later", property_type="X", date_of_transfer="2002-05-06"),
+        sale("blank", property_type=None, date_of_transfer=None),
+        sale("no-postcode", postcode=None, date_of_transfer="2003-01-01"),
+        sale("changed", property_type="Y", date_of_transfer="2004-01-01", record_status="C"),
+    ]
+    files, taken = sale_files(tmp_path, sales), plans_of("take")
+    tables = property_files.clean_price_paid(spark, **files, output=str(tmp_path / "out"))
+
+    assert_rows(tables["sale"].select("id"), [("copied",), ("copied",), ("later",), ("blank",)])
+    assert_rows(tables["time"].select("year"), [(2001,), (2002,), (2003,)])
+    assert_rows(tables["unknown_codes"], [("X", 3), (None, 1)])
+    assert "{'X': 3, None: 1}" in caplog.text
+    assert sum(f"FileScan csv [{schemas.SALE_ID}" in plan for plan in taken + written_plans) == 1
+
+
+def test_a_file_without_sales_gives_empty_tables(spark, tmp_path):
+    options = {"output": str(tmp_path / "out"), "strict": True}
+    tables = property_files.clean_price_paid(spark, **sale_files(tmp_path, []), **options)
+    assert [rows.count() for rows in tables.values()] == [0] * 4
